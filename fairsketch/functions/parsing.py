@@ -18,6 +18,14 @@ def trim_padding(text: Column) -> Column:
     return F.when(needs_trim, F.btrim(text, F.lit(" \t"))).otherwise(text)
 
 
+def for_text_file(line: Column) -> Column:
+    """The line in a form that parses the same wherever in a text file it ends up.
+
+    Readers drop a byte order mark at the very start of a file, so one is put behind padding.
+    """
+    return F.when(line.startswith("\ufeff"), F.concat(F.lit(" "), line)).otherwise(line)
+
+
 def is_blank(line: Column) -> Column:
     """True for a null line and for one with nothing but spaces and tabs."""
     return line.isNull() | line.rlike(rf"\A{_PADDING}\z")

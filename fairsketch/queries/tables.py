@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairsketch.functions.hashing import COUNT_MIN, COUNT_SKETCH, HashFamily, Sketch
+from fairsketch.functions.parsing import for_text_file
 from fairsketch.functions.vectors import unpack
 from fairsketch.operators.frequencies import item_frequencies
 from fairsketch.operators.points import as_points
@@ -73,7 +74,7 @@ class Tables:
 
     def export_point_files(self, path: str) -> str:
         """Write the point lines back out as the folder of text files ``path``, and return it."""
-        self.read("point_lines").select("line").write.text(path)
+        self.read("point_lines").select(for_text_file(F.col("line"))).write.text(path)
         return path
 
     def centers(self, set_name: str) -> np.ndarray:

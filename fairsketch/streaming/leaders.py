@@ -31,27 +31,28 @@ class RunningTopK(StreamJob):
         self.history = AppendTable(self, "history", schema)
 
     def process(self, batch: DataFrame, previous: Entry) -> Entry | None:
-        with cached(self._running_counts(unseen_batches(batch, previous))) as counts:
+        # The last list is taken along as a batch that adds nothing, so its items stay candidates.
+        last_list = self.history.read().where(F.col("batch_no") == previous.get("last_batch_no"))
+        gains = item_frequencies(unseen_batches(batch, previous), ["batch_no"]).unionByName(
+            last_list.selectExpr("batch_no", "item", "0L AS freq")
+        )
+        with cached(self._running_counts(gains)) as counts:
             self._counts.write(counts.where(F.col("next_batch_no").isNull()))
             floors = self._floors(counts)
             if not floors:
                 return None
-            self.history.write(self._lists(counts, floors, previous.get("last_batch_no")))
+            self.history.write(unseen_batches(self._lists(counts, floors), previous))
         return {"last_batch_no": max(floors)}
 
-    def _running_counts(self, items: DataFrame) -> DataFrame:
+    def _running_counts(self, gains: DataFrame) -> DataFrame:
         """Each item's count after each batch that holds it, valid until ``next_batch_no``."""
         stored = self._counts.read().withColumnRenamed("freq", "before")
         in_order = Window.partitionBy("item").orderBy("batch_no")
-        return (
-            item_frequencies(items, ["batch_no"])
-            .join(stored, "item", "left")
-            .select(
-                "batch_no",
-                "item",
-                (F.sum("freq").over(in_order) + F.coalesce("before", F.lit(0))).alias("freq"),
-                F.lead("batch_no").over(in_order).alias("next_batch_no"),
-            )
+        return gains.join(stored, "item", "left").select(
+            "batch_no",
+            "item",
+            (F.sum("freq").over(in_order) + F.coalesce("before", F.lit(0))).alias("freq"),
+            F.lead("batch_no").over(in_order).alias("next_batch_no"),
         )
 
     def _floors(self, counts: DataFrame) -> dict[int, int]:
@@ -62,24 +63,18 @@ class RunningTopK(StreamJob):
         rows = sorted(collect_bounded(per_batch, MAX_BATCHES_AT_ONCE, "batches"))
         return dict(zip((row.batch_no for row in rows), accumulate((row.kth for row in rows), max)))
 
-    def _lists(self, counts: DataFrame, floors: dict[int, int], last: int | None) -> DataFrame:
-        """The list after each batch; ``turn`` numbers them, and the last stored one is turn -1."""
-        last_list = self.history.read().where(F.col("batch_no") == F.lit(last)).drop("is_new")
+    def _lists(self, counts: DataFrame, floors: dict[int, int]) -> DataFrame:
+        """The list after each batch, ranked from the counts that reach that batch's floor."""
         turns = ", ".join(f"({turn}, {n}, {floors[n]}L)" for turn, n in enumerate(floors))
         candidates = (
-            counts.unionByName(last_list, allowMissingColumns=True)
-            .selectExpr("*", f"inline(array({turns})) AS (turn, listed_at, floor)")
+            counts.selectExpr("*", f"inline(array({turns})) AS (turn, listed_at, floor)")
             .where("freq >= floor AND batch_no <= listed_at")
             .where("next_batch_no IS NULL OR listed_at < next_batch_no")
             .selectExpr("turn", "listed_at AS batch_no", "item", "freq")
         )
-        lists = heavy_hitters(candidates, self._k, ["turn"]).select(*candidates.columns)
         listed_before = F.lag("turn").over(Window.partitionBy("item").orderBy("turn"))
-        return (
-            lists.unionByName(last_list.withColumn("turn", F.lit(-1)))
-            .withColumn("is_new", ~listed_before.eqNullSafe(F.col("turn") - 1))
-            .where(F.col("turn") >= 0)
-        )
+        is_new = ~listed_before.eqNullSafe(F.col("turn") - 1)
+        return heavy_hitters(candidates, self._k, ["turn"]).withColumn("is_new", is_new)
 
 
 class WindowedHeavyHitters(StreamJob):

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairsketch.functions.parsing import for_text_file
 from fairsketch.plans import storage
 from fairsketch.validation import require_at_least
 
@@ -28,7 +29,8 @@ def replay(recorded: DataFrame, deliveries: int = DELIVERIES) -> Iterator[DataFr
 
 def replay_as_text(recorded: DataFrame, deliveries: int = DELIVERIES) -> Iterator[str]:
     """Deliver ``line`` as text files in ``batch_no=`` subfolders, yielding the folder each time."""
-    with _staging(recorded.select("batch_no", "line"), deliveries) as (numbered, folder):
+    lines = recorded.select("batch_no", for_text_file(F.col("line")).alias("line"))
+    with _staging(lines, deliveries) as (numbered, folder):
         numbered.write.partitionBy("delivery", "batch_no").text(f"{folder}/staged")
         yield from _deliver(recorded.sparkSession, folder, deliveries)
 
