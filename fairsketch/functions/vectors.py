@@ -33,6 +33,14 @@ def squared_norm(vector: str, dimension: int) -> Column:
     return F.expr(" + ".join(f"{vector}[{axis}] * {vector}[{axis}]" for axis in range(dimension)))
 
 
+def squared_distance(left: str, right: str, dimension: int) -> Column:
+    """The squared Euclidean distance between two array columns."""
+    if dimension > MAX_UNROLLED_DIMENSION:
+        return F.expr(array_distance_sql(left, right))
+    coordinates = ([f"{name}[{axis}]" for axis in range(dimension)] for name in (left, right))
+    return F.expr(squared_distance_sql(*coordinates))
+
+
 def unpack(vector: str, names: Sequence[str]) -> list[Column]:
     """One named column for each coordinate of the array column ``vector``."""
     return [F.col(vector)[axis].alias(name) for axis, name in enumerate(names)]

@@ -1,47 +1,59 @@
 """Clusters in which every group is represented in its overall proportion.
 
-Fair training equalises what groups pay and leaves each point with its nearest center. This does the
-opposite: some points go to a farther center so that no cluster is dominated by one group.
+Fair training equalises what groups pay and leaves each point with its nearest center. Here instead
+some points go to a farther center, so that no cluster is dominated by one group.
 
 Spark reduces the points to a summary. A transport plan then says which share of each weighted point
 goes to which cluster, such that all groups spread over the clusters alike, and Spark deals out the
-points by that plan. The proportions are exact in expectation however coarse the summary is, even
-where many points share one position.
+points by that plan. The proportions hold in expectation however coarse the summary is, even where
+many points share one position.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fairsketch.functions.vectors import squared_distance
+from fairsketch.operators.audit import cost_measures
+from fairsketch.operators.centers import centers_frame
 from fairsketch.operators.moments import PointSet
-from fairsketch.operators.seeding import best_spread
+from fairsketch.operators.points import A_AND_REST, GroupPair
+from fairsketch.operators.seeding import random_spread
 from fairsketch.operators.summaries import Summary, summarize
 from fairsketch.operators.training import score
 from fairsketch.plans.frames import local_frame
 from fairsketch.plans.joins import broadcast_if_small
 from fairsketch.validation import require_at_least
 
-# The plan's blur, relative to the mean cost of plain k-means, as it sharpens step by step.
-BLUR_SCHEDULE = np.geomspace(0.5, 0.04, 12)
-SCALINGS_PER_STEP = 150
+STARTS = 3
+# How blurred the borders between clusters are, relative to the mean cost, from step to step.
+BLUR_SCHEDULE = np.geomspace(0.5, 0.02, 15)
+MAX_NEWTON_STEPS = 200
+BALANCE_PRECISION = 1e-7
 NEGLIGIBLE_SHARE = 1e-9
-TINY = 1e-200
 
 
 class BalancedClustering(NamedTuple):
-    """The centers, and the input rows with their ``cluster_no``."""
+    """The centers, and the input rows with their ``cluster_no`` and ``sq_dist``."""
 
     centers: np.ndarray
     assignments: DataFrame
 
 
+class _Plan(NamedTuple):
+    mean_cost: float
+    centers: np.ndarray
+    shares: np.ndarray
+
+
 def balanced_kmeans(
     points: DataFrame,
     dimension: int,
     k: int,
-    labels: tuple[str, ...] = ("A",),
+    labels: Sequence[str] = ("A",),
     summary_size: int = 10_000,
     seed: int = 0,
 ) -> BalancedClustering:
@@ -50,65 +62,101 @@ def balanced_kmeans(
     Points on a border are dealt at random, so store the assignments before using them twice.
     """
     require_at_least(1, k=k)
-    data = PointSet.of(points, labels, keep=points.drop("features", "cluster_no").columns)
+    spark, points = points.sparkSession, points.drop("cluster_no", "sq_dist")
+    data = PointSet.of(points, labels, keep=points.drop("features").columns)
     summary = summarize(data, dimension, summary_size, seed)
-    centers, shares = _plan_transport(summary, best_spread(summary, k, seed))
-
-    shares[shares < NEGLIGIBLE_SHARE] = 0
-    edges = np.pad(shares.cumsum(axis=1), ((0, 0), (1, 0)))
-    edges /= edges[:, -1:]
-    rows, clusters = shares.nonzero()
-    lots = (edges[rows, clusters], edges[rows, clusters + 1])
-    plan = local_frame(
-        points.sparkSession,
-        zip(summary.cells[rows], summary.groups[rows], clusters, *lots),
-        "cell bigint, group_no int, cluster_no int, lot_from double, lot_to double",
-    )
+    plans = [_plan(summary, random_spread(summary, k, (seed, start))) for start in range(STARTS)]
+    _, centers, shares = min(plans, key=lambda plan: plan.mean_cost)
+
     assignments = (
         summary.locate(data.frame)
         .withColumn("lot", F.rand(seed))
-        .join(broadcast_if_small(plan, len(rows)), ["cell", "group_no"])
+        .join(_lot_ranges(spark, summary, shares), ["cell", "group_no"])
         .where((F.col("lot_from") <= F.col("lot")) & (F.col("lot") < F.col("lot_to")))
-        .drop("cell", "group_no", "lot", "lot_from", "lot_to")
+        .join(F.broadcast(centers_frame(spark, centers)), "cluster_no")
+        .withColumn("sq_dist", squared_distance("features", "center", dimension))
+        .select(*points.columns, "cluster_no", "sq_dist")
     )
     return BalancedClustering(centers, assignments)
 
 
-def _plan_transport(summary: Summary, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Alternate between balanced shares and the centers that suit them.
+def balance_report(
+    assignments: DataFrame, centers: np.ndarray, groups: GroupPair = A_AND_REST
+) -> DataFrame:
+    """Per cluster with points: center, sizes, mean cost, and its share of B next to the overall."""
+    everyone = Window.partitionBy()
+    return (
+        assignments.groupBy("cluster_no")
+        .agg(*cost_measures(groups))
+        .join(centers_frame(assignments.sparkSession, centers), "cluster_no")
+        .select("cluster_no", "center", "n", "n_a", "n_b", "delta")
+        .withColumn("share_b", F.col("n_b") / F.col("n"))
+        .withColumn("overall_share_b", F.sum("n_b").over(everyone) / F.sum("n").over(everyone))
+    )
+
+
+def _lot_ranges(spark: SparkSession, summary: Summary, shares: np.ndarray) -> DataFrame:
+    """Cut the interval from 0 to 1 of every cell and group into one range per cluster."""
+    shares = np.where(shares < NEGLIGIBLE_SHARE, 0, shares)
+    edges = np.pad(shares.cumsum(axis=0), ((1, 0), (0, 0)))
+    edges /= edges[-1]
+    clusters, rows = shares.nonzero()
+    keys = (summary.cells[rows], summary.groups[rows], clusters)
+    ranges = zip(*keys, edges[clusters, rows], edges[clusters + 1, rows])
+    schema = "cell bigint, group_no int, cluster_no int, lot_from double, lot_to double"
+    return broadcast_if_small(local_frame(spark, ranges, schema), len(rows))
 
-    The shares come from iterative scaling (Benamou et al., 2015): each group pays a price per
-    cluster, which rises where the group is over-represented.
-    """
-    scale = score(summary, centers).delta or summary.positions.var(axis=0).sum() or 1.0
-    members = np.eye(summary.group_count)[summary.groups].T * summary.weights
-    members = members[members.any(axis=1)]
-    group_of = members.argmax(axis=0)
-    importance = members.sum(axis=1) / members.sum()
-    members /= members.sum(axis=1, keepdims=True)
 
+def _plan(summary: Summary, centers: np.ndarray) -> _Plan:
+    """Alternate between balanced shares and the centers that suit them."""
+    members = np.eye(summary.group_count)[summary.groups].T * summary.weights
+    members = members[members.any(axis=1)] / members.sum()
     prices = np.zeros((len(members), len(centers)))
-    for blur in scale * BLUR_SCHEDULE:
-        costs = np.column_stack([np.square(summary.positions - c).sum(axis=1) for c in centers])
-        for _ in range(SCALINGS_PER_STEP):
-            offers = costs + prices[group_of]
-            shares = np.exp((offers.min(axis=1, keepdims=True) - offers) / blur)
-            shares /= shares.sum(axis=1, keepdims=True)
-            log_spread = np.log(members @ shares + TINY)
-            prices += blur * (log_spread - importance @ log_spread)
-        shares = _even_out(shares, members, group_of, importance)
-        masses = shares.T * summary.weights + TINY
-        centers = masses @ summary.positions / masses.sum(axis=1, keepdims=True)
-    return centers, shares
-
-
-def _even_out(
-    shares: np.ndarray, members: np.ndarray, group_of: np.ndarray, importance: np.ndarray
-) -> np.ndarray:
-    """Remove what imbalance is left, by moving each group's surplus to where it falls short."""
-    spread = members @ shares
-    target = importance @ spread
-    kept = shares * np.minimum(1, (target + TINY) / (spread + TINY))[group_of]
-    shortfall = (target - spread).clip(min=TINY)
-    shortfall /= shortfall.sum(axis=1, keepdims=True)
-    return kept + (1 - kept.sum(axis=1, keepdims=True)).clip(min=0) * shortfall[group_of]
+    least_cost = 1e-9 * summary.positions.var(axis=0).sum() or 1.0
+    mean_cost = score(summary, centers[:1]).delta / len(centers)
+    for blur in BLUR_SCHEDULE:
+        costs = np.array([np.square(summary.positions - center).sum(axis=1) for center in centers])
+        unit = blur * max(mean_cost, least_cost)
+        prices, shares = _balancing_prices(costs / unit, prices / unit, members)
+        prices *= unit
+        masses = shares * members.sum(axis=0)
+        mean_cost, sizes = (masses * costs).sum(), masses.sum(axis=1, keepdims=True)
+        centers = np.divide(masses @ summary.positions, sizes, out=centers.copy(), where=sizes > 0)
+    return _Plan(mean_cost, centers, shares)
+
+
+def _balancing_prices(
+    costs: np.ndarray, prices: np.ndarray, members: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Prices per group and cluster at which all groups spread alike, and the shares under them.
+
+    A point's shares are the softmax of minus its cost and its group's price. The prices maximise a
+    concave dual whose gradient is the imbalance, and damped Newton steps find them.
+    """
+    group_of = members.argmax(axis=0)
+    # Within a cluster, what one group pays the others receive.
+    to_prices = np.kron(np.eye(len(members)) - members.sum(axis=1), np.eye(len(costs)))
+
+    def evaluate(trial: np.ndarray) -> tuple[float, np.ndarray]:
+        offers = costs + trial[group_of].T
+        odds = np.exp(offers.min(axis=0) - offers)
+        value = (members @ (offers.min(axis=0) - np.log(odds.sum(axis=0)))).sum()
+        return value, odds / odds.sum(axis=0)
+
+    value, shares = evaluate(prices)
+    damping = 1e-3
+    for _ in range(MAX_NEWTON_STEPS):
+        imbalance = (members @ shares.T).ravel() @ to_prices
+        if np.abs(imbalance).max() < BALANCE_PRECISION:
+            break
+        curvature = damping * np.eye(prices.size)
+        for weights, block in zip(members, np.split(to_prices, len(members))):
+            curvature += block.T @ (np.diag(shares @ weights) - shares * weights @ shares.T) @ block
+        trial = prices + (to_prices @ np.linalg.solve(curvature, imbalance)).reshape(prices.shape)
+        trial_value, trial_shares = evaluate(trial)
+        if trial_value < value:
+            damping *= 10
+        else:
+            prices, value, shares = trial, trial_value, trial_shares
+            damping = max(damping / 5, 1e-14)
+    return prices, shares

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairsketch.functions.center_updates import Moments
-from fairsketch.functions.vectors import array_distance_sql, squared_norm
+from fairsketch.functions.vectors import squared_distance, squared_norm
 from fairsketch.operators.assignment import assign_clusters, assign_to_each
 from fairsketch.operators.centers import as_centers, centers_frame
 from fairsketch.operators.points import A_AND_REST, GroupPair
@@ -89,7 +89,7 @@ def cluster_moments(
     """
     dimension = as_centers(centers).shape[1]
     n, cost = F.col("n"), F.col("cost")
-    scatter = cost - n * F.expr(array_distance_sql("means", "center"))
+    scatter = cost - n * squared_distance("means", "center", dimension)
     return (
         assign_clusters(points, centers)
         .groupBy("cluster_no", groups.letter.alias("grp"))

@@ -1,13 +1,10 @@
 """Training standard, fair and balanced centers. Unless noted, group B is everyone outside A."""
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairsketch.functions.vectors import squared_distance_sql
 from fairsketch.operators import balanced, model_selection, seeding, training
-from fairsketch.operators.audit import cost_measures
-from fairsketch.operators.centers import centers_frame
 from fairsketch.operators.keyed_training import train_per_key
 from fairsketch.operators.moments import PointSet, training_set
 from fairsketch.operators.resumable_training import TrainingRun
@@ -175,17 +172,7 @@ def balanced_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     pickups = Tables(spark, data_dir).pickups().select("pickup_id", "features", "grp")
     centers, assignments = balanced.balanced_kmeans(pickups, len(CITY_AXES), 8, seed=SEED)
     assignments = stored(assignments, f"{new_folder(spark, 'districts')}/assignments")
-    cost = squared_distance_sql(["features[0]", "features[1]"], CITY_AXES)
-    city = Window.partitionBy()
-    return (
-        assignments.join(with_axes(centers_frame(spark, centers), CITY_AXES), "cluster_no")
-        .withColumn("sq_dist", F.expr(cost))
-        .groupBy("cluster_no", *CITY_AXES)
-        .agg(*cost_measures())
-        .withColumn("share_b", F.col("n_b") / F.col("n"))
-        .withColumn("overall_share_b", F.sum("n_b").over(city) / F.sum("n").over(city))
-        .drop("cost_a", "cost_b", "phi")
-    )
+    return with_axes(balanced.balance_report(assignments, centers), CITY_AXES)
 
 
 def _train_city_centers(tables: Tables, method: str) -> DataFrame:
