@@ -141,7 +141,7 @@ def minimax_update(centers: np.ndarray, moments: Moments) -> Update:
     """
     current = moments.group_costs(centers).max()
     best, best_cost = centers, current
-    weights = trial = moments.group_sizes / moments.group_sizes.sum()
+    weights = trial = _divide(moments.group_sizes, moments.group_sizes.sum())
     bound, slope, rate = 0.0, 0.0, 1.0
     for _ in range(MINIMAX_TRIALS):
         candidate = moments.blend(centers, trial)

@@ -14,6 +14,6 @@ def evaluate_once(value: Column) -> Column:
 
 
 def fail_on(rows: DataFrame, is_bad: Column, message: Column) -> DataFrame:
-    """All of ``rows``; any action on them fails with ``message`` on meeting a bad one."""
+    """All of ``rows``; a query that would use a bad one fails with ``message``."""
     passes = F.when(F.col("_is_bad"), F.raise_error(message)).otherwise(True)
     return rows.withColumn("_is_bad", evaluate_once(is_bad)).where(passes).drop("_is_bad")

@@ -39,7 +39,11 @@ class HashFamily:
 
 
 class HashRow(NamedTuple):
-    """The two hashes of one sketch row. Each field is a number or the name of a column."""
+    """The two hashes of one sketch row. Each field is a number or the name of a column.
+
+    They are applied to an item's non-negative residue modulo the prime. That gives the same hashes
+    as the item itself, and cannot overflow.
+    """
 
     prime: int | str
     width: int | str
@@ -48,18 +52,18 @@ class HashRow(NamedTuple):
     sign_a: int | str = 0
     sign_b: int | str = 0
 
-    def bucket_sql(self, item: str) -> str:
-        """The bucket that a bigint item falls into."""
-        return f"int({self._hash_sql(item, self.bucket_a, self.bucket_b)} % {self.width})"
+    def bucket_sql(self, residue: str) -> str:
+        """The bucket that an item falls into."""
+        return f"int({self._hash_sql(residue, self.bucket_a, self.bucket_b)} % {self.width})"
 
-    def sign_sql(self, item: str) -> str:
+    def sign_sql(self, residue: str) -> str:
         """+1 where the sign hash is even and -1 where it is odd; always +1 without one."""
         if self.sign_a == 0:
             return "1"
-        return f"(1 - 2 * ({self._hash_sql(item, self.sign_a, self.sign_b)} & 1))"
+        return f"(1 - 2 * ({self._hash_sql(residue, self.sign_a, self.sign_b)} & 1))"
 
-    def _hash_sql(self, item: str, a: int | str, b: int | str) -> str:
-        return f"(({a} * pmod({item}, {self.prime}) + {b}) % {self.prime})"
+    def _hash_sql(self, residue: str, a: int | str, b: int | str) -> str:
+        return f"(({a} * {residue} + {b}) % {self.prime})"
 
 
 @dataclass(frozen=True)

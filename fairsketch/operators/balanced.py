@@ -10,6 +10,7 @@ many points share one position.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
@@ -64,7 +65,7 @@ def balanced_kmeans(
     require_at_least(1, k=k)
     spark, points = points.sparkSession, points.drop("cluster_no", "sq_dist")
     data = PointSet.of(points, labels, keep=points.drop("features").columns)
-    summary = summarize(data, dimension, summary_size, seed)
+    summary = _align_groups(summarize(data, dimension, summary_size, seed))
     plans = [_plan(summary, random_spread(summary, k, (seed, start))) for start in range(STARTS)]
     _, centers, shares = min(plans, key=lambda plan: plan.mean_cost)
 
@@ -107,6 +108,17 @@ def _lot_ranges(spark: SparkSession, summary: Summary, shares: np.ndarray) -> Da
     return broadcast_if_small(local_frame(spark, ranges, schema), len(rows))
 
 
+def _align_groups(summary: Summary) -> Summary:
+    """Shift every group onto the overall mean.
+
+    That changes the cost of all balanced clusterings by the same amount and none of their centers,
+    and it keeps the gap between the groups from drowning out the structure within them.
+    """
+    (moments,) = summary.measure([summary.positions[:1]])
+    shifts = moments.cluster_means(summary.positions[:1]) - moments.means[0]
+    return replace(summary, positions=summary.positions + shifts[summary.groups])
+
+
 def _plan(summary: Summary, centers: np.ndarray) -> _Plan:
     """Alternate between balanced shares and the centers that suit them."""
     members = np.eye(summary.group_count)[summary.groups].T * summary.weights

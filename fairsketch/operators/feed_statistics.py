@@ -5,7 +5,7 @@ Products of counts are summed as doubles, since they outgrow 64-bit integers.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairsketch.functions.hashing import COUNT_MIN, COUNT_SKETCH, Sketch
@@ -56,9 +56,9 @@ def feed_overlap(freqs: DataFrame, sketch: Sketch, feed: str, feeds: Sequence) -
             F.min(F.when(~is_exact, value)).alias("pairs_estimate"),
         )
     )
-    with_items = freqs.groupBy(F.col(feed).alias("high")).agg(F.sum("freq").alias("total"))
-    pairs = matrix.where(F.col("low") < F.col("high"))
-    return join_on_keys(pairs, with_items.where(F.col("total") > 0), ["high"], "left_semi")
+    # A feed without items has a column of zeros, but no row and so no diagonal entry.
+    has_items = F.max(F.col("low") == F.col("high")).over(Window.partitionBy("high"))
+    return matrix.withColumn("_kept", has_items).where("_kept AND low < high").drop("_kept")
 
 
 def heavy_changers(items: DataFrame, time: str, sketch: Sketch, k: int) -> DataFrame:

@@ -8,15 +8,16 @@ is the result of ``sketch_pair``.
 from collections.abc import Mapping, Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairsketch.functions.hashing import COUNT_MIN, COUNT_SKETCH, HashFamily, Sketch, sketch_pair
 from fairsketch.operators.frequencies import heavy_hitters
-from fairsketch.operators.ranking import first_rows, top_with_ties
+from fairsketch.operators.ranking import first_rows
 from fairsketch.operators.sketches import build_sketches, with_estimates
 from fairsketch.plans.frames import local_frame
 from fairsketch.plans.joins import broadcast_if_small
+from fairsketch.validation import require_at_least
 
 SketchPair = Mapping[str, Sketch]
 
@@ -95,18 +96,23 @@ def sketch_top_k_recall(
     freqs: DataFrame, families: Sequence[HashFamily], depth: int, width: int, k: int
 ) -> DataFrame:
     """Per family and kind: how the top ``k`` by estimate overlaps the true top ``k``, ties kept."""
+    require_at_least(1, k=k)
     choices = enumerate(product(families, (COUNT_MIN, COUNT_SKETCH)))
     sketches = {f"trial_{n}": Sketch(kind, depth, width, family) for n, (family, kind) in choices}
-    cutoff = heavy_hitters(freqs, k).selectExpr("struct(min(freq) AS freq, count(*) AS n)")
-    ranked = _estimated(freqs, freqs, sketches).unpivot("freq", [*sketches], "sketch", "estimate")
-    reported = top_with_ties(ranked, "estimate", k, ["sketch"])
+    kth_freq = freqs.orderBy(F.desc("freq")).limit(k).agg(F.min("freq")).scalar()
+    higher = Window.partitionBy("sketch").orderBy(F.desc("estimate"))
+    # Items are ranked through the histogram of their estimates, whose size the sketch bounds.
     sizes = (
-        reported.withColumn("truth", cutoff.scalar())
+        _estimated(freqs.withColumn("is_true", F.col("freq") >= kth_freq), freqs, sketches)
+        .unpivot("is_true", [*sketches], "sketch", "estimate")
+        .groupBy("sketch", "estimate")
+        .agg(F.count("*").alias("n"), F.count_if("is_true").alias("n_true"))
+        .withColumn("is_reported", F.sum("n").over(higher) - F.col("n") < k)
         .groupBy("sketch")
         .agg(
-            F.max("truth.n").alias("n_true"),
-            F.count("*").alias("n_reported"),
-            F.count_if(F.col("freq") >= F.col("truth.freq")).alias("n_both"),
+            F.expr("sum(n_true) AS n_true"),
+            F.expr("sum(n) FILTER (WHERE is_reported) AS n_reported"),
+            F.expr("sum(n_true) FILTER (WHERE is_reported) AS n_both"),
         )
     )
     rows = [(name, sketch.family.name, sketch.kind) for name, sketch in sketches.items()]

@@ -110,7 +110,8 @@ def _spread_over_rows(items: DataFrame, sketches: Mapping[str, Sketch]) -> DataF
         for _, _, row in _hash_rows(sketches)
     )
     spread = items.selectExpr("*", f"posexplode(array({structs})) AS (slot, _hash)")
-    bucket, sign = _HASH_COLUMNS.bucket_sql("item"), _HASH_COLUMNS.sign_sql("item")
+    residue = f"pmod(item, {_HASH_COLUMNS.prime})"
+    bucket, sign = _HASH_COLUMNS.bucket_sql(residue), _HASH_COLUMNS.sign_sql(residue)
     return spread.selectExpr("*", f"{bucket} AS bucket_no", f"{sign} AS sign")
 
 
@@ -161,15 +162,17 @@ def _look_up_in_arrays(
         requests = requests.withColumn("_counters", packed.scalar())
 
     def signed_counter(start: int, row: HashRow) -> str:
-        bucket, sign = row.bucket_sql("bigint(item)"), row.sign_sql("bigint(item)")
+        bucket, sign = row.bucket_sql(f"_mod_{row.prime}"), row.sign_sql(f"_mod_{row.prime}")
         return f"{sign} * coalesce(get(_counters, {start} + {bucket}), 0)"
 
-    arrays = {}
+    residues, arrays = {}, {}
     for name, sketch in sketches.items():
+        prime = sketch.family.prime
         row_starts = range(starts[name], starts[name] + sketch.size, sketch.width)
         counters = ", ".join(map(signed_counter, row_starts, sketch.hash_rows))
+        residues[f"_mod_{prime}"] = F.expr(f"coalesce(pmod(item, {prime}L), 0)")
         arrays[f"_{name}"] = F.expr(f"if(item IS NULL, NULL, array({counters}))")
-    return requests.withColumns(arrays), list(arrays)
+    return requests.withColumns(residues).withColumns(arrays), list(arrays)
 
 
 def _look_up_by_join(

@@ -96,7 +96,7 @@ def stream_windowed_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFra
     folder = new_folder(spark, "windowed-hitters")
     job = WindowedHeavyHitters(spark, folder, "sent_at", length="6 hours", slide="3 hours", k=5)
     _feed_items(job, Tables(spark, data_dir), "sent_at")
-    return job.hitters()
+    return job.hitters.read()
 
 
 def stream_probe_estimates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,13 +20,16 @@ def valid_items(lines: DataFrame) -> DataFrame:
 
 
 def classify_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
-    """Add ``item`` and a ``status`` of ok, blank or malformed; ``strict`` fails on the last."""
-    line = F.col("line")
+    """Add ``item`` and a ``status`` of ok, blank or malformed.
+
+    Only a malformed ``line`` is kept, as evidence. With ``strict``, it fails the query instead.
+    """
+    line, is_malformed = F.col("line"), F.col("status") == MALFORMED
     status = F.when(F.col("item").isNotNull(), OK).when(is_blank(line), BLANK).otherwise(MALFORMED)
     parsed = lines.withColumn("item", evaluate_once(parse_item(line))).withColumn("status", status)
-    if not strict:
-        return parsed
-    return fail_on(parsed, F.col("status") == MALFORMED, F.concat(F.lit("malformed line: "), line))
+    if strict:
+        parsed = fail_on(parsed, is_malformed, F.concat(F.lit("malformed line: "), line))
+    return parsed.withColumn("line", F.when(is_malformed, line))
 
 
 def read_item_stream(spark: SparkSession, source: str, schema: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairsketch.functions.guards import evaluate_once, fail_on
+from fairsketch.functions.guards import evaluate_once
 from fairsketch.functions.parsing import leading_doubles, starts_with_numbers, trim_padding
 from fairsketch.functions.vectors import is_finite_vector, squared_norm
 from fairsketch.validation import NoPointsError, require_at_least
@@ -45,11 +45,11 @@ def parse_point_lines(lines: DataFrame, dimension: int) -> DataFrame:
 
 def points_from_lines(lines: DataFrame, dimension: int, strict: bool = False) -> DataFrame:
     """The points among the lines. With ``strict``, an invalid line that is not blank fails."""
-    parsed = parse_point_lines(lines, dimension)
+    is_point = F.col("status") == OK
     if strict:
-        message = F.format_string("invalid point line (%s): %s", "status", "line")
-        parsed = fail_on(parsed, ~F.col("status").isin(OK, BLANK), message)
-    points = parsed.where(F.col("status") == OK).select("features", "grp")
+        failure = F.raise_error(F.format_string("invalid point line (%s): %s", "status", "line"))
+        is_point = F.when(F.col("status").isin(OK, BLANK), is_point).otherwise(failure)
+    points = parse_point_lines(lines, dimension).where(is_point).select("features", "grp")
     return points.withColumn("sq_norm", squared_norm("features", dimension))
 
 

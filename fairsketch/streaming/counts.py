@@ -68,7 +68,7 @@ class NetWeights(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "item bigint, net_weight bigint, last_batch_no int"
-        self.weights = KeyedTable(self, "weights", schema, ["item"], F.col("net_weight") == 0)
+        self.weights = KeyedTable(self, "weights", schema, ["item"], deleted_when="net_weight = 0")
         self.quarantine = AppendTable(self, "quarantine", f"{UPDATE_SCHEMA}, reason string")
 
     def process(self, batch: DataFrame, previous: Entry) -> Entry | None:

@@ -27,10 +27,8 @@ class ItemIngest:
 
     def start(self, lines: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job. ``trigger`` is passed to ``DataStreamWriter.trigger``."""
-        evidence = F.when(F.col("status") == MALFORMED, F.col("line"))
         writer = (
             classify_lines(lines, self._strict)
-            .withColumn("line", evidence)
             .writeStream.partitionBy("status")
             .option("checkpointLocation", f"{self._folder}/checkpoint")
         )

@@ -19,6 +19,7 @@ _ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBState
 LARGE_STATE_SETTINGS = {
     f"{_STATE_STORE}.providerClass": _ROCKSDB_PROVIDER,
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -1,8 +1,4 @@
-"""Exact heavy hitters of a stream: after every batch, and per window of event time.
-
-Counts only grow, so a heavy hitter either was one before or has just changed. Both jobs rank those
-candidates alone instead of all items.
-"""
+"""Exact heavy hitters of a stream: after every batch, and per window of event time."""
 
 from itertools import accumulate
 
@@ -18,9 +14,15 @@ from fairsketch.streaming.job import MAX_BATCHES_AT_ONCE, StreamJob, unseen_batc
 from fairsketch.streaming.tables import AppendTable, KeyedTable, SnapshotTable
 from fairsketch.validation import require_at_least
 
+MAX_WINDOWS_AT_ONCE = 100_000
+
 
 class RunningTopK(StreamJob):
-    """Appends to ``history`` the heavy hitters so far after each batch, marking the newcomers."""
+    """Appends to ``history`` the heavy hitters so far after each batch, marking the newcomers.
+
+    Counts only grow, so a heavy hitter either was one before or is in the new batch. Only those
+    candidates are ranked.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, k: int):
         require_at_least(1, k=k)
@@ -78,14 +80,13 @@ class RunningTopK(StreamJob):
 
 
 class WindowedHeavyHitters(StreamJob):
-    """Publishes the heavy hitters of every sliding window of the zoneless timestamp ``time``.
+    """Publishes in ``hitters`` the top items of every sliding window of the timestamp ``time``.
 
-    There is no watermark: a line revises its windows however late it arrives.
+    A line revises its windows however late it arrives, so no window can ever be closed. Their counts
+    are therefore appended to a table instead of being held in the state store, and a step reads
+    back only the windows that it has lines for.
     """
 
-    output_mode = "update"
-    has_large_state = True
-
     def __init__(
         self, spark: SparkSession, folder: str, time: str, length: str, slide: str, k: int
     ):
@@ -94,27 +95,25 @@ class WindowedHeavyHitters(StreamJob):
         self._window = F.window(time, length, slide)
         self._k = k
         schema = "window_start timestamp_ntz, item bigint, freq bigint"
-        self._published = SnapshotTable(self, "windows", schema)
+        self._gains = AppendTable(self, "gains", schema)
+        self.hitters = SnapshotTable(self, "hitters", f"{schema}, window_items bigint")
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        # Every line also counts for the null item, whose row thus holds the window's size.
-        counted_as = F.explode(F.array("item", F.lit(None)))
-        windowed = stream.select(self._window.start.alias("window_start"), "item")
-        return item_frequencies(windowed.withColumn("item", counted_as), ["window_start"])
+        return stream.select(self._window.start.alias("window_start"), "item")
 
     def process(self, batch: DataFrame, previous: Entry) -> None:
-        with cached(batch):
-            candidates = (
-                batch.unionByName(self._published.read())
-                .groupBy("window_start", "item")
-                .agg(F.max("freq").alias("freq"))
-            )
-            is_size = F.col("item").isNull()
-            hitters = heavy_hitters(candidates.where(~is_size), self._k, ["window_start"])
-            self._published.write(candidates.where(is_size).union(hitters[candidates.columns]))
-
-    def hitters(self) -> DataFrame:
-        """The heavy hitters of each window, with its number of items in ``window_items``."""
-        published, is_size = self._published.read(), F.col("item").isNull()
-        sizes = published.where(is_size).selectExpr("window_start", "freq AS window_items")
-        return published.where(~is_size).join(sizes, "window_start")
+        gains = item_frequencies(batch, ["window_start"]).sortWithinPartitions("window_start")
+        windows = self._gains.write(gains).select("window_start").distinct()
+        starts = collect_bounded(windows, MAX_WINDOWS_AT_ONCE, "windows")
+        listed = ", ".join(f"TIMESTAMP_NTZ '{start}'" for (start,) in starts)
+        is_revised = F.expr(f"window_start IN ({listed})" if starts else "false")
+
+        counts = (
+            self._gains.read_with_running_step()
+            .where(is_revised)
+            .groupBy("window_start", "item")
+            .agg(F.sum("freq").alias("freq"))
+        )
+        revised = heavy_hitters(counts, self._k, ["window_start"])
+        revised = revised.selectExpr(*counts.columns, "processed AS window_items")
+        self.hitters.write(revised.unionByName(self.hitters.read().where(~is_revised)))

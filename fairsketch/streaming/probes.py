@@ -7,6 +7,7 @@ from fairsketch.functions.hashing import Sketch
 from fairsketch.operators.sketches import build_sketch, with_estimates
 from fairsketch.plans.frames import collect_bounded
 from fairsketch.plans.journal import Entry
+from fairsketch.plans.reuse import cached
 from fairsketch.streaming.job import MAX_BATCHES_AT_ONCE, StreamJob, unseen_batches
 from fairsketch.streaming.tables import AppendTable
 from fairsketch.validation import require_at_least
@@ -40,9 +41,23 @@ class ProbeEstimates(StreamJob):
         self.answers = AppendTable(self, "answers", answer_schema)
 
     def process(self, batch: DataFrame, previous: Entry) -> Entry:
+        # An item matters only modulo the prime, which shrinks the batch before it is read again.
+        residue = F.pmod("item", F.lit(self._sketch.family.prime)).alias("item")
+        with cached(batch.groupBy("probe_id", "batch_no", residue).count()) as folded:
+            return self._count_and_answer(folded, previous)
+
+    def finish(self) -> None:
+        """Answer the probes that still wait for their batch, once the item stream has ended."""
+        previous = self.journal.last()
+        if waiting := previous.get("waiting"):
+            self._answer(self._waiting_probes(waiting), self._cells.read(), waiting)
+            self.journal.append(previous | {"waiting": []})
+
+    def _count_and_answer(self, batch: DataFrame, previous: Entry) -> Entry:
         is_probe = F.col("probe_id").isNotNull()
-        items, probes = unseen_batches(batch.where(~is_probe), previous), batch.where(is_probe)
-        self._cells.write(build_sketch(items, self._sketch, ["batch_no"]))
+        items = unseen_batches(batch.where(~is_probe), previous)
+        probes = batch.where(is_probe).drop("count")
+        self._cells.write(build_sketch(items, self._sketch, ["batch_no"], "count"))
 
         present = batch.select("batch_no", is_probe).distinct()
         arrivals = collect_bounded(present, MAX_BATCHES_AT_ONCE, "batches")
@@ -60,13 +75,6 @@ class ProbeEstimates(StreamJob):
             self._answer(probes, self._cells.read_with_running_step(), sorted(due))
         return {"last_batch_no": last, "waiting": sorted(asked.union(waiting) - due)}
 
-    def finish(self) -> None:
-        """Answer the probes that still wait for their batch, once the item stream has ended."""
-        previous = self.journal.last()
-        if waiting := previous.get("waiting"):
-            self._answer(self._waiting_probes(waiting), self._cells.read(), waiting)
-            self.journal.append(previous | {"waiting": [], "last_batch_no": max(waiting)})
-
     def _waiting_probes(self, waiting: list[int]) -> DataFrame:
         return self._early.read().where(F.col("batch_no").isin(waiting))
 

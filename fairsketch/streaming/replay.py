@@ -11,6 +11,8 @@ from fairsketch.plans import storage
 from fairsketch.validation import require_at_least
 
 DELIVERIES = 3
+# Small row groups let many tasks share a delivery that few tasks wrote.
+ROW_GROUP_BYTES = 4 * 2**20
 
 
 def replay(recorded: DataFrame, deliveries: int = DELIVERIES) -> Iterator[DataFrame]:
@@ -21,7 +23,8 @@ def replay(recorded: DataFrame, deliveries: int = DELIVERIES) -> Iterator[DataFr
     """
     spark = recorded.sparkSession
     with _staging(recorded, deliveries) as (numbered, folder):
-        numbered.write.partitionBy("delivery").parquet(f"{folder}/staged")
+        writer = numbered.write.option("parquet.block.size", ROW_GROUP_BYTES)
+        writer.partitionBy("delivery").parquet(f"{folder}/staged")
         for inbox in _deliver(spark, folder, deliveries):
             reader = spark.readStream.schema(recorded.schema)
             yield reader.parquet(inbox, recursiveFileLookup=True)

@@ -75,18 +75,20 @@ class BoundedTopK(StreamJob):
         self.summary = SnapshotTable(self, "summary", schema)
 
     def process(self, batch: DataFrame, previous: Entry) -> None:
-        arrivals = batch.selectExpr("item", "1L AS estimate", "1L AS arrived")
+        summary = self.summary.read()
         merged = (
-            arrivals.unionByName(self.summary.read(), allowMissingColumns=True)
+            batch.selectExpr("item", "1L AS estimate")
+            .unionByName(summary.drop("processed"))
             .groupBy("item")
-            .agg(*[F.sum(name).alias(name) for name in ("estimate", "arrived", "processed")])
+            .agg(F.sum("estimate").alias("estimate"))
         )
-        processed = merged.selectExpr("coalesce(max(processed), 0) + coalesce(sum(arrived), 0)")
+        forgotten = summary.selectExpr("coalesce(max(processed) - sum(estimate), 0)")
+        processed = merged.selectExpr("sum(estimate)").scalar() + forgotten.scalar()
         kept = merged.orderBy(F.desc("estimate"), "item").limit(self._capacity)
         whole = Window.partitionBy()
         is_full = F.count("*").over(whole) == self._capacity
         lowered = F.col("estimate") - F.when(is_full, F.min("estimate").over(whole)).otherwise(0)
-        self.summary.write(kept.withColumns({"estimate": lowered, "processed": processed.scalar()}))
+        self.summary.write(kept.withColumns({"estimate": lowered, "processed": processed}))
 
     def top(self, k: int) -> DataFrame:
         """The ``k`` items with the largest ``estimate``, and the exact number ``processed``."""

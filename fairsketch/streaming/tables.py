@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fairsketch.plans.reuse import stored
 from fairsketch.plans.storage import make_folder
 from fairsketch.streaming.job import StreamJob
 
@@ -21,10 +22,10 @@ class AppendTable:
         self._columns = StructType.fromDDL(schema)
         make_folder(job.spark, self.path)
 
-    def write(self, rows: DataFrame) -> None:
-        """Write the rows of the running step, in place of an unfinished attempt at it."""
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Write the running step's rows over any unfinished attempt, and return them as stored."""
         typed = rows.select([F.col(field.name).cast(field.dataType) for field in self._columns])
-        typed.write.parquet(f"{self.path}/step={len(self._journal)}", mode="overwrite")
+        return stored(typed, f"{self.path}/step={len(self._journal)}", mode="overwrite")
 
     def read(self) -> DataFrame:
         """The table as of the last finished step."""
@@ -51,7 +52,7 @@ class SnapshotTable(AppendTable):
 class KeyedTable(AppendTable):
     """One row per key, to which every step writes only the rows that changed.
 
-    The newest row of a key counts, and one that satisfies ``is_deleted`` deletes the key. Every
+    The newest row of a key counts, and one that satisfies ``deleted_when`` deletes the key. Every
     ``compact_every`` steps the whole table is written, which bounds what a reader has to merge.
     """
 
@@ -61,21 +62,21 @@ class KeyedTable(AppendTable):
         name: str,
         schema: str,
         keys: Sequence[str],
-        is_deleted: Column | None = None,
+        deleted_when: str = "false",
         compact_every: int = 16,
     ):
         super().__init__(job, name, schema)
         self._keys = keys
-        self._is_live = F.lit(True) if is_deleted is None else ~is_deleted
+        self._is_live = ~F.expr(deleted_when)
         self._compact_every = compact_every
 
-    def write(self, rows: DataFrame) -> None:
+    def write(self, rows: DataFrame) -> DataFrame:
         """Upsert rows with distinct keys."""
         step = len(self._journal)
         if step and step % self._compact_every == 0:
             changes = rows.select(*self._columns.names, F.lit(step).alias("step"))
             rows = self._newest(changes.unionByName(self._since_compaction()))
-        super().write(rows)
+        return super().write(rows)
 
     def read(self) -> DataFrame:
         return self._newest(self._since_compaction())

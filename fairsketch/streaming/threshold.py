@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from fairsketch.operators.frequencies import item_frequencies, item_totals
 from fairsketch.plans.frames import collect_bounded, local_frame
+from fairsketch.plans.joins import broadcast_if_small
 from fairsketch.plans.journal import Entry
 from fairsketch.plans.reuse import cached
-from fairsketch.sources.item_lines import MALFORMED, OK, classify_lines
+from fairsketch.sources.item_lines import classify_lines
 from fairsketch.streaming.job import StreamJob, unseen_batches
 from fairsketch.streaming.tables import AppendTable
 from fairsketch.validation import require_at_least
@@ -51,7 +52,8 @@ class ThresholdCounter(StreamJob):
         self.threshold = threshold
         self._expected = set(ports)
         self._taken = AppendTable(self, "taken", "port int, batch_no int, item bigint, freq bigint")
-        self.quarantine = AppendTable(self, "quarantine", "port int, batch_no int, line string")
+        quarantine_schema = "port int, batch_no int, line string, freq bigint"
+        self.quarantine = AppendTable(self, "quarantine", quarantine_schema)
 
     def plan(self, stream: DataFrame) -> DataFrame:
         if "port" not in stream.columns:
@@ -61,12 +63,11 @@ class ThresholdCounter(StreamJob):
     def process(self, batch: DataFrame, previous: Entry) -> Entry | None:
         if self.is_done:
             return None
-        lines = unseen_batches(batch, previous)
-        self.quarantine.write(lines.where(F.col("status") == MALFORMED))
-
         progress = self._progress()
-        counts = item_frequencies(lines.where(F.col("status") == OK), ["port", "batch_no"])
-        with cached(counts):
+        lines = unseen_batches(batch, previous)
+        with cached(item_frequencies(lines, ["port", "batch_no", "line"])) as counted:
+            self.quarantine.write(counted.where(F.col("line").isNotNull()))
+            counts = counted.where(F.col("item").isNotNull())
             sizes = counts.groupBy("batch_no", "port").sum("freq")
             sizes = sorted(collect_bounded(sizes, MAX_PORT_BATCHES_AT_ONCE, "batches of ports"))
             if not sizes:
@@ -111,4 +112,4 @@ class ThresholdCounter(StreamJob):
 
     def _as_frame(self, progress: dict[int, Progress]) -> DataFrame:
         schema = "port int, processed bigint, last_batch_no int"
-        return local_frame(self.spark, progress.values(), schema)
+        return broadcast_if_small(local_frame(self.spark, progress.values(), schema), len(progress))
