@@ -20,7 +20,7 @@ from fairsketch.validation import NoPointsError, require_at_least
 
 MAX_GRID_DIMENSION = 3
 MAX_SAMPLED_CELLS = 3_000
-SAMPLING_PASSES = 3
+SAMPLING_PASSES = 2
 CELL_ID_BITS = 60
 
 
@@ -57,11 +57,11 @@ class Summary:
 
 def summarize(data: PointSet, dimension: int, max_size: int, seed: int = 0) -> Summary:
     """A summary of at most ``max_size`` weighted points: a grid in few dimensions, else sampled."""
-    require_at_least(SAMPLING_PASSES * data.group_count, max_size=max_size)
+    require_at_least((1 + SAMPLING_PASSES) * data.group_count, max_size=max_size)
     if dimension <= MAX_GRID_DIMENSION:
         return grid_summary(data, dimension, max_size)
     cells = min(max_size // data.group_count, MAX_SAMPLED_CELLS)
-    return sampled_summary(data, cells // SAMPLING_PASSES, seed)
+    return sampled_summary(data, (cells - 1) // SAMPLING_PASSES, seed)
 
 
 def grid_summary(data: PointSet, dimension: int, max_size: int) -> Summary:
@@ -92,17 +92,17 @@ def grid_summary(data: PointSet, dimension: int, max_size: int) -> Summary:
 def sampled_summary(data: PointSet, per_pass: int, seed: int, min_cells: int = 1) -> Summary:
     """Summarise around anchor points drawn as in k-means|| (Bahmani et al., 2012).
 
-    The first pass draws uniformly, and later ones in proportion to the squared distance from the
-    anchors so far. Extra passes run while there are fewer than ``min_cells`` different anchors and
-    some point is still uncovered.
+    After one uniform draw, each pass draws ``per_pass`` points in proportion to their squared
+    distance from the anchors so far. Extra passes run while there are fewer than ``min_cells``
+    different anchors and some point is still uncovered.
     """
-    anchors = _draw(data.frame, F.lit(1.0), per_pass, (seed, 0))
+    anchors = _draw(data.frame, F.lit(1.0), 1, (seed, 0))
     if not anchors:
         raise NoPointsError("there are no points to draw centers from")
-    passes = 1
+    passes = 0
     while passes < SAMPLING_PASSES or len(anchors) < min_cells:
         uncovered = assign_clusters(data.frame, anchors).where(F.col("sq_dist") > 0)
-        drawn = _draw(uncovered, F.col("sq_dist"), per_pass, (seed, passes))
+        drawn = _draw(uncovered, F.col("sq_dist"), per_pass, (seed, 1 + passes))
         if not drawn:
             break
         anchors, passes = anchors + drawn, passes + 1

@@ -53,9 +53,9 @@ def stream_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts in which a resent line counts once, and how often each item was resent."""
-    job = MessageFrequencies(spark, new_folder(spark, "message-frequencies"), "line_id")
+    job = MessageFrequencies(spark, new_folder(spark, "message-frequencies"))
     _feed_items(job, Tables(spark, data_dir), "line_id")
-    return job.counts.read()
+    return job.counts()
 
 
 def stream_count_min(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,21 +1,23 @@
-"""Exact running counts of a stream. Their state grows with the number of distinct items."""
+"""Exact running counts of a stream. What they keep grows with the number of distinct items."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairsketch.operators.frequencies import item_frequencies
+from fairsketch.plans.joins import broadcast_if_small
 from fairsketch.plans.journal import Entry
-from fairsketch.streaming.job import StreamJob, unseen_batches
+from fairsketch.streaming.batches import admit_batches, batch_numbers, with_batch_no
+from fairsketch.streaming.job import LARGE_STATE_SETTINGS, StreamJob
 from fairsketch.streaming.tables import AppendTable, KeyedTable
 
-UPDATE_SCHEMA = "update_id bigint, batch_no int, item bigint, weight int"
+UPDATE_SCHEMA = "update_id bigint, batch_no int, item bigint, weight bigint"
 
 
 class RunningFrequencies(StreamJob):
     """Counts every ``item`` since the stream began, and publishes the counts that changed."""
 
     output_mode = "update"
-    has_large_state = True
+    spark_settings = LARGE_STATE_SETTINGS
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -24,38 +26,52 @@ class RunningFrequencies(StreamJob):
     def plan(self, stream: DataFrame) -> DataFrame:
         return item_frequencies(stream)
 
-    def process(self, batch: DataFrame, previous: Entry) -> None:
+    def process(self, batch: DataFrame, state: Entry) -> None:
         self.counts.write(batch)
 
 
 class MessageFrequencies(StreamJob):
     """Counts each message once, however often and however late its line is sent again.
 
-    Rows that agree in ``item`` and in the ``message_id`` column are one message. Resends have no
-    time limit, so the messages seen are kept for good in the state store.
+    Rows that agree in ``line_id`` and ``item`` are one message. With no time limit on resends, all
+    messages have to be remembered, so they go to a table rather than the state store. A message
+    above the highest ``line_id`` so far is new for certain. Only the others are looked up, and while
+    they are few the table is scanned for them but not shuffled.
     """
 
-    output_mode = "update"
-    has_large_state = True
-
-    def __init__(self, spark: SparkSession, folder: str, message_id: str):
-        super().__init__(spark, folder, message_id=message_id)
-        self._message = [message_id, "item"]
-        schema = "item bigint, freq bigint, n_resent bigint"
-        self.counts = KeyedTable(self, "counts", schema, ["item"])
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._messages = AppendTable(self, "messages", "line_id bigint, item bigint, sends bigint")
+        self._gains = AppendTable(self, "gains", "item bigint, messages bigint, sends bigint")
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        messages = stream.select(*self._message).dropDuplicates()
-        first_sends = messages.selectExpr("item", "1 AS messages", "0 AS sends")
-        all_sends = stream.selectExpr("item", "0 AS messages", "1 AS sends")
-        return (
-            first_sends.unionByName(all_sends)
-            .groupBy("item")
-            .agg(F.expr("sum(messages) AS freq"), F.expr("sum(sends - messages) AS n_resent"))
-        )
-
-    def process(self, batch: DataFrame, previous: Entry) -> None:
-        self.counts.write(batch)
+        return stream.select("line_id", "item")
+
+    def process(self, batch: DataFrame, state: Entry) -> None:
+        messages = batch.groupBy("line_id", "item").agg(F.count("*").alias("sends"))
+        earlier = self._messages.read()
+        messages = self._messages.write(messages)
+
+        is_suspect = F.col("line_id") <= state.get("highest_id")
+        suspects, lowest_id, state["highest_id"] = messages.agg(
+            F.count_if(is_suspect),
+            F.min("line_id"),
+            F.greatest(F.max("line_id"), F.lit(state.get("highest_id"))),
+        ).first()
+
+        gains = messages.selectExpr("item", "1 AS messages", "sends")
+        if suspects:
+            wanted = broadcast_if_small(messages.where(is_suspect).drop("sends"), suspects)
+            in_range = earlier.where(F.col("line_id") >= lowest_id).drop("sends")
+            resent = in_range.join(wanted, ["line_id", "item"], "left_semi").distinct()
+            gains = gains.unionByName(resent.selectExpr("item", "-1 AS messages", "0 AS sends"))
+        totals = [F.sum(name).alias(name) for name in ("messages", "sends")]
+        self._gains.write(gains.groupBy("item").agg(*totals))
+
+    def counts(self) -> DataFrame:
+        """Each item's number of messages ``freq``, and ``n_resent``, its rows beyond those."""
+        totals = F.expr("sum(messages) AS freq"), F.expr("sum(sends - messages) AS n_resent")
+        return self._gains.read().groupBy("item").agg(*totals)
 
 
 class NetWeights(StreamJob):
@@ -71,9 +87,13 @@ class NetWeights(StreamJob):
         self.weights = KeyedTable(self, "weights", schema, ["item"], deleted_when="net_weight = 0")
         self.quarantine = AppendTable(self, "quarantine", f"{UPDATE_SCHEMA}, reason string")
 
-    def process(self, batch: DataFrame, previous: Entry) -> Entry | None:
+    def process(self, batch: DataFrame, state: Entry) -> None:
+        batch = with_batch_no(batch, state)
+        admitted = admit_batches(batch_numbers(batch), state)
+        if not admitted:
+            return
         reason = F.when(F.isnull("item"), "no_item").when(F.isnull("weight"), "no_weight")
-        updates = unseen_batches(batch, previous).withColumn("reason", reason)
+        updates = batch.where(F.col("batch_no").isin(admitted)).withColumn("reason", reason)
         self.quarantine.write(updates.where(F.col("reason").isNotNull()))
 
         changes = (
@@ -86,6 +106,3 @@ class NetWeights(StreamJob):
         merged = changes.join(self.weights.read().drop("last_batch_no"), "item", "left")
         net_weight = F.coalesce("net_weight", F.lit(0)) + F.col("change")
         self.weights.write(merged.withColumn("net_weight", net_weight))
-
-        last_batch_no = updates.agg(F.max("batch_no")).first()[0]
-        return None if last_batch_no is None else {"last_batch_no": last_batch_no}

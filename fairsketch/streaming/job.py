@@ -1,17 +1,15 @@
 """What all stream jobs share: a folder with a checkpoint, a journal and result tables."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fairsketch.plans.frames import collect_bounded
 from fairsketch.plans.journal import Entry, Journal
-
-MAX_BATCHES_AT_ONCE = 100_000
+from fairsketch.plans.storage import is_local
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -26,26 +24,28 @@ LARGE_STATE_SETTINGS = {
 class StreamJob(ABC):
     """A streaming query whose micro-batches take effect exactly once.
 
-    A step writes its tables under its own step number and then appends a journal entry. Readers see
-    only journalled steps, so a step that was cut short is simply done again, and a micro-batch that
-    Spark replays after it was journalled is skipped. ``folder`` must be on shared storage.
+    A micro-batch writes new parts of the job's tables, and then one journal entry that names those
+    parts and holds the job's small ``state``. Until then none of it is visible. So a micro-batch
+    that was cut short is simply done again, and one that Spark replays after its entry is skipped.
+    ``folder`` must be on shared storage.
     """
 
     output_mode = "append"
-    has_large_state = False
+    spark_settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, folder: str, **settings):
         self.spark = spark
         self.folder = folder
-        self.journal = Journal(spark, f"{folder}/journal", {"job": type(self).__name__, **settings})
+        self._journal = Journal(spark, f"{folder}/journal", {"job": type(self).__name__} | settings)
+        self._running = threading.local()
 
     def plan(self, stream: DataFrame) -> DataFrame:
         """The part of the job that Spark runs incrementally, state store included."""
         return stream
 
     @abstractmethod
-    def process(self, batch: DataFrame, previous: Entry) -> Entry | None:
-        """Write one micro-batch of ``plan``; return what changes in the ``previous`` entry."""
+    def process(self, batch: DataFrame, state: Entry) -> None:
+        """Write one micro-batch of ``plan`` to the tables, and bring ``state`` up to date."""
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job. ``trigger`` is passed to ``DataStreamWriter.trigger``."""
@@ -53,43 +53,45 @@ class StreamJob(ABC):
             self.plan(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self._step)
+            .foreachBatch(self._run_micro_batch)
         )
         if trigger:
             writer = writer.trigger(**trigger)
-        with _defaults(self.spark, LARGE_STATE_SETTINGS if self.has_large_state else {}):
+        settings = dict(self.spark_settings)
+        if is_local(self.spark):
+            # Each shuffle partition has a state store, and one machine has no use for hundreds.
+            settings["spark.sql.shuffle.partitions"] = self.spark.sparkContext.defaultParallelism
+        with _defaults(self.spark, settings):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process what has arrived since the last run, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
 
-    def _step(self, batch: DataFrame, epoch: int) -> None:
-        previous = self.journal.last()
-        if epoch <= previous.get("epoch", -1):
+    @property
+    def state(self) -> Entry:
+        """The last committed state or, inside a transaction, the one that it is about to commit."""
+        pending = getattr(self._running, "state", None)
+        return self._journal.last() if pending is None else pending
+
+    @contextmanager
+    def transaction(self) -> Iterator[Entry]:
+        """Commit the block's table writes together with its changes to the state, or neither."""
+        self._running.state = self._journal.last()
+        try:
+            yield self._running.state
+            self._journal.append(self._running.state)
+        finally:
+            self._running.state = None
+
+    def _run_micro_batch(self, batch: DataFrame, epoch: int) -> None:
+        if epoch <= self.state.get("epoch", -1):
             # Spark's state stores still have to see the replayed rows.
             batch.write.format("noop").mode("append").save()
             return
-        previous["epoch"] = epoch
-        self.journal.append(previous | (self.process(batch, previous) or {}))
-
-
-def unseen_batches(batch: DataFrame, previous: Entry) -> DataFrame:
-    """The rows of arrival batches after ``last_batch_no``; earlier ones are repeat deliveries.
-
-    Jobs that use this need their source to deliver whole batches in ascending ``batch_no``. A
-    micro-batch may hold several of them. Without that column, each micro-batch is one batch.
-    """
-    if "batch_no" not in batch.columns:
-        return batch.withColumn("batch_no", F.lit(previous["epoch"]))
-    last = previous.get("last_batch_no")
-    return batch if last is None else batch.where(F.col("batch_no") > last)
-
-
-def batch_numbers(rows: DataFrame) -> list[int]:
-    """The arrival batches among ``rows``, in ascending order."""
-    numbers = collect_bounded(rows.select("batch_no").distinct(), MAX_BATCHES_AT_ONCE, "batches")
-    return sorted(row.batch_no for row in numbers)
+        with self.transaction() as state:
+            state["epoch"] = epoch
+            self.process(batch, state)
 
 
 @contextmanager

@@ -10,7 +10,13 @@ from fairsketch.operators.ranking import first_rows
 from fairsketch.plans.frames import collect_bounded
 from fairsketch.plans.journal import Entry
 from fairsketch.plans.reuse import cached
-from fairsketch.streaming.job import MAX_BATCHES_AT_ONCE, StreamJob, unseen_batches
+from fairsketch.streaming.batches import (
+    MAX_BATCHES_AT_ONCE,
+    admit_batches,
+    batch_numbers,
+    with_batch_no,
+)
+from fairsketch.streaming.job import StreamJob
 from fairsketch.streaming.tables import AppendTable, KeyedTable, SnapshotTable
 from fairsketch.validation import require_at_least
 
@@ -32,19 +38,18 @@ class RunningTopK(StreamJob):
         schema = "batch_no int, item bigint, freq bigint, is_new boolean"
         self.history = AppendTable(self, "history", schema)
 
-    def process(self, batch: DataFrame, previous: Entry) -> Entry | None:
-        # The last list is taken along as a batch that adds nothing, so its items stay candidates.
-        last_list = self.history.read().where(F.col("batch_no") == previous.get("last_batch_no"))
-        gains = item_frequencies(unseen_batches(batch, previous), ["batch_no"]).unionByName(
-            last_list.selectExpr("batch_no", "item", "0L AS freq")
-        )
-        with cached(self._running_counts(gains)) as counts:
-            self._counts.write(counts.where(F.col("next_batch_no").isNull()))
-            floors = self._floors(counts)
-            if not floors:
-                return None
-            self.history.write(unseen_batches(self._lists(counts, floors), previous))
-        return {"last_batch_no": max(floors)}
+    def process(self, batch: DataFrame, state: Entry) -> None:
+        last_list = self.history.read().where(F.col("batch_no") == state.get("last_batch_no"))
+        with cached(item_frequencies(with_batch_no(batch, state), ["batch_no"])) as gains:
+            admitted = admit_batches(batch_numbers(gains), state)
+            if not admitted:
+                return
+            is_admitted = F.col("batch_no").isin(admitted)
+            # The last list goes along as a batch that adds nothing, so its items stay candidates.
+            carried = last_list.selectExpr("batch_no", "item", "0L AS freq")
+            with cached(self._running_counts(gains.where(is_admitted).union(carried))) as counts:
+                self._counts.write(counts.where(F.col("next_batch_no").isNull()))
+                self.history.write(self._lists(counts, self._floors(counts)).where(is_admitted))
 
     def _running_counts(self, gains: DataFrame) -> DataFrame:
         """Each item's count after each batch that holds it, valid until ``next_batch_no``."""
@@ -101,7 +106,7 @@ class WindowedHeavyHitters(StreamJob):
     def plan(self, stream: DataFrame) -> DataFrame:
         return stream.select(self._window.start.alias("window_start"), "item")
 
-    def process(self, batch: DataFrame, previous: Entry) -> None:
+    def process(self, batch: DataFrame, state: Entry) -> None:
         gains = item_frequencies(batch, ["window_start"]).sortWithinPartitions("window_start")
         windows = self._gains.write(gains).select("window_start").distinct()
         starts = collect_bounded(windows, MAX_WINDOWS_AT_ONCE, "windows")
@@ -109,7 +114,7 @@ class WindowedHeavyHitters(StreamJob):
         is_revised = F.expr(f"window_start IN ({listed})" if starts else "false")
 
         counts = (
-            self._gains.read_with_running_step()
+            self._gains.read()
             .where(is_revised)
             .groupBy("window_start", "item")
             .agg(F.sum("freq").alias("freq"))

@@ -17,7 +17,8 @@ from fairsketch.operators.points import A_AND_REST, GroupPair
 from fairsketch.plans.frames import local_frame
 from fairsketch.plans.journal import Entry
 from fairsketch.plans.reuse import cached
-from fairsketch.streaming.job import StreamJob, batch_numbers, unseen_batches
+from fairsketch.streaming.batches import admit_batches, batch_numbers, with_batch_no
+from fairsketch.streaming.job import StreamJob
 from fairsketch.streaming.tables import AppendTable, KeyedTable
 
 
@@ -35,7 +36,7 @@ class PointAssignments(StreamJob):
         self.assignments = KeyedTable(self, "assignments", schema, [key])
         self.quarantine = AppendTable(self, "quarantine", f"{key} bigint, record string")
 
-    def process(self, batch: DataFrame, previous: Entry) -> None:
+    def process(self, batch: DataFrame, state: Entry) -> None:
         is_point = F.col("features").isNotNull()
         self.quarantine.write(batch.where(~is_point).withColumn("record", F.to_json(F.struct("*"))))
         assigned = assign_clusters(batch.where(is_point), self._centers)
@@ -75,7 +76,7 @@ class FairnessMonitor(StreamJob):
         hourly = objectives(timed, self._centers, ["hour_start"], self._groups)
         return hourly.withColumn("worse_grp", worse)
 
-    def process(self, batch: DataFrame, previous: Entry) -> None:
+    def process(self, batch: DataFrame, state: Entry) -> None:
         self.hours.write(batch)
 
 
@@ -98,30 +99,26 @@ class StreamingFairKMeans(StreamJob):
     @property
     def centers(self) -> np.ndarray:
         """The centers after the last finished batch."""
-        return np.array(self.journal.last().get("centers", self._start))
+        return np.array(self.state.get("centers", self._start))
 
-    def process(self, batch: DataFrame, previous: Entry) -> Entry | None:
-        centers = self.centers
-        moments = Moments(*map(np.array, previous["moments"])) if "moments" in previous else None
+    def process(self, batch: DataFrame, state: Entry) -> None:
         # Compared as text, the batch number stays out of the generated code, which is then reused.
         keep = ["batch_no", F.col("batch_no").cast("string").alias("batch_name")]
-        data = PointSet.of(unseen_batches(batch, previous), [self._label_a], keep=keep)
-
+        data = PointSet.of(with_batch_no(batch, state), [self._label_a], keep=keep)
         rows = []
         with cached(data.frame):
-            numbers = batch_numbers(data.frame)
-            for number in numbers:
+            for number in admit_batches(batch_numbers(data.frame), state):
                 points = data.frame.where(F.col("batch_name") == str(number))
-                (arrived,) = PointSet(points, data.group_count).measure([centers])
-                moments = arrived if moments is None else moments.merge(arrived)
-                centers = fair_update(centers, moments).centers
-                sizes = moments.counts.astype(int)
+                centers, sizes = self._absorb(PointSet(points, data.group_count), state)
                 rows += [(number, no, center, *sizes[no]) for no, center in enumerate(centers)]
-        if not numbers:
-            return None
-        self.history.write(local_frame(self.spark, rows, self.HISTORY_SCHEMA).coalesce(1))
-        return {
-            "last_batch_no": numbers[-1],
-            "centers": centers.tolist(),
-            "moments": [part.tolist() for part in moments],
-        }
+        if rows:
+            self.history.write(local_frame(self.spark, rows, self.HISTORY_SCHEMA).coalesce(1))
+
+    def _absorb(self, points: PointSet, state: Entry) -> tuple[np.ndarray, np.ndarray]:
+        """Add one batch to the state; return the new centers and their group sizes."""
+        (moments,) = points.measure([self.centers])
+        if "moments" in state:
+            moments = Moments(*map(np.array, state["moments"])).merge(moments)
+        state["centers"] = fair_update(self.centers, moments).centers.tolist()
+        state["moments"] = [part.tolist() for part in moments]
+        return self.centers, moments.counts.astype(int)

@@ -1,5 +1,7 @@
 """Answering a stream of frequency requests from the sketch as it stood when each was made."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,8 @@ from fairsketch.operators.sketches import build_sketch, with_estimates
 from fairsketch.plans.frames import collect_bounded
 from fairsketch.plans.journal import Entry
 from fairsketch.plans.reuse import cached
-from fairsketch.streaming.job import MAX_BATCHES_AT_ONCE, StreamJob, unseen_batches
+from fairsketch.streaming.batches import MAX_BATCHES_AT_ONCE, admit_batches
+from fairsketch.streaming.job import StreamJob
 from fairsketch.streaming.tables import AppendTable
 from fairsketch.validation import require_at_least
 
@@ -40,49 +43,47 @@ class ProbeEstimates(StreamJob):
         answer_schema = "probe_id bigint, total_estimate bigint, recent_estimate bigint"
         self.answers = AppendTable(self, "answers", answer_schema)
 
-    def process(self, batch: DataFrame, previous: Entry) -> Entry:
+    def process(self, batch: DataFrame, state: Entry) -> None:
         # An item matters only modulo the prime, which shrinks the batch before it is read again.
         residue = F.pmod("item", F.lit(self._sketch.family.prime)).alias("item")
         with cached(batch.groupBy("probe_id", "batch_no", residue).count()) as folded:
-            return self._count_and_answer(folded, previous)
+            self._count_and_answer(folded, state)
 
     def finish(self) -> None:
         """Answer the probes that still wait for their batch, once the item stream has ended."""
-        previous = self.journal.last()
-        if waiting := previous.get("waiting"):
-            self._answer(self._waiting_probes(waiting), self._cells.read(), waiting)
-            self.journal.append(previous | {"waiting": []})
-
-    def _count_and_answer(self, batch: DataFrame, previous: Entry) -> Entry:
-        is_probe = F.col("probe_id").isNotNull()
-        items = unseen_batches(batch.where(~is_probe), previous)
-        probes = batch.where(is_probe).drop("count")
-        self._cells.write(build_sketch(items, self._sketch, ["batch_no"], "count"))
+        with self.transaction() as state:
+            if waiting := state.pop("waiting", None):
+                self._answer(self._waiting_probes(waiting), waiting)
 
-        present = batch.select("batch_no", is_probe).distinct()
+    def _count_and_answer(self, batch: DataFrame, state: Entry) -> None:
+        is_probe, batch_no = F.col("probe_id").isNotNull(), F.col("batch_no")
+        present = batch.select(batch_no, is_probe).distinct()
         arrivals = collect_bounded(present, MAX_BATCHES_AT_ONCE, "batches")
-        counted = {number for number, probed in arrivals if not probed}
-        last = max(counted | ({previous.get("last_batch_no")} - {None}), default=None)
-        waiting = previous.get("waiting", [])
+        if admitted := admit_batches((number for number, probed in arrivals if not probed), state):
+            items = batch.where(~is_probe & batch_no.isin(admitted))
+            self._cells.write(build_sketch(items, self._sketch, ["batch_no"], "count"))
+
+        waiting = state.get("waiting", [])
         asked = {number for number, probed in arrivals if probed}
-        due = {number for number in asked.union(waiting) if last is not None and number <= last}
+        counted_until = state.get("last_batch_no", -math.inf)
+        due = sorted(number for number in asked.union(waiting) if number <= counted_until)
+        state["waiting"] = sorted(asked.union(waiting).difference(due))
 
-        if asked - due:
-            self._early.write(probes.where(~F.col("batch_no").isin(due)))
-        if waiting:
-            probes = probes.unionByName(self._waiting_probes(waiting))
+        probes = batch.where(is_probe).drop("count")
+        if asked.difference(due):
+            self._early.write(probes.where(~batch_no.isin(due)))
         if due:
-            self._answer(probes, self._cells.read_with_running_step(), sorted(due))
-        return {"last_batch_no": last, "waiting": sorted(asked.union(waiting) - due)}
+            self._answer(probes.unionByName(self._waiting_probes(waiting)), due)
 
     def _waiting_probes(self, waiting: list[int]) -> DataFrame:
         return self._early.read().where(F.col("batch_no").isin(waiting))
 
-    def _answer(self, probes: DataFrame, cells: DataFrame, due: list[int]) -> None:
+    def _answer(self, probes: DataFrame, due: list[int]) -> None:
         is_recent = F.col("batch_no") > F.col("asked_at") - self._recent_batches
         names = ["total_estimate", "recent_estimate"]
         cells_then = (
-            cells.withColumn("asked_at", F.explode(F.lit(due)))
+            self._cells.read()
+            .withColumn("asked_at", F.explode(F.lit(due)))
             .where(F.col("batch_no") <= F.col("asked_at"))
             .groupBy(F.col("asked_at").alias("batch_no"), "hash_row", "bucket_no")
             .agg(

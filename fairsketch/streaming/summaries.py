@@ -27,7 +27,7 @@ class RunningSketch(StreamJob):
     def plan(self, stream: DataFrame) -> DataFrame:
         return build_sketch(stream, self._sketch)
 
-    def process(self, batch: DataFrame, previous: Entry) -> None:
+    def process(self, batch: DataFrame, state: Entry) -> None:
         self.cells.write(batch)
 
 
@@ -44,7 +44,7 @@ class DistinctItems(StreamJob):
         registers = F.hll_sketch_agg("item", HLL_PRECISION).alias("registers")
         return stream.groupBy("port").agg(F.count("*").alias("processed"), registers)
 
-    def process(self, batch: DataFrame, previous: Entry) -> None:
+    def process(self, batch: DataFrame, state: Entry) -> None:
         self._ports.write(batch)
 
     def totals(self) -> DataFrame:
@@ -74,7 +74,7 @@ class BoundedTopK(StreamJob):
         schema = "item bigint, estimate bigint, processed bigint"
         self.summary = SnapshotTable(self, "summary", schema)
 
-    def process(self, batch: DataFrame, previous: Entry) -> None:
+    def process(self, batch: DataFrame, state: Entry) -> None:
         summary = self.summary.read()
         merged = (
             batch.selectExpr("item", "1L AS estimate")

@@ -1,59 +1,86 @@
-"""The Parquet tables that stream jobs write, with one subfolder per step of the job."""
+"""The Parquet tables that stream jobs write.
+
+Every write adds a numbered part, and the job's state says which parts make up the table. Nothing is
+overwritten or deleted, so a reader is never disturbed by a running job.
+"""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fairsketch.plans import storage
+from fairsketch.plans.frames import local_frame
 from fairsketch.plans.reuse import stored
-from fairsketch.plans.storage import make_folder
 from fairsketch.streaming.job import StreamJob
 
 
+class _Parts(NamedTuple):
+    """The parts from ``first`` to before ``end``, but for those that a crash left unfinished."""
+
+    first: int = 0
+    end: int = 0
+    abandoned: Sequence[int] = ()
+
+    @property
+    def numbers(self) -> list[int]:
+        return [number for number in range(self.first, self.end) if number not in self.abandoned]
+
+
 class AppendTable:
-    """The rows of all finished steps."""
+    """A table that holds the rows of all its writes."""
 
     def __init__(self, job: StreamJob, name: str, schema: str):
         self.path = f"{job.folder}/{name}"
-        self._spark = job.spark
-        self._journal = job.journal
+        self._job = job
+        self._state_key = f"parts of {name}"
         self._schema = schema
         self._columns = StructType.fromDDL(schema)
-        make_folder(job.spark, self.path)
 
     def write(self, rows: DataFrame) -> DataFrame:
-        """Write the running step's rows over any unfinished attempt, and return them as stored."""
-        typed = rows.select([F.col(field.name).cast(field.dataType) for field in self._columns])
-        return stored(typed, f"{self.path}/step={len(self._journal)}", mode="overwrite")
+        """Write rows within the job's running transaction, and return them as stored."""
+        return self._add_part(rows, replaces_all=False)
 
     def read(self) -> DataFrame:
-        """The table as of the last finished step."""
-        return self._steps_from(0).drop("step")
+        """The table as committed; inside a transaction, with that transaction's writes."""
+        return self._read_parts().drop("part")
 
-    def read_with_running_step(self) -> DataFrame:
-        """The table as the job sees it after it has written the rows of the running step."""
-        return self._all_steps().drop("step")
+    @property
+    def _parts(self) -> _Parts:
+        return _Parts(*self._job.state.get(self._state_key, ()))
 
-    def _steps_from(self, first: int) -> DataFrame:
-        return self._all_steps().where(F.col("step").between(first, len(self._journal) - 1))
+    def _add_part(self, rows: DataFrame, replaces_all: bool) -> DataFrame:
+        first, number, abandoned = self._parts
+        while storage.exists(self._job.spark, f"{self.path}/part={number}"):
+            abandoned, number = [*abandoned, number], number + 1
+        typed = rows.select([F.col(field.name).cast(field.dataType) for field in self._columns])
+        written = stored(typed, f"{self.path}/part={number}")
+        parts = _Parts(number, number + 1) if replaces_all else _Parts(first, number + 1, abandoned)
+        self._job.state[self._state_key] = parts
+        return written
 
-    def _all_steps(self) -> DataFrame:
-        return self._spark.read.schema(f"{self._schema}, step int").parquet(self.path)
+    def _read_parts(self) -> DataFrame:
+        spark, schema = self._job.spark, f"{self._schema}, part int"
+        paths = [f"{self.path}/part={number}" for number in self._parts.numbers]
+        if not paths:
+            return local_frame(spark, [], schema)
+        return spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
 
 class SnapshotTable(AppendTable):
-    """A small table that every step writes anew."""
+    """A small table that each write replaces."""
 
-    def read(self) -> DataFrame:
-        return self._steps_from(len(self._journal) - 1).drop("step")
+    def write(self, rows: DataFrame) -> DataFrame:
+        return self._add_part(rows, replaces_all=True)
 
 
 class KeyedTable(AppendTable):
-    """One row per key, to which every step writes only the rows that changed.
+    """A table with one row per key, to which only the changed rows are written.
 
-    The newest row of a key counts, and one that satisfies ``deleted_when`` deletes the key. Every
-    ``compact_every`` steps the whole table is written, which bounds what a reader has to merge.
+    The newest row of a key counts, and one that satisfies ``deleted_when`` deletes the key. Once
+    there are ``max_parts`` parts, the next write merges them, which bounds the work of a reader.
     """
 
     def __init__(
@@ -63,29 +90,26 @@ class KeyedTable(AppendTable):
         schema: str,
         keys: Sequence[str],
         deleted_when: str = "false",
-        compact_every: int = 16,
+        max_parts: int = 16,
     ):
         super().__init__(job, name, schema)
         self._keys = keys
         self._is_live = ~F.expr(deleted_when)
-        self._compact_every = compact_every
+        self._max_parts = max_parts
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Upsert rows with distinct keys."""
-        step = len(self._journal)
-        if step and step % self._compact_every == 0:
-            changes = rows.select(*self._columns.names, F.lit(step).alias("step"))
-            rows = self._newest(changes.unionByName(self._since_compaction()))
-        return super().write(rows)
+        parts = self._parts
+        if len(parts.numbers) < self._max_parts:
+            return self._add_part(rows, replaces_all=False)
+        changes = rows.select(*self._columns.names, F.lit(parts.end).alias("part"))
+        merged = self._newest(changes.unionByName(self._read_parts()))
+        return self._add_part(merged, replaces_all=True)
 
     def read(self) -> DataFrame:
-        return self._newest(self._since_compaction())
-
-    def _since_compaction(self) -> DataFrame:
-        last = len(self._journal) - 1
-        return self._steps_from(last - last % self._compact_every)
+        return self._newest(self._read_parts())
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         values = [name for name in self._columns.names if name not in self._keys]
-        newest = [F.max_by(name, "step").alias(name) for name in values]
+        newest = [F.max_by(name, "part").alias(name) for name in values]
         return versions.groupBy(*self._keys).agg(*newest).where(self._is_live)

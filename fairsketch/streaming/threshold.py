@@ -5,7 +5,7 @@ import time
 from collections.abc import Collection
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fairsketch.operators.frequencies import item_frequencies, item_totals
@@ -14,7 +14,8 @@ from fairsketch.plans.joins import broadcast_if_small
 from fairsketch.plans.journal import Entry
 from fairsketch.plans.reuse import cached
 from fairsketch.sources.item_lines import classify_lines
-from fairsketch.streaming.job import StreamJob, unseen_batches
+from fairsketch.streaming.batches import admit_batches, with_batch_no
+from fairsketch.streaming.job import StreamJob
 from fairsketch.streaming.tables import AppendTable
 from fairsketch.validation import require_at_least
 
@@ -60,25 +61,23 @@ class ThresholdCounter(StreamJob):
             stream = stream.withColumn("port", F.lit(ONLY_PORT))
         return classify_lines(stream)
 
-    def process(self, batch: DataFrame, previous: Entry) -> Entry | None:
+    def process(self, batch: DataFrame, state: Entry) -> None:
         if self.is_done:
-            return None
-        progress = self._progress()
-        lines = unseen_batches(batch, previous)
-        with cached(item_frequencies(lines, ["port", "batch_no", "line"])) as counted:
-            self.quarantine.write(counted.where(F.col("line").isNotNull()))
-            counts = counted.where(F.col("item").isNotNull())
-            sizes = counts.groupBy("batch_no", "port").sum("freq")
+            return
+        lines = with_batch_no(batch, state)
+        with cached(item_frequencies(lines, ["port", "batch_no", "line"])) as counts:
+            is_item = F.col("item").isNotNull()
+            sizes = counts.groupBy("batch_no", "port").agg(F.sum(F.when(is_item, F.col("freq"))))
             sizes = sorted(collect_bounded(sizes, MAX_PORT_BATCHES_AT_ONCE, "batches of ports"))
-            if not sizes:
-                return None
-            for batch_no, port, size in sizes:
-                processed = progress.get(port, Progress(port)).processed
-                if processed < self.threshold:
-                    progress[port] = Progress(port, processed + size, batch_no)
-            limited = counts.join(self._as_frame(progress), "port")
+            admitted = admit_batches((size.batch_no for size in sizes), state)
+            if not admitted:
+                return
+            self._take([size for size in sizes if size.batch_no >= admitted[0]], state)
+
+            counts = counts.where(F.col("batch_no").isin(admitted))
+            self.quarantine.write(counts.where(F.col("line").isNotNull()))
+            limited = counts.where(is_item).join(self._last_batches(), "port")
             self._taken.write(limited.where(F.col("batch_no") <= F.col("last_batch_no")))
-        return {"last_batch_no": sizes[-1].batch_no, "ports": list(progress.values())}
 
     @property
     def is_done(self) -> bool:
@@ -103,13 +102,22 @@ class ThresholdCounter(StreamJob):
 
     def report(self) -> DataFrame:
         """Per port: items and distinct items taken, the last batch, and whether that was enough."""
-        last_batches = self._as_frame(self._progress()).drop("processed")
-        totals = item_totals(self.frequencies(), ["port"]).join(last_batches, "port")
+        totals = item_totals(self.frequencies(), ["port"]).join(self._last_batches(), "port")
         return totals.withColumn("reached", F.col("processed") >= self.threshold)
 
+    def _take(self, sizes: list[Row], state: Entry) -> None:
+        """Advance each port through its batches, given in order with their numbers of items."""
+        progress = self._progress()
+        for batch_no, port, size in sizes:
+            processed = progress.get(port, Progress(port)).processed
+            if size and processed < self.threshold:
+                progress[port] = Progress(port, processed + size, batch_no)
+        state["ports"] = list(progress.values())
+
     def _progress(self) -> dict[int, Progress]:
-        return {fields[0]: Progress(*fields) for fields in self.journal.last().get("ports", [])}
+        return {fields[0]: Progress(*fields) for fields in self.state.get("ports", [])}
 
-    def _as_frame(self, progress: dict[int, Progress]) -> DataFrame:
-        schema = "port int, processed bigint, last_batch_no int"
-        return broadcast_if_small(local_frame(self.spark, progress.values(), schema), len(progress))
+    def _last_batches(self) -> DataFrame:
+        rows = [(each.port, each.last_batch_no) for each in self._progress().values()]
+        last_batches = local_frame(self.spark, rows, "port int, last_batch_no int")
+        return broadcast_if_small(last_batches, len(rows))

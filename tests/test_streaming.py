@@ -1,6 +1,7 @@
 """Stream jobs under crashes, replays, repeat deliveries and inputs that are out of step."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -17,7 +18,7 @@ from fairsketch.streaming.job import LARGE_STATE_SETTINGS, StreamJob
 from fairsketch.streaming.points import PointAssignments, StreamingFairKMeans
 from fairsketch.streaming.probes import PROBE_SCHEMA, ProbeEstimates, items_and_probes
 from fairsketch.streaming.summaries import BoundedTopK, RunningSketch
-from fairsketch.streaming.tables import KeyedTable
+from fairsketch.streaming.tables import AppendTable, KeyedTable
 from fairsketch.streaming.threshold import ThresholdCounter
 from tests.comparing import assert_same_rows, run_sql
 
@@ -99,7 +100,7 @@ def test_running_counts_publish_only_what_changed(spark, tmp_path):
     for items in ([(1,), (2,)], [(2,), (3,)]):
         job = RunningFrequencies(spark, str(tmp_path / "job"))
         job.catch_up(inbox.deliver(items))
-    assert_same_rows(spark.read.parquet(f"{job.counts.path}/step=1"), [(2, 2), (3, 1)])
+    assert_same_rows(spark.read.parquet(f"{job.counts.path}/part=1"), [(2, 2), (3, 1)])
     assert_same_rows(job.counts.read(), [(1, 1), (2, 2), (3, 1)])
     assert all(spark.conf.get(key, None) is None for key in LARGE_STATE_SETTINGS)
 
@@ -154,12 +155,13 @@ def test_probes_may_run_ahead_of_or_behind_the_items(spark, tmp_path):
     assert_same_rows(job.answers.read(), [(10, 3, 1), (11, 4, 0), (12, 2, 2)])
 
 
-def test_a_batch_of_updates_that_is_delivered_again_changes_nothing(spark, tmp_path):
+def test_a_batch_of_updates_that_is_delivered_again_changes_nothing(spark, tmp_path, caplog):
     inbox, job = Inbox(spark, tmp_path / "in", UPDATE_SCHEMA), NetWeights(spark, str(tmp_path / "j"))
     first = [(1, 0, 7, 5), (2, 0, 8, 1), (3, 0, None, 1), (4, 0, 9, None)]
     for rows in (first, first, [(5, 1, 8, -1)]):
         job.catch_up(inbox.deliver(rows))
     assert_same_rows(job.weights.read(), [(7, 5, 0)])
+    assert "ignoring batches [0]" in caplog.text
     quarantined = job.quarantine.read().select("update_id", "reason")
     assert_same_rows(quarantined, [(3, "no_item"), (4, "no_weight")])
 
@@ -175,15 +177,26 @@ def test_a_point_that_arrives_again_replaces_its_assignment(spark, tmp_path):
 
 def test_compaction_writes_the_live_rows_and_drops_deleted_ones(spark, tmp_path):
     job, schema = RunningFrequencies(spark, str(tmp_path)), "key int, value int"
-    table = KeyedTable(job, "table", schema, ["key"], deleted_when="value = 0", compact_every=2)
+    table = KeyedTable(job, "table", schema, ["key"], deleted_when="value = 0", max_parts=2)
     for rows in ([(1, 1), (2, 2), (3, 3)], [(2, 0)], [(3, 30)], [(2, 20), (1, 0)]):
-        table.write(local_frame(spark, rows, schema))
-        job.journal.append({})
-    assert_same_rows(spark.read.parquet(f"{table.path}/step=2"), [(1, 1), (3, 30)])
-    table.write(local_frame(spark, [(9, 9)], schema))
+        with job.transaction():
+            table.write(local_frame(spark, rows, schema))
+    assert_same_rows(spark.read.parquet(f"{table.path}/part=2"), [(1, 1), (3, 30)])
     assert_same_rows(table.read(), [(2, 20), (3, 30)])
 
 
+def test_uncommitted_rows_are_seen_by_their_transaction_alone(spark, tmp_path):
+    job = RunningFrequencies(spark, str(tmp_path))
+    table = AppendTable(job, "table", "id bigint")
+    with pytest.raises(InterruptedError), job.transaction(), ThreadPoolExecutor() as elsewhere:
+        table.write(spark.range(3))
+        assert (table.read().count(), elsewhere.submit(table.read).result().count()) == (3, 0)
+        raise InterruptedError
+    with job.transaction():
+        table.write(spark.range(7, 8))
+    assert_same_rows(table.read(), [(7,)])
+
+
 def test_ingest_separates_items_from_malformed_lines(spark, tmp_path):
     # Corrupt lines, made up for the test.
     (tmp_path / "in").mkdir()
