@@ -124,6 +124,13 @@ def fair_update(centers: np.ndarray, moments: Moments) -> Update:
     return Update(moved, shift < SHIFT_TOLERANCE, weights)
 
 
+def thorough_fair_update(centers: np.ndarray, moments: Moments) -> Update:
+    """``fair_update``, but settled only when the moves of all centers sum to little."""
+    update = fair_update(centers, moments)
+    shift = _lengths(update.centers - centers).sum(axis=-1)
+    return update._replace(settled=shift < SHIFT_TOLERANCE)
+
+
 def joint_update(centers: np.ndarray, moments: Moments) -> Update:
     """Balance two groups' overall costs with one weight; settled when all moves sum to little."""
     weights = _balance(centers, moments, shared=True)
@@ -163,6 +170,7 @@ def minimax_update(centers: np.ndarray, moments: Moments) -> Update:
 UPDATE_RULES: dict[str, UpdateRule] = {
     "standard": standard_update,
     "fair": fair_update,
+    "fair_thorough": thorough_fair_update,
     "joint": joint_update,
     "minimax": minimax_update,
 }

@@ -107,7 +107,7 @@ class Sketch:
         return hashlib.sha256(repr([list(row) for row in self.hash_rows]).encode()).hexdigest()
 
     def estimate_sql(self, signed_counters: str) -> str:
-        """An item's estimate from the array of its signed counters: their least, or their median."""
+        """An item's estimate from the array of its signed counters: the least, or the median."""
         if self.kind == COUNT_MIN:
             return f"array_min({signed_counters})"
         middle = sorted({(self.depth - 1) // 2, self.depth // 2})

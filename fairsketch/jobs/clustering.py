@@ -16,9 +16,9 @@ from fairsketch.operators.points import A_AND_B
 from fairsketch.operators.seeding import init_centers
 from fairsketch.operators.training import score, train
 from fairsketch.plans.frames import local_frame
-from fairsketch.plans.reuse import cached, stored
+from fairsketch.plans.reuse import stored
 from fairsketch.sources.center_sets import save_center_sets
-from fairsketch.sources.point_files import read_points, write_points
+from fairsketch.sources.point_files import cached_points, read_points, write_points
 from fairsketch.sources.synthetic import DECIMALS, blob_centers, generate_points
 from fairsketch.validation import require_at_least
 
@@ -43,8 +43,9 @@ def run_fairness_audit(
 
     Writes ``quarantine`` (invalid lines), ``centers`` and ``report``, and returns the report.
     """
-    points = _read_input(spark, path, min_partitions, k, max_iter, seed, output, dimension, mode)
-    with cached(points.select("features", "grp")) as points:
+    _check_arguments(min_partitions, k, max_iter, seed)
+    quarantine = f"{output}/quarantine"
+    with cached_points(spark, path, quarantine, dimension, min_partitions, mode) as points:
         data = PointSet.of(points)
         model = train(data, "standard", init_centers(data, k, seed), max_iter)
         audit = clustering_audit(points, model.centers, A_AND_B)
@@ -69,8 +70,10 @@ def run_fair_vs_standard(
     Writes ``quarantine`` (invalid lines), ``centers`` and ``report``, and returns the report: one
     row per center of the start and of both methods, with their objectives and running times.
     """
-    points = _read_input(spark, path, min_partitions, k, max_iter, seed, output, dimension, mode)
-    with training_set(points) as data:
+    _check_arguments(min_partitions, k, max_iter, seed)
+    quarantine = f"{output}/quarantine"
+    with cached_points(spark, path, quarantine, dimension, min_partitions, mode) as points:
+        data = PointSet.of(points)
         return _compare_methods(data, init_centers(data, k, seed), max_iter, output, mode)
 
 
@@ -102,22 +105,9 @@ def run_scale_experiment(
         return _compare_methods(data, blob_centers(k), max_iter, output, mode)
 
 
-def _read_input(
-    spark: SparkSession,
-    path: str,
-    min_partitions: int,
-    k: int,
-    max_iter: int,
-    seed: int,
-    output: str,
-    dimension: int | None,
-    mode: str,
-) -> DataFrame:
-    """Check a job's arguments before any work is done, then read its points."""
+def _check_arguments(min_partitions: int, k: int, max_iter: int, seed: int) -> None:
     require_at_least(1, min_partitions=min_partitions, k=k)
     require_at_least(0, max_iter=max_iter, seed=seed)
-    quarantine = f"{output}/quarantine"
-    return read_points(spark, path, dimension, min_partitions, quarantine=quarantine, mode=mode)
 
 
 def _compare_methods(

@@ -23,7 +23,7 @@ from fairsketch.plans.joins import can_broadcast, join_on_keys, salted_join
 from fairsketch.plans.reuse import cached, checkpointed
 from fairsketch.validation import require_at_least
 
-KEYED_METHODS = ("standard", "fair", "joint")
+KEYED_METHODS = ("standard", "fair", "fair_thorough", "joint")
 
 
 def train_per_key(

@@ -89,7 +89,7 @@ def kmeans_restarts(
 def holdout_fairness(
     points: DataFrame, is_train: Column, start: ArrayLike, max_iter: int = 10, label_a: str = "A"
 ) -> DataFrame:
-    """Train standard and fair centers where ``is_train`` holds, and score them there and elsewhere."""
+    """Train standard and fair centers where ``is_train`` holds; score them on both splits."""
     models = [Model.start(method, start) for method in ("standard", "fair")]
     with training_set(points.where(is_train), [label_a]) as data:
         center_sets = [model.centers for model in train_together(data, models, max_iter)]

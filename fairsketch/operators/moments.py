@@ -69,7 +69,7 @@ class PointSet:
 def training_set(
     points: DataFrame, labels: Sequence[str] = ("A",), rest: bool = True
 ) -> Iterator[PointSet]:
-    """``PointSet.of(...)``, cached for the block so that repeated passes skip reading and parsing."""
+    """``PointSet.of(...)``, cached for the block so that later passes skip reading and parsing."""
     point_set = PointSet.of(points, labels, rest)
     with cached(point_set.frame):
         yield point_set

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fairsketch.operators.moments import PointSet
 from fairsketch.operators.summaries import Summary, sampled_summary
 from fairsketch.operators.training import Model, score_together, train_together
-from fairsketch.validation import require_at_least
+from fairsketch.validation import NoPointsError, require_at_least
 
 OVERSAMPLING = 2
 SPREAD_TRIALS = 8
@@ -21,7 +21,7 @@ def init_centers(data: PointSet, k: int, seed: int = 0) -> np.ndarray:
 
 
 def draw_candidates(data: PointSet, k: int, seed: int = 0) -> Summary:
-    """Weighted candidates, labels ignored, that serve any number of starts of up to ``k`` centers."""
+    """Weighted candidates, labels ignored, for any number of starts of up to ``k`` centers."""
     require_at_least(1, k=k)
     require_at_least(0, seed=seed)
     unlabelled = PointSet(data.frame.withColumn("group_no", F.lit(0)), group_count=1)
@@ -30,6 +30,8 @@ def draw_candidates(data: PointSet, k: int, seed: int = 0) -> Summary:
 
 def random_spread(candidates: Summary, k: int, seed: int | tuple[int, ...]) -> np.ndarray:
     """One k-means++ draw: each pick favours heavy candidates far from the earlier picks."""
+    if len(candidates) == 0:
+        raise NoPointsError("there are no points to draw centers from")
     generator = np.random.default_rng(seed)
     picks, odds, distances = [], candidates.weights, np.inf
     while len(picks) < k and odds.any():

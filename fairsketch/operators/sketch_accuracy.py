@@ -6,13 +6,14 @@ is the result of ``sketch_pair``.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairsketch.functions.hashing import COUNT_MIN, COUNT_SKETCH, HashFamily, Sketch, sketch_pair
-from fairsketch.operators.frequencies import heavy_hitters
+from fairsketch.operators.frequencies import heavy_hitters, item_frequencies
 from fairsketch.operators.ranking import first_rows
 from fairsketch.operators.sketches import build_sketches, with_estimates
 from fairsketch.plans.frames import local_frame
@@ -97,36 +98,71 @@ def sketch_top_k_recall(
 ) -> DataFrame:
     """Per family and kind: how the top ``k`` by estimate overlaps the true top ``k``, ties kept."""
     require_at_least(1, k=k)
-    choices = enumerate(product(families, (COUNT_MIN, COUNT_SKETCH)))
-    sketches = {f"trial_{n}": Sketch(kind, depth, width, family) for n, (family, kind) in choices}
     kth_freq = freqs.orderBy(F.desc("freq")).limit(k).agg(F.min("freq")).scalar()
-    higher = Window.partitionBy("sketch").orderBy(F.desc("estimate"))
+    marked = freqs.withColumn("is_true", F.col("freq") >= kth_freq)
+    by_kind = f"stack(2, '{COUNT_MIN}', double(cm_estimate), '{COUNT_SKETCH}', cs_estimate)"
+    estimates = [
+        _estimated(marked, freqs, sketch_pair(depth, width, family))
+        .selectExpr("is_true", f"{by_kind} AS (sketch_kind, estimate)")
+        .withColumn("family_name", F.lit(family.name))
+        for family in families
+    ]
     # Items are ranked through the histogram of their estimates, whose size the sketch bounds.
+    trial = ["family_name", "sketch_kind"]
+    from_the_top = Window.partitionBy(*trial).orderBy(F.desc("estimate"))
     sizes = (
-        _estimated(freqs.withColumn("is_true", F.col("freq") >= kth_freq), freqs, sketches)
-        .unpivot("is_true", [*sketches], "sketch", "estimate")
-        .groupBy("sketch", "estimate")
+        reduce(DataFrame.unionByName, estimates)
+        .groupBy(*trial, "estimate")
         .agg(F.count("*").alias("n"), F.count_if("is_true").alias("n_true"))
-        .withColumn("is_reported", F.sum("n").over(higher) - F.col("n") < k)
-        .groupBy("sketch")
+        .withColumn("is_reported", F.sum("n").over(from_the_top) - F.col("n") < k)
+        .groupBy(*trial)
         .agg(
             F.expr("sum(n_true) AS n_true"),
             F.expr("sum(n) FILTER (WHERE is_reported) AS n_reported"),
             F.expr("sum(n_true) FILTER (WHERE is_reported) AS n_both"),
         )
     )
-    rows = [(name, sketch.family.name, sketch.kind) for name, sketch in sketches.items()]
-    schema = "sketch string, family_name string, sketch_kind string"
+    rows = list(product([family.name for family in families], (COUNT_MIN, COUNT_SKETCH)))
     return (
-        local_frame(freqs.sparkSession, rows, schema)
-        .join(broadcast_if_small(sizes, len(rows)), "sketch", "left")
+        local_frame(freqs.sparkSession, rows, "family_name string, sketch_kind string")
+        .join(broadcast_if_small(sizes, len(rows)), trial, "left")
         .fillna(0)
         .withColumn("hit_precision", F.try_divide("n_both", "n_reported"))
         .withColumn("hit_recall", F.try_divide("n_both", "n_true"))
-        .drop("sketch")
     )
 
 
+def threshold_sweep(
+    items: DataFrame, thresholds: Sequence[int], pair: SketchPair, k: int
+) -> DataFrame:
+    """The heavy-hitter report that each ``threshold`` gives, to see how much of a stream to read.
+
+    As on a live stream, whole batches are taken in ``batch_no`` order until it is reached.
+    """
+    require_at_least(1, threshold=min(thresholds))
+    counts = item_frequencies(items.where(F.col("batch_no").isNotNull()), ["batch_no"])
+    earlier = F.sum("n").over(Window.orderBy("batch_no")) - F.col("n")
+    last_batches = (
+        counts.groupBy("batch_no")
+        .agg(F.sum("freq").alias("n"))
+        .withColumn("earlier", earlier)
+        .withColumn("threshold", F.explode(F.lit(list(thresholds)).cast("array<bigint>")))
+        .where(F.col("earlier") < F.col("threshold"))
+        .groupBy("threshold")
+        .agg(F.max("batch_no").alias("last_batch_no"))
+        .agg(F.collect_list(F.struct("threshold", "last_batch_no")))
+    )
+    by = ["threshold", "last_batch_no"]
+    freqs = (
+        counts.withColumn("_stops", last_batches.scalar())
+        .select(*counts.columns, F.inline("_stops"))
+        .where(F.col("batch_no") <= F.col("last_batch_no"))
+        .groupBy(*by, "item")
+        .agg(F.sum("freq").alias("freq"))
+    )
+    return heavy_hitter_report(freqs, pair, k, by)
+
+
 def _estimated(
     requests: DataFrame, freqs: DataFrame, sketches: Mapping[str, Sketch], by: Sequence[str] = ()
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from fairsketch.plans.joins import broadcast_if_small, can_broadcast, join_on_ke
 # Up to this prime, a task's table of residues stays small enough to be worth building first.
 MAX_PRIME_TO_FOLD = 2**17
 # Lookups for more hash rows than this would outgrow what the JVM compiles as one method.
-MAX_UNROLLED_LOOKUPS = 20
+MAX_UNROLLED_LOOKUPS = 12
 
 _HASH_COLUMNS = HashRow(*(f"_hash.{field}" for field in HashRow._fields))
 
@@ -150,10 +150,10 @@ def _look_up_in_arrays(
     entry = f"struct(CASE sketch {row_start} END + bucket_no AS place, counter)"
     gap = "entry.place - coalesce(get(entries, i - 1).place, -1) - 1"
     dense = f"transform(entries, (entry, i) -> array_repeat(0L, {gap}) || array(entry.counter))"
+    wanted = F.when(F.col("sketch").isin(*sketches), F.expr(entry))
     packed = (
-        cells.where(F.col("sketch").isin(*sketches))
-        .groupBy(*by)
-        .agg(F.expr(f"sort_array(collect_list({entry})) AS entries"))
+        cells.groupBy(*by)
+        .agg(F.sort_array(F.collect_list(wanted)).alias("entries"))
         .select(*by, F.expr(f"flatten({dense}) AS _counters"))
     )
     if by:

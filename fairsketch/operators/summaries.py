@@ -74,11 +74,12 @@ def grid_summary(data: PointSet, dimension: int, max_size: int) -> Summary:
     bounds = [f"array(min(features[{axis}]), max(features[{axis}]))" for axis in axes]
     low, high = np.array(data.frame.selectExpr(*bounds).first(), dtype=float).T
     if np.isnan(low).any():
-        raise NoPointsError("there are no points to summarise")
+        return _aggregate_cells(data, F.lit(0), dimension)
     side = float((high - low).max()) or 1.0
 
     def finer(bits: int, occupied: int) -> int:
-        return min(bits + int(math.log2(max_size / occupied) / dimension), CELL_ID_BITS // dimension)
+        affordable_halvings = int(math.log2(max_size / occupied) / dimension)
+        return min(bits + affordable_halvings, CELL_ID_BITS // dimension)
 
     bits = finer(0, data.group_count)
     while True:

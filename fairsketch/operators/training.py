@@ -4,6 +4,7 @@ The methods are the keys of ``UPDATE_RULES``:
 
 - ``standard``: plain k-means, which ignores the groups.
 - ``fair``: balances two groups inside each cluster. Its ``phi`` can exceed that of plain k-means.
+- ``fair_thorough``: the same, but clusters that hold one group also have to come to rest.
 - ``joint``: balances the two groups' overall costs (Ghadiri, Samadi and Vempala, 2021).
 - ``minimax``: lowers the largest cost among any number of groups.
 

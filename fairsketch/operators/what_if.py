@@ -131,7 +131,7 @@ def _distances_to_sites(points: DataFrame, sites: np.ndarray) -> DataFrame:
 
 
 def _group_totals(groups: GroupPair, **amounts: Column) -> list[Column]:
-    """Aggregates ``n_a`` and ``n_b``, and the sum of each amount as ``<name>_a`` and ``<name>_b``."""
+    """Each group's count ``n`` and sum of every amount, with the suffixes ``_a`` and ``_b``."""
     return [
         F.sum(F.when(is_member, amount)).alias(f"{name}_{group}")
         for group, is_member in (("a", groups.is_a), ("b", groups.is_b))

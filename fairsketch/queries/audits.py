@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairsketch.operators import assignment, audit, moments, what_if
+from fairsketch.operators import assignment, audit, gaps, moments, what_if
 from fairsketch.operators.points import A_AND_B, as_points
 from fairsketch.plans.frames import local_frame
 from fairsketch.plans.reuse import stored
@@ -106,6 +106,18 @@ def fleet_fairness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.objectives(tables.pickups(), tables.centers(DEPLOYED), ["fleet"]).drop("n")
 
 
+def fleet_gap_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which fleets is the gap between the groups' costs more than chance?"""
+    tables = Tables(spark, data_dir)
+    return gaps.gap_confidence(tables.pickups(), tables.centers(DEPLOYED), ["fleet"])
+
+
+def cost_gap_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which deployed hubs cause the gap between the groups: by uneven service, or by uneven use?"""
+    tables = Tables(spark, data_dir)
+    return gaps.cost_gap_breakdown(tables.pickups(), tables.centers(DEPLOYED))
+
+
 def daily_fairness_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed hubs' fair objective from day to day, to tell when they need retraining."""
     tables = Tables(spark, data_dir)

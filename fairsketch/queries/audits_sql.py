@@ -22,7 +22,8 @@ _RIDERS_AT_ALL = RIDER_POINTS + "," + nearest("point_table = 'rider_vectors'")
 _FILE_POINTS_AT_4 = FILE_POINTS + "," + nearest("set_name = 'file_4'")
 
 _OVERALL = f"""
-overall AS (SELECT count(*) AS n, {GROUP_SIZES}, avg(sq_dist) AS delta, {MEAN_COSTS} FROM nearest)"""
+overall AS (
+    SELECT count(*) AS n, {GROUP_SIZES}, avg(sq_dist) AS delta, {MEAN_COSTS} FROM nearest)"""
 
 ASSIGN_CLUSTERS = f"WITH {PICKUPS_AT_HUBS} SELECT pickup_id, grp, cluster_no, sq_dist FROM nearest"
 
@@ -83,7 +84,8 @@ FROM centers LEFT JOIN nearest USING (cluster_no) GROUP BY cluster_no, center"""
 CUSTOMER_SEGMENTATION_AUDIT = f"""
 WITH points AS (
     SELECT c_custkey AS row_no, 'customer' AS point_table,
-        [c_acctbal / 1000, c_nationkey] AS position, if(c_mktsegment <> 'BUILDING', 'A', 'B') AS side
+        [c_acctbal / 1000, c_nationkey] AS position,
+        if(c_mktsegment <> 'BUILDING', 'A', 'B') AS side
     FROM customer WHERE isfinite(c_acctbal) AND c_nationkey IS NOT NULL),
 firsts AS (
     SELECT 'firsts' AS set_name, point_table, position AS center,
@@ -98,6 +100,28 @@ FLEET_FAIRNESS_AUDIT = f"""
 WITH {PICKUPS_AT_HUBS}
 SELECT fleet, {GROUP_SIZES}, avg(sq_dist) AS delta, {MEAN_COSTS} FROM nearest GROUP BY fleet"""
 
+FLEET_GAP_CONFIDENCE = f"""
+WITH {PICKUPS_AT_HUBS}
+SELECT fleet, {GROUP_SIZES},
+    avg(sq_dist) FILTER (side = 'B') - avg(sq_dist) FILTER (side = 'A') AS gap,
+    sqrt(var_samp(sq_dist) FILTER (side = 'A') / n_a + var_samp(sq_dist) FILTER (side = 'B') / n_b)
+        AS standard_error,
+    CASE WHEN n_a < 30 OR n_b < 30 THEN NULL
+        WHEN gap > 3 * standard_error THEN 'B'
+        WHEN gap < -3 * standard_error THEN 'A' END AS worse_grp
+FROM nearest GROUP BY fleet"""
+
+COST_GAP_BREAKDOWN = f"""
+WITH {PICKUPS_AT_HUBS},
+clusters AS (
+    SELECT cluster_no, {GROUP_SIZES}, {MEAN_COSTS}
+    FROM centers LEFT JOIN nearest USING (cluster_no) GROUP BY cluster_no)
+SELECT cluster_no, n_a / nullif(sum(n_a) OVER (), 0) AS share_a,
+    n_b / nullif(sum(n_b) OVER (), 0) AS share_b,
+    (share_a + share_b) / 2 * if(n_a > 0 AND n_b > 0, cost_b - cost_a, 0) AS service_gap,
+    share_b * cost_b - share_a * cost_a - service_gap AS location_gap
+FROM clusters"""
+
 DAILY_FAIRNESS_DRIFT = f"""
 WITH {PICKUPS_AT_HUBS},
 days AS (SELECT picked_at::DATE AS picked_day, {GROUP_SIZES}, {MEAN_COSTS} FROM nearest GROUP BY 1)
@@ -156,8 +180,8 @@ pulls AS (
     FROM steps LEFT JOIN means USING (cluster_no)),
 moved AS (
     SELECT step_no, point_table,
-        if(count(side) = 0, first(center), [sum(pull * lat) / sum(pull), sum(pull * lon) / sum(pull)])
-            AS center
+        if(count(side) = 0, first(center),
+            [sum(pull * lat) / sum(pull), sum(pull * lon) / sum(pull)]) AS center
     FROM pulls GROUP BY step_no, point_table, cluster_no),
 costs AS (
     SELECT step_no, side, min({SQUARED_DISTANCE}) AS sq_dist

@@ -1,5 +1,7 @@
 """Building, querying, merging and evaluating sketches of the recorded feeds."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,6 +81,15 @@ def sketch_shape_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report on the top ten after reading a tenth, a quarter, half and all of the lines."""
+    tables = Tables(spark, data_dir)
+    lines = tables.read("item_lines").count()
+    thresholds = [max(1, math.ceil(lines / divisor)) for divisor in (10, 4, 2, 1)]
+    pair = sketch_pair(SKETCH_DEPTH, SKETCH_WIDTH, tables.families()["base"])
+    return sketch_accuracy.threshold_sweep(tables.items(), thresholds, pair, 10)
+
+
 def hash_family_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the error on the top 5, 10 and 50 items depends on the hash family."""
     tables = Tables(spark, data_dir)

@@ -1,9 +1,15 @@
 """The results of ``sketches``, restated in DuckDB SQL."""
 
-from fairsketch.queries.tables_sql import frequencies, sketched
+from fairsketch.queries.tables_sql import ITEMS, frequencies, sketched
 
 _MEAN_ERRORS = "coalesce(avg(cm_error), 0) AS cm_error, coalesce(avg(cs_error), 0) AS cs_error"
 
+_TOP_TEN_REPORT = """
+    sum(freq)::BIGINT AS processed, count(*) AS n_distinct,
+    count(*) FILTER (freq_rank <= 10) AS n_hitters,
+    avg(cm_error) FILTER (freq_rank <= 10) AS cm_error,
+    avg(cs_error) FILTER (freq_rank <= 10) AS cs_error"""
+
 
 def _all_cells_of_updates(kind: str) -> str:
     return f"""
@@ -38,18 +44,15 @@ FROM estimates WHERE freq_rank <= 30"""
 
 TOP_K_LISTING = f"""
 WITH {frequencies("port")}, {sketched("base", "5", "512")},
-taken AS (FROM estimates QUALIFY row_number() OVER (PARTITION BY key ORDER BY freq DESC, item) <= 10)
+taken AS (
+    FROM estimates QUALIFY row_number() OVER (PARTITION BY key ORDER BY freq DESC, item) <= 10)
 SELECT key AS port, item, row_number() OVER (PARTITION BY key ORDER BY item)::INT AS list_no, freq,
     cm_estimate
 FROM taken"""
 
 HEAVY_HITTER_REPORT = f"""
 WITH {frequencies("port")}, {sketched("base", "5", "512")}
-SELECT key AS port, sum(freq)::BIGINT AS processed, count(*) AS n_distinct,
-    count(*) FILTER (freq_rank <= 10) AS n_hitters,
-    avg(cm_error) FILTER (freq_rank <= 10) AS cm_error,
-    avg(cs_error) FILTER (freq_rank <= 10) AS cs_error
-FROM estimates GROUP BY key"""
+SELECT key AS port, {_TOP_TEN_REPORT} FROM estimates GROUP BY key"""
 
 MERGE_STORED_SKETCHES = f"""
 WITH {frequencies("floor(batch_no / 4)::INT")}, {sketched("base", "5", "512")}
@@ -62,6 +65,18 @@ shapes AS (SELECT depth, unnest([16, 128, 1024, 8192]) AS width FROM unnest([1,
 SELECT depth AS sketch_depth, width AS sketch_width, {_MEAN_ERRORS}
 FROM shapes LEFT JOIN (FROM estimates WHERE freq_rank <= 30) USING (depth, width) GROUP BY ALL"""
 
+THRESHOLD_SWEEP = f"""
+WITH {ITEMS},
+placed AS (SELECT *, rank() OVER (ORDER BY batch_no) - 1 AS earlier FROM items),
+stops AS (SELECT DISTINCT ceil(count(*) / unnest([10, 4, 2, 1]))::BIGINT AS key FROM item_lines),
+freqs AS (
+    SELECT key, item, count(*) AS freq, max(batch_no) AS batch_no,
+        rank() OVER (PARTITION BY key ORDER BY count(*) DESC) AS freq_rank
+    FROM placed JOIN stops ON earlier < key GROUP BY key, item),
+{sketched("base", "5", "512")}
+SELECT key AS threshold, max(batch_no) AS last_batch_no, {_TOP_TEN_REPORT}
+FROM estimates GROUP BY key"""
+
 HASH_FAMILY_TRIALS = f"""
 WITH {frequencies()}, {sketched(".*", "5", "512")},
 trials AS (SELECT DISTINCT family_name, unnest([5, 10, 50]) AS k FROM hash_pairs)
@@ -83,13 +98,15 @@ long AS (
     FROM estimates),
 marked AS (
     SELECT *, freq_rank <= 10 AS is_true,
-        rank() OVER (PARTITION BY family_name, sketch_kind ORDER BY estimate DESC) <= 10 AS is_reported
+        rank() OVER (PARTITION BY family_name, sketch_kind ORDER BY estimate DESC) <= 10
+            AS is_reported
     FROM long),
 trials AS (
     SELECT family_name, unnest(['count_min', 'count_sketch']) AS sketch_kind
     FROM unnest(['base', 'wide']) f(family_name))
 SELECT family_name, sketch_kind, count(*) FILTER (is_true) AS n_true,
-    count(*) FILTER (is_reported) AS n_reported, count(*) FILTER (is_true AND is_reported) AS n_both,
+    count(*) FILTER (is_reported) AS n_reported,
+    count(*) FILTER (is_true AND is_reported) AS n_both,
     n_both / nullif(n_reported, 0) AS hit_precision, n_both / nullif(n_true, 0) AS hit_recall
 FROM trials LEFT JOIN marked USING (family_name, sketch_kind) GROUP BY family_name, sketch_kind"""
 
@@ -125,7 +142,8 @@ exact AS (
 products AS (
     SELECT a.key AS port_low, b.key AS port_high, hash_row,
         sum(a.counter::HUGEINT * b.counter) AS product
-    FROM cells a JOIN cells b USING (kind, hash_row, bucket_no) WHERE kind = 'count_min' GROUP BY ALL)
+    FROM cells a JOIN cells b USING (kind, hash_row, bucket_no)
+    WHERE kind = 'count_min' GROUP BY ALL)
 SELECT port_low, port_high, min(coalesce(shared, 0))::DOUBLE AS pairs_exact,
     min(coalesce(product, 0))::DOUBLE AS pairs_estimate
 FROM pairs LEFT JOIN exact USING (port_low, port_high)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fairsketch.functions.hashing import Sketch
 from fairsketch.plans.storage import new_folder
 from fairsketch.queries.tables import CITY_AXES, SCHEMAS, Tables, pickup_points, with_axes
+from fairsketch.sources import item_lines
 from fairsketch.sources.item_lines import valid_items
 from fairsketch.streaming.counts import MessageFrequencies, NetWeights, RunningFrequencies
 from fairsketch.streaming.ingest import ItemIngest
@@ -18,16 +19,17 @@ from fairsketch.streaming.job import StreamJob
 from fairsketch.streaming.leaders import RunningTopK, WindowedHeavyHitters
 from fairsketch.streaming.points import FairnessMonitor, PointAssignments, StreamingFairKMeans
 from fairsketch.streaming.probes import ProbeEstimates, items_and_probes
-from fairsketch.streaming.replay import replay
+from fairsketch.streaming.replay import replay, replay_as_parquet
 from fairsketch.streaming.summaries import BoundedTopK, DistinctItems, RunningSketch
 from fairsketch.streaming.threshold import ThresholdCounter
 
 
 def read_item_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the feeds into a typed table and a quarantine, and account for each feed's lines."""
-    job = ItemIngest(spark, new_folder(spark, "item-ingest"), SCHEMAS["item_lines"])
-    for lines in replay(Tables(spark, data_dir).read("item_lines")):
-        job.catch_up(lines)
+    schema = SCHEMAS["item_lines"]
+    job = ItemIngest(spark, new_folder(spark, "item-ingest"), schema)
+    for source in replay_as_parquet(Tables(spark, data_dir).read("item_lines")):
+        job.catch_up(item_lines.read_item_stream(spark, source, schema))
     return job.accounts(["port"])
 
 

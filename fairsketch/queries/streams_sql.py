@@ -6,7 +6,9 @@ from fairsketch.queries.tables_sql import GROUP_SIZES, ITEMS, MEAN_COSTS, freque
 READ_ITEM_STREAM = f"""
 WITH {ITEMS}
 SELECT port,
-    CASE WHEN item IS NOT NULL THEN 'ok' WHEN text <> '' THEN 'malformed' ELSE 'blank' END AS status,
+    CASE WHEN item IS NOT NULL THEN 'ok'
+        WHEN text <> '' THEN 'malformed'
+        ELSE 'blank' END AS status,
     count(*) AS n_lines, min(item) AS min_item, max(item) AS max_item
 FROM classified GROUP BY ALL"""
 
@@ -24,7 +26,8 @@ STREAM_FREQUENCIES = f"WITH {ITEMS} SELECT item, count(*) AS freq FROM items GRO
 
 STREAM_DEDUP_FREQUENCIES = f"""
 WITH {ITEMS}
-SELECT item, count(DISTINCT line_id) AS freq, count(*) - freq AS n_resent FROM items GROUP BY item"""
+SELECT item, count(DISTINCT line_id) AS freq, count(*) - freq AS n_resent
+FROM items GROUP BY item"""
 
 _TOUCHED_CELLS = f"""
 WITH {frequencies()}, {sketched("base", "5", "512")}

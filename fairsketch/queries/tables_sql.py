@@ -1,4 +1,4 @@
-"""DuckDB building blocks: the points, items and sketches of a folder of tables, as named subqueries.
+"""DuckDB building blocks: points, items and sketches as named subqueries.
 
 They favour the plainest statement of a result over speed, and share no code with the operators.
 """
@@ -53,7 +53,7 @@ items AS MATERIALIZED (
 
 
 def nearest(condition: str, table: str = "center_sets") -> str:
-    """``distances`` from all points to the chosen centers, and ``nearest`` with each set's least."""
+    """``distances`` from all points to the chosen centers, and each set's ``nearest``."""
     return f"""
 centers AS (SELECT * FROM {table} WHERE {condition}),
 distances AS MATERIALIZED (

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairsketch.operators import balanced, model_selection, seeding, training
+from fairsketch.operators import balanced, clustering, model_selection, seeding, training
 from fairsketch.operators.keyed_training import train_per_key
 from fairsketch.operators.moments import PointSet, training_set
 from fairsketch.operators.resumable_training import TrainingRun
@@ -33,9 +33,8 @@ def init_centers(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standard k-means on the pickups from eight given centers, with each final cluster's size."""
     tables = Tables(spark, data_dir)
-    with training_set(tables.pickups(), labels=()) as data:
-        model = train(data, "standard", tables.centers("start_8"), max_iter=20)
-        result = score(data, model.centers)
+    start = tables.centers("start_8")
+    model, result = clustering.kmeans(tables.pickups(), max_iter=20, start=start)
     rows = [
         (*center, size, model.rounds, result.delta)
         for center, size in zip(_center_rows(model.centers), result.cluster_sizes)
@@ -176,9 +175,8 @@ def balanced_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train_city_centers(tables: Tables, method: str) -> DataFrame:
-    with training_set(tables.pickups()) as data:
-        model = train(data, method, tables.centers("start_8"), max_iter=20)
-        result = score(data, model.centers)
+    pickups, start = tables.pickups(), tables.centers("start_8")
+    model, result = clustering.fair_kmeans(pickups, max_iter=20, start=start, method=method)
     rows = _center_rows(model.centers, model.rounds, *result.group_costs, result.phi)
     schema = f"{CITY_CENTER}, rounds int, cost_a double, cost_b double, phi double"
     return local_frame(tables.spark, rows, schema)

@@ -57,7 +57,7 @@ def generated_points_experiment(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume all feeds as one text stream up to 80% of its lines; score sketches on the top ten."""
+    """Consume all feeds as one text stream up to 80% of its lines, and report the top ten."""
     tables = Tables(spark, data_dir)
     lines = tables.read("item_lines")
     threshold = max(1, math.ceil(lines.count() * 4 / 5))

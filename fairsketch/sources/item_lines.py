@@ -4,6 +4,7 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fairsketch.functions.guards import evaluate_once, fail_on
 from fairsketch.functions.parsing import is_blank, parse_item
@@ -46,6 +47,7 @@ def read_item_stream(spark: SparkSession, source: str, schema: str | None = None
         stream = spark.readStream.load(format="socket", host=address.hostname, port=address.port)
     elif schema:
         stream = spark.readStream.schema(schema).parquet(source)
+        stream = stream.select(*StructType.fromDDL(schema).names)
     else:
         stream = spark.readStream.text(source)
     return stream.withColumnRenamed("value", "line")

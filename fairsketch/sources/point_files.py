@@ -1,13 +1,17 @@
 """Headerless text files with one point per line: comma-separated numbers, then a label."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from fnmatch import fnmatch
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairsketch.functions.guards import evaluate_once
 from fairsketch.functions.parsing import leading_doubles, starts_with_numbers, trim_padding
 from fairsketch.functions.vectors import is_finite_vector, squared_norm
+from fairsketch.plans.reuse import cached
+from fairsketch.plans.storage import list_names
 from fairsketch.validation import NoPointsError, require_at_least
 
 OK = "ok"
@@ -48,17 +52,11 @@ def points_from_lines(lines: DataFrame, dimension: int, strict: bool = False) ->
     is_point = F.col("status") == OK
     if strict:
         failure = F.raise_error(F.format_string("invalid point line (%s): %s", "status", "line"))
-        is_point = F.when(F.col("status").isin(OK, BLANK), is_point).otherwise(failure)
+        is_point = F.when(_is_invalid(), failure).otherwise(is_point)
     points = parse_point_lines(lines, dimension).where(is_point).select("features", "grp")
     return points.withColumn("sq_norm", squared_norm("features", dimension))
 
 
-def invalid_lines(lines: DataFrame, dimension: int) -> DataFrame:
-    """The lines that are neither points nor blank, each with its ``reason``."""
-    invalid = parse_point_lines(lines, dimension).where(~F.col("status").isin(OK, BLANK))
-    return invalid.select(*lines.columns, F.col("status").alias("reason"))
-
-
 def read_lines(spark: SparkSession, path: str, min_partitions: int = 1) -> DataFrame:
     """Every ``line`` of a text file or folder with its ``file_name``."""
     require_at_least(1, min_partitions=min_partitions)
@@ -96,20 +94,44 @@ def read_points(
     if dimension is None:
         dimension = infer_dimension(lines)
     if quarantine:
-        invalid_lines(lines, dimension).write.parquet(quarantine, mode=mode)
+        invalid = parse_point_lines(lines, dimension).where(_is_invalid())
+        invalid.select(*_evidence()).write.parquet(quarantine, mode=mode)
     return points_from_lines(lines, dimension, strict)
 
 
+@contextmanager
+def cached_points(
+    spark: SparkSession,
+    path: str,
+    quarantine: str,
+    dimension: int | None = None,
+    min_partitions: int = 1,
+    mode: str = "errorifexists",
+) -> Iterator[DataFrame]:
+    """``read_points`` for work that takes many passes: the files are parsed only once."""
+    lines = read_lines(spark, path, min_partitions)
+    parsed = parse_point_lines(lines, infer_dimension(lines) if dimension is None else dimension)
+    is_point = (F.col("status") == OK).alias("is_point")
+    invalid = F.when(_is_invalid(), F.struct(*_evidence())).alias("invalid")
+    with cached(parsed.select("features", "grp", is_point, invalid)) as kept:
+        kept.dropna(subset="invalid").select("invalid.*").write.parquet(quarantine, mode=mode)
+        yield kept.where("is_point").select("features", "grp")
+
+
 def write_points(
     points: DataFrame, path: str, dimension: int, decimals: int = 4, mode: str = "errorifexists"
 ) -> None:
     """Write points as text files that ``read_points`` reads back, whatever the locale.
 
-    ``mode`` is Spark's save mode: with ``"overwrite"`` a rerun replaces the folder's content. A null
-    label is written as an empty one, and a label that would break its line fails the write.
+    ``mode`` is Spark's save mode: with ``"overwrite"`` a rerun replaces the files of an earlier
+    run, but a folder that holds anything else is refused. A null label is written as an empty one,
+    and a label that would break its line fails the write.
     """
     require_at_least(1, dimension=dimension)
     require_at_least(0, decimals=decimals)
+    for name in list_names(points.sparkSession, path) if mode == "overwrite" else ():
+        if not name.startswith("_") and not fnmatch(name, "part-*.txt*"):
+            raise FileExistsError(f"will not replace {path}: {name} is no written point file")
     label = F.coalesce("grp", F.lit(""))
     coordinates = [F.col("features")[axis] for axis in range(dimension)]
     line = (
@@ -133,3 +155,11 @@ def point_file_quality(
     if "line_id" in lines.columns:
         measures.append(F.min("line_id").alias("first_line_id"))
     return parse_point_lines(lines, dimension).groupBy("file_name", status).agg(*measures)
+
+
+def _is_invalid() -> Column:
+    return ~F.col("status").isin(OK, BLANK)
+
+
+def _evidence() -> list[Column]:
+    return [F.col("file_name"), F.col("line"), F.col("status").alias("reason")]

@@ -36,7 +36,7 @@ def admit_batches(numbers: Iterable[int], state: Entry) -> list[int]:
     numbers, last = sorted(set(numbers)), state.get("last_batch_no")
     repeats = [number for number in numbers if last is not None and number <= last]
     if repeats:
-        logger.warning("ignoring batches %s: all up to batch %s were delivered before", repeats, last)
+        logger.warning("ignoring batches %s: those up to %s came before", repeats, last)
     admitted = numbers[len(repeats) :]
     if admitted:
         state["last_batch_no"] = admitted[-1]

@@ -35,8 +35,8 @@ class MessageFrequencies(StreamJob):
 
     Rows that agree in ``line_id`` and ``item`` are one message. With no time limit on resends, all
     messages have to be remembered, so they go to a table rather than the state store. A message
-    above the highest ``line_id`` so far is new for certain. Only the others are looked up, and while
-    they are few the table is scanned for them but not shuffled.
+    above the highest ``line_id`` so far is new for certain. Only the others are looked up, and
+    while they are few the table is scanned for them but not shuffled.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

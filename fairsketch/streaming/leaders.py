@@ -87,9 +87,9 @@ class RunningTopK(StreamJob):
 class WindowedHeavyHitters(StreamJob):
     """Publishes in ``hitters`` the top items of every sliding window of the timestamp ``time``.
 
-    A line revises its windows however late it arrives, so no window can ever be closed. Their counts
-    are therefore appended to a table instead of being held in the state store, and a step reads
-    back only the windows that it has lines for.
+    A line revises its windows however late it arrives, so no window can ever be closed. The
+    counts are therefore appended to a table instead of being held in the state store, and a
+    micro-batch reads back only the windows that it has lines for.
     """
 
     def __init__(

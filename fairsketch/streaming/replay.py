@@ -21,13 +21,17 @@ def replay(recorded: DataFrame, deliveries: int = DELIVERIES) -> Iterator[DataFr
     A delivery is a run of whole batches. A job that catches up after each one is stopped and
     resumed between them, as it would be under a scheduler.
     """
-    spark = recorded.sparkSession
+    for inbox in replay_as_parquet(recorded, deliveries):
+        reader = recorded.sparkSession.readStream.schema(recorded.schema)
+        yield reader.parquet(inbox, recursiveFileLookup=True)
+
+
+def replay_as_parquet(recorded: DataFrame, deliveries: int = DELIVERIES) -> Iterator[str]:
+    """Deliver the rows as Parquet files in subfolders, yielding the folder each time."""
     with _staging(recorded, deliveries) as (numbered, folder):
         writer = numbered.write.option("parquet.block.size", ROW_GROUP_BYTES)
         writer.partitionBy("delivery").parquet(f"{folder}/staged")
-        for inbox in _deliver(spark, folder, deliveries):
-            reader = spark.readStream.schema(recorded.schema)
-            yield reader.parquet(inbox, recursiveFileLookup=True)
+        yield from _deliver(recorded.sparkSession, folder, deliveries)
 
 
 def replay_as_text(recorded: DataFrame, deliveries: int = DELIVERIES) -> Iterator[str]:

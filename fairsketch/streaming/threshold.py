@@ -86,7 +86,7 @@ class ThresholdCounter(StreamJob):
         return bool(progress) and all(p.processed >= self.threshold for p in progress.values())
 
     def follow(self, lines: DataFrame, timeout: float | None = None) -> None:
-        """Run on a live source until the job is done, the source fails or ``timeout`` seconds pass."""
+        """Run on a live source until the job is done or ``timeout`` seconds have passed."""
         deadline = time.monotonic() + (math.inf if timeout is None else timeout)
         query = self.start(lines)
         try:

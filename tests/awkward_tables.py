@@ -126,5 +126,5 @@ def _customers(draws):
 
 
 def _line_items(draws):
-    amounts = [(2.0, 1500.5), (2.0, 1500.5), (None, 1.0), (1.0, math.nan), (math.inf, 1.0), (0.0, -3.0)]
+    amounts = [(2.0, 1500.5)] * 2 + [(None, 1.0), (1.0, math.nan), (math.inf, 1.0), (0.0, -3.0)]
     return [(1, 1, 1, 1, *amount, 0.0, 0.0, draws.choice(["A", None])) for amount in amounts]

@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_awkward_tables
 
+# On inputs this small, the JVM's optimising compiler costs more time than it saves.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,8 +19,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        # On inputs this small, the JVM's optimising compiler costs more time than it saves.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.sql.shuffle.partitions", "2")
         # A zone with daylight saving, so that any dependence on the session's zone shows.
         .config("spark.sql.session.timeZone", "America/St_Johns")

@@ -97,6 +97,8 @@ def test_a_rerun_replaces_the_files_only_when_asked_to(spark, tmp_path):
         write_points(again, path, 2)
     write_points(again, path, 2, mode="overwrite")
     assert_same_rows(spark.read.text(path), [("1000000000000000000000.0000,-0.0000,A",)])
+    with pytest.raises(FileExistsError, match="will not replace"):
+        write_points(again, str(tmp_path), 2, mode="overwrite")
 
 
 def test_a_label_that_would_break_its_line_is_refused(spark, tmp_path):

@@ -31,6 +31,11 @@ def coordinate_rows(centers, *figures):
     return [(*place, value, *figures) for place, value in np.ndenumerate(centers)]
 
 
+def scores(points, centers):
+    delta, phi = brute.mean_cost(points.positions, centers), brute.group_costs(points, centers)[2]
+    return sum(points.sizes), delta, phi
+
+
 def returned_centers(rows, axes, **equal):
     rows = [row for row in rows if all(row[name] == value for name, value in equal.items())]
     rows.sort(key=lambda row: row.cluster_no)
@@ -157,8 +162,7 @@ def test_k_sweep(spark, data_dir):
         assert_valid_start(start, points, k)
         for method in ("start", "standard", "fair"):
             centers = start if method == "start" else brute.train(points, method, start, 10)[-1]
-            scores = brute.mean_cost(points.positions, centers), brute.group_costs(points, centers)[2]
-            expected += [(k, method, *r) for r in center_rows(centers, sum(points.sizes), *scores)]
+            expected += [(k, method, *r) for r in center_rows(centers, *scores(points, centers))]
     assert_same_rows(rows, expected)
 
 
@@ -169,9 +173,8 @@ def test_kmeans_restarts(spark, data_dir):
     for run, start in enumerate(starts):
         assert_valid_start(start, points, 4)
         centers = brute.train(points, "standard", start, 20)[-1]
-        scores = brute.mean_cost(points.positions, centers), brute.group_costs(points, centers)[2]
         both = np.hstack([start, centers])
-        expected += [(run, *row) for row in center_rows(both, sum(points.sizes), *scores)]
+        expected += [(run, *row) for row in center_rows(both, *scores(points, centers))]
     assert_same_rows([row[:-1] for row in rows], expected)
     assert len(np.unique(starts, axis=0)) == 5
     assert len({row.run_no for row in rows if row.is_best}) == 1

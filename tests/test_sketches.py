@@ -120,7 +120,7 @@ def test_first_rows_are_cut_before_the_shuffle_or_in_two_stages(spark, monkeypat
 
 
 def test_frequent_items_stay_within_bounds_when_the_summary_overflows(spark):
-    item = "CASE WHEN id % 10 = 0 THEN -1 WHEN id >= 94400 THEN -2 WHEN id < 3000 THEN -3 ELSE id END"
+    item = "if(id % 10 = 0, -1, if(id >= 94400, -2, if(id < 3000, -3, id)))"
     items = spark.range(100_000).selectExpr(f"{item} AS item")
     found = frequent_items_by_share(items, share=0.05, error=0.01).collect()
     expected = {-1: pytest.approx(10_000, abs=1000), -2: pytest.approx(5040, abs=1000)}
@@ -140,7 +140,12 @@ def test_stored_sketches_merge_only_with_their_like(spark, tmp_path):
     items = items_frame(spark, np.random.default_rng(0).zipf(1.5, 300).tolist())
     family, paths = HashFamily.draw(9), {}
     namesake = HashFamily(family.name, family.prime, family.pairs[::-1])
-    shapes = {"one": (16, family), "like": (16, family), "wider": (32, family), "else": (16, namesake)}
+    shapes = {
+        "one": (16, family),
+        "like": (16, family),
+        "wider": (32, family),
+        "else": (16, namesake),
+    }
     for name, shape in shapes.items():
         paths[name] = str(tmp_path / name)
         store_sketches(items, [Sketch(COUNT_SKETCH, 3, *shape)], [], paths[name])

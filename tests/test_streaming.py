@@ -40,8 +40,8 @@ class Inbox:
 
 
 @pytest.fixture(params=["before", "after"])
-def crash_at_second_step(request, monkeypatch):
-    """Fail a job's second step just before or after it is journalled, and have the job restarted."""
+def crash_once(request, monkeypatch):
+    """Fail a job's second micro-batch just before or after it commits, and restart the job."""
     append, catch_up, crashes = Journal.append, StreamJob.catch_up, []
 
     def failing_append(journal, entry):
@@ -68,15 +68,15 @@ def crash_at_second_step(request, monkeypatch):
 @pytest.mark.parametrize(
     "name", ["stream_dedup_frequencies", "frequency_table_upsert", "stream_windowed_heavy_hitters"]
 )
-def test_a_crash_changes_no_result(spark, awkward_dir, crash_at_second_step, name):
+def test_a_crash_changes_no_result(spark, awkward_dir, crash_once, name):
     _, expected = run_sql(awkward_dir, getattr(streams_sql, name.upper()))
     assert_same_rows(getattr(streams, name)(spark, awkward_dir), expected)
 
 
-def test_a_small_summary_keeps_its_bound_across_a_crash(spark, tmp_path, crash_at_second_step):
+def test_a_small_summary_keeps_its_bound_across_a_crash(spark, tmp_path, crash_once):
     inbox, counts = Inbox(spark, tmp_path / "in", "item bigint"), Counter()
-    draws = np.random.default_rng(0)
-    for items in (range(1000, 1500), draws.zipf(1.3, 900).tolist(), [*range(2000, 2400), *[7] * 300]):
+    skewed = np.random.default_rng(0).zipf(1.3, 900).tolist()
+    for items in (range(1000, 1500), skewed, [*range(2000, 2400), *[7] * 300]):
         counts.update(items)
         job = BoundedTopK(spark, str(tmp_path / "job"), capacity=25)
         job.catch_up(inbox.deliver([(item,) for item in items]))
@@ -87,7 +87,7 @@ def test_a_small_summary_keeps_its_bound_across_a_crash(spark, tmp_path, crash_a
     assert job.top(1).first().item == 7
 
 
-def test_online_centers_resume_in_a_new_job(spark, tmp_path, crash_at_second_step):
+def test_online_centers_resume_in_a_new_job(spark, tmp_path, crash_once):
     inbox = Inbox(spark, tmp_path / "in", "features array<double>, grp string")
     for rows in ([([0.0], "A")] * 3, [([4.0], "B")]):
         job = StreamingFairKMeans(spark, str(tmp_path / "job"), start=[[9.0]])
@@ -156,7 +156,8 @@ def test_probes_may_run_ahead_of_or_behind_the_items(spark, tmp_path):
 
 
 def test_a_batch_of_updates_that_is_delivered_again_changes_nothing(spark, tmp_path, caplog):
-    inbox, job = Inbox(spark, tmp_path / "in", UPDATE_SCHEMA), NetWeights(spark, str(tmp_path / "j"))
+    inbox = Inbox(spark, tmp_path / "in", UPDATE_SCHEMA)
+    job = NetWeights(spark, str(tmp_path / "job"))
     first = [(1, 0, 7, 5), (2, 0, 8, 1), (3, 0, None, 1), (4, 0, 9, None)]
     for rows in (first, first, [(5, 1, 8, -1)]):
         job.catch_up(inbox.deliver(rows))

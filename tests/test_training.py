@@ -2,10 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from fairsketch.operators import assignment
 from fairsketch.operators.balanced import balance_report, balanced_kmeans
+from fairsketch.operators.clustering import fair_kmeans, kmeans
 from fairsketch.operators.keyed_training import train_per_key
 from fairsketch.operators.moments import PointSet, cluster_moments, training_set
 from fairsketch.operators.resumable_training import TrainingRun
@@ -54,10 +57,29 @@ def test_only_contested_clusters_keep_fair_training_going(spark):
     start = [(0, 0), (10, 0), (99, 99)]
     fair, joint = train(data, "fair", start), train(data, "joint", start)
     assert fair.centers.tolist() == joint.centers.tolist() == [[1, 0], [12, 0], [99, 99]]
-    assert (fair.rounds, joint.rounds) == (1, 2)
+    assert (fair.rounds, joint.rounds, train(data, "fair_thorough", start).rounds) == (1, 2, 2)
     assert train(data, "fair", start, max_iter=0).rounds == 0
 
 
+def test_standard_training_agrees_with_mllib(spark):
+    points = points_frame(spark, *blobs(400, 3))
+    vectors = points.select(array_to_vector("features").alias("features"))
+    theirs = KMeans(k=3, seed=1, maxIter=50).fit(vectors)
+    model, result = kmeans(points, start=theirs.clusterCenters())
+    assert model.rounds == 1 and model.centers == pytest.approx(np.array(theirs.clusterCenters()))
+    assert result.delta * result.n == pytest.approx(theirs.summary.trainingCost)
+    assert kmeans(points, k=3)[1].delta <= result.delta * 1.001
+
+
+def test_joint_training_closes_the_gap_that_standard_training_leaves(spark):
+    noise = np.random.default_rng(0).normal(size=(400, 2)) + np.tile([(0, 0), (40, 0)], (200, 1))
+    points = two_groups(spark, noise[:360], noise[360:] + (0, 4))
+    _, standard = fair_kmeans(points, k=2, method="standard")
+    _, joint = fair_kmeans(points, k=2, method="joint")
+    assert joint.group_costs[0] == pytest.approx(joint.group_costs[1], rel=0.01)
+    assert standard.delta < joint.delta <= joint.phi < standard.phi / 2
+
+
 def test_results_hold_far_from_the_origin(spark):
     positions, labels = blobs(60, 2)
     near, far = (points_frame(spark, positions + shift, labels) for shift in (0, 1e8))
