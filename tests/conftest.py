@@ -1,10 +1,11 @@
 """The Spark session and the table folders that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
 from tests.awkward_tables import write_awkward_tables
 
@@ -41,6 +42,28 @@ def awkward_dir(sample_dir, tmp_path_factory) -> str:
     return write_awkward_tables(Path(sample_dir), tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture(scope="session", params=["sample_dir", "awkward_dir"])
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def rows(request, running_queries, query, data_dir) -> list[Row]:
+    """What the test's ``query`` returns for its ``data_dir``."""
+    return running_queries[request.node].result()
+
+
+@pytest.fixture(scope="module")
+def running_queries(request, spark):
+    """Runs a module's queries side by side; on tiny tables each keeps only one core busy."""
+
+    def run(query, folder):
+        return query(spark, folder).collect()
+
+    pool, futures = ThreadPoolExecutor(4), {}
+    for test in request.session.items:
+        if test.module is request.module and "rows" in test.fixturenames:
+            folder = request.getfixturevalue(test.callspec.params["data_dir"])
+            futures[test] = pool.submit(run, test.callspec.params["query"], folder)
+    yield futures
+    pool.shutdown(cancel_futures=True)

@@ -34,9 +34,7 @@ RESTATED = [
 
 
 @pytest.mark.parametrize(("query", "sql"), RESTATED)
-def test_query_equals_its_sql(spark, data_dir, query, sql):
-    columns, rows = run_sql(data_dir, sql)
-    result = query(spark, data_dir)
-    assert result.columns == columns
-    assert rows
-    assert_same_rows(result, rows)
+def test_query_equals_its_sql(rows, data_dir, sql):
+    columns, expected = run_sql(data_dir, sql)
+    assert list(rows[0].asDict()) == columns
+    assert_same_rows(rows, expected)

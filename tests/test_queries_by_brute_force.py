@@ -22,6 +22,12 @@ from tests.comparing import assert_same_rows, run_sql
 CITY = ("lat", "lon")
 SPACE = ("x", "y", "z")
 
+on_sample_only = pytest.mark.parametrize("data_dir", ["sample_dir"], indirect=True)
+
+
+def rows_of(query):
+    return pytest.mark.parametrize("query", [query])
+
 
 def center_rows(centers, *figures):
     return [(cluster, *center, *figures) for cluster, center in enumerate(centers)]
@@ -56,7 +62,8 @@ def port_counts(data_dir):
     return counts
 
 
-def test_kmeans(spark, data_dir):
+@rows_of(training.kmeans)
+def test_kmeans(rows, data_dir):
     points = brute.pickups(data_dir)
     path = brute.train(points, "standard", brute.centers(data_dir, "start_8"), 20)
     clusters, costs = brute.assign(points.positions, path[-1])
@@ -64,34 +71,37 @@ def test_kmeans(spark, data_dir):
         (*row, (clusters == row[0]).sum(), len(path) - 1, costs.mean())
         for row in center_rows(path[-1])
     ]
-    assert_same_rows(training.kmeans(spark, data_dir), expected)
+    assert_same_rows(rows, expected)
 
 
-def test_fair_step(spark, data_dir):
+@rows_of(training.fair_step)
+def test_fair_step(rows, data_dir):
     points, start = brute.pickups(data_dir), brute.centers(data_dir, "start_8")
     clusters, _ = brute.assign(points.positions, start)
     moved, _, _ = brute.fair_step(points, start, joint=False)
     expected = [(*row, *points.take(clusters == row[0]).sizes) for row in center_rows(moved)]
-    assert_same_rows(training.fair_step(spark, data_dir), expected)
+    assert_same_rows(rows, expected)
 
 
-def test_fair_step_joint(spark, data_dir):
+@rows_of(training.fair_step_joint)
+def test_fair_step_joint(rows, data_dir):
     start = brute.centers(data_dir, "riders_10")
     moved, _, weight = brute.fair_step(brute.riders(data_dir), start, joint=True)
-    assert_same_rows(training.fair_step_joint(spark, data_dir), coordinate_rows(moved, weight))
+    assert_same_rows(rows, coordinate_rows(moved, weight))
 
 
 @pytest.mark.parametrize(
     ("query", "method"), [(training.fair_kmeans, "fair"), (training.fair_kmeans_joint, "joint")]
 )
-def test_fair_kmeans(spark, data_dir, query, method):
+def test_fair_kmeans(rows, data_dir, method):
     points = brute.pickups(data_dir)
     path = brute.train(points, method, brute.centers(data_dir, "start_8"), 20)
     expected = center_rows(path[-1], len(path) - 1, *brute.group_costs(points, path[-1]))
-    assert_same_rows(query(spark, data_dir), expected)
+    assert_same_rows(rows, expected)
 
 
-def test_compare_clusterings(spark, data_dir):
+@rows_of(training.compare_clusterings)
+def test_compare_clusterings(rows, data_dir):
     points, start = brute.pickups(data_dir), brute.centers(data_dir, "start_4")
     paths = {name: brute.train(points, name, start, 20) for name in ("standard", "fair", "joint")}
     deltas = {name: brute.mean_cost(points.positions, path[-1]) for name, path in paths.items()}
@@ -100,17 +110,19 @@ def test_compare_clusterings(spark, data_dir):
         + (deltas[name] / deltas["standard"],)
         for name, path in paths.items()
     ]
-    assert_same_rows(training.compare_clusterings(spark, data_dir), expected)
+    assert_same_rows(rows, expected)
 
 
-def test_fair_kmeans_wide(spark, data_dir):
+@rows_of(training.fair_kmeans_wide)
+def test_fair_kmeans_wide(rows, data_dir):
     points = brute.riders(data_dir)
     path = brute.train(points, "fair", brute.centers(data_dir, "riders_10"), 10)
     expected = coordinate_rows(path[-1], len(path) - 1, brute.group_costs(points, path[-1])[2])
-    assert_same_rows(training.fair_kmeans_wide(spark, data_dir), expected)
+    assert_same_rows(rows, expected)
 
 
-def test_fair_kmeans_resume(spark, data_dir):
+@rows_of(training.fair_kmeans_resume)
+def test_fair_kmeans_resume(rows, data_dir):
     points = brute.file_points(data_dir)
     path = brute.train(points, "fair", brute.centers(data_dir, "file_4"), 20)
     expected = [
@@ -118,10 +130,11 @@ def test_fair_kmeans_resume(spark, data_dir):
         for number, centers in enumerate(path)
         for row in center_rows(centers, *brute.group_costs(points, centers)[:2])
     ]
-    assert_same_rows(training.fair_kmeans_resume(spark, data_dir), expected)
+    assert_same_rows(rows, expected)
 
 
-def test_fair_kmeans_per_fleet(spark, data_dir):
+@rows_of(training.fair_kmeans_per_fleet)
+def test_fair_kmeans_per_fleet(rows, data_dir):
     everyone, fleets = brute.load(data_dir, tables_sql.PICKUP_POINTS, "fleet")
     start, expected = brute.centers(data_dir, "start_4"), []
     for fleet in set(fleets):
@@ -129,10 +142,11 @@ def test_fair_kmeans_per_fleet(spark, data_dir):
         centers = brute.train(points, "fair", start, 10)[-1]
         figures = (sum(points.sizes), brute.group_costs(points, centers)[2])
         expected += [(fleet, *row) for row in center_rows(centers, *figures)]
-    assert_same_rows(training.fair_kmeans_per_fleet(spark, data_dir), expected)
+    assert_same_rows(rows, expected)
 
 
-def test_holdout_fairness(spark, data_dir):
+@rows_of(training.holdout_fairness)
+def test_holdout_fairness(rows, data_dir):
     points, batches = brute.load(data_dir, tables_sql.PICKUP_POINTS, "batch_no")
     splits = {"train": points.take(batches < 18), "test": points.take(batches >= 18)}
     expected = []
@@ -140,11 +154,12 @@ def test_holdout_fairness(spark, data_dir):
         centers = brute.train(splits["train"], method, brute.centers(data_dir, "start_4"), 10)[-1]
         for name, split in splits.items():
             expected.append((method, name, *split.sizes, *brute.group_costs(split, centers)))
-    assert_same_rows(training.holdout_fairness(spark, data_dir), expected)
+    assert_same_rows(rows, expected)
 
 
-def test_init_centers(spark, data_dir):
-    points, rows = brute.pickups(data_dir), training.init_centers(spark, data_dir).collect()
+@rows_of(training.init_centers)
+def test_init_centers(rows, data_dir):
+    points = brute.pickups(data_dir)
     start = returned_centers(rows, CITY)
     delta = brute.mean_cost(points.positions, start)
     assert_valid_start(start, points, 8)
@@ -154,8 +169,9 @@ def test_init_centers(spark, data_dir):
     assert delta <= 1.5 * brute.mean_cost(points.positions, trained)
 
 
-def test_k_sweep(spark, data_dir):
-    points, rows = brute.pickups(data_dir), training.k_sweep(spark, data_dir).collect()
+@rows_of(training.k_sweep)
+def test_k_sweep(rows, data_dir):
+    points = brute.pickups(data_dir)
     expected = []
     for k in (2, 4, 8, 16):
         start = returned_centers(rows, CITY, k=k, method="start")
@@ -166,8 +182,9 @@ def test_k_sweep(spark, data_dir):
     assert_same_rows(rows, expected)
 
 
-def test_kmeans_restarts(spark, data_dir):
-    points, rows = brute.pickups(data_dir), training.kmeans_restarts(spark, data_dir).collect()
+@rows_of(training.kmeans_restarts)
+def test_kmeans_restarts(rows, data_dir):
+    points = brute.pickups(data_dir)
     starts = [returned_centers(rows, ("start_lat", "start_lon"), run_no=run) for run in range(5)]
     expected = []
     for run, start in enumerate(starts):
@@ -181,9 +198,9 @@ def test_kmeans_restarts(spark, data_dir):
     assert {row.phi for row in rows if row.is_best} == {min(row.phi for row in rows)}
 
 
-def test_fair_kmeans_from_summary(spark, data_dir):
+@rows_of(training.fair_kmeans_from_summary)
+def test_fair_kmeans_from_summary(rows, data_dir):
     points = brute.pickups(data_dir)
-    rows = training.fair_kmeans_from_summary(spark, data_dir).collect()
     centers, size = returned_centers(rows, CITY), rows[0].summary_size
     phi = brute.group_costs(points, centers)[2]
     assert_same_rows(rows, center_rows(centers, sum(points.sizes), size, phi))
@@ -192,10 +209,10 @@ def test_fair_kmeans_from_summary(spark, data_dir):
     assert phi <= 1.1 * brute.group_costs(points, on_all_points)[2]
 
 
-def test_fair_kmeans_multigroup(spark, data_dir):
+@rows_of(training.fair_kmeans_multigroup)
+def test_fair_kmeans_multigroup(rows, data_dir):
     points, labels = brute.load(data_dir, tables_sql.RIDER_POINTS)
     groups = [points.positions[labels == label] for label in "ABCD"]
-    rows = training.fair_kmeans_multigroup(spark, data_dir).collect()
     centers = np.reshape([row.coord for row in sorted(rows)], (10, 32))
     phi = max(brute.mean_cost(group, centers) for group in groups)
     assert_same_rows(rows, coordinate_rows(centers, sum(map(len, groups)), phi))
@@ -215,8 +232,10 @@ def test_fair_kmeans_multigroup(spark, data_dir):
     assert bound >= 0.99 * phi
 
 
-def test_balanced_kmeans(spark, sample_dir):
-    points, rows = brute.pickups(sample_dir), training.balanced_kmeans(spark, sample_dir).collect()
+@rows_of(training.balanced_kmeans)
+@on_sample_only
+def test_balanced_kmeans(rows, data_dir):
+    points = brute.pickups(data_dir)
     assert (sum(row.n_a for row in rows), sum(row.n_b for row in rows)) == points.sizes
     for row in rows:
         assert abs(row.n_b - row.n * row.overall_share_b) <= 2 + 0.01 * row.n
@@ -225,7 +244,8 @@ def test_balanced_kmeans(spark, sample_dir):
     assert delta <= 2 * brute.mean_cost(points.positions, unconstrained)
 
 
-def test_stream_fair_kmeans(spark, data_dir):
+@rows_of(streams.stream_fair_kmeans)
+def test_stream_fair_kmeans(rows, data_dir):
     points, batches = brute.load(data_dir, tables_sql.PICKUP_POINTS, "batch_no")
     centers, expected = brute.centers(data_dir, "start_8"), []
     clusters = np.full(len(batches), -1)
@@ -235,12 +255,12 @@ def test_stream_fair_kmeans(spark, data_dir):
         centers, _, _ = brute.fair_step(points.take(seen), centers, False, clusters[seen])
         for row in center_rows(centers):
             expected.append((batch, *row, *points.take(clusters == row[0]).sizes))
-    assert_same_rows(streams.stream_fair_kmeans(spark, data_dir), expected)
+    assert_same_rows(rows, expected)
 
 
-def test_fairness_audit_job(spark, data_dir):
+@rows_of(whole_jobs.fairness_audit_job)
+def test_fairness_audit_job(rows, data_dir):
     points, labels = brute.load(data_dir, tables_sql.FILE_POINTS)
-    rows = whole_jobs.fairness_audit_job(spark, data_dir).collect()
     centers = returned_centers(rows, SPACE)
     clusters, costs = brute.assign(points.positions, centers)
     phi = max(costs[labels == label].mean() for label in "AB")
@@ -255,9 +275,9 @@ def test_fairness_audit_job(spark, data_dir):
     assert brute.mean_cost(points.positions, improved) >= 0.98 * costs.mean()
 
 
-def test_fair_vs_standard_job(spark, data_dir):
+@rows_of(whole_jobs.fair_vs_standard_job)
+def test_fair_vs_standard_job(rows, data_dir):
     points = brute.file_points(data_dir)
-    rows = whole_jobs.fair_vs_standard_job(spark, data_dir).collect()
     start, expected = returned_centers(rows, SPACE, method="start"), []
     assert_valid_start(start, points, 4)
     for method in ("start", "standard", "fair"):
@@ -267,15 +287,17 @@ def test_fair_vs_standard_job(spark, data_dir):
     assert_same_rows(rows, expected)
 
 
-def test_generate_points(spark, sample_dir):
-    rows = sorted(whole_jobs.generate_points(spark, sample_dir).collect())
-    assert [row.point_no for row in rows] == list(range(1000))
+@rows_of(whole_jobs.generate_points)
+@on_sample_only
+def test_generate_points(rows):
+    assert sorted(row.point_no for row in rows) == list(range(1000))
     assert Counter(row.grp for row in rows) == {"A": 909, "B": 91}
     assert Counter(row.blob_no for row in rows) == dict.fromkeys(range(8), 125)
 
 
-def test_generated_points_experiment(spark, sample_dir):
-    rows = whole_jobs.generated_points_experiment(spark, sample_dir).collect()
+@rows_of(whole_jobs.generated_points_experiment)
+@on_sample_only
+def test_generated_points_experiment(rows):
     assert {(row.n_a, row.n_b) for row in rows} == {(909, 91)}
     assert all(abs(row.phi - 8) < 3 for row in rows)
     for method in ("standard", "fair"):
@@ -283,8 +305,9 @@ def test_generated_points_experiment(spark, sample_dir):
         assert centers == pytest.approx(np.array([(10, 0), (0, 10), (-10, 0), (0, -10)]), abs=2)
 
 
-def test_write_points(spark, data_dir):
-    points, rows = brute.pickups(data_dir), point_data.write_points(spark, data_dir).collect()
+@rows_of(point_data.write_points)
+def test_write_points(rows, data_dir):
+    points = brute.pickups(data_dir)
     assert all(re.fullmatch(r"(-?\d+\.\d{4},){2}[AB]", row.line) for row in rows)
     # The nudge takes a value that is written as an exact half away from zero.
     expected = Counter(
@@ -294,8 +317,9 @@ def test_write_points(spark, data_dir):
     assert dict(rows) == expected
 
 
-def test_group_cost_quantiles(spark, data_dir):
-    points, rows = brute.pickups(data_dir), audits.group_cost_quantiles(spark, data_dir).collect()
+@rows_of(audits.group_cost_quantiles)
+def test_group_cost_quantiles(rows, data_dir):
+    points = brute.pickups(data_dir)
     clusters, costs = brute.assign(points.positions, brute.centers(data_dir, "hubs_now"))
     assert sum(row.n for row in rows) == len(costs)
     for row in rows:
@@ -307,8 +331,8 @@ def test_group_cost_quantiles(spark, data_dir):
             assert own[low] <= value <= own[high]
 
 
-def test_frequent_items_by_share(spark, data_dir):
-    rows = frequencies.frequent_items_by_share(spark, data_dir).collect()
+@rows_of(frequencies.frequent_items_by_share)
+def test_frequent_items_by_share(rows, data_dir):
     for port, counts in port_counts(data_dir).items():
         total, reported = counts.total(), [row for row in rows if row.port == port]
         required = {item for item, count in counts.items() if count >= 0.01 * total}
@@ -319,9 +343,10 @@ def test_frequent_items_by_share(spark, data_dir):
             assert abs(row.estimate - counts[row.item]) <= 0.001 * total
 
 
-def test_stream_bounded_top_k(spark, data_dir):
+@rows_of(streams.stream_bounded_top_k)
+def test_stream_bounded_top_k(rows, data_dir):
     counts = sum(port_counts(data_dir).values(), Counter())
-    rows, slack = streams.stream_bounded_top_k(spark, data_dir).collect(), counts.total() / 2000
+    slack = counts.total() / 2000
     chosen = {row.item for row in rows}
     assert len(chosen) == 10
     assert {row.processed for row in rows} == {counts.total()}
@@ -330,10 +355,10 @@ def test_stream_bounded_top_k(spark, data_dir):
     assert best_left_out <= min(counts[item] for item in chosen) + slack
 
 
-def test_stream_distinct_items(spark, data_dir):
+@rows_of(streams.stream_distinct_items)
+def test_stream_distinct_items(rows, data_dir):
     counts = port_counts(data_dir)
     counts[None] = sum(counts.values(), Counter())
-    rows = streams.stream_distinct_items(spark, data_dir).collect()
     assert_same_rows([row[:2] for row in rows], [(port, c.total()) for port, c in counts.items()])
     for row in rows:
         assert row.distinct_estimate == pytest.approx(len(counts[row.port]), rel=0.03)
