@@ -61,6 +61,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("k", type=_at_least(1), help="number of top items")
     command.add_argument("--follow", action="store_true", help="wait for more files to arrive")
     command.add_argument("--timeout", type=float, help="seconds to wait on a live source")
+    command.add_argument("--files-per-batch", type=_at_least(1), help="files to take at a time")
     return parser
 
 

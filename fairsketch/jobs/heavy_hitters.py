@@ -38,14 +38,26 @@ class HeavyHitterJob:
         self._output = output
         self.counter = ThresholdCounter(spark, f"{output}/state", threshold)
 
-    def consume(self, source: str, follow: bool = False, timeout: float | None = None) -> bool:
+    def consume(
+        self,
+        source: str,
+        follow: bool = False,
+        timeout: float | None = None,
+        files_per_batch: int | None = None,
+    ) -> bool:
         """Read a folder of text files or a socket, and tell whether the threshold is reached.
 
-        A folder ends with the files that it holds now, unless ``follow`` waits for more.
+        A folder ends with the files that it holds now, unless ``follow`` waits for more. Its
+        batches are runs of ``files_per_batch`` files if that is given, or else its ``batch_no=``
+        subfolders if it has any, or else whatever is new at each look.
         """
-        lines = read_item_stream(self._spark, source).drop("port")
+        lines = read_item_stream(self._spark, source, files_per_batch=files_per_batch).drop("port")
+        if files_per_batch:
+            lines = lines.drop("batch_no")
         if follow or source.startswith("socket:"):
-            self.counter.follow(lines, timeout)
+            self.counter.run_until_done(lines, timeout)
+        elif files_per_batch:
+            self.counter.run_until_done(lines, timeout, availableNow=True)
         else:
             self.counter.catch_up(lines)
         return self.counter.is_done
@@ -92,9 +104,10 @@ def run_heavy_hitters(
     output: str,
     follow: bool = False,
     timeout: float | None = None,
+    files_per_batch: int | None = None,
     mode: str = "errorifexists",
 ) -> DataFrame:
     """Consume ``source`` up to the threshold or its end, and publish the heavy hitters."""
     job = HeavyHitterJob(spark, threshold, depth, width, k, output)
-    job.consume(source, follow, timeout)
+    job.consume(source, follow, timeout, files_per_batch)
     return job.publish(mode)

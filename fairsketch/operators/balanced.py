@@ -27,7 +27,7 @@ from fairsketch.operators.summaries import Summary, summarize
 from fairsketch.operators.training import score
 from fairsketch.plans.frames import local_frame
 from fairsketch.plans.joins import broadcast_if_small
-from fairsketch.validation import require_at_least
+from fairsketch.validation import NoPointsError, require_at_least
 
 STARTS = 3
 # How blurred the borders between clusters are, relative to the mean cost, from step to step.
@@ -65,7 +65,10 @@ def balanced_kmeans(
     require_at_least(1, k=k)
     spark, points = points.sparkSession, points.drop("cluster_no", "sq_dist")
     data = PointSet.of(points, labels, keep=points.drop("features").columns)
-    summary = _align_groups(summarize(data, dimension, summary_size, seed))
+    summary = summarize(data, dimension, summary_size, seed)
+    if len(summary) == 0:
+        raise NoPointsError("there are no points to cluster")
+    summary = _align_groups(summary)
     plans = [_plan(summary, random_spread(summary, k, (seed, start))) for start in range(STARTS)]
     _, centers, shares = min(plans, key=lambda plan: plan.mean_cost)
 

@@ -16,6 +16,7 @@ from fairsketch.plans.joins import broadcast_if_small, join_on_keys
 
 # Spark's frequent-items summary miscounts by at most this many times N over its capacity.
 SUMMARY_ERROR_FACTOR = 3.5
+SUMMARY_MERGERS = 512
 
 
 def item_frequencies(items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -68,10 +69,15 @@ def frequent_items_by_share(
         raise ValueError("expected 0 < 2 * error < share <= 1")
     capacity = math.ceil(2 * SUMMARY_ERROR_FACTOR / error)
     most_reported = min(math.ceil(1 / (share - 2 * error)), capacity)
-    leaders = F.expr(f"approx_top_k(item, {most_reported}, {capacity})")
+    summary = F.expr(f"approx_top_k_accumulate(item, {capacity}) AS summary")
+    leaders = f"approx_top_k_estimate(approx_top_k_combine(summary, {capacity}), {most_reported})"
+    # Merging in two levels keeps one task from receiving a key's summaries from all the others.
     return (
-        items.groupBy(*by)
-        .agg(leaders.alias("leaders"), F.count("*").alias("processed"))
+        items.withColumn("_merger", F.spark_partition_id() % SUMMARY_MERGERS)
+        .groupBy(*by, "_merger")
+        .agg(summary, F.count("*").alias("processed"))
+        .groupBy(*by)
+        .agg(F.expr(leaders).alias("leaders"), F.sum("processed").alias("processed"))
         .select(*by, F.inline("leaders").alias("item", "estimate"), "processed")
         .where(F.col("estimate") >= (share - error) * F.col("processed"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from fairsketch.functions.guards import evaluate_once, fail_on
 from fairsketch.functions.parsing import is_blank, parse_item
+from fairsketch.validation import require_at_least
 
 OK = "ok"
 BLANK = "blank"
@@ -33,21 +34,26 @@ def classify_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     return parsed.withColumn("line", F.when(is_malformed, line))
 
 
-def read_item_stream(spark: SparkSession, source: str, schema: str | None = None) -> DataFrame:
+def read_item_stream(
+    spark: SparkSession, source: str, schema: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Open a stream with a column ``line``.
 
     ``source`` is a folder of text files, a folder of Parquet files if their ``schema`` is declared,
-    or ``socket://host:port``. Subfolders such as ``batch_no=3`` become columns. A socket cannot be
+    or ``socket://host:port``. Subfolders of text files such as ``batch_no=3`` become columns. A
+    micro-batch takes all new files, or the oldest ``files_per_batch`` of them. A socket cannot be
     read again, so only folders can be resumed after a stop.
     """
-    address = urlsplit(source)
+    reader, address = spark.readStream, urlsplit(source)
+    if files_per_batch is not None:
+        require_at_least(1, files_per_batch=files_per_batch)
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if address.scheme == "socket":
         if not address.hostname or not address.port:
             raise ValueError(f"expected socket://host:port, got {source!r}")
-        stream = spark.readStream.load(format="socket", host=address.hostname, port=address.port)
+        stream = reader.load(format="socket", host=address.hostname, port=address.port)
     elif schema:
-        stream = spark.readStream.schema(schema).parquet(source)
-        stream = stream.select(*StructType.fromDDL(schema).names)
+        stream = reader.schema(schema).parquet(source).select(*StructType.fromDDL(schema).names)
     else:
-        stream = spark.readStream.text(source)
+        stream = reader.text(source)
     return stream.withColumnRenamed("value", "line")

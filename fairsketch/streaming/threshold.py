@@ -64,7 +64,8 @@ class ThresholdCounter(StreamJob):
     def process(self, batch: DataFrame, state: Entry) -> None:
         if self.is_done:
             return
-        lines = with_batch_no(batch, state)
+        full = [each.port for each in self._progress().values() if each.processed >= self.threshold]
+        lines = with_batch_no(batch, state).where(~F.col("port").isin(full))
         with cached(item_frequencies(lines, ["port", "batch_no", "line"])) as counts:
             is_item = F.col("item").isNotNull()
             sizes = counts.groupBy("batch_no", "port").agg(F.sum(F.when(is_item, F.col("freq"))))
@@ -85,10 +86,10 @@ class ThresholdCounter(StreamJob):
         progress = {port: Progress(port) for port in self._expected} | self._progress()
         return bool(progress) and all(p.processed >= self.threshold for p in progress.values())
 
-    def follow(self, lines: DataFrame, timeout: float | None = None) -> None:
-        """Run on a live source until the job is done or ``timeout`` seconds have passed."""
+    def run_until_done(self, lines: DataFrame, timeout: float | None = None, **trigger) -> None:
+        """Run until the job is done, the trigger ends the query or ``timeout`` seconds pass."""
         deadline = time.monotonic() + (math.inf if timeout is None else timeout)
-        query = self.start(lines)
+        query = self.start(lines, **trigger)
         try:
             while not self.is_done and time.monotonic() < deadline:
                 if query.awaitTermination(POLL_SECONDS):

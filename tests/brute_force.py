@@ -78,7 +78,7 @@ def standard_step(points: Points, center_set: np.ndarray, clusters=None) -> np.n
 def fair_step(points: Points, center_set: np.ndarray, joint: bool, clusters=None):
     """The moved centers, the clusters that had something to balance, and the last weight.
 
-    Each trial weight is judged by placing the centers and measuring every member's distance.
+    Each trial weight is tried by placing the centers and measuring every member's distance.
     """
     if clusters is None:
         clusters, _ = assign(points.positions, center_set)

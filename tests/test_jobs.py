@@ -1,5 +1,6 @@
 """The whole jobs, run from the command line."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -75,6 +76,16 @@ def test_heavy_hitters_resume_and_write_report_and_listing(spark, tmp_path, outp
     assert spark.read.parquet(f"{output}/state/quarantine").first().line == "oops"
 
 
+def test_heavy_hitters_leave_later_files_unread(spark, tmp_path, output):
+    (tmp_path / "in").mkdir()
+    for number in range(6):
+        file = tmp_path / "in" / f"{number}.txt"
+        file.write_text(f"{number}\n" * 5)
+        os.utime(file, (1_700_000_000 + number,) * 2)
+    hitters = run_heavy_hitters(spark, str(tmp_path / "in"), 6, 2, 4, 1, output, files_per_batch=1)
+    assert_same_rows(hitters.select("item", "processed", "listed"), [(0, 10, True), (1, 10, False)])
+
+
 @pytest.mark.parametrize("numbers", [(0, 1, 1, 1), (1, 0, 1, 1), (1, 1, 0, 1), (1, 1, 1, 0)])
 def test_heavy_hitters_refuse_numbers_below_one(spark, output, numbers):
     with pytest.raises(ValueError, match="at least 1"):

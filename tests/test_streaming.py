@@ -132,7 +132,7 @@ def test_counting_goes_on_for_a_port_that_is_still_expected(spark, tmp_path):
     job = ThresholdCounter(spark, str(tmp_path / "job"), threshold=1, ports=[1, 2])
     job.catch_up(inbox.deliver([(1, 0, "5")]))
     assert not job.is_done
-    job.follow(inbox.deliver([(1, 1, "6"), (2, 1, "7")]), timeout=120)
+    job.run_until_done(inbox.deliver([(1, 1, "6"), (2, 1, "7")]), timeout=120)
     assert job.is_done and not spark.streams.active
     assert_same_rows(job.frequencies(), [(1, 5, 1), (2, 7, 1)])
 

@@ -97,8 +97,11 @@ def test_a_set_without_points_keeps_given_centers_but_yields_none(spark):
         assert train(data, method, [(1, 2)]).centers.tolist() == [[1, 2]]
     result = score(data, [(1, 2)])
     assert (result.n, result.delta, result.phi) == (0, None, 0)
+    assert train(summarize(data, 2, 100), "joint", [(1, 2)]).centers.tolist() == [[1, 2]]
     with pytest.raises(NoPointsError):
         init_centers(data, 2)
+    with pytest.raises(NoPointsError):
+        balanced_kmeans(points_frame(spark, []), 2, k=2)
 
 
 def test_minimax_finds_the_circumcenter_of_three_groups(spark):
