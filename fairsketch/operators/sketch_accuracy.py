@@ -155,7 +155,7 @@ def threshold_sweep(
     by = ["threshold", "last_batch_no"]
     freqs = (
         counts.withColumn("_stops", last_batches.scalar())
-        .select(*counts.columns, F.inline("_stops"))
+        .select(*counts.columns, F.inline_outer("_stops"))
         .where(F.col("batch_no") <= F.col("last_batch_no"))
         .groupBy(*by, "item")
         .agg(F.sum("freq").alias("freq"))
