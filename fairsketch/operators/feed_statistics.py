@@ -14,8 +14,6 @@ from fairsketch.operators.ranking import first_rows
 from fairsketch.operators.sketches import build_sketch, build_sketches, with_estimates
 from fairsketch.plans.joins import join_on_keys
 
-MAX_COMPARED_FEEDS = 1_000
-
 
 def second_moment_estimate(freqs: DataFrame, sketch: Sketch, by: Sequence[str]) -> DataFrame:
     """Per key, the sum of squared counts, and the median over hash rows of the squared counters."""
@@ -39,8 +37,6 @@ def feed_overlap(freqs: DataFrame, sketch: Sketch, feed: str, feeds: Sequence) -
     product among the hash rows of the two Count-Min sketches.
     """
     _require_kind(sketch, COUNT_MIN)
-    if len(feeds) > MAX_COMPARED_FEEDS:
-        raise ValueError(f"at most {MAX_COMPARED_FEEDS} feeds can be compared with each other")
     feeds = sorted(feeds) or [None]
     by_item = _inner_products(freqs, feed, feeds, "item", "freq", [])
     cells = build_sketch(freqs, sketch, [feed], "freq")

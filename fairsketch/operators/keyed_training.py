@@ -68,16 +68,38 @@ def train_per_key(
     )
 
 
-def _measure(
+def assign_per_key(points: DataFrame, trained: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add ``cluster_no`` and ``sq_dist`` under each key's own model from ``train_per_key``.
+
+    Points whose key has no model are left out.
+    """
+    in_order = "sort_array(collect_list(struct(cluster_no, center)))"
+    models = trained.groupBy(*by).agg(F.expr(f"flatten({in_order}.center) AS centers"))
+    sizes = points.groupBy(*by).agg(F.count("*").alias("n"))
+    model_count, k, dimension = trained.selectExpr(
+        "count_if(cluster_no = 0)", "max(cluster_no) + 1", "max(size(center))"
+    ).first()
+    models = join_on_keys(models, sizes, by)
+    assigned = _assign(points, models, model_count, by, k or 1, dimension or 1)
+    return assigned.select(*points.columns, "cluster_no", "sq_dist")
+
+
+def _assign(
     data: DataFrame, models: DataFrame, model_count: int, by: Sequence[str], k: int, dimension: int
 ) -> DataFrame:
-    """The model rows, each with the ``slots`` (cluster and group) and ``totals`` of its points."""
     if can_broadcast(model_count, k * dimension + len(models.columns)):
         paired = join_on_keys(data, F.broadcast(models), by)
     else:
         paired = salted_join(data, models, by, "n")
+    return assign_to_own_centers(paired, k, dimension)
+
+
+def _measure(
+    data: DataFrame, models: DataFrame, model_count: int, by: Sequence[str], k: int, dimension: int
+) -> DataFrame:
+    """The model rows, each with the ``slots`` (cluster and group) and ``totals`` of its points."""
     moments = (
-        assign_to_own_centers(paired, k, dimension)
+        _assign(data, models, model_count, by, k, dimension)
         .groupBy(*by, F.expr("cluster_no * 2 + group_no AS slot"))
         .agg(moment_totals(dimension))
         .select(*by, F.struct("slot", "totals").alias("moment"))

@@ -9,11 +9,16 @@ from typing import NamedTuple
 import numpy as np
 from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from fairsketch.operators.audit import cost_measures, objectives
+from fairsketch.operators.keyed_training import assign_per_key, train_per_key
 from fairsketch.operators.moments import PointSet, training_set
+from fairsketch.operators.points import GroupPair
 from fairsketch.operators.seeding import best_spread, draw_candidates, random_spread
-from fairsketch.operators.training import Model, Score, score_together, train_together
+from fairsketch.operators.training import Model, Score, score_together, train, train_together
 from fairsketch.plans.frames import local_frame
+from fairsketch.plans.joins import join_on_keys
 from fairsketch.validation import require_at_least
 
 
@@ -106,3 +111,30 @@ def holdout_fairness(
         "cost_a double, cost_b double, phi double"
     )
     return local_frame(points.sparkSession, rows, schema)
+
+
+def own_model_gain(
+    points: DataFrame,
+    by: Sequence[str],
+    is_train: Column,
+    start: ArrayLike,
+    max_iter: int = 10,
+    label_a: str = "A",
+) -> DataFrame:
+    """Does a key deserve centers of its own? Compares ``phi`` on its held-out points.
+
+    One joint model is trained where ``is_train`` holds, and each key then continues from it on its
+    own training points. ``gain`` is the share of ``phi_shared`` that this saves; a negative one
+    means that the key's model overfits. Keys with points in only one split have no row.
+    """
+    seen, held_out = points.where(is_train), points.where(~is_train.eqNullSafe(True))
+    with training_set(seen, [label_a]) as data:
+        shared = train(data, "joint", start, max_iter).centers
+    models = train_per_key(seen, by, "joint", shared, max_iter, label_a)
+
+    groups = GroupPair(label_a)
+    under_shared = objectives(held_out, shared, by, groups).withColumnRenamed("phi", "phi_shared")
+    under_own = assign_per_key(held_out, models, by).groupBy(*by).agg(*cost_measures(groups))
+    both = join_on_keys(under_shared, under_own.select(*by, F.col("phi").alias("phi_own")), by)
+    gain = 1 - F.try_divide("phi_own", "phi_shared")
+    return both.select(*by, "n", "phi_shared", "phi_own", gain.alias("gain"))

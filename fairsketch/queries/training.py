@@ -17,6 +17,7 @@ from fairsketch.queries.tables import CITY_AXES, FILE_AXES, Tables, with_axes
 from fairsketch.sources.center_sets import load_centers, save_center_sets
 
 SEED = 7
+TRAINING_BATCHES = 18
 CITY_CENTER = "cluster_no int, lat double, lon double"
 WIDE_CENTER = "cluster_no int, dim_no int, coord double"
 
@@ -135,12 +136,19 @@ def kmeans_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_fairness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Do centers that were trained on the first 18 batches stay fair on the later ones?"""
+    """Do centers that were trained on the earlier batches stay fair on the later ones?"""
     tables = Tables(spark, data_dir)
-    is_train, start = F.col("batch_no") < 18, tables.centers("start_4")
+    is_train, start = F.col("batch_no") < TRAINING_BATCHES, tables.centers("start_4")
     return model_selection.holdout_fairness(tables.pickups(), is_train, start, max_iter=10)
 
 
+def fleet_model_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fleets are served more fairly in later batches by own centers than by shared ones?"""
+    tables = Tables(spark, data_dir)
+    is_train, start = F.col("batch_no") < TRAINING_BATCHES, tables.centers("start_4")
+    return model_selection.own_model_gain(tables.pickups(), ["fleet"], is_train, start, max_iter=10)
+
+
 def fair_kmeans_from_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on a weighted summary of the pickups, saving a scan per iteration; score on all."""
     tables = Tables(spark, data_dir)

@@ -85,7 +85,10 @@ class StreamJob(ABC):
             self._running.state = None
 
     def _run_micro_batch(self, batch: DataFrame, epoch: int) -> None:
-        if epoch <= self.state.get("epoch", -1):
+        last_epoch = self.state.get("epoch", -1)
+        if epoch not in (last_epoch, last_epoch + 1):
+            raise RuntimeError(f"the checkpoint and the journal in {self.folder} do not match")
+        if epoch == last_epoch:
             # Spark's state stores still have to see the replayed rows.
             batch.write.format("noop").mode("append").save()
             return

@@ -3,10 +3,10 @@
 import numpy as np
 import pytest
 
-from fairsketch.operators import audit, what_if
+from fairsketch.operators import audit, gaps, what_if
 from fairsketch.operators.points import A_AND_B
 from tests import brute_force as brute
-from tests.builders import blobs, points_frame
+from tests.builders import blobs, points_frame, two_groups
 from tests.comparing import assert_same_rows
 
 CENTERS = [(0.0, 0.0), (9.0, 9.0)]
@@ -54,3 +54,11 @@ def test_what_if_analyses_on_wide_vectors_match_rescoring(spark):
 def test_the_only_center_cannot_be_removed(spark):
     with pytest.raises(ValueError, match="at least two centers"):
         what_if.center_removal_impact(points_frame(spark, [(1, 1)]), CENTERS[:1])
+
+
+def test_the_breakdown_tells_uneven_service_from_uneven_use(spark):
+    a, b = [(1, 0)] * 3 + [(9, 12)], [(2, 0)] + [(9, 12)] * 3
+    rows = gaps.cost_gap_breakdown(two_groups(spark, a, b), CENTERS).collect()
+    assert_same_rows(rows, [(0, 0.75, 0.25, 1.5, -1.25), (1, 0.25, 0.75, 0, 4.5)])
+    overall = audit.objectives(two_groups(spark, a, b), CENTERS).first()
+    assert sum(r.service_gap + r.location_gap for r in rows) == overall.cost_b - overall.cost_a

@@ -157,6 +157,20 @@ def test_holdout_fairness(rows, data_dir):
     assert_same_rows(rows, expected)
 
 
+@rows_of(training.fleet_model_gain)
+def test_fleet_model_gain(rows, data_dir):
+    points, extras = brute.load(data_dir, tables_sql.PICKUP_POINTS, "(fleet, batch_no)")
+    fleets, is_train = extras[:, 0], extras[:, 1] < 18
+    shared = brute.train(points.take(is_train), "joint", brute.centers(data_dir, "start_4"), 10)[-1]
+    expected = []
+    for fleet in set(fleets[is_train]) & set(fleets[~is_train]):
+        own = brute.train(points.take(is_train & (fleets == fleet)), "joint", shared, 10)[-1]
+        later = points.take(~is_train & (fleets == fleet))
+        phi_shared, phi_own = (brute.group_costs(later, centers)[2] for centers in (shared, own))
+        expected.append((fleet, sum(later.sizes), phi_shared, phi_own, 1 - phi_own / phi_shared))
+    assert_same_rows(rows, expected)
+
+
 @rows_of(training.init_centers)
 def test_init_centers(rows, data_dir):
     points = brute.pickups(data_dir)

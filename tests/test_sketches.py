@@ -18,6 +18,7 @@ from fairsketch.operators.frequencies import (
 from fairsketch.operators.sketches import build_sketch, build_sketches, estimate, with_estimates
 from fairsketch.plans import joins
 from fairsketch.plans.frames import local_frame
+from fairsketch.sources.hash_families import HASH_PAIR_SCHEMA, collect_hash_families
 from fairsketch.sources.sketch_store import (
     IncompatibleSketchesError,
     load_sketches,
@@ -53,13 +54,22 @@ def test_impossible_sketches_are_refused(shape):
         Sketch(*shape, HashFamily.draw(5))
 
 
+@pytest.mark.parametrize("second_pair", [(2, 7, 1, 0), (1, 11, 1, 0), (1, 7, 0, 0), (1, 7, 1, 7)])
+def test_a_stored_family_with_a_gap_or_a_stray_value_is_refused(spark, second_pair):
+    table = local_frame(spark, [("f", 0, 7, 3, 0), ("f", *second_pair)], HASH_PAIR_SCHEMA)
+    with pytest.raises(ValueError, match="family 'f'"):
+        collect_hash_families(table)
+
+
 @pytest.mark.parametrize("depth", ESTIMATES)
 @pytest.mark.parametrize("broadcast_limit", [0, 1000])
 def test_estimates_with_and_without_a_broadcast(spark, monkeypatch, depth, broadcast_limit):
     monkeypatch.setattr(joins, "MAX_BROADCAST_VALUES", broadcast_limit)
     pair, requests = sketch_pair(depth, 4), items_frame(spark, [*set(STREAM), None])
     cells = build_sketches(items_frame(spark, STREAM), pair)
-    assert_same_rows(with_estimates(requests, cells, pair), ESTIMATES[depth])
+    answers = with_estimates(requests, cells, pair)
+    assert_same_rows(answers, ESTIMATES[depth])
+    assert_same_rows(answers.where("cm_estimate = 7").select("item"), [(1,), (8192,)])
 
 
 @pytest.mark.parametrize(("depth", "errors"), [(2, (2 / 9, 7 / 36)), (3, (1 / 18, 2 / 9))])

@@ -105,6 +105,14 @@ def test_running_counts_publish_only_what_changed(spark, tmp_path):
     assert all(spark.conf.get(key, None) is None for key in LARGE_STATE_SETTINGS)
 
 
+def test_a_checkpoint_that_does_not_match_the_journal_is_refused(spark, tmp_path):
+    job = BoundedTopK(spark, str(tmp_path / "job"), capacity=5)
+    with job.transaction() as state:
+        state["epoch"] = 7
+    with pytest.raises(StreamingQueryException, match="do not match"):
+        job.catch_up(Inbox(spark, tmp_path / "in", "item bigint").deliver([(1,)]))
+
+
 def test_a_sketch_keeps_one_state_row_per_cell_and_its_shape(spark, tmp_path):
     stream = Inbox(spark, tmp_path / "in", "item bigint").deliver([(n,) for n in range(500)])
     job = RunningSketch(spark, str(tmp_path / "job"), sketch_pair(2, 4)["cs_estimate"])
