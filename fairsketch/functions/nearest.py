@@ -11,7 +11,7 @@ import pyarrow as pa
 
 MAX_BOX_DIMENSION = 4
 MIN_CENTERS_TO_PRUNE = 24
-SMALL_PAIR_COUNT = 2**15
+SMALL_PAIR_COUNT = 2**16
 BLOCK_PAIR_COUNT = 2**18
 
 Nearest = tuple[np.ndarray, np.ndarray]

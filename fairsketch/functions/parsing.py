@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from fairsketch.functions.vectors import MAX_UNROLLED_DIMENSION
 
-# Spark's casts also accept control characters, "NaN", hex and type suffixes, so the syntax is
-# checked first. Possessive quantifiers keep the checks linear on very long lines.
+# Spark's casts check the syntax of a number, but they also accept control characters as padding
+# and, for doubles, "NaN", hex and type suffixes. These patterns shut out such characters.
+# Possessive quantifiers keep them linear on very long lines.
 _PADDING = r"[ \t]*+"
-_INTEGER = r"[+-]?+[0-9]++"
-_DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+_INTEGER_CHARACTERS = r"[-+0123456789 \t]++"
+_DECIMAL_CHARACTERS = r"[-+0123456789.eE \t]++"
 
 
 def trim_padding(text: Column) -> Column:
@@ -33,12 +34,14 @@ def is_blank(line: Column) -> Column:
 
 def parse_item(line: Column) -> Column:
     """The signed 64-bit integer that a line spells in ASCII digits, or null."""
-    return F.when(line.rlike(rf"\A{_PADDING}{_INTEGER}{_PADDING}\z"), line.try_cast("bigint"))
+    # Most lines start with a sign or digit and end with a digit, which spares them the pattern.
+    is_unpadded = (line >= "+") & (line < ":") & F.substring(line, -1, 1).between("0", "9")
+    return F.when(is_unpadded | line.rlike(rf"\A{_INTEGER_CHARACTERS}\z"), line.try_cast("bigint"))
 
 
 def starts_with_numbers(line: Column, count: int) -> Column:
-    """Whether a line opens with ``count`` decimal numbers, each followed by a comma."""
-    return line.rlike(rf"\A(?:{_PADDING}{_DECIMAL}{_PADDING},){{{count}}}+")
+    """Whether a line opens with ``count`` fields that hold only the characters of decimals."""
+    return line.rlike(rf"\A(?:{_DECIMAL_CHARACTERS},){{{count}}}+")
 
 
 def leading_doubles(fields: Column, count: int) -> Column:

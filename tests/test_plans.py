@@ -26,6 +26,16 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_only_a_local_session_is_given_a_temporary_folder():
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert storage.shared_folder(session) == storage.shared_folder(session) == chosen[1]
+    assert Path(chosen[1]).is_dir()
+
+
 def test_a_published_file_is_never_replaced(spark, tmp_path):
     path = str(tmp_path / "note.json")
     storage.publish_text(spark, path, "first")
