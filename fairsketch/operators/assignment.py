@@ -16,7 +16,7 @@ from fairsketch.functions.nearest import match_batch
 from fairsketch.functions.vectors import array_distance_sql, doubles_sql, squared_distance_sql
 from fairsketch.operators.centers import as_centers
 
-# The JVM never compiles a method of more than 8,000 bytes, and interpreting it is a hundred times
+# The JVM never compiles a method of more than 8,000 bytes, and interpreting it is many times
 # slower. This many coordinate terms leave room for the operators before and after the distances.
 MAX_UNROLLED_TERMS = 70
 
@@ -47,23 +47,17 @@ def assign_to_each(
 
 def assign_to_own_centers(points: DataFrame, k: int, dimension: int) -> DataFrame:
     """Assign points that each carry their model in ``centers``, a flat array of k vectors."""
+    checked = points.selectExpr("*", _checked_vector_sql(dimension))
     # Reading a coordinate from an array takes about three times the code of reading a field.
     if can_unroll(3 * k, dimension):
-        axes = range(dimension)
-        spread = points.selectExpr("*", *coordinates_sql("features", dimension))
-        distances = ", ".join(
-            squared_distance_sql(
-                coordinate_names(dimension), [f"centers[{start + axis}]" for axis in axes]
-            )
-            for start in range(0, k * dimension, dimension)
-        )
-        measured = spread.selectExpr("*", f"array({distances}) AS _distances")
+        elements = np.reshape([f"centers[{n}]" for n in range(k * dimension)], (k, dimension))
+        each = [squared_distance_sql(coordinate_names(dimension), center) for center in elements]
+        checked = checked.selectExpr("*", *coordinates_sql("_vector", dimension))
+        distances = f"array({', '.join(each)})"
     else:
-        center = f"slice(centers, position * {dimension} + 1, {dimension})"
-        distance = array_distance_sql("features", center)
-        measured = points.selectExpr(
-            "*", f"transform(sequence(0, {k - 1}), position -> {distance}) AS _distances"
-        )
+        each = array_distance_sql("_vector", f"slice(centers, _no * {dimension} + 1, {dimension})")
+        distances = f"transform(sequence(0, {k - 1}), _no -> {each})"
+    measured = checked.selectExpr("*", f"{distances} AS _distances")
     return measured.selectExpr(
         *_quoted(points.columns),
         "int(array_position(_distances, array_min(_distances)) - 1) AS cluster_no",
@@ -87,12 +81,16 @@ def coordinates_sql(vector: str, dimension: int) -> list[str]:
     return [f"coalesce({vector}[{axis}], 0D) AS {name}" for axis, name in enumerate(names)]
 
 
-def _assign_unrolled(points: DataFrame, center_sets: list[np.ndarray], runner_up: bool):
+def _checked_vector_sql(dimension: int) -> str:
+    failure = f"raise_error('the centers have dimension {dimension}, but a point does not')"
+    return f"if(features IS NULL OR size(features) = {dimension}, features, {failure}) AS _vector"
+
+
+def _assign_unrolled(
+    points: DataFrame, center_sets: list[np.ndarray], runner_up: bool
+) -> DataFrame:
     k, dimension = max(centers.shape for centers in center_sets)
-    checked = (
-        f"if(features IS NULL OR size(features) = {dimension}, features, raise_error("
-        f"'the centers have dimension {dimension}, but a point does not')) AS _vector"
-    )
+    checked = _checked_vector_sql(dimension)
     # As generator output the coordinates are data rather than code, so every training iteration
     # reuses one compiled class. Shorter sets repeat their centers, and a repeat never wins a tie.
     structs = [f"struct({doubles_sql(np.resize(each, k * dimension))})" for each in center_sets]
@@ -118,7 +116,9 @@ def _assign_unrolled(points: DataFrame, center_sets: list[np.ndarray], runner_up
     )
 
 
-def _assign_with_arrow(points: DataFrame, center_sets: list[np.ndarray], runner_up: bool):
+def _assign_with_arrow(
+    points: DataFrame, center_sets: list[np.ndarray], runner_up: bool
+) -> DataFrame:
     fields = "cluster_no: int, sq_dist: double" + (", next_sq_dist: double" if runner_up else "")
 
     @F.arrow_udf(f"array<struct<{fields}>>")

@@ -51,6 +51,7 @@ class PointSet:
         """The moments under each center set, from one scan.
 
         Tasks aggregate before the shuffle, and one row per set, cluster and group is collected.
+        Rows with null features count for nothing.
         """
         dimension = center_sets[0].shape[1]
         rows = (
@@ -61,7 +62,8 @@ class PointSet:
         )
         totals = [np.zeros((len(each), self.group_count, 2 + dimension)) for each in center_sets]
         for set_no, cluster_no, group_no, values in rows:
-            totals[set_no][cluster_no, group_no] = values
+            if cluster_no is not None:
+                totals[set_no][cluster_no, group_no] = values
         return [Moments.from_totals(*pair) for pair in zip(center_sets, totals)]
 
 

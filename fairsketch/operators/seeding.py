@@ -25,7 +25,7 @@ def draw_candidates(data: PointSet, k: int, seed: int = 0) -> Summary:
     require_at_least(1, k=k)
     require_at_least(0, seed=seed)
     unlabelled = PointSet(data.frame.withColumn("group_no", F.lit(0)), group_count=1)
-    return sampled_summary(unlabelled, OVERSAMPLING * k, seed, min_cells=k)
+    return sampled_summary(unlabelled, OVERSAMPLING * k, seed, min_cells=OVERSAMPLING * k)
 
 
 def random_spread(candidates: Summary, k: int, seed: int | tuple[int, ...]) -> np.ndarray:

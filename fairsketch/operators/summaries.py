@@ -19,6 +19,8 @@ from fairsketch.operators.moments import PointSet
 from fairsketch.validation import NoPointsError, require_at_least
 
 MAX_GRID_DIMENSION = 3
+# A cell that blurs more than this share of all points hides their structure.
+CROWDED_CELL_SHARE = 0.1
 MAX_SAMPLED_CELLS = 3_000
 SAMPLING_PASSES = 2
 CELL_ID_BITS = 60
@@ -56,10 +58,17 @@ class Summary:
 
 
 def summarize(data: PointSet, dimension: int, max_size: int, seed: int = 0) -> Summary:
-    """A summary of at most ``max_size`` weighted points: a grid in few dimensions, else sampled."""
+    """A summary of at most ``max_size`` weighted points.
+
+    A grid is cheapest. Sampled anchors take over in many dimensions, and where so many stray points
+    use up the grid's cells that most of the data is left in a few crowded ones.
+    """
     require_at_least((1 + SAMPLING_PASSES) * data.group_count, max_size=max_size)
     if dimension <= MAX_GRID_DIMENSION:
-        return grid_summary(data, dimension, max_size)
+        grid = grid_summary(data, dimension, max_size)
+        is_crowded = (grid.weights > CROWDED_CELL_SHARE * grid.weights.sum()) & (grid.scatter > 0)
+        if grid.weights[is_crowded].sum() <= grid.weights.sum() / 2:
+            return grid
     cells = min(max_size // data.group_count, MAX_SAMPLED_CELLS)
     return sampled_summary(data, (cells - 1) // SAMPLING_PASSES, seed)
 

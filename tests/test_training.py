@@ -138,6 +138,19 @@ def test_a_summary_accounts_for_all_points_despite_a_far_outlier(spark, dimensio
         assert on_summary.group_costs == pytest.approx(on_points.group_costs, rel=margin)
 
 
+def test_a_summary_resolves_the_bulk_among_many_stray_points(spark):
+    positions, labels = blobs(3000, 2)
+    positions[:150] = np.random.default_rng(0).uniform(-1e4, 1e4, (150, 2))
+    summary = summarize(PointSet.of(points_frame(spark, positions, labels)), 2, max_size=1000)
+    assert summary.weights.sum() == 3000 and len(summary) <= 1000
+    assert summary.weights.max() < 1000 and (np.abs(summary.positions) < 50).all(axis=1).sum() > 100
+
+
+def test_rows_without_features_take_no_part_in_training(spark):
+    model, result = kmeans(points_frame(spark, [(0,), None, (4,)]), start=[(9,)])
+    assert (model.centers.tolist(), result.n) == ([[2]], 2)
+
+
 def test_balanced_clusters_cut_across_segregated_groups(spark):
     a = [(0, y) for y in (0, 3) for _ in range(600)]
     b = [(50, y) for y in (0, 3) for _ in range(200)]
