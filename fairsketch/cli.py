@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from fairsketch.jobs import clustering
+from fairsketch.jobs.analysis import ANALYSES, run_analysis
 from fairsketch.jobs.heavy_hitters import run_heavy_hitters
 
 SHOWN_ROWS = 50
@@ -17,17 +18,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, title="jobs")
 
     def add_job(name: str, job: Callable) -> argparse.ArgumentParser:
-        summary = job.__doc__.splitlines()[0].replace("``", "")
-        command = commands.add_parser(name, help=summary, description=summary)
-        command.set_defaults(job=job, mode="errorifexists")
+        command = commands.add_parser(name, help=_summary(job), description=_summary(job))
+        command.set_defaults(job=job)
         command.add_argument("--output", required=True, help="folder for the results")
-        command.add_argument(
-            "--overwrite",
-            dest="mode",
-            action="store_const",
-            const="overwrite",
-            help="replace the results of an earlier run",
-        )
         return command
 
     for name, job in (
@@ -62,6 +55,12 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--follow", action="store_true", help="wait for more files to arrive")
     command.add_argument("--timeout", type=float, help="seconds to wait on a live source")
     command.add_argument("--files-per-batch", type=_at_least(1), help="files to take at a time")
+
+    command = add_job("analysis", run_analysis)
+    command.add_argument("name", choices=ANALYSES, metavar="name", help="one of those listed below")
+    command.add_argument("data_dir", help="folder of Parquet tables")
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
+    command.epilog = "\n".join(f"{name}\n    {_summary(each)}" for name, each in ANALYSES.items())
     return parser
 
 
@@ -73,6 +72,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     job(builder.getOrCreate(), **arguments).show(SHOWN_ROWS, truncate=False)
 
 
+def _summary(function: Callable) -> str:
+    return (function.__doc__ or "").partition("\n")[0].replace("``", "")
+
+
 def _at_least(minimum: int) -> Callable[[str], int]:
     def integer(text: str) -> int:
         if int(text) < minimum:

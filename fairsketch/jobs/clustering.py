@@ -1,7 +1,6 @@
 """Jobs that generate, cluster and audit point files.
 
-Each writes its tables into subfolders of ``output``. ``mode`` is Spark's save mode for them, so
-nothing is replaced unless the caller asks for ``"overwrite"``.
+Each writes its tables into subfolders of ``output``, and fails if they exist already.
 """
 
 import time
@@ -37,7 +36,6 @@ def run_fairness_audit(
     seed: int,
     output: str,
     dimension: int | None = None,
-    mode: str = "errorifexists",
 ) -> DataFrame:
     """Train standard k-means on point files and report how its centers serve labels A and B.
 
@@ -45,12 +43,12 @@ def run_fairness_audit(
     """
     _check_arguments(min_partitions, k, max_iter, seed)
     quarantine = f"{output}/quarantine"
-    with cached_points(spark, path, quarantine, dimension, min_partitions, mode) as points:
+    with cached_points(spark, path, quarantine, dimension, min_partitions) as points:
         data = PointSet.of(points)
         model = train(data, "standard", init_centers(data, k, seed), max_iter)
         audit = clustering_audit(points, model.centers, A_AND_B)
-        report = stored(audit, f"{output}/report", mode)
-    save_center_sets(spark, {"standard": model.centers}, f"{output}/centers", mode)
+        report = stored(audit, f"{output}/report")
+    save_center_sets(spark, {"standard": model.centers}, f"{output}/centers")
     return report
 
 
@@ -63,7 +61,6 @@ def run_fair_vs_standard(
     seed: int,
     output: str,
     dimension: int | None = None,
-    mode: str = "errorifexists",
 ) -> DataFrame:
     """Train standard and fair centers on point files from one drawn start, and compare them.
 
@@ -72,37 +69,29 @@ def run_fair_vs_standard(
     """
     _check_arguments(min_partitions, k, max_iter, seed)
     quarantine = f"{output}/quarantine"
-    with cached_points(spark, path, quarantine, dimension, min_partitions, mode) as points:
+    with cached_points(spark, path, quarantine, dimension, min_partitions) as points:
         data = PointSet.of(points)
-        return _compare_methods(data, init_centers(data, k, seed), max_iter, output, mode)
+        return _compare_methods(data, init_centers(data, k, seed), max_iter, output)
 
 
-def run_generator(
-    spark: SparkSession, n: int, k: int, seed: int, output: str, mode: str = "errorifexists"
-) -> DataFrame:
+def run_generator(spark: SparkSession, n: int, k: int, seed: int, output: str) -> DataFrame:
     """Write ``n`` generated points in ``k`` blobs as point files in ``output``, and return them."""
     points = generate_points(spark, n, k, seed)
-    write_points(points, output, dimension=2, decimals=DECIMALS, mode=mode)
+    write_points(points, output, dimension=2, decimals=DECIMALS)
     return points
 
 
 def run_scale_experiment(
-    spark: SparkSession,
-    n: int,
-    k: int,
-    max_iter: int,
-    seed: int,
-    output: str,
-    mode: str = "errorifexists",
+    spark: SparkSession, n: int, k: int, max_iter: int, seed: int, output: str
 ) -> DataFrame:
     """Generate point files, read them back, and compare both methods from the true blob centers.
 
     Writes ``points``, ``centers`` and ``report``; the report is that of ``run_fair_vs_standard``.
     """
     require_at_least(0, max_iter=max_iter)
-    run_generator(spark, n, k, seed, f"{output}/points", mode)
+    run_generator(spark, n, k, seed, f"{output}/points")
     with training_set(read_points(spark, f"{output}/points", dimension=2, strict=True)) as data:
-        return _compare_methods(data, blob_centers(k), max_iter, output, mode)
+        return _compare_methods(data, blob_centers(k), max_iter, output)
 
 
 def _check_arguments(min_partitions: int, k: int, max_iter: int, seed: int) -> None:
@@ -110,9 +99,7 @@ def _check_arguments(min_partitions: int, k: int, max_iter: int, seed: int) -> N
     require_at_least(0, max_iter=max_iter, seed=seed)
 
 
-def _compare_methods(
-    data: PointSet, start: ArrayLike, max_iter: int, output: str, mode: str
-) -> DataFrame:
+def _compare_methods(data: PointSet, start: ArrayLike, max_iter: int, output: str) -> DataFrame:
     """The methods run one after the other, on points already cached, so each is timed alone."""
     spark = data.frame.sparkSession
     center_sets, rows = {}, []
@@ -130,8 +117,8 @@ def _compare_methods(
     for method in ("standard", "fair"):
         model, seconds = _timed(train, data, method, start, max_iter)
         report(method, model.centers, model.rounds, seconds)
-    save_center_sets(spark, center_sets, f"{output}/centers", mode)
-    return stored(local_frame(spark, rows, COMPARISON_SCHEMA).coalesce(1), f"{output}/report", mode)
+    save_center_sets(spark, center_sets, f"{output}/centers")
+    return stored(local_frame(spark, rows, COMPARISON_SCHEMA).coalesce(1), f"{output}/report")
 
 
 def _timed(work: Callable, *arguments) -> tuple:

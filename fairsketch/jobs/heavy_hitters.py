@@ -1,5 +1,7 @@
 """The job that reads an integer stream up to a threshold and reports its heavy hitters."""
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from fairsketch.operators.sketch_accuracy import summarize_errors, with_errors
 from fairsketch.operators.sketches import build_sketches, with_estimates
 from fairsketch.plans.joins import broadcast_if_small
 from fairsketch.plans.reuse import stored
+from fairsketch.plans.storage import exists
 from fairsketch.sources.item_lines import read_item_stream
 from fairsketch.streaming.threshold import ThresholdCounter
 from fairsketch.validation import require_at_least
@@ -62,27 +65,26 @@ class HeavyHitterJob:
             self.counter.catch_up(lines)
         return self.counter.is_done
 
-    def publish(self, mode: str = "errorifexists") -> DataFrame:
-        """Write ``sketches``, ``hitters``, ``report`` and ``listing`` under the save mode ``mode``.
+    def publish(self) -> DataFrame:
+        """Write ``sketches``, ``hitters``, ``report`` and ``listing`` into a new ``results-<n>``.
 
         Both sketches are built from the stored counts, so all three cover the same batches. The
         listing holds at most k items, ordered by item. Returns every heavy hitter with ``listed``
         and the figures of the report.
         """
-
-        def store(table: DataFrame, name: str) -> DataFrame:
-            return stored(table, f"{self._output}/{name}", mode)
+        candidates = (f"{self._output}/results-{number}" for number in itertools.count(1))
+        results = next(folder for folder in candidates if not exists(self._spark, folder))
 
         freqs = self.counter.frequencies().drop("port")
-        cells = store(build_sketches(freqs, self._pair, weight="freq"), "sketches")
+        cells = stored(build_sketches(freqs, self._pair, weight="freq"), f"{results}/sketches")
         estimated = with_estimates(heavy_hitters(freqs, self._k), cells, self._pair)
-        hitters = store(with_errors(estimated), "hitters")
+        hitters = stored(with_errors(estimated), f"{results}/hitters")
 
-        reached = F.col("processed") >= self.counter.threshold
-        report = store(summarize_errors(hitters).withColumn("reached", reached), "report")
+        reached = (F.col("processed") >= self.counter.threshold).alias("reached")
+        report = stored(summarize_errors(hitters).select("*", reached), f"{results}/report")
         counts = hitters.select("item", "freq", "cm_estimate")
         leaders = counts.orderBy(F.desc("freq"), "item").limit(self._k)
-        listing = store(leaders.orderBy("item"), "listing")
+        listing = stored(leaders.orderBy("item"), f"{results}/listing")
 
         listed = broadcast_if_small(listing.selectExpr("item", "true AS listed"), self._k)
         figures = ("processed", "n_distinct", "n_hitters", "reached", "cm_error", "cs_error")
@@ -105,9 +107,8 @@ def run_heavy_hitters(
     follow: bool = False,
     timeout: float | None = None,
     files_per_batch: int | None = None,
-    mode: str = "errorifexists",
 ) -> DataFrame:
     """Consume ``source`` up to the threshold or its end, and publish the heavy hitters."""
     job = HeavyHitterJob(spark, threshold, depth, width, k, output)
     job.consume(source, follow, timeout, files_per_batch)
-    return job.publish(mode)
+    return job.publish()

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairsketch.operators.assignment import assign_clusters, assign_to_each
-from fairsketch.operators.centers import for_every_center
+from fairsketch.operators.centers import all_centers, for_every_center
 from fairsketch.operators.points import A_AND_B, A_AND_REST, GroupPair
 from fairsketch.operators.ranking import first_distinct_rows
 from fairsketch.plans.frames import local_frame
@@ -124,7 +124,7 @@ def clustering_audit(
     """
 
     def total(column: str) -> Column:
-        return F.sum(column).over(Window.partitionBy())
+        return F.sum(column).over(all_centers())
 
     cost_a = F.try_divide(total("sum_a"), total("n_a"))
     cost_b = F.try_divide(total("sum_b"), total("n_b"))
@@ -145,6 +145,7 @@ def daily_fairness_drift(
     points: DataFrame, centers: ArrayLike, time: str, groups: GroupPair = A_AND_REST
 ) -> DataFrame:
     """The objectives of each ``day``, with ``phi_ratio`` against the calendar day before."""
+    # The window sees the aggregate, which has one row per day.
     days = Window.orderBy("day")
     follows_directly = F.datediff("day", F.lag("day").over(days)) == 1
     ratio = F.when(follows_directly, F.try_divide("phi", F.lag("phi").over(days)))

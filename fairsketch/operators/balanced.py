@@ -14,12 +14,12 @@ from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairsketch.functions.vectors import squared_distance
 from fairsketch.operators.audit import cost_measures
-from fairsketch.operators.centers import centers_frame
+from fairsketch.operators.centers import all_centers, centers_frame
 from fairsketch.operators.moments import PointSet
 from fairsketch.operators.points import A_AND_REST, GroupPair
 from fairsketch.operators.seeding import random_spread
@@ -88,7 +88,7 @@ def balance_report(
     assignments: DataFrame, centers: np.ndarray, groups: GroupPair = A_AND_REST
 ) -> DataFrame:
     """Per cluster with points: center, sizes, mean cost, and its share of B next to the overall."""
-    everyone = Window.partitionBy()
+    everyone = all_centers()
     return (
         assignments.groupBy("cluster_no")
         .agg(*cost_measures(groups))

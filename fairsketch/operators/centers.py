@@ -2,7 +2,7 @@
 
 import numpy as np
 from numpy.typing import ArrayLike
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 
 from fairsketch.plans.frames import local_frame
 from fairsketch.plans.joins import MAX_BROADCAST_VALUES, broadcast_if_small
@@ -29,6 +29,11 @@ def centers_frame(spark: SparkSession, centers: ArrayLike) -> DataFrame:
     return local_frame(spark, rows, "cluster_no int, center array<double>")
 
 
+def all_centers() -> WindowSpec:
+    """The window over a report with one row per center, which is small enough for one task."""
+    return Window.partitionBy()
+
+
 def for_every_center(per_cluster: DataFrame, centers: ArrayLike) -> DataFrame:
     """Add ``center`` to one row per cluster, and a row of nulls for each center without one."""
     listed = centers_frame(per_cluster.sparkSession, centers)

@@ -34,7 +34,8 @@ def running_totals(items: DataFrame, batch: str = "batch_no") -> DataFrame:
     """Per batch: its items, those seen for the first time, and the running sum of each."""
     counts = item_frequencies(items, [batch])
     sizes = counts.groupBy(batch).agg(F.sum("freq").alias("n_items"))
-    # Naming the count keeps both branches on one shuffle, so the items are read only once.
+    # The filter drops nothing. It keeps the count from being pruned out of this branch, so that
+    # both branches share one shuffle and the items are read only once.
     debuts = counts.where(F.col("freq") > 0).groupBy("item").agg(F.min(batch).alias(batch))
     newcomers = debuts.groupBy(batch).agg(F.count("*").alias("n_new"))
     so_far = Window.orderBy(batch)

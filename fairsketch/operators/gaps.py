@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 
 from numpy.typing import ArrayLike
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairsketch.operators.assignment import assign_clusters
 from fairsketch.operators.audit import cluster_composition
+from fairsketch.operators.centers import all_centers
 from fairsketch.operators.points import A_AND_REST, GroupPair
 
 # Costs are heavily skewed, so a standard error from fewer points than this is not to be trusted.
@@ -23,8 +24,7 @@ def cost_gap_breakdown(
     center can close it. ``location_gap`` arises because the groups use the cluster in different
     proportions, and calls for more centers where the cluster is costly.
     """
-    all_clusters = Window.partitionBy()
-    share_a, share_b = (F.try_divide(n, F.sum(n).over(all_clusters)) for n in ("n_a", "n_b"))
+    share_a, share_b = (F.try_divide(n, F.sum(n).over(all_centers())) for n in ("n_a", "n_b"))
     # Where a group is absent, there is no difference in service.
     cost_a = F.coalesce("cost_a", "cost_b", F.lit(0.0))
     cost_b = F.coalesce("cost_b", "cost_a", F.lit(0.0))

@@ -2,7 +2,7 @@
 
 import numpy as np
 from numpy.typing import ArrayLike
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairsketch.functions.vectors import array_distance_sql, doubles_sql, squared_distance_sql
@@ -13,7 +13,7 @@ from fairsketch.operators.assignment import (
     coordinates_sql,
 )
 from fairsketch.operators.audit import cost_measures, measure_center_sets
-from fairsketch.operators.centers import as_centers, for_every_center
+from fairsketch.operators.centers import all_centers, as_centers, for_every_center
 from fairsketch.operators.moments import PointSet
 from fairsketch.operators.points import A_AND_REST, GroupPair
 from fairsketch.validation import require_at_least
@@ -51,9 +51,8 @@ def center_removal_impact(
     )
 
     def cost_without_center(group: str) -> Column:
-        overall = Window.partitionBy()
-        total = F.sum(f"cost_{group}").over(overall) + F.col(f"penalty_{group}")
-        return F.try_divide(total, F.sum(f"n_{group}").over(overall))
+        total = F.sum(f"cost_{group}").over(all_centers()) + F.col(f"penalty_{group}")
+        return F.try_divide(total, F.sum(f"n_{group}").over(all_centers()))
 
     report = for_every_center(totals, centers).fillna(0)
     costs = _cost_columns(cost_without_center("a"), cost_without_center("b"))
@@ -86,7 +85,7 @@ def center_addition_impact(
 
     def cost_with_site(group: str) -> Column:
         size, today = (
-            F.max(F.when(is_ideal, F.col(f"{name}_{group}"))).over(Window.partitionBy())
+            F.max(F.when(is_ideal, F.col(f"{name}_{group}"))).over(all_centers())
             for name in ("n", "saving")
         )
         return F.try_divide(today - F.col(f"saving_{group}"), size)

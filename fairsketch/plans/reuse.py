@@ -33,7 +33,7 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stored(frame: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+def stored(frame: DataFrame, path: str) -> DataFrame:
     """Write ``frame`` as a Parquet table and continue from that table."""
-    frame.write.parquet(path, mode=mode)
+    frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -48,6 +48,21 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """An empty place to write to, which becomes ``folder`` once the block has succeeded.
+
+    Nothing is deleted: an earlier folder is kept beside it, with the suffix ``.previous-<id>``.
+    """
+    folder, run_id = folder.rstrip("/"), uuid.uuid4().hex
+    if not list_names(spark, folder):
+        yield folder
+        return
+    yield f"{folder}.draft-{run_id}"
+    move(spark, folder, f"{folder}.previous-{run_id}")
+    move(spark, f"{folder}.draft-{run_id}", folder)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, location = _resolve(spark, folder)

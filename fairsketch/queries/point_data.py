@@ -25,9 +25,9 @@ def point_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the pickups as point files labelled A or B, and count the lines that were written."""
-    folder = new_folder(spark, "write-points")
+    folder = f"{new_folder(spark, 'write-points')}/files"
     lettered = Tables(spark, data_dir).pickups().withColumn("grp", points.A_AND_REST.letter)
-    point_files.write_points(lettered, folder, len(CITY_AXES), mode="overwrite")
+    point_files.write_points(lettered, folder, len(CITY_AXES))
     return point_files.read_lines(spark, folder).groupBy("line").agg(F.count("*").alias("n_lines"))
 
 

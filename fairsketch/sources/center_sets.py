@@ -35,16 +35,11 @@ def load_centers(spark: SparkSession, path: str, set_name: str) -> np.ndarray:
     return found[set_name]
 
 
-def save_center_sets(
-    spark: SparkSession,
-    center_sets: Mapping[str, ArrayLike],
-    path: str,
-    mode: str = "errorifexists",
-) -> None:
+def save_center_sets(spark: SparkSession, center_sets: Mapping[str, ArrayLike], path: str) -> None:
     """Store named sets as Parquet, which keeps every coordinate exactly."""
     rows = [
         (set_name, cluster_no, center)
         for set_name, centers in center_sets.items()
         for cluster_no, center in enumerate(as_centers(centers))
     ]
-    local_frame(spark, rows, CENTER_SET_SCHEMA).coalesce(1).write.parquet(path, mode=mode)
+    local_frame(spark, rows, CENTER_SET_SCHEMA).coalesce(1).write.parquet(path)

@@ -11,7 +11,7 @@ from fairsketch.functions.guards import evaluate_once
 from fairsketch.functions.parsing import leading_doubles, starts_with_numbers, trim_padding
 from fairsketch.functions.vectors import is_finite_vector, squared_norm
 from fairsketch.plans.reuse import cached
-from fairsketch.plans.storage import list_names
+from fairsketch.plans.storage import list_names, replacing
 from fairsketch.validation import NoPointsError, require_at_least
 
 OK = "ok"
@@ -82,20 +82,19 @@ def read_points(
     min_partitions: int = 1,
     strict: bool = False,
     quarantine: str | None = None,
-    mode: str = "errorifexists",
 ) -> DataFrame:
     """Read point files as ``features``, ``grp`` and ``sq_norm``.
 
     Blank lines are skipped. Other invalid lines fail the read if ``strict``, and are otherwise left
-    out. Given a ``quarantine`` path, they are stored there with file and reason, under the save
-    mode ``mode``. Leaving out ``dimension`` costs an extra pass.
+    out. Given a ``quarantine`` path, they are stored there with file and reason. Leaving out
+    ``dimension`` costs an extra pass.
     """
     lines = read_lines(spark, path, min_partitions)
     if dimension is None:
         dimension = infer_dimension(lines)
     if quarantine:
         invalid = parse_point_lines(lines, dimension).where(_is_invalid())
-        invalid.select(*_evidence()).write.parquet(quarantine, mode=mode)
+        invalid.select(*_evidence()).write.parquet(quarantine)
     return points_from_lines(lines, dimension, strict)
 
 
@@ -106,7 +105,6 @@ def cached_points(
     quarantine: str,
     dimension: int | None = None,
     min_partitions: int = 1,
-    mode: str = "errorifexists",
 ) -> Iterator[DataFrame]:
     """``read_points`` for work that takes many passes: the files are parsed only once."""
     lines = read_lines(spark, path, min_partitions)
@@ -114,22 +112,20 @@ def cached_points(
     is_point = (F.col("status") == OK).alias("is_point")
     invalid = F.when(_is_invalid(), F.struct(*_evidence())).alias("invalid")
     with cached(parsed.select("features", "grp", is_point, invalid)) as kept:
-        kept.dropna(subset="invalid").select("invalid.*").write.parquet(quarantine, mode=mode)
+        kept.dropna(subset="invalid").select("invalid.*").write.parquet(quarantine)
         yield kept.where("is_point").select("features", "grp")
 
 
-def write_points(
-    points: DataFrame, path: str, dimension: int, decimals: int = 4, mode: str = "errorifexists"
-) -> None:
+def write_points(points: DataFrame, path: str, dimension: int, decimals: int = 4) -> None:
     """Write points as text files that ``read_points`` reads back, whatever the locale.
 
-    ``mode`` is Spark's save mode: with ``"overwrite"`` a rerun replaces the files of an earlier
-    run, but a folder that holds anything else is refused. A null label is written as an empty one,
-    and a label that would break its line fails the write.
+    A rerun replaces the folder and keeps the earlier one beside it; a folder that holds anything
+    but written point files is refused. A null label is written as an empty one, and a label that
+    would break its line fails the write.
     """
     require_at_least(1, dimension=dimension)
     require_at_least(0, decimals=decimals)
-    for name in list_names(points.sparkSession, path) if mode == "overwrite" else ():
+    for name in list_names(points.sparkSession, path):
         if not name.startswith("_") and not fnmatch(name, "part-*.txt*"):
             raise FileExistsError(f"will not replace {path}: {name} is no written point file")
     label = F.coalesce("grp", F.lit(""))
@@ -139,7 +135,8 @@ def write_points(
         .when(F.size("features") != dimension, F.raise_error(f"expected dimension {dimension}"))
         .otherwise(F.format_string(f"%.{decimals}f," * dimension + "%s", *coordinates, label))
     )
-    points.select(line.alias("value")).write.mode(mode).text(path)
+    with replacing(points.sparkSession, path) as target:
+        points.select(line.alias("value")).write.mode("append").text(target)
 
 
 def point_file_quality(

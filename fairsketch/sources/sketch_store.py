@@ -20,11 +20,7 @@ class IncompatibleSketchesError(ValueError):
 
 
 def store_sketches(
-    items: DataFrame,
-    sketches: Sequence[Sketch],
-    by: Sequence[str],
-    path: str,
-    mode: str = "errorifexists",
+    items: DataFrame, sketches: Sequence[Sketch], by: Sequence[str], path: str
 ) -> None:
     """Build the sketches for each key and store their cells, marked with shape and hash family."""
     named = {f"sketch_{number}": sketch for number, sketch in enumerate(sketches)}
@@ -34,7 +30,7 @@ def store_sketches(
     ]
     descriptions = local_frame(items.sparkSession, rows, DESCRIPTION_SCHEMA)
     cells = build_sketches(items, named, by).join(descriptions, "sketch")
-    cells.drop("sketch").write.parquet(path, mode=mode)
+    cells.drop("sketch").write.parquet(path)
 
 
 def load_sketches(spark: SparkSession, *paths: str) -> DataFrame:

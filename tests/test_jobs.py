@@ -67,12 +67,13 @@ def test_heavy_hitters_resume_and_write_report_and_listing(spark, tmp_path, outp
     # The word among the items is made up for the test.
     (source / "0.txt").write_text("\n".join("1 1 1 2 2 3 1 1 2 3 3 -5 oops".split()))
     main(command)
-    assert not spark.read.parquet(f"{output}/report").first().reached
+    assert not spark.read.parquet(f"{output}/results-1/report").first().reached
 
     (source / "1.txt").write_text("\n".join("1 2 3 -5 8192".split()))
-    main([*command, "--overwrite"])
-    assert_same_rows(spark.read.parquet(f"{output}/report"), [(17, 5, 3, 2 / 9, 7 / 36, True)])
-    assert spark.read.parquet(f"{output}/listing").collect() == [(1, 6, 7), (2, 4, 4)]
+    main(command)
+    report = spark.read.parquet(f"{output}/results-2/report")
+    assert_same_rows(report, [(17, 5, 3, 2 / 9, 7 / 36, True)])
+    assert spark.read.parquet(f"{output}/results-2/listing").collect() == [(1, 6, 7), (2, 4, 4)]
     assert spark.read.parquet(f"{output}/state/quarantine").first().line == "oops"
 
 
@@ -92,3 +93,11 @@ def test_heavy_hitters_refuse_numbers_below_one(spark, output, numbers):
         run_heavy_hitters(spark, "unused", *numbers, output)
     with pytest.raises(SystemExit):
         main(["heavy-hitters", "unused", *map(str, numbers), "--output", output])
+
+
+def test_an_analysis_is_listed_and_run_by_name(spark, awkward_dir, output, capsys):
+    with pytest.raises(SystemExit):
+        main(["analysis", "--help"])
+    assert "item_frequencies\n    The exact count" in capsys.readouterr().out
+    main(["analysis", "item_frequencies", awkward_dir, "--output", output])
+    assert_same_rows(spark.read.parquet(output).where("port = 5"), [(5, -5, 1)])

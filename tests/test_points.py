@@ -5,7 +5,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.errors import AnalysisException
 
 from fairsketch.operators.points import A_AND_B, as_points, group_counts, select_group
 from fairsketch.plans.frames import local_frame
@@ -90,15 +89,19 @@ def test_points_survive_a_round_trip_through_files(spark, tmp_path, dimension):
     assert_same_rows(read_points(spark, str(tmp_path / "out")).drop("sq_norm"), points.collect())
 
 
-def test_a_rerun_replaces_the_files_only_when_asked_to(spark, tmp_path):
+def test_a_rerun_replaces_the_files_and_loses_nothing(spark, tmp_path):
     path, again = str(tmp_path / "out"), points_frame(spark, [(1e21, -1e-9)])
     write_points(points_frame(spark, [(1, 2)] * 3), path, 2)
-    with pytest.raises(AnalysisException):
-        write_points(again, path, 2)
-    write_points(again, path, 2, mode="overwrite")
+    with pytest.raises(Exception, match="expected dimension 1"):
+        write_points(again, path, 1)
+    assert spark.read.text(path).count() == 3
+
+    write_points(again, path, 2)
     assert_same_rows(spark.read.text(path), [("1000000000000000000000.0000,-0.0000,A",)])
+    (earlier,) = tmp_path.glob("out.previous-*")
+    assert spark.read.text(str(earlier)).count() == 3
     with pytest.raises(FileExistsError, match="will not replace"):
-        write_points(again, str(tmp_path), 2, mode="overwrite")
+        write_points(again, str(tmp_path), 2)
 
 
 def test_a_label_that_would_break_its_line_is_refused(spark, tmp_path):
