@@ -16,8 +16,8 @@ from fairsketch.functions.nearest import match_batch
 from fairsketch.functions.vectors import array_distance_sql, doubles_sql, squared_distance_sql
 from fairsketch.operators.centers import as_centers
 
-# The JVM never compiles a method of more than 8,000 bytes, and interpreting it is many times
-# slower. This many coordinate terms leave room for the operators before and after the distances.
+# Spark generates no whole-stage code for rows of over 100 fields, and the JVM compiles no method of
+# over 8,000 bytes. This many coordinate terms leave room below both for the neighbouring operators.
 MAX_UNROLLED_TERMS = 70
 
 

@@ -19,7 +19,11 @@ from fairsketch.operators.seeding import best_spread, draw_candidates, random_sp
 from fairsketch.operators.training import Model, Score, score_together, train, train_together
 from fairsketch.plans.frames import local_frame
 from fairsketch.plans.joins import join_on_keys
-from fairsketch.validation import require_at_least
+from fairsketch.validation import NoPointsError, require_at_least
+
+SWEEP_SCHEMA = (
+    "k int, method string, cluster_no int, center array<double>, n bigint, delta double, phi double"
+)
 
 
 class Restart(NamedTuple):
@@ -60,7 +64,10 @@ def k_sweep(
     """For each k: a drawn start, what standard and fair training make of it, and their scores."""
     require_at_least(1, k=min(ks))
     with training_set(points, [label_a]) as data:
-        candidates = draw_candidates(data, max(ks), seed)
+        try:
+            candidates = draw_candidates(data, max(ks), seed)
+        except NoPointsError:
+            return local_frame(points.sparkSession, [], SWEEP_SCHEMA)
         center_sets = {(k, "start"): best_spread(candidates, k, seed) for k in ks}
         runs = [(k, method) for k in ks for method in ("standard", "fair")]
         models = [Model.start(method, center_sets[k, "start"]) for k, method in runs]
@@ -72,19 +79,18 @@ def k_sweep(
         for (run, centers), score in zip(center_sets.items(), scores)
         for cluster_no, center in enumerate(centers)
     ]
-    schema = (
-        "k int, method string, cluster_no int, center array<double>, "
-        "n bigint, delta double, phi double"
-    )
-    return local_frame(points.sparkSession, rows, schema)
+    return local_frame(points.sparkSession, rows, SWEEP_SCHEMA)
 
 
 def kmeans_restarts(
     data: PointSet, k: int, seeds: Sequence[int], max_iter: int = 20, method: str = "standard"
 ) -> list[Restart]:
-    """Train once per seed, each time from that seed's own k-means++ draw."""
+    """Train once per seed, each time from that seed's own k-means++ draw; no points, no runs."""
     require_at_least(1, number_of_seeds=len(seeds))
-    candidates = draw_candidates(data, k, seeds[0])
+    try:
+        candidates = draw_candidates(data, k, seeds[0])
+    except NoPointsError:
+        return []
     starts = [random_spread(candidates, k, seed) for seed in seeds]
     models = train_together(data, [Model.start(method, start) for start in starts], max_iter)
     scores = score_together(data, [model.centers for model in models])

@@ -96,7 +96,7 @@ def stream_running_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_windowed_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top five of every six hours of sender time, sliding by three, late lines included."""
     folder = new_folder(spark, "windowed-hitters")
-    job = WindowedHeavyHitters(spark, folder, "sent_at", length="6 hours", slide="3 hours", k=5)
+    job = WindowedHeavyHitters(spark, folder, "sent_at", span="6 hours", slide="3 hours", k=5)
     _feed_items(job, Tables(spark, data_dir), "sent_at")
     return job.hitters.read()
 

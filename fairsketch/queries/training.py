@@ -1,5 +1,7 @@
 """Training standard, fair and balanced centers. Unless noted, group B is everyone outside A."""
 
+from contextlib import suppress
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from fairsketch.plans.reuse import stored
 from fairsketch.plans.storage import new_folder
 from fairsketch.queries.tables import CITY_AXES, FILE_AXES, Tables, with_axes
 from fairsketch.sources.center_sets import load_centers, save_center_sets
+from fairsketch.validation import NoPointsError
 
 SEED = 7
 TRAINING_BATCHES = 18
@@ -24,10 +27,11 @@ WIDE_CENTER = "cluster_no int, dim_no int, coord double"
 
 def init_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight well-spread starting centers for the pickups, and their mean cost."""
-    with training_set(Tables(spark, data_dir).pickups(), labels=()) as data:
+    rows = []
+    with suppress(NoPointsError), training_set(Tables(spark, data_dir).pickups()) as data:
         centers = seeding.init_centers(data, 8, SEED)
         result = score(data, centers)
-    rows = _center_rows(centers, result.n, result.delta)
+        rows = _center_rows(centers, result.n, result.delta)
     return local_frame(spark, rows, f"{CITY_CENTER}, n bigint, delta double")
 
 
@@ -120,9 +124,10 @@ def kmeans_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five standard runs from different starts; the fairest one is marked and stored."""
     with training_set(Tables(spark, data_dir).pickups()) as data:
         runs = model_selection.kmeans_restarts(data, 4, range(SEED, SEED + 5), max_iter=20)
-    best = min(runs, key=lambda run: run.score.phi)
-    path = f"{new_folder(spark, 'restarts')}/centers"
-    save_center_sets(spark, {"fairest": best.model.centers}, path)
+    best = min(runs, key=lambda run: run.score.phi, default=None)
+    if best:
+        path = f"{new_folder(spark, 'restarts')}/centers"
+        save_center_sets(spark, {"fairest": best.model.centers}, path)
     rows = [
         (run_no, *start, *center, run.score.n, run.score.delta, run.score.phi, run is best)
         for run_no, run in enumerate(runs)

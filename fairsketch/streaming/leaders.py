@@ -2,7 +2,7 @@
 
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fairsketch.operators.frequencies import heavy_hitters, item_frequencies
@@ -20,7 +20,7 @@ from fairsketch.streaming.job import StreamJob
 from fairsketch.streaming.tables import AppendTable, KeyedTable, SnapshotTable
 from fairsketch.validation import require_at_least
 
-MAX_WINDOWS_AT_ONCE = 100_000
+MAX_LISTED_WINDOWS = 1_000
 
 
 class RunningTopK(StreamJob):
@@ -92,12 +92,10 @@ class WindowedHeavyHitters(StreamJob):
     micro-batch reads back only the windows that it has lines for.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, time: str, length: str, slide: str, k: int
-    ):
+    def __init__(self, spark: SparkSession, folder: str, time: str, span: str, slide: str, k: int):
         require_at_least(1, k=k)
-        super().__init__(spark, folder, time=time, length=length, slide=slide, k=k)
-        self._window = F.window(time, length, slide)
+        super().__init__(spark, folder, time=time, span=span, slide=slide, k=k)
+        self._window = F.window(time, span, slide)
         self._k = k
         schema = "window_start timestamp_ntz, item bigint, freq bigint"
         self._gains = AppendTable(self, "gains", schema)
@@ -108,11 +106,7 @@ class WindowedHeavyHitters(StreamJob):
 
     def process(self, batch: DataFrame, state: Entry) -> None:
         gains = item_frequencies(batch, ["window_start"]).sortWithinPartitions("window_start")
-        windows = self._gains.write(gains).select("window_start").distinct()
-        starts = collect_bounded(windows, MAX_WINDOWS_AT_ONCE, "windows")
-        listed = ", ".join(f"TIMESTAMP_NTZ '{start}'" for (start,) in starts)
-        is_revised = F.expr(f"window_start IN ({listed})" if starts else "false")
-
+        is_revised = _is_among_windows(self._gains.write(gains))
         counts = (
             self._gains.read()
             .where(is_revised)
@@ -122,3 +116,12 @@ class WindowedHeavyHitters(StreamJob):
         revised = heavy_hitters(counts, self._k, ["window_start"])
         revised = revised.selectExpr(*counts.columns, "processed AS window_items")
         self.hitters.write(revised.unionByName(self.hitters.read().where(~is_revised)))
+
+
+def _is_among_windows(rows: DataFrame) -> Column:
+    """A filter that Parquet can push down and that keeps at least the windows of ``rows``."""
+    starts = rows.select("window_start").distinct().take(MAX_LISTED_WINDOWS + 1)
+    if len(starts) > MAX_LISTED_WINDOWS:
+        return F.lit(True)
+    listed = ", ".join(f"TIMESTAMP_NTZ '{start}'" for (start,) in starts)
+    return F.expr(f"window_start IN ({listed})" if starts else "false")

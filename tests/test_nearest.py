@@ -77,5 +77,6 @@ def test_the_largest_unrolled_models_stay_compilable_without_shuffle_or_python(s
     points = spark.range(9).select(F.array_repeat(F.rand(0), dimension).alias("features"))
     far = assign_clusters(points, centers).where("cluster_no = 0 AND sq_dist > 1")
     assert not re.search("Exchange|Python|Join", plan_of(far))
+    assert all("*(1)" in line for line in plan_of(far).strip().splitlines()[1:])
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(far, "codegen"))
     assert 0 < max(map(int, sizes)) < JIT_METHOD_LIMIT

@@ -12,6 +12,7 @@ from fairsketch.plans.frames import local_frame
 from fairsketch.plans.journal import Journal
 from fairsketch.queries import streams, streams_sql
 from fairsketch.sources.item_lines import read_item_stream
+from fairsketch.streaming import leaders
 from fairsketch.streaming.counts import UPDATE_SCHEMA, NetWeights, RunningFrequencies
 from fairsketch.streaming.ingest import ItemIngest
 from fairsketch.streaming.job import LARGE_STATE_SETTINGS, StreamJob
@@ -73,6 +74,12 @@ def test_a_crash_changes_no_result(spark, awkward_dir, crash_once, name):
     assert_same_rows(getattr(streams, name)(spark, awkward_dir), expected)
 
 
+def test_all_windows_are_revised_when_too_many_to_list(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(leaders, "MAX_LISTED_WINDOWS", 1)
+    _, expected = run_sql(awkward_dir, streams_sql.STREAM_WINDOWED_HEAVY_HITTERS)
+    assert_same_rows(streams.stream_windowed_heavy_hitters(spark, awkward_dir), expected)
+
+
 def test_a_small_summary_keeps_its_bound_across_a_crash(spark, tmp_path, crash_once):
     inbox, counts = Inbox(spark, tmp_path / "in", "item bigint"), Counter()
     skewed = np.random.default_rng(0).zipf(1.3, 900).tolist()

@@ -6,16 +6,18 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from fairsketch.operators import assignment
+from fairsketch.operators import assignment, keyed_training
 from fairsketch.operators.balanced import balance_report, balanced_kmeans
 from fairsketch.operators.clustering import fair_kmeans, kmeans
 from fairsketch.operators.keyed_training import train_per_key
+from fairsketch.operators.model_selection import k_sweep, kmeans_restarts
 from fairsketch.operators.moments import PointSet, cluster_moments, training_set
 from fairsketch.operators.resumable_training import TrainingRun
 from fairsketch.operators.seeding import init_centers
 from fairsketch.operators.summaries import summarize
 from fairsketch.operators.training import fair_step, score, train
 from fairsketch.plans import joins
+from fairsketch.plans.reuse import checkpointed
 from fairsketch.sources.center_sets import load_centers, save_center_sets
 from fairsketch.validation import NoPointsError
 from tests import brute_force as brute
@@ -98,6 +100,7 @@ def test_a_set_without_points_keeps_given_centers_but_yields_none(spark):
     result = score(data, [(1, 2)])
     assert (result.n, result.delta, result.phi) == (0, None, 0)
     assert train(summarize(data, 2, 100), "joint", [(1, 2)]).centers.tolist() == [[1, 2]]
+    assert kmeans_restarts(data, 2, [0]) == k_sweep(points_frame(spark, []), [2]).collect() == []
     with pytest.raises(NoPointsError):
         init_centers(data, 2)
     with pytest.raises(NoPointsError):
@@ -211,6 +214,20 @@ def test_a_resumed_run_repeats_no_scan_and_ignores_a_torn_entry(spark, tmp_path,
             reopen("stopped", positions[3:6])
 
 
+def test_losing_cached_points_between_iterations_changes_nothing(spark, monkeypatch):
+    positions, labels = blobs(80, 2)
+    points = points_frame(spark, positions, labels).withColumn("key", F.col("id") % 2)
+    expected = train_per_key(points, ["key"], "fair", positions[:2], max_iter=2).collect()
+
+    def checkpoint_after_a_loss(frame):
+        spark.catalog.clearCache()
+        return checkpointed(frame)
+
+    monkeypatch.setattr(keyed_training, "checkpointed", checkpoint_after_a_loss)
+    trained = train_per_key(points, ["key"], "fair", positions[:2], max_iter=2)
+    assert_same_rows(trained, expected)
+
+
 def test_stored_centers_come_back_bit_for_bit(spark, tmp_path):
     centers, path = np.random.default_rng(0).normal(size=(12, 5)), str(tmp_path / "centers")
     save_center_sets(spark, {"one": centers, "other": centers[:2]}, path)
