@@ -37,6 +37,7 @@ def feed_overlap(freqs: DataFrame, sketch: Sketch, feed: str, feeds: Sequence) -
     product among the hash rows of the two Count-Min sketches.
     """
     _require_kind(sketch, COUNT_MIN)
+    # Without feeds, a null one that matches nothing gives the arrays below their type.
     feeds = sorted(feeds) or [None]
     by_item = _inner_products(freqs, feed, feeds, "item", "freq", [])
     cells = build_sketch(freqs, sketch, [feed], "freq")

@@ -5,13 +5,13 @@ from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairsketch.functions.vectors import array_distance_sql, doubles_sql, squared_distance_sql
-from fairsketch.operators.assignment import (
-    assign_clusters,
-    can_unroll,
-    coordinate_names,
-    coordinates_sql,
+from fairsketch.functions.vectors import (
+    MAX_UNROLLED_DIMENSION,
+    array_distance_sql,
+    doubles_sql,
+    squared_distance_sql,
 )
+from fairsketch.operators.assignment import assign_clusters, coordinate_names, coordinates_sql
 from fairsketch.operators.audit import cost_measures, measure_center_sets
 from fairsketch.operators.centers import all_centers, as_centers, for_every_center
 from fairsketch.operators.moments import PointSet
@@ -118,7 +118,7 @@ def fairness_tradeoff_curve(
 def _distances_to_sites(points: DataFrame, sites: np.ndarray) -> DataFrame:
     """Loop over the sites within each row, giving ``cluster_no`` and ``site_sq_dist``."""
     dimension = sites.shape[1]
-    if can_unroll(8, dimension):
+    if dimension <= MAX_UNROLLED_DIMENSION:
         points = points.selectExpr("*", *coordinates_sql("features", dimension))
         fields = [f"site.col{axis + 1}" for axis in range(dimension)]
         wrapper, distance = "struct", squared_distance_sql(coordinate_names(dimension), fields)

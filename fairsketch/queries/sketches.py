@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairsketch.functions.hashing import Sketch, sketch_pair
+from fairsketch.functions.hashing import Sketch
 from fairsketch.operators import feed_statistics, sketch_accuracy
 from fairsketch.operators.sketches import build_sketch, estimate, with_untouched_cells
 from fairsketch.plans.storage import new_folder
@@ -42,7 +42,7 @@ def estimate_count_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
 def sketch_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sketches' estimate and relative error for each of the top 30 items, with the means."""
     tables = Tables(spark, data_dir)
-    pair = sketch_pair(6, 1000, tables.families()["base"])
+    pair = tables.sketches(depth=6, width=1000)
     errors = sketch_accuracy.sketch_errors(tables.frequencies(), pair, 30)
     errors = errors.select("item", "freq", *pair, "cm_error", "cs_error")
     return sketch_accuracy.with_mean_errors(errors)
@@ -59,14 +59,14 @@ def top_k_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 def heavy_hitter_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's size, and how well its own two sketches estimate its top ten."""
     tables = Tables(spark, data_dir)
-    pair = sketch_pair(SKETCH_DEPTH, SKETCH_WIDTH, tables.families()["base"])
+    pair = tables.sketches()
     return sketch_accuracy.heavy_hitter_report(tables.frequencies("port"), pair, 10, ["port"])
 
 
 def merge_stored_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both sketches of every feed and batch, then roll the stored ones up into periods."""
     tables = Tables(spark, data_dir)
-    pair = sketch_pair(SKETCH_DEPTH, SKETCH_WIDTH, tables.families()["base"])
+    pair = tables.sketches()
     path = f"{new_folder(spark, 'batch-sketches')}/cells"
     store_sketches(tables.items(), list(pair.values()), ["port", "batch_no"], path)
     period_no = F.floor(F.col("batch_no") / BATCHES_PER_PERIOD).cast("int").alias("period_no")
@@ -86,7 +86,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     lines = tables.read("item_lines").count()
     thresholds = [max(1, math.ceil(lines / divisor)) for divisor in (10, 4, 2, 1)]
-    pair = sketch_pair(SKETCH_DEPTH, SKETCH_WIDTH, tables.families()["base"])
+    pair = tables.sketches()
     return sketch_accuracy.threshold_sweep(tables.items(), thresholds, pair, 10)
 
 
@@ -102,7 +102,7 @@ def hash_family_trials(spark: SparkSession, data_dir: str) -> DataFrame:
 def sketch_error_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sketches' errors by frequency band, to see from where on estimates can be trusted."""
     tables = Tables(spark, data_dir)
-    pair = sketch_pair(SKETCH_DEPTH, WIDE_SKETCH_WIDTH, tables.families()["wide"])
+    pair = tables.sketches(width=WIDE_SKETCH_WIDTH, family="wide")
     bands = sketch_accuracy.sketch_error_by_frequency(tables.frequencies(), pair)
     # The median of an odd number of counters is whole.
     return bands.withColumn("cs_max_miss", F.col("cs_max_miss").cast("bigint"))

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairsketch.functions.hashing import COUNT_MIN, COUNT_SKETCH, HashFamily, Sketch
+from fairsketch.functions.hashing import HashFamily, Sketch, sketch_pair
 from fairsketch.functions.parsing import for_text_file
 from fairsketch.functions.vectors import unpack
 from fairsketch.operators.frequencies import item_frequencies
@@ -102,17 +102,19 @@ class Tables:
         """All hash families by name."""
         return collect_hash_families(self.read("hash_pairs"))
 
-    def count_min(
+    def sketches(
         self, depth: int = SKETCH_DEPTH, width: int = SKETCH_WIDTH, family: str = "base"
-    ) -> Sketch:
-        """A Count-Min sketch on one of the stored families."""
-        return Sketch(COUNT_MIN, depth, width, self.families()[family])
+    ) -> dict[str, Sketch]:
+        """Both kinds of sketch on one of the stored families."""
+        return sketch_pair(depth, width, self.families()[family])
 
-    def count_sketch(
-        self, depth: int = SKETCH_DEPTH, width: int = SKETCH_WIDTH, family: str = "base"
-    ) -> Sketch:
-        """A Count Sketch on one of the stored families."""
-        return Sketch(COUNT_SKETCH, depth, width, self.families()[family])
+    def count_min(self, **shape) -> Sketch:
+        """The Count-Min sketch of ``sketches``."""
+        return self.sketches(**shape)["cm_estimate"]
+
+    def count_sketch(self, **shape) -> Sketch:
+        """The Count Sketch of ``sketches``."""
+        return self.sketches(**shape)["cs_estimate"]
 
 
 def pickup_points(pickups: DataFrame, on_invalid: str = "drop") -> DataFrame:
