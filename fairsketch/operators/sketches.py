@@ -78,8 +78,6 @@ def with_estimates(
 ) -> DataFrame:
     """Add a column per named sketch with its estimate for ``item``; null for a null item.
 
-    Requests may repeat an item but must differ in some column, such as a request id.
-
     Sketches of proven small size (``key_count`` bounds the number of keys) are sent to the tasks as
     one array per key, and the requests are not shuffled. Otherwise requests and cells meet in a
     join on key and cell, which spreads even the largest key over all its cells.
@@ -182,7 +180,11 @@ def _look_up_by_join(
     by: Sequence[str],
     key_count: int | None,
 ) -> tuple[DataFrame, list[str]]:
-    """Join each request to its cell in every hash row, and gather the counters in row order."""
+    """Join each request to its cell in every hash row, and gather the counters in row order.
+
+    Requests that agree in every column are gathered as one and repeated afterwards, so those for a
+    hot item should carry a request id.
+    """
     if key_count:
         cells = broadcast_if_small(cells, key_count * sum(each.size for each in sketches.values()))
     wanted = _name_slots(_spread_over_rows(requests, sketches), sketches)
@@ -190,7 +192,8 @@ def _look_up_by_join(
     gathered = (
         join_on_keys(wanted, cells, [*by, "sketch", "hash_row", "bucket_no"], "left")
         .groupBy(*requests.columns)
-        .agg(F.expr(f"{found} AS _counters"))
+        .agg(F.expr(f"{found} AS _counters"), F.expr("count_if(slot = 0) AS _copies"))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
     )
     depths = [sketch.depth for sketch in sketches.values()]
     firsts = accumulate(depths, initial=1)

@@ -87,6 +87,13 @@ def test_heavy_hitters_leave_later_files_unread(spark, tmp_path, output):
     assert_same_rows(hitters.select("item", "processed", "listed"), [(0, 10, True), (1, 10, False)])
 
 
+def test_following_a_quiet_source_ends_at_the_timeout(spark, tmp_path, output):
+    (tmp_path / "in").mkdir()
+    hitters = run_heavy_hitters(spark, str(tmp_path / "in"), 6, 2, 4, 1, output, True, timeout=1)
+    assert hitters.isEmpty() and not spark.streams.active
+    assert_same_rows(spark.read.parquet(f"{output}/results-1/report"), [(0, 0, 0, 0, 0, False)])
+
+
 @pytest.mark.parametrize("numbers", [(0, 1, 1, 1), (1, 0, 1, 1), (1, 1, 0, 1), (1, 1, 1, 0)])
 def test_heavy_hitters_refuse_numbers_below_one(spark, output, numbers):
     with pytest.raises(ValueError, match="at least 1"):

@@ -65,11 +65,11 @@ def test_a_stored_family_with_a_gap_or_a_stray_value_is_refused(spark, second_pa
 @pytest.mark.parametrize("broadcast_limit", [0, 1000])
 def test_estimates_with_and_without_a_broadcast(spark, monkeypatch, depth, broadcast_limit):
     monkeypatch.setattr(joins, "MAX_BROADCAST_VALUES", broadcast_limit)
-    pair, requests = sketch_pair(depth, 4), items_frame(spark, [*set(STREAM), None])
+    pair, requests = sketch_pair(depth, 4), items_frame(spark, [*set(STREAM), None, 1])
     cells = build_sketches(items_frame(spark, STREAM), pair)
     answers = with_estimates(requests, cells, pair)
-    assert_same_rows(answers, ESTIMATES[depth])
-    assert_same_rows(answers.where("cm_estimate = 7").select("item"), [(1,), (8192,)])
+    assert_same_rows(answers, ESTIMATES[depth] + ESTIMATES[depth][:1])
+    assert_same_rows(answers.where("cm_estimate = 7").select("item"), [(1,), (1,), (8192,)])
 
 
 @pytest.mark.parametrize(("depth", "errors"), [(2, (2 / 9, 7 / 36)), (3, (1 / 18, 2 / 9))])
