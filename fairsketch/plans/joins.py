@@ -39,15 +39,17 @@ def mark_hot_keys(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], size
     return join_on_keys(rows, F.broadcast(hot), keys, "left")
 
 
-def salted_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], size: str, how: str = "inner"
+) -> DataFrame:
     """Join rows to one row per key by shuffling, with each large key spread over many tasks.
 
-    The column ``size`` of ``per_key`` says how many rows the key has.
+    The column ``size`` of ``per_key`` says how many rows the key has. ``how`` is inner or left.
     """
     per_key = per_key.withColumn("_salts", F.ceil(F.col(size) / ROWS_PER_SALT))
     salted = mark_hot_keys(rows, per_key.select(*keys, size, "_salts"), keys, size).withColumn(
         "_salt", F.spark_partition_id() % F.coalesce("_salts", F.lit(1))
     )
     copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-    joined = join_on_keys(salted.drop("_salts"), copies.drop("_salts"), [*keys, "_salt"])
+    joined = join_on_keys(salted.drop("_salts"), copies.drop("_salts"), [*keys, "_salt"], how)
     return joined.drop("_salt")
