@@ -18,7 +18,6 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +26,7 @@ from fairsketch.llm.components import connected_components
 from fairsketch.llm.ragged import Ragged, ranges, run_bounds, run_starts, slices_by_weight
 from fairsketch.llm.set_sketch import SetSketch, estimate_similarity
 from fairsketch.llm.tables import Save, broadcast_if_few, ids_and_texts, lookup, saved, workspace
-from fairsketch.llm.words import hash_strings, ngram_hashes, split_words, text_chunks, utf8_bytes
+from fairsketch.llm.words import shingle_sets, text_chunks, utf8_bytes
 from fairsketch.plans.joins import salted_join
 from fairsketch.validation import require_at_least
 
@@ -48,12 +47,6 @@ class Similarity:
     threshold: Fraction
     sketch: SetSketch
 
-    def shingle_sets(self, texts: pa.Array) -> Ragged:
-        """The sorted 64-bit hashes of each text's distinct shingles."""
-        words = split_words(pc.ascii_lower(texts))
-        hashes = words.of_text._replace(values=hash_strings(words.distinct)[words.of_text.values])
-        return ngram_hashes(hashes, self.shingle_words).as_sets()
-
     def holds(self, a: np.ndarray, b: np.ndarray) -> bool:
         """Whether two full sets reach the threshold, in exact arithmetic."""
         shared = len(np.intersect1d(a, b, assume_unique=True))
@@ -63,7 +56,7 @@ class Similarity:
     def sketch_texts(self, docs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per document: the size of its set, a 128-bit fingerprint of it, and its registers."""
         for chunk in text_chunks(docs):
-            sets = self.shingle_sets(chunk["text"])
+            sets = shingle_sets(chunk["text"], self.shingle_words)
             fingerprints = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, sets.rows())), "<i8")
             yield pa.record_batch(
                 {
@@ -99,7 +92,7 @@ class Similarity:
             yield pa.record_batch({"a": ends[:, 0], "b": ends[:, 1]})
 
     def _with_sets(self, seats: pa.RecordBatch) -> pa.RecordBatch:
-        sets = self.shingle_sets(seats["text"])
+        sets = shingle_sets(seats["text"], self.shingle_words)
         added = {
             "set": pa.LargeListArray.from_arrays(sets.offsets, sets.values),
             "n_shingles": sets.lengths,

@@ -20,15 +20,8 @@ from fairsketch.llm.classifiers import (
     labelled_sample,
     sigmoid,
 )
-from fairsketch.llm.ragged import Ragged, ranges, run_starts
-from fairsketch.llm.words import (
-    Words,
-    hash_strings,
-    ngram_hashes,
-    split_words,
-    text_slices,
-    utf8_bytes,
-)
+from fairsketch.llm.ragged import Ragged, joined, run_starts
+from fairsketch.llm.words import Words, ngram_hashes, split_words, text_slices, utf8_bytes
 
 FEATURE_BITS = 21
 WORD_ORDERS = (1, 2)
@@ -86,17 +79,11 @@ def fit_quality(
 def ngram_indicators(texts: pa.Array) -> Ragged:
     """The distinct features of each text."""
     words = split_words(texts)
-    hashes = words.of_text._replace(values=hash_strings(words.distinct)[words.of_text.values])
-    shapes = _shapes(words)
+    hashes, shapes = words.hashes(), _shapes(words)
     kinds = [ngram_hashes(hashes, n) for n in WORD_ORDERS]
-    kinds += [ngram_hashes(shapes, n) for n in SHAPE_ORDERS]
-    lengths = sum(kind.lengths for kind in kinds)
-    features = Ragged.of_lengths(np.empty(lengths.sum(), np.int32), lengths)
-    free = features.offsets[:-1].copy()
-    for kind in kinds:
-        features.values[ranges(free, kind.lengths)] = kind.values >> np.uint64(64 - FEATURE_BITS)
-        free += kind.lengths
-    return features.as_sets()
+    grams = joined(kinds + [ngram_hashes(shapes, n) for n in SHAPE_ORDERS])
+    features = (grams.values >> np.uint64(64 - FEATURE_BITS)).astype(np.int32)
+    return Ragged(features, grams.offsets).as_sets()
 
 
 def log_count_ratios(counts: np.ndarray) -> np.ndarray:

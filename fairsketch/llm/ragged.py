@@ -1,6 +1,6 @@
 """Lists of unequal length as flat NumPy arrays, so that tasks need no loop over words."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -62,6 +62,16 @@ class Ragged(NamedTuple):
         return Ragged(ordered.values[kept], np.searchsorted(kept, self.offsets))
 
 
+def joined(parts: Sequence[Ragged]) -> Ragged:
+    """List ``i`` of the result is list ``i`` of each part, one after the other."""
+    offsets = sum(part.offsets for part in parts)
+    values, free = np.empty(offsets[-1], parts[0].values.dtype), offsets[:-1].copy()
+    for part in parts:
+        values[ranges(free, part.lengths)] = part.values
+        free += part.lengths
+    return Ragged(values, offsets)
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The ranges ``start .. start + length - 1``, one after the other."""
     before = np.cumsum(lengths) - lengths

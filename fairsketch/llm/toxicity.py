@@ -1,8 +1,8 @@
 """A toxicity classifier: a bidirectional GRU with attention, over overlapping windows of words.
 
-Each word enters as its own embedding and as the pooled embeddings of its character n-grams, which
-carry over to inflections and misspellings. A text is as toxic as its worst window, so one insult in
-a long text is not averaged away.
+Each word enters as its own embedding and as the pooled embeddings of its character n-grams and
+prefixes, which carry over to inflections and misspellings. A text is as toxic as its worst window,
+so one insult in a long text is not averaged away.
 
 Labels are given per text, so training is by multiple instances: it alternates between finding each
 text's worst window and gradient steps on those windows. To give that search a start, the first
@@ -27,17 +27,22 @@ from fairsketch.llm.classifiers import (
     sigmoid,
 )
 from fairsketch.llm.gru import Adam, Network
-from fairsketch.llm.ragged import Ragged, ranges
+from fairsketch.llm.ragged import Ragged, joined, ranges
+from fairsketch.llm.set_sketch import SetSketch
 from fairsketch.llm.words import (
+    ODD_MULTIPLIER,
     Words,
     hash_strings,
     ngram_hashes,
+    shingle_sets,
     split_words,
     text_slices,
     utf8_bytes,
 )
 
 CHARACTER_ORDER = 5
+SHORTEST_PREFIX, LONGEST_PREFIX = 4, 12
+COPY_SKETCH = SetSketch(bands=16, band_size=5)
 EMBEDDING_SIZE = 4
 MAX_VOCABULARY = 200_000
 MIN_TEXTS = 2
@@ -97,7 +102,7 @@ def fit_toxicity(
     stride: int = 24,
     hidden: int = 8,
     searches: int = 3,
-    steps: int = 100,
+    steps: int = 60,
     seed: int = 0,
 ) -> TextClassifier:
     """Learn the 0/1 column ``label`` of ``labels`` from the texts of the same ``doc_id``.
@@ -112,9 +117,7 @@ def fit_toxicity(
     """
     if not 1 <= stride <= window:
         raise ValueError("stride must be between 1 and window, or words would go unscored")
-    sample = labelled_sample(docs, labels, label, max_docs, max_bytes, seed)
-    has_words = pc.binary_length(pc.ascii_trim_whitespace(sample.texts)).to_numpy() > 0
-    sample = Sample(sample.texts.filter(has_words), sample.labels[has_words])
+    sample = _independent(labelled_sample(docs, labels, label, max_docs, max_bytes, seed))
     if sample.lacks_a_class():
         return ConstantClassifier(float(sample.labels.any()))
     rng = np.random.default_rng(seed)
@@ -182,13 +185,39 @@ def _network_input(word_inputs: np.ndarray, ids: np.ndarray, present: np.ndarray
     return np.ascontiguousarray(rows.transpose(0, 2, 1))
 
 
+def _independent(sample: Sample) -> Sample:
+    """Without blank texts and near copies; a hundred copies would make all their words markers."""
+    seen, kept = set(), np.zeros(len(sample.labels), bool)
+    for rows in text_slices(sample.texts):
+        sketches = COPY_SKETCH.registers(shingle_sets(sample.texts[rows], 2))
+        for row, registers in enumerate(sketches, rows.start):
+            bands = enumerate(map(bytes, registers.reshape(COPY_SKETCH.bands, -1)))
+            buckets = {(sample.labels[row], *band) for band in bands}
+            kept[row] = registers.any() and seen.isdisjoint(buckets)
+            seen |= buckets
+    return Sample(sample.texts.filter(kept), sample.labels[kept])
+
+
+def _prefix_hashes(spelling: Ragged) -> Ragged:
+    """A hash of each word's beginnings, one of which is likely to be its stem."""
+    counts = np.minimum(spelling.lengths - 1, LONGEST_PREFIX)
+    hashes, running = np.empty((spelling.size, LONGEST_PREFIX), np.uint64), np.uint64(0)
+    for length in range(LONGEST_PREFIX):
+        byte = spelling.values.take(spelling.offsets[:-1] + length, mode="clip")
+        hashes[:, length] = running = (running + byte) * ODD_MULTIPLIER
+    lengths = np.arange(1, LONGEST_PREFIX + 1)
+    used = (lengths >= SHORTEST_PREFIX) & (lengths <= counts[:, None])
+    return Ragged.of_lengths(hashes[used], used.sum(axis=1))
+
+
 def _words_and_features(texts: pa.Array) -> tuple[Words, tuple[Ragged, Ragged]]:
     """For each distinct word, without the punctuation around it: its hash, and its n-grams."""
     words = split_words(pc.ascii_lower(texts))
     bare = pc.ascii_trim(words.distinct, string.punctuation).cast(pa.string())
     spelling = utf8_bytes(pc.binary_join_element_wise("<", bare, ">", ""))
     whole = Ragged(hash_strings(bare), np.arange(len(bare) + 1))
-    return words, (whole, ngram_hashes(spelling, CHARACTER_ORDER))
+    parts = joined([ngram_hashes(spelling, CHARACTER_ORDER), _prefix_hashes(spelling)])
+    return words, (whole, parts)
 
 
 def _starting_embeddings(sample: Sample) -> tuple[Embedding, Embedding]:

@@ -22,6 +22,10 @@ class Words(NamedTuple):
     of_text: Ragged
     distinct: pa.Array
 
+    def hashes(self) -> Ragged:
+        """The 64-bit hash of each word of each text."""
+        return Ragged(hash_strings(self.distinct)[self.of_text.values], self.of_text.offsets)
+
 
 def text_slices(texts: pa.Array) -> list[slice]:
     """Runs of whole texts of about ``CHUNK_BYTES``."""
@@ -85,3 +89,8 @@ def ngram_hashes(tokens: Ragged, n: int) -> Ragged:
         hashes ^= hashes >> np.uint64(29)
     counts = np.maximum(lengths - n + 1, lengths > 0)
     return Ragged.of_lengths(hashes[ranges(starts, counts)], counts)
+
+
+def shingle_sets(texts: pa.Array, n: int) -> Ragged:
+    """The sorted hashes of each text's distinct runs of ``n`` words, with A-Z in lower case."""
+    return ngram_hashes(split_words(pc.ascii_lower(texts)).hashes(), n).as_sets()
