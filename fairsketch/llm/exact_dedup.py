@@ -36,7 +36,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         "doc_id", _digest().alias("text_sha256"), F.monotonically_increasing_id().alias("row_no")
     )
     hashed = saved(hashed, "text-digests")
-    unique, suspects = _split_by_filter(hashed, hashed.count())
+    unique, suspects = split_by_filter(hashed, hashed.count())
     groups = suspects.groupBy("text_sha256").agg(
         F.max(F.struct("doc_id", "row_no")).alias("winner"), F.count("*").alias("group_size")
     )
@@ -56,7 +56,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows that ``exact_duplicates`` keeps, with all their columns, whatever their names."""
     hashed = docs.select(F.struct("*").alias("doc"), _digest().alias("text_sha256"))
-    unique, suspects = _split_by_filter(hashed, docs.count())
+    unique, suspects = split_by_filter(hashed, docs.count())
     winners = suspects.groupBy("text_sha256").agg(
         F.max_by("doc", F.struct("doc.doc_id")).alias("doc")
     )
@@ -67,7 +67,7 @@ def _digest() -> Column:
     return F.sha2(whole_text(), 256)
 
 
-def _split_by_filter(hashed: DataFrame, n_rows: int) -> tuple[DataFrame, DataFrame]:
+def split_by_filter(hashed: DataFrame, n_rows: int) -> tuple[DataFrame, DataFrame]:
     """The rows whose hash is certainly unique, and those whose hash may repeat."""
     placed = hashed.withColumns(
         {"block": F.pmod(F.xxhash64("text_sha256"), F.lit(max(n_rows, 1))), "ones": _ones()}

@@ -150,8 +150,10 @@ def _shapes(words: Words) -> Ragged:
     """Per word, the classes of its first, middle and last byte, and whether it repeats the last."""
     content, ids = utf8_bytes(words.distinct), words.of_text.values
     first, last = content.offsets[:-1], content.offsets[1:] - 1
+    # The spare entry serves the empty string, which may be among the distinct words.
+    classes = BYTE_CLASSES[np.pad(content.values, (0, 1))]
     shapes = np.zeros(content.size, np.uint64)
     for position in (first, (first + last) // 2, last):
-        shapes = (shapes | BYTE_CLASSES[content.values[position]]) << np.uint64(8)
+        shapes = (shapes | classes[position]) << np.uint64(8)
     repeats = ~run_starts(ids, words.of_text.owners())
     return Ragged(shapes[ids] | repeats, words.of_text.offsets)

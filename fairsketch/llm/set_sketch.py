@@ -17,6 +17,7 @@ from fairsketch.llm.ragged import Ragged
 BASE = 1.1
 LARGEST_MINIMUM = 20.0
 TOP_LEVEL = 255
+SAME_LEVEL_BY_CHANCE = math.log(BASE) / 4
 BISECTIONS = 10
 
 
@@ -57,7 +58,8 @@ class SetSketch:
 
     def standard_error(self, similarity: float) -> float:
         """That of counting equal registers, which the likelihood estimate does not exceed."""
-        return math.sqrt(similarity * (1 - similarity) / self.size)
+        equal = similarity + (1 - similarity) * SAME_LEVEL_BY_CHANCE
+        return math.sqrt(equal * (1 - equal) / self.size) / (1 - SAME_LEVEL_BY_CHANCE)
 
 
 def estimate_similarity(
