@@ -37,7 +37,8 @@ class TextClassifier(ABC):
         """The score of the column ``text``; null scores as the empty text."""
 
         def score_batch(texts: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([self.score_texts(texts[s]) for s in text_slices(texts)]))
+            scores = [self.score_texts(texts[rows]) for rows in text_slices(texts)]
+            return pa.array(np.concatenate(scores))
 
         return F.arrow_udf(score_batch, "double")(whole_text())
 
@@ -73,7 +74,8 @@ def labelled_sample(
     texts = ids_and_texts(docs).withColumn("draw", F.xxhash64(F.lit(seed), "text"))
     known = labels.select("doc_id", (F.col(label).cast("int") != 0).alias("label")).dropna()
     sizes = texts.select("doc_id", "draw", F.octet_length("text").alias("bytes"))
-    distinct = sizes.join(known, "doc_id").groupBy("draw", "bytes").agg(F.max("label").alias("label"))
+    labelled = sizes.join(known, "doc_id")
+    distinct = labelled.groupBy("draw", "bytes").agg(F.max("label").alias("label"))
     with workspace(docs.sparkSession, "training-sample") as save:
         eligible = save(distinct.where(F.col("bytes") <= max_bytes))
         ones, zeros = (

@@ -13,7 +13,7 @@ from fairsketch.llm.classifiers import sigmoid
 
 
 class Network(NamedTuple):
-    """The weights. ``inputs`` and ``recurrent`` hold both directions' update, reset and new gate."""
+    """The weights. ``inputs`` and ``recurrent`` hold each direction's three gates."""
 
     inputs: np.ndarray
     recurrent: np.ndarray

@@ -134,8 +134,8 @@ def _fit(sample: Sample, cost: float, rng: np.random.Generator) -> QualityClassi
         counts[int(label), features] += 1
     ratios = log_count_ratios(counts)
     values = [row for chunk in chunks for row in _scaled(chunk, ratios).rows()]
-    signs = np.where(sample.labels, 1.0, -1.0)
-    weights, bias = dual_coordinate_descent(list(zip(indices, values)), signs, len(ratios), cost, rng)
+    examples, signs = list(zip(indices, values)), np.where(sample.labels, 1.0, -1.0)
+    weights, bias = dual_coordinate_descent(examples, signs, len(ratios), cost, rng)
     return QualityClassifier(ratios, weights.astype(np.float32), bias)
 
 

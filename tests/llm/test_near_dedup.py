@@ -119,4 +119,5 @@ def test_a_graph_too_large_for_one_task_is_contracted_first(spark):
     with workspace(spark, "components") as save:
         frame = docs_frame(spark, links, "a long, b long")
         components = connected_components(frame, save, max_task_links=60).collect()
-    assert_same_rows(components, smallest_linked({n for link in links for n in link}, links).items())
+    nodes = {node for link in links for node in link}
+    assert_same_rows(components, smallest_linked(nodes, links).items())

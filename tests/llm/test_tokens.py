@@ -18,7 +18,8 @@ from tests.comparing import assert_same_rows
 from tests.llm.documents import ODD_ROWS, docs_frame, prose, with_clashing_columns
 
 # " a" is one token, so with their end ids these texts fill one and two sequences of 64 exactly.
-ROWS = [*ODD_ROWS, (7, " a" * 63), (8, " a" * 127), *((i, prose(i % 37, i)) for i in range(10, 300))]
+ROWS = [*ODD_ROWS, (7, " a" * 63), (8, " a" * 127)]
+ROWS += [(doc_id, prose(doc_id % 37, doc_id)) for doc_id in range(10, 300)]
 
 
 @pytest.fixture(scope="module")
