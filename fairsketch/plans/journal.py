@@ -1,6 +1,7 @@
 """A durable record of finished steps, from which an interrupted run picks up."""
 
 import json
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -21,11 +22,12 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str, settings: Entry):
         self._spark = spark
         self._folder = folder
-        names = set(storage.list_names(spark, folder))
-        self._claim(json.dumps(settings, sort_keys=True), "settings.json" in names)
-        self._length = 0
-        while self._name(self._length) in names:
-            self._length += 1
+        self._claim(json.dumps(settings, sort_keys=True))
+        # Entries are numbered without gaps, so their number is found without listing them.
+        beyond = 0
+        while self._has(beyond):
+            beyond = 2 * beyond + 1
+        self._length = bisect_left(range(beyond), True, key=lambda number: not self._has(number))
 
     def __len__(self) -> int:
         return self._length
@@ -44,9 +46,12 @@ class Journal:
         storage.publish_text(self._spark, path, json.dumps(entry))
         self._length += 1
 
-    def _claim(self, settings: str, started: bool) -> None:
+    def _has(self, number: int) -> bool:
+        return storage.exists(self._spark, f"{self._folder}/{self._name(number)}")
+
+    def _claim(self, settings: str) -> None:
         path = f"{self._folder}/settings.json"
-        if not started:
+        if not storage.exists(self._spark, path):
             storage.publish_text(self._spark, path, settings)
         elif storage.read_text(self._spark, path) != settings:
             raise ValueError(f"cannot resume a run that was started with other settings: {path}")

@@ -8,6 +8,7 @@ import pytest
 from fairsketch.plans import storage
 from fairsketch.plans.frames import collect_bounded
 from fairsketch.plans.joins import MAX_BROADCAST_VALUES, broadcast_if_small
+from fairsketch.plans.journal import Journal
 from fairsketch.plans.reuse import cached
 from tests.builders import plan_of
 
@@ -44,6 +45,13 @@ def test_a_published_file_is_never_replaced(spark, tmp_path):
     assert storage.read_text(spark, path) == "first"
 
 
+def test_a_reopened_journal_finds_its_end(spark, tmp_path):
+    for length in range(10):
+        journal = Journal(spark, str(tmp_path), {})
+        assert (len(journal), journal.last().get("next", 0)) == (length, length)
+        journal.append({"next": length + 1})
+
+
 def test_a_cache_is_released_only_by_the_block_that_made_it(spark):
     frame = spark.range(17)
     with cached(frame):
