@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairsketch.functions.hashing import HashRow, Sketch
-from fairsketch.plans.joins import broadcast_if_small, can_broadcast, join_on_keys
+from fairsketch.plans.joins import broadcast_if_small, can_broadcast, join_on_keys, salted_join
 
 # Up to this prime, a task's table of residues stays small enough to be worth building first.
 MAX_PRIME_TO_FOLD = 2**17
@@ -66,7 +66,26 @@ def with_untouched_cells(cells: DataFrame, sketch: Sketch) -> DataFrame:
 def estimate(requests: DataFrame, cells: DataFrame, sketch: Sketch) -> DataFrame:
     """Add the ``estimate`` of each request's item from the cells of one sketch."""
     named = cells.withColumn("sketch", F.lit("estimate"))
-    return with_estimates(requests, named, {"estimate": sketch})
+    return answer_requests(requests, named, {"estimate": sketch})
+
+
+def answer_requests(
+    requests: DataFrame,
+    cells: DataFrame,
+    sketches: Mapping[str, Sketch],
+    by: Sequence[str] = (),
+    key_count: int | None = None,
+) -> DataFrame:
+    """``with_estimates`` for requests that may ask for one item any number of times.
+
+    Where that takes a join, each distinct item is looked up once, and the answers go back to their
+    requests with the hot items salted.
+    """
+    if _fits_in_arrays(sketches, key_count if by else 1):
+        return with_estimates(requests, cells, sketches, by, key_count)
+    asked = requests.groupBy(*by, "item").agg(F.count("*").alias("_requests"))
+    answers = with_estimates(asked, cells, sketches, by, key_count)
+    return salted_join(requests, answers, [*by, "item"], "_requests").drop("_requests")
 
 
 def with_estimates(
@@ -83,8 +102,7 @@ def with_estimates(
     join on key and cell, which spreads even the largest key over all its cells.
     """
     copies = key_count if by else 1
-    is_small = copies and can_broadcast(copies, sum(each.size for each in sketches.values()))
-    if is_small and len(_hash_rows(sketches)) <= MAX_UNROLLED_LOOKUPS:
+    if _fits_in_arrays(sketches, copies):
         looked_up, counters = _look_up_in_arrays(requests, cells, sketches, by)
     else:
         looked_up, counters = _look_up_by_join(requests, cells, sketches, by, copies)
@@ -95,6 +113,11 @@ def with_estimates(
     return looked_up.select(*requests.columns, *estimates)
 
 
+def _fits_in_arrays(sketches: Mapping[str, Sketch], copies: int | None) -> bool:
+    is_small = copies and can_broadcast(copies, sum(each.size for each in sketches.values()))
+    return bool(is_small) and len(_hash_rows(sketches)) <= MAX_UNROLLED_LOOKUPS
+
+
 def _hash_rows(sketches: Mapping[str, Sketch]) -> list[tuple[str, int, HashRow]]:
     if not sketches or not all(name.isidentifier() for name in sketches):
         raise ValueError(f"expected sketches named by identifiers, got {list(sketches)}")
@@ -182,8 +205,7 @@ def _look_up_by_join(
 ) -> tuple[DataFrame, list[str]]:
     """Join each request to its cell in every hash row, and gather the counters in row order.
 
-    Requests that agree in every column are gathered as one and repeated afterwards, so those for a
-    hot item should carry a request id.
+    Requests that agree in every column are gathered as one and repeated afterwards.
     """
     if key_count:
         cells = broadcast_if_small(cells, key_count * sum(each.size for each in sketches.values()))
