@@ -2,8 +2,8 @@
 
 from pyspark import cloudpickle
 
-from fairsketch.functions import center_updates, nearest
+from fairsketch.functions import center_updates, frequent_items, nearest, pricing, silhouettes
 
-# These two travel with the tasks that use them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(center_updates)
-cloudpickle.register_pickle_by_value(nearest)
+# These travel with the tasks that use them, so executors need not have the package installed.
+for _module in (center_updates, frequent_items, nearest, pricing, silhouettes):
+    cloudpickle.register_pickle_by_value(_module)

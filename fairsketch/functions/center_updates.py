@@ -4,6 +4,7 @@ Every rule places a center at a weighted average of its cluster's group means; t
 in how they weigh the groups. Arrays may carry leading axes, so that one call updates many models.
 """
 
+import warnings
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -144,7 +145,8 @@ def minimax_update(centers: np.ndarray, moments: Moments) -> Update:
 
     For any group weights, the least weighted cost is a lower bound on what centers can achieve.
     Multiplicative steps raise that bound until the best centers found meet it. Settled, with the
-    centers unchanged, when they are already within ``MINIMAX_GAP`` of the bound.
+    centers unchanged, when they are already within ``MINIMAX_GAP`` of the bound. If the trials run
+    out first, the best centers so far are returned with a warning.
     """
     current = moments.group_costs(centers).max()
     best, best_cost = centers, current
@@ -163,6 +165,8 @@ def minimax_update(centers: np.ndarray, moments: Moments) -> Update:
             break
         trial = weights * np.exp((rate * slope).clip(min=-2))
         trial /= trial.sum()
+    else:
+        warnings.warn(f"the minimax step did not converge in {MINIMAX_TRIALS} trials", stacklevel=2)
     settled = current <= bound * (1 + MINIMAX_GAP)
     return Update(centers if settled else best, settled, weights)
 
