@@ -1,21 +1,21 @@
 """Arrival batches, for the jobs whose results depend on the order of their input.
 
-Such a job needs its source to deliver whole batches in ascending ``batch_no``, though a micro-batch
-may hold several. A source without that column has one batch per micro-batch.
+A source delivers its batches in ascending ``batch_no``, cut into micro-batches in any way. The
+newest batch stays open, and what has been published about it is revised, until a higher one
+arrives. A row of a batch that is closed by then goes to the job's quarantine. A source without
+that column has one batch per micro-batch.
 """
 
-import logging
-from collections.abc import Iterable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairsketch.plans.frames import collect_bounded
 from fairsketch.plans.journal import Entry
+from fairsketch.streaming.tables import AppendTable
 
 MAX_BATCHES_AT_ONCE = 100_000
-
-logger = logging.getLogger(__name__)
+CLOSED_BATCH = "closed_batch"
+NO_BATCH = "no_batch"
 
 
 def with_batch_no(rows: DataFrame, state: Entry) -> DataFrame:
@@ -25,19 +25,34 @@ def with_batch_no(rows: DataFrame, state: Entry) -> DataFrame:
     return rows.withColumn("batch_no", F.lit(state["epoch"]))
 
 
-def batch_numbers(rows: DataFrame) -> list[int]:
+def batch_numbers(rows: DataFrame) -> list[int | None]:
     """The batches that occur among ``rows``."""
     numbers = collect_bounded(rows.select("batch_no").distinct(), MAX_BATCHES_AT_ONCE, "batches")
     return [row.batch_no for row in numbers]
 
 
-def admit_batches(numbers: Iterable[int], state: Entry) -> list[int]:
-    """Those of the batches that are new, in ascending order; ``state`` then counts them as seen."""
-    numbers, last = sorted(set(numbers)), state.get("last_batch_no")
-    repeats = [number for number in numbers if last is not None and number <= last]
-    if repeats:
-        logger.warning("ignoring batches %s: those up to %s came before", repeats, last)
-    admitted = numbers[len(repeats) :]
+def refusal(batch_no: int | None, open_batch_no: int | None) -> str | None:
+    """Why rows of this batch come too late to be taken in order, if they do."""
+    if batch_no is None:
+        return NO_BATCH
+    return CLOSED_BATCH if open_batch_no is not None and batch_no < open_batch_no else None
+
+
+def refusal_column(state: Entry) -> Column:
+    """The ``refusal`` of each row."""
+    is_closed = F.col("batch_no") < state.get("open_batch_no")
+    return F.when(F.isnull("batch_no"), NO_BATCH).when(is_closed, CLOSED_BATCH)
+
+
+def admit_batches(rows: DataFrame, state: Entry, quarantine: AppendTable) -> list[int]:
+    """The open and the new batches among ``rows``, ascending; the last is open from now on.
+
+    All other rows are written to ``quarantine`` with their ``reason``.
+    """
+    numbers = batch_numbers(rows)
+    admitted = sorted(n for n in numbers if not refusal(n, state.get("open_batch_no")))
+    if len(admitted) < len(numbers):
+        quarantine.write(rows.withColumn("reason", refusal_column(state)).dropna(subset="reason"))
     if admitted:
-        state["last_batch_no"] = admitted[-1]
+        state["open_batch_no"] = admitted[-1]
     return admitted

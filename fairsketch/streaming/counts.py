@@ -1,24 +1,24 @@
-"""Exact running counts of a stream. What they keep grows with the number of distinct items."""
+"""Exact running counts of a stream.
+
+What they remember grows with the data and lives in Spark's state store, so a micro-batch touches
+only its own keys. Neither the order of the rows nor their batches matter.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairsketch.operators.frequencies import item_frequencies
-from fairsketch.plans.joins import broadcast_if_small
 from fairsketch.plans.journal import Entry
-from fairsketch.streaming.batches import admit_batches, batch_numbers, with_batch_no
-from fairsketch.streaming.job import LARGE_STATE_SETTINGS, StreamJob
+from fairsketch.plans.reuse import cached
+from fairsketch.streaming.job import GrowingStateJob
 from fairsketch.streaming.tables import AppendTable, KeyedTable
 
 UPDATE_SCHEMA = "update_id bigint, batch_no int, item bigint, weight bigint"
 
 
-class RunningFrequencies(StreamJob):
+class RunningFrequencies(GrowingStateJob):
     """Counts every ``item`` since the stream began, and publishes the counts that changed."""
 
-    output_mode = "update"
-    spark_settings = LARGE_STATE_SETTINGS
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.counts = KeyedTable(self, "counts", "item bigint, freq bigint", ["item"])
@@ -30,55 +30,35 @@ class RunningFrequencies(StreamJob):
         self.counts.write(batch)
 
 
-class MessageFrequencies(StreamJob):
+class MessageFrequencies(GrowingStateJob):
     """Counts each message once, however often and however late its line is sent again.
 
-    Rows that agree in ``line_id`` and ``item`` are one message. With no time limit on resends, all
-    messages have to be remembered, so they go to a table rather than the state store. A message
-    above the highest ``line_id`` so far is new for certain. Only the others are looked up, and
-    while they are few the table is scanned for them but not shuffled.
+    Rows that agree in ``line_id`` and ``item`` are one message. ``counts`` has each item's number
+    of messages ``freq``, and ``n_resent``, its rows beyond those.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._messages = AppendTable(self, "messages", "line_id bigint, item bigint, sends bigint")
-        self._gains = AppendTable(self, "gains", "item bigint, messages bigint, sends bigint")
+        schema = "item bigint, freq bigint, n_resent bigint"
+        self.counts = KeyedTable(self, "counts", schema, ["item"])
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        return stream.select("line_id", "item")
+        rows = stream.select("line_id", "item")
+        messages = rows.dropDuplicates().selectExpr("item", "1 AS freq", "-1 AS n_resent")
+        gains = messages.union(rows.selectExpr("item", "0 AS freq", "1 AS n_resent"))
+        return gains.groupBy("item").agg(*(F.sum(name).alias(name) for name in gains.columns[1:]))
 
     def process(self, batch: DataFrame, state: Entry) -> None:
-        messages = batch.groupBy("line_id", "item").agg(F.count("*").alias("sends"))
-        earlier = self._messages.read()
-        messages = self._messages.write(messages)
-
-        is_suspect = F.col("line_id") <= state.get("highest_id")
-        suspects, lowest_id, state["highest_id"] = messages.agg(
-            F.count_if(is_suspect),
-            F.min("line_id"),
-            F.greatest(F.max("line_id"), F.lit(state.get("highest_id"))),
-        ).first()
-
-        gains = messages.selectExpr("item", "1 AS messages", "sends")
-        if suspects:
-            wanted = broadcast_if_small(messages.where(is_suspect).drop("sends"), suspects)
-            in_range = earlier.where(F.col("line_id") >= lowest_id).drop("sends")
-            resent = in_range.join(wanted, ["line_id", "item"], "left_semi").distinct()
-            gains = gains.unionByName(resent.selectExpr("item", "-1 AS messages", "0 AS sends"))
-        totals = [F.sum(name).alias(name) for name in ("messages", "sends")]
-        self._gains.write(gains.groupBy("item").agg(*totals))
-
-    def counts(self) -> DataFrame:
-        """Each item's number of messages ``freq``, and ``n_resent``, its rows beyond those."""
-        totals = F.expr("sum(messages) AS freq"), F.expr("sum(sends - messages) AS n_resent")
-        return self._gains.read().groupBy("item").agg(*totals)
-
-
-class NetWeights(StreamJob):
-    """Merges batches of weighted updates and retractions into a table of net weights per item.
-
-    Copies of an update count once, a batch that was applied before is ignored, and an item whose
-    weights cancel is deleted. Updates without item or weight go to the quarantine.
+        self.counts.write(batch)
+
+
+class NetWeights(GrowingStateJob):
+    """Merges weighted updates and retractions into a table of net weights per item.
+
+    An update that comes again is recognised by its ``update_id`` and changes nothing; updates
+    without an id are told apart by their content. An item whose weights cancel is deleted. Updates
+    without item or weight go to the quarantine. ``last_batch_no`` is null for a source that has no
+    ``batch_no``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -87,22 +67,23 @@ class NetWeights(StreamJob):
         self.weights = KeyedTable(self, "weights", schema, ["item"], deleted_when="net_weight = 0")
         self.quarantine = AppendTable(self, "quarantine", f"{UPDATE_SCHEMA}, reason string")
 
-    def process(self, batch: DataFrame, state: Entry) -> None:
-        batch = with_batch_no(batch, state)
-        admitted = admit_batches(batch_numbers(batch), state)
-        if not admitted:
-            return
+    def plan(self, stream: DataFrame) -> DataFrame:
+        if "batch_no" not in stream.columns:
+            stream = stream.withColumn("batch_no", F.lit(None).cast("int"))
         reason = F.when(F.isnull("item"), "no_item").when(F.isnull("weight"), "no_weight")
-        updates = batch.where(F.col("batch_no").isin(admitted)).withColumn("reason", reason)
-        self.quarantine.write(updates.where(F.col("reason").isNotNull()))
-
-        changes = (
-            updates.where(F.col("reason").isNull())
-            .select("update_id", "batch_no", "item", "weight")
-            .distinct()
-            .groupBy("item")
-            .agg(F.sum("weight").alias("change"), F.max("batch_no").alias("last_batch_no"))
+        content = F.struct("update_id", "batch_no", "item", "weight", reason.alias("reason"))
+        marks = {
+            "invalid": F.when(reason.isNotNull(), content),
+            "unnamed": F.when(F.isnull("update_id"), content),
+        }
+        return (
+            stream.withColumns(marks)
+            .dropDuplicates(["update_id", *marks])
+            .groupBy("item", "invalid")
+            .agg(F.sum("weight").alias("net_weight"), F.max("batch_no").alias("last_batch_no"))
         )
-        merged = changes.join(self.weights.read().drop("last_batch_no"), "item", "left")
-        net_weight = F.coalesce("net_weight", F.lit(0)) + F.col("change")
-        self.weights.write(merged.withColumn("net_weight", net_weight))
+
+    def process(self, batch: DataFrame, state: Entry) -> None:
+        with cached(batch):
+            self.weights.write(batch.where(F.isnull("invalid")))
+            self.quarantine.write(batch.dropna(subset="invalid").select("invalid.*"))

@@ -97,6 +97,13 @@ class StreamJob(ABC):
             self.process(batch, state)
 
 
+class GrowingStateJob(StreamJob, ABC):
+    """A job whose ``plan`` keeps a row per key in the state store, and passes on those changed."""
+
+    output_mode = "update"
+    spark_settings = LARGE_STATE_SETTINGS
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Supply the settings that the session leaves open; a starting query takes a copy of them."""

@@ -1,95 +1,113 @@
-"""Exact heavy hitters of a stream: after every batch, and per window of event time."""
+"""Exact heavy hitters of a stream: after every batch, and per window of event time.
 
-from itertools import accumulate
+The counts live in Spark's state store. They only grow, so a heavy hitter either was one before or
+has just changed, and only those candidates are ranked.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections import Counter
+from itertools import groupby
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fairsketch.operators.frequencies import heavy_hitters, item_frequencies
 from fairsketch.operators.ranking import first_rows
-from fairsketch.plans.frames import collect_bounded
+from fairsketch.plans.frames import collect_bounded, local_frame
+from fairsketch.plans.joins import broadcast_if_small
 from fairsketch.plans.journal import Entry
 from fairsketch.plans.reuse import cached
-from fairsketch.streaming.batches import (
-    MAX_BATCHES_AT_ONCE,
-    admit_batches,
-    batch_numbers,
-    with_batch_no,
-)
-from fairsketch.streaming.job import StreamJob
-from fairsketch.streaming.tables import AppendTable, KeyedTable, SnapshotTable
+from fairsketch.streaming.batches import admit_batches, with_batch_no
+from fairsketch.streaming.job import GrowingStateJob
+from fairsketch.streaming.tables import AppendTable, RevisedTable
 from fairsketch.validation import require_at_least
 
-MAX_LISTED_WINDOWS = 1_000
+MAX_LEADERS_AT_ONCE = 2_000_000
 
 
-class RunningTopK(StreamJob):
-    """Appends to ``history`` the heavy hitters so far after each batch, marking the newcomers.
+class RunningTopK(GrowingStateJob):
+    """Adds to ``history`` the heavy hitters so far after each batch, marking the newcomers.
 
-    Counts only grow, so a heavy hitter either was one before or is in the new batch. Only those
-    candidates are ranked.
+    Items of a closed batch have missed its list. They count from the open batch on, and
+    ``quarantine`` records them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, k: int):
         require_at_least(1, k=k)
         super().__init__(spark, folder, k=k)
         self._k = k
-        self._counts = KeyedTable(self, "counts", "item bigint, freq bigint", ["item"])
-        schema = "batch_no int, item bigint, freq bigint, is_new boolean"
-        self.history = AppendTable(self, "history", schema)
+        schema = "batch_no int, item bigint, freq bigint"
+        self.history = RevisedTable(self, "history", f"{schema}, is_new boolean", "batch_no")
+        self.quarantine = AppendTable(self, "quarantine", f"{schema}, reason string")
+
+    def plan(self, stream: DataFrame) -> DataFrame:
+        """The new totals of the changed items, and beside them the rows that changed them."""
+        totals = item_frequencies(stream).withColumn("is_total", F.lit(True))
+        kept = [name for name in ("batch_no", "item") if name in stream.columns]
+        rows = stream.selectExpr(*kept, "1L AS freq", "false AS is_total")
+        return totals.unionByName(rows, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, state: Entry) -> None:
-        last_list = self.history.read().where(F.col("batch_no") == state.get("last_batch_no"))
-        with cached(item_frequencies(with_batch_no(batch, state), ["batch_no"])) as gains:
-            admitted = admit_batches(batch_numbers(gains), state)
-            if not admitted:
+        grouped = with_batch_no(batch, state).groupBy("is_total", "batch_no", "item")
+        with cached(grouped.agg(F.sum("freq").alias("freq"))) as changes:
+            was_closed, was_open = state.get("last_listed", (None, None))
+            admitted = admit_batches(changes.where(~F.col("is_total")), state, self.quarantine)
+            if not (numbers := sorted({was_open, *admitted} - {None})):
                 return
-            is_admitted = F.col("batch_no").isin(admitted)
-            # The last list goes along as a batch that adds nothing, so its items stay candidates.
-            carried = last_list.selectExpr("batch_no", "item", "0L AS freq")
-            with cached(self._running_counts(gains.where(is_admitted).union(carried))) as counts:
-                self._counts.write(counts.where(F.col("next_batch_no").isNull()))
-                self.history.write(self._lists(counts, self._floors(counts)).where(is_admitted))
-
-    def _running_counts(self, gains: DataFrame) -> DataFrame:
-        """Each item's count after each batch that holds it, valid until ``next_batch_no``."""
-        stored = self._counts.read().withColumnRenamed("freq", "before")
-        in_order = Window.partitionBy("item").orderBy("batch_no")
-        return gains.join(stored, "item", "left").select(
-            "batch_no",
-            "item",
-            (F.sum("freq").over(in_order) + F.coalesce("before", F.lit(0))).alias("freq"),
-            F.lead("batch_no").over(in_order).alias("next_batch_no"),
-        )
-
-    def _floors(self, counts: DataFrame) -> dict[int, int]:
-        """For each batch, a count that k items are known to have reached by its end."""
-        leaders = first_rows(counts, [F.desc("freq"), "item"], self._k, ["batch_no"])
-        kth = F.max(F.when(F.col("place_no") == self._k, F.col("freq")).otherwise(0))
-        per_batch = leaders.groupBy("batch_no").agg(kth.alias("kth"))
-        rows = sorted(collect_bounded(per_batch, MAX_BATCHES_AT_ONCE, "batches"))
-        return dict(zip((row.batch_no for row in rows), accumulate((row.kth for row in rows), max)))
-
-    def _lists(self, counts: DataFrame, floors: dict[int, int]) -> DataFrame:
-        """The list after each batch, ranked from the counts that reach that batch's floor."""
-        turns = ", ".join(f"({turn}, {n}, {floors[n]}L)" for turn, n in enumerate(floors))
-        candidates = (
-            counts.selectExpr("*", f"inline(array({turns})) AS (turn, listed_at, floor)")
-            .where("freq >= floor AND batch_no <= listed_at")
-            .where("next_batch_no IS NULL OR listed_at < next_batch_no")
-            .selectExpr("turn", "listed_at AS batch_no", "item", "freq")
-        )
-        listed_before = F.lag("turn").over(Window.partitionBy("item").orderBy("turn"))
-        is_new = ~listed_before.eqNullSafe(F.col("turn") - 1)
-        return heavy_hitters(candidates, self._k, ["turn"]).withColumn("is_new", is_new)
-
-
-class WindowedHeavyHitters(StreamJob):
+            state["last_listed"] = [was_closed, *numbers][-2:]
+            counts = _counts_after_each_batch(changes, numbers[0]).union(self._list(was_open))
+            with cached(counts):
+                lists = _lists(counts, self._cutoffs(counts), self._list(was_closed))
+                self.history.write(lists)
+
+    def _list(self, batch_no: int | None) -> DataFrame:
+        return self.history.read().where(F.col("batch_no") == batch_no).drop("is_new")
+
+    def _cutoffs(self, counts: DataFrame) -> dict[int, int]:
+        """The k-th highest count after each batch. An item has two rows in a batch at most."""
+        leaders = first_rows(counts, [F.desc("freq"), "item"], 2 * self._k, ["batch_no"])
+        rows = sorted(collect_bounded(leaders, MAX_LEADERS_AT_ONCE, "leaders of batches"))
+        top, cutoffs = [], {}
+        for batch_no, changed in groupby(rows, lambda row: row.batch_no):
+            top = Counter(dict(top) | {row.item: row.freq for row in changed}).most_common(self._k)
+            cutoffs[batch_no] = top[-1][1] if len(top) == self._k else 0
+        return cutoffs
+
+
+def _counts_after_each_batch(changes: DataFrame, first_batch_no: int) -> DataFrame:
+    """An item's count after a batch that holds it is its total less what later batches added."""
+    backwards = Window.partitionBy("item").orderBy(F.desc("is_total"), F.desc("batch_no"))
+    signed = F.when(F.col("is_total"), F.col("freq")).otherwise(-F.col("freq"))
+    then = F.sum(signed).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+    batch_no = F.greatest("batch_no", F.lit(first_batch_no)).alias("batch_no")
+    counts = changes.withColumn("freq", then).where(~F.col("is_total"))
+    return counts.select(batch_no, "item", "freq")
+
+
+def _lists(counts: DataFrame, cutoffs: dict[int, int], list_before: DataFrame) -> DataFrame:
+    """A count is listed from its batch on, until it changes or the rising cutoff passes it."""
+    own_cutoffs = local_frame(counts.sparkSession, cutoffs.items(), "batch_no int, cutoff bigint")
+    turns = ", ".join(
+        f"({turn} AS turn, {batch_no} AS batch_no, {cutoff}L AS cutoff)"
+        for turn, (batch_no, cutoff) in enumerate(cutoffs.items())
+    )
+    holds = "t.batch_no >= batch_no AND coalesce(t.batch_no < until, true) AND freq >= t.cutoff"
+    of_item = Window.partitionBy("item")
+    return (
+        counts.withColumn("until", F.lead("batch_no").over(of_item.orderBy("batch_no", "freq")))
+        .join(broadcast_if_small(own_cutoffs, len(cutoffs)), "batch_no")
+        .where(F.col("freq") >= F.col("cutoff"))
+        .selectExpr("item", "freq", f"inline(filter(array({turns}), t -> {holds}))")
+        .unionByName(list_before.withColumn("turn", F.lit(-1)), allowMissingColumns=True)
+        .withColumn("last_turn", F.lag("turn").over(of_item.orderBy("turn")))
+        .withColumn("is_new", ~F.col("last_turn").eqNullSafe(F.col("turn") - 1))
+        .where(F.col("turn") >= 0)
+    )
+
+
+class WindowedHeavyHitters(GrowingStateJob):
     """Publishes in ``hitters`` the top items of every sliding window of the timestamp ``time``.
 
-    A line revises its windows however late it arrives, so no window can ever be closed. The
-    counts are therefore appended to a table instead of being held in the state store, and a
-    micro-batch reads back only the windows that it has lines for.
+    There is no watermark, so a line revises its windows however late it arrives.
     """
 
     def __init__(self, spark: SparkSession, folder: str, time: str, span: str, slide: str, k: int):
@@ -97,31 +115,28 @@ class WindowedHeavyHitters(StreamJob):
         super().__init__(spark, folder, time=time, span=span, slide=slide, k=k)
         self._window = F.window(time, span, slide)
         self._k = k
-        schema = "window_start timestamp_ntz, item bigint, freq bigint"
-        self._gains = AppendTable(self, "gains", schema)
-        self.hitters = SnapshotTable(self, "hitters", f"{schema}, window_items bigint")
+        schema = "window_start timestamp_ntz, item bigint, freq bigint, window_items bigint"
+        self.hitters = RevisedTable(self, "hitters", schema, "window_start")
 
     def plan(self, stream: DataFrame) -> DataFrame:
-        return stream.select(self._window.start.alias("window_start"), "item")
+        """The changed counts per window and item; a null item stands for all of the window's."""
+        start = self._window.start.cast("timestamp_ntz").alias("window_start")
+        and_all = F.explode(F.array("item", F.lit(None)))
+        windowed = stream.select(start, "item").withColumn("item", and_all)
+        return item_frequencies(windowed, ["window_start"])
 
     def process(self, batch: DataFrame, state: Entry) -> None:
-        gains = item_frequencies(batch, ["window_start"]).sortWithinPartitions("window_start")
-        is_revised = _is_among_windows(self._gains.write(gains))
-        counts = (
-            self._gains.read()
-            .where(is_revised)
-            .groupBy("window_start", "item")
-            .agg(F.sum("freq").alias("freq"))
-        )
-        revised = heavy_hitters(counts, self._k, ["window_start"])
-        revised = revised.selectExpr(*counts.columns, "processed AS window_items")
-        self.hitters.write(revised.unionByName(self.hitters.read().where(~is_revised)))
-
-
-def _is_among_windows(rows: DataFrame) -> Column:
-    """A filter that Parquet can push down and that keeps at least the windows of ``rows``."""
-    starts = rows.select("window_start").distinct().take(MAX_LISTED_WINDOWS + 1)
-    if len(starts) > MAX_LISTED_WINDOWS:
-        return F.lit(True)
-    listed = ", ".join(f"TIMESTAMP_NTZ '{start}'" for (start,) in starts)
-    return F.expr(f"window_start IN ({listed})" if starts else "false")
+        with cached(batch):
+            sizes = batch.where(F.isnull("item")).selectExpr("window_start", "freq AS window_items")
+            ends = [end("window_start").cast("string") for end in (F.min, F.max)]
+            span = sizes.agg(*ends).first()
+            in_span = F.col("window_start").between(*(F.lit(t).cast("timestamp_ntz") for t in span))
+            listed = self.hitters.read().where(in_span).join(sizes, "window_start", "semi")
+            candidates = (
+                batch.dropna(subset="item")
+                .union(listed.select(batch.columns))
+                .groupBy("window_start", "item")
+                .agg(F.max("freq").alias("freq"))
+            )
+            hitters = heavy_hitters(candidates, self._k, ["window_start"])
+            self.hitters.write(hitters.join(sizes, "window_start"))

@@ -17,9 +17,9 @@ from fairsketch.operators.points import A_AND_REST, GroupPair
 from fairsketch.plans.frames import local_frame
 from fairsketch.plans.journal import Entry
 from fairsketch.plans.reuse import cached
-from fairsketch.streaming.batches import admit_batches, batch_numbers, with_batch_no
+from fairsketch.streaming.batches import admit_batches, with_batch_no
 from fairsketch.streaming.job import StreamJob
-from fairsketch.streaming.tables import AppendTable, KeyedTable
+from fairsketch.streaming.tables import AppendTable, KeyedTable, RevisedTable
 
 
 class PointAssignments(StreamJob):
@@ -81,7 +81,7 @@ class FairnessMonitor(StreamJob):
 
 
 class StreamingFairKMeans(StreamJob):
-    """Keeps fair centers current, and appends them to ``history`` after every batch.
+    """Keeps fair centers current, and adds them to ``history`` after every batch.
 
     A batch's points join the clusters of the centers as they stood before it, and stay there. One
     fair update over all points so far then moves the centers. Only the moments of each cluster and
@@ -94,31 +94,37 @@ class StreamingFairKMeans(StreamJob):
         self._start = as_centers(start)
         self._label_a = label_a
         super().__init__(spark, folder, start=self._start.tolist(), label_a=label_a)
-        self.history = AppendTable(self, "history", self.HISTORY_SCHEMA)
+        self.history = RevisedTable(self, "history", self.HISTORY_SCHEMA, "batch_no")
+        schema = "batch_no int, features array<double>, group_no int, reason string"
+        self.quarantine = AppendTable(self, "quarantine", schema)
 
     @property
     def centers(self) -> np.ndarray:
-        """The centers after the last finished batch."""
+        """The centers after all points so far."""
         return np.array(self.state.get("centers", self._start))
 
     def process(self, batch: DataFrame, state: Entry) -> None:
         # Compared as text, the batch number stays out of the generated code, which is then reused.
         keep = ["batch_no", F.col("batch_no").cast("string").alias("batch_name")]
         data = PointSet.of(with_batch_no(batch, state), [self._label_a], keep=keep)
-        rows = []
-        with cached(data.frame):
-            for number in admit_batches(batch_numbers(data.frame), state):
-                points = data.frame.where(F.col("batch_name") == str(number))
-                centers, sizes = self._absorb(PointSet(points, data.group_count), state)
-                rows += [(number, no, center, *sizes[no]) for no, center in enumerate(centers)]
+        open_batch_no, rows = state.get("open_batch_no"), []
+        # In a sorted cache, the pass over one batch skips the blocks of all the others.
+        with cached(data.frame.sortWithinPartitions("batch_name")) as points:
+            for number in admit_batches(points, state, self.quarantine):
+                if number != open_batch_no:
+                    state["centers_before"] = self.centers.tolist()
+                of_batch = points.where(F.col("batch_name") == str(number))
+                sizes = self._absorb(PointSet(of_batch, data.group_count), state)
+                rows += [(number, no, center, *sizes[no]) for no, center in enumerate(self.centers)]
         if rows:
             self.history.write(local_frame(self.spark, rows, self.HISTORY_SCHEMA).coalesce(1))
 
-    def _absorb(self, points: PointSet, state: Entry) -> tuple[np.ndarray, np.ndarray]:
-        """Add one batch to the state; return the new centers and their group sizes."""
-        (moments,) = points.measure([self.centers])
+    def _absorb(self, points: PointSet, state: Entry) -> np.ndarray:
+        """Add points of the open batch to the state; return each cluster's group sizes."""
+        before = np.array(state["centers_before"])
+        (moments,) = points.measure([before])
         if "moments" in state:
             moments = Moments(*map(np.array, state["moments"])).merge(moments)
-        state["centers"] = fair_update(self.centers, moments).centers.tolist()
+        state["centers"] = fair_update(before, moments).centers.tolist()
         state["moments"] = [part.tolist() for part in moments]
-        return self.centers, moments.counts.astype(int)
+        return moments.counts.astype(int)

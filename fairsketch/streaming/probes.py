@@ -1,21 +1,24 @@
 """Answering a stream of frequency requests from the sketch as it stood when each was made."""
 
 import math
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fairsketch.functions.hashing import Sketch
-from fairsketch.operators.sketches import build_sketch, with_estimates
-from fairsketch.plans.frames import collect_bounded
+from fairsketch.operators.sketches import answer_requests, build_sketch
+from fairsketch.plans.frames import local_frame
+from fairsketch.plans.joins import broadcast_if_small
 from fairsketch.plans.journal import Entry
 from fairsketch.plans.reuse import cached
-from fairsketch.streaming.batches import MAX_BATCHES_AT_ONCE, admit_batches
+from fairsketch.streaming.batches import admit_batches, batch_numbers, refusal_column
 from fairsketch.streaming.job import StreamJob
-from fairsketch.streaming.tables import AppendTable
+from fairsketch.streaming.tables import AppendTable, SnapshotTable
 from fairsketch.validation import require_at_least
 
 PROBE_SCHEMA = "probe_id bigint, batch_no int, item bigint"
+NEVER = 2**63 - 1
 
 
 def items_and_probes(items: DataFrame, probes: DataFrame) -> DataFrame:
@@ -28,8 +31,10 @@ class ProbeEstimates(StreamJob):
     """Appends to ``answers`` two estimates per probe, from a stream of ``items_and_probes``.
 
     ``total_estimate`` covers all batches up to the probe's own, and ``recent_estimate`` the last
-    ``recent_batches`` of them. One sketch is stored per batch, so the inputs need not keep step: a
-    late probe is answered from the sketches of its time, and an early one waits for its batch.
+    ``recent_batches`` of them. Each value that a cell of the running sketch has had is stored with
+    the batches over which it held. So an answer reads two sketches however long the history is, and
+    the inputs need not keep step: a late probe is answered as of its time, and an early one waits
+    until its batch of items is closed.
     """
 
     def __init__(self, spark: SparkSession, folder: str, sketch: Sketch, recent_batches: int):
@@ -37,61 +42,90 @@ class ProbeEstimates(StreamJob):
         super().__init__(spark, folder, sketch=sketch.fingerprint, recent_batches=recent_batches)
         self._sketch = sketch
         self._recent_batches = recent_batches
-        cell_schema = "batch_no int, hash_row int, bucket_no int, counter bigint"
-        self._cells = AppendTable(self, "cells", cell_schema)
+        cell_schema = "batch_no int, until bigint, hash_row int, bucket_no int, counter bigint"
+        self._cells = SnapshotTable(self, "cells", cell_schema)
+        self._past_cells = AppendTable(self, "past_cells", cell_schema)
         self._early = AppendTable(self, "early_probes", PROBE_SCHEMA)
         answer_schema = "probe_id bigint, total_estimate bigint, recent_estimate bigint"
         self.answers = AppendTable(self, "answers", answer_schema)
+        refused_schema = f"{PROBE_SCHEMA}, freq bigint, reason string"
+        self.quarantine = AppendTable(self, "quarantine", refused_schema)
 
     def process(self, batch: DataFrame, state: Entry) -> None:
         # An item matters only modulo the prime, which shrinks the batch before it is read again.
-        residue = F.pmod("item", F.lit(self._sketch.family.prime)).alias("item")
-        with cached(batch.groupBy("probe_id", "batch_no", residue).count()) as folded:
-            self._count_and_answer(folded, state)
+        residue = F.pmod("item", F.lit(self._sketch.family.prime))
+        item = F.when(refusal_column(state).isNull(), residue).otherwise(F.col("item"))
+        grouped = batch.groupBy("probe_id", "batch_no", item.alias("item"))
+        is_probe = F.col("probe_id").isNotNull() & F.col("batch_no").isNotNull()
+        with cached(grouped.agg(F.count("*").alias("freq"))) as folded:
+            if admitted := admit_batches(folded.where(~is_probe), state, self.quarantine):
+                self._accumulate(folded.where(~is_probe & (F.col("batch_no") >= admitted[0])))
+            self._answer_or_keep(folded.where(is_probe).drop("freq"), state)
 
     def finish(self) -> None:
-        """Answer the probes that still wait for their batch, once the item stream has ended."""
+        """Once the item stream has ended, close the batches that probes wait for and answer."""
         with self.transaction() as state:
             if waiting := state.pop("waiting", None):
                 self._answer(self._waiting_probes(waiting), waiting)
-
-    def _count_and_answer(self, batch: DataFrame, state: Entry) -> None:
-        is_probe, batch_no = F.col("probe_id").isNotNull(), F.col("batch_no")
-        present = batch.select(batch_no, is_probe).distinct()
-        arrivals = collect_bounded(present, MAX_BATCHES_AT_ONCE, "batches")
-        if admitted := admit_batches((number for number, probed in arrivals if not probed), state):
-            items = batch.where(~is_probe & batch_no.isin(admitted))
-            self._cells.write(build_sketch(items, self._sketch, ["batch_no"], "count"))
-
-        waiting = state.get("waiting", [])
-        asked = {number for number, probed in arrivals if probed}
-        counted_until = state.get("last_batch_no", -math.inf)
-        due = sorted(number for number in asked.union(waiting) if number <= counted_until)
+                state["open_batch_no"] = waiting[-1] + 1
+
+    def _accumulate(self, items: DataFrame) -> None:
+        in_order = Window.partitionBy("hash_row", "bucket_no").orderBy("batch_no")
+        until = F.lead(F.col("batch_no").cast("bigint"), 1, NEVER).over(in_order)
+        values = (
+            build_sketch(items, self._sketch, ["batch_no"], "freq")
+            .unionByName(self._cells.read().drop("until"))
+            .withColumns({"counter": F.sum("counter").over(in_order), "until": until})
+            .where(F.col("batch_no") < F.col("until"))
+        )
+        with cached(values):
+            self._past_cells.write(values.where(F.col("until") < NEVER))
+            self._cells.write(values.where(F.col("until") == NEVER))
+
+    def _answer_or_keep(self, probes: DataFrame, state: Entry) -> None:
+        waiting, asked = state.get("waiting", []), set(batch_numbers(probes))
+        open_batch_no = state.get("open_batch_no", -math.inf)
+        due = sorted(number for number in asked.union(waiting) if number < open_batch_no)
         state["waiting"] = sorted(asked.union(waiting).difference(due))
-
-        probes = batch.where(is_probe).drop("count")
-        if asked.difference(due):
-            self._early.write(probes.where(~batch_no.isin(due)))
         if due:
             self._answer(probes.unionByName(self._waiting_probes(waiting)), due)
+        if asked.difference(due):
+            self._early.write(probes.where(~F.col("batch_no").isin(due)))
 
     def _waiting_probes(self, waiting: list[int]) -> DataFrame:
         return self._early.read().where(F.col("batch_no").isin(waiting))
 
     def _answer(self, probes: DataFrame, due: list[int]) -> None:
-        is_recent = F.col("batch_no") > F.col("asked_at") - self._recent_batches
-        names = ["total_estimate", "recent_estimate"]
-        cells_then = (
-            self._cells.read()
-            .withColumn("asked_at", F.explode(F.lit(due)))
-            .where(F.col("batch_no") <= F.col("asked_at"))
-            .groupBy(F.col("asked_at").alias("batch_no"), "hash_row", "bucket_no")
-            .agg(
-                F.sum("counter").alias("total_estimate"),
-                F.sum(F.when(is_recent, F.col("counter")).otherwise(0)).alias("recent_estimate"),
-            )
-            .unpivot(["batch_no", "hash_row", "bucket_no"], names, "sketch", "counter")
+        """The total is the sketch after batch b; the recent one is that less an earlier sketch."""
+        recipe = [
+            ("total_estimate", 0, 1),
+            ("recent_estimate", 0, 1),
+            ("recent_estimate", self._recent_batches, -1),
+        ]
+        rows = [(b - ago, b, name, sign) for b in due for name, ago, sign in recipe]
+        terms = local_frame(self.spark, rows, "after bigint, batch_no int, sketch string, sign int")
+        cells = (
+            self._sketches_after(row[0] for row in rows)
+            .join(broadcast_if_small(terms, len(rows)), "after")
+            .groupBy("batch_no", "sketch", "hash_row", "bucket_no")
+            .agg(F.sum(F.col("sign") * F.col("counter")).alias("counter"))
         )
-        sketches = dict.fromkeys(names, self._sketch)
+        sketches = {name: self._sketch for name, _, _ in recipe}
         probes = probes.where(F.col("batch_no").isin(due))
-        self.answers.write(with_estimates(probes, cells_then, sketches, ["batch_no"], len(due)))
+        self.answers.write(answer_requests(probes, cells, sketches, ["batch_no"], len(due)))
+
+    def _sketches_after(self, batches: Iterable[int]) -> DataFrame:
+        """The cells as they stood ``after`` each of the batches; no other value is read."""
+        wanted = set(batches)
+        firsts, lasts = (sorted(b for b in wanted if b + step not in wanted) for step in (-1, 1))
+        runs = ", ".join(f"({first}L AS lo, {last}L AS hi)" for first, last in zip(firsts, lasts))
+        overlaps = "(until > {} AND batch_no <= {})"
+        own_runs = f"filter(array({runs}), r -> {overlaps.format('r.lo', 'r.hi')})"
+        after = "explode(sequence(greatest(lo, batch_no), least(hi, until - 1))) AS after"
+        return (
+            self._past_cells.read()
+            .union(self._cells.read())
+            .where(" OR ".join(map(overlaps.format, firsts, lasts)))
+            .selectExpr("*", f"inline({own_runs})")
+            .selectExpr("hash_row", "bucket_no", "counter", after)
+        )

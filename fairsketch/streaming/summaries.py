@@ -1,11 +1,15 @@
 """Summaries of an endless stream whose state has a fixed size."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fairsketch.functions.frequent_items import SUMMARY_SCHEMA, summarize_items
 from fairsketch.functions.hashing import Sketch
 from fairsketch.operators.sketches import build_sketch
 from fairsketch.plans.journal import Entry
+from fairsketch.plans.reuse import cached
 from fairsketch.streaming.job import StreamJob
 from fairsketch.streaming.tables import SnapshotTable
 from fairsketch.validation import require_at_least
@@ -61,10 +65,10 @@ class DistinctItems(StreamJob):
 class BoundedTopK(StreamJob):
     """Keeps a Misra-Gries summary of at most ``capacity`` items.
 
-    Each micro-batch is merged into the summary. The ``capacity`` largest counters stay, and if that
-    fills the summary, all are lowered by the smallest of them (Agarwal et al., 2012). Each lowering
-    removes ``capacity`` times its amount from the N items counted, so in any order of arrival a
-    counter is at most ``N / capacity`` below the true count.
+    Each task summarises its own items, and only those summaries are shuffled and merged. In a merge
+    the ``capacity`` largest counters stay, and if that fills the summary, all are lowered by the
+    smallest of them (Agarwal et al., 2012). Each lowering removes ``capacity`` times its amount
+    from the N items counted, so a counter is at most ``N / capacity`` below the true count.
     """
 
     def __init__(self, spark: SparkSession, folder: str, capacity: int):
@@ -75,20 +79,22 @@ class BoundedTopK(StreamJob):
         self.summary = SnapshotTable(self, "summary", schema)
 
     def process(self, batch: DataFrame, state: Entry) -> None:
-        summary = self.summary.read()
+        items = batch.select(F.col("item").cast("bigint")).dropna()
         merged = (
-            batch.selectExpr("item", "1L AS estimate")
-            .unionByName(summary.drop("processed"))
+            items.mapInArrow(partial(summarize_items, capacity=self._capacity), SUMMARY_SCHEMA)
+            .union(self.summary.read().selectExpr("item", "estimate", "0L AS seen"))
             .groupBy("item")
-            .agg(F.sum("estimate").alias("estimate"))
+            .agg(F.sum("estimate").alias("estimate"), F.sum("seen").alias("seen"))
         )
-        forgotten = summary.selectExpr("coalesce(max(processed) - sum(estimate), 0)")
-        processed = merged.selectExpr("sum(estimate)").scalar() + forgotten.scalar()
-        kept = merged.orderBy(F.desc("estimate"), "item").limit(self._capacity)
         whole = Window.partitionBy()
         is_full = F.count("*").over(whole) == self._capacity
         lowered = F.col("estimate") - F.when(is_full, F.min("estimate").over(whole)).otherwise(0)
-        self.summary.write(kept.withColumns({"estimate": lowered, "processed": processed}))
+        with cached(merged):
+            (seen,) = merged.agg(F.sum("seen")).first()
+            state["processed"] = state.get("processed", 0) + (seen or 0)
+            kept = merged.orderBy(F.desc("estimate"), "item").limit(self._capacity)
+            processed = F.lit(state["processed"])
+            self.summary.write(kept.withColumns({"estimate": lowered, "processed": processed}))
 
     def top(self, k: int) -> DataFrame:
         """The ``k`` items with the largest ``estimate``, and the exact number ``processed``."""

@@ -4,83 +4,110 @@ Every write adds a numbered part, and the job's state says which parts make up t
 overwritten or deleted, so a reader is never disturbed by a running job.
 """
 
+import itertools
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fairsketch.plans import storage
 from fairsketch.plans.frames import local_frame
-from fairsketch.plans.reuse import stored
 from fairsketch.streaming.job import StreamJob
 
+MAX_PARTS = 16
 
-class _Parts(NamedTuple):
-    """The parts from ``first`` to before ``end``, but for those that a crash left unfinished."""
 
-    first: int = 0
-    end: int = 0
-    abandoned: Sequence[int] = ()
+class _Part(NamedTuple):
+    """A folder of the table, and how many times over its rows have been merged."""
 
-    @property
-    def numbers(self) -> list[int]:
-        return [number for number in range(self.first, self.end) if number not in self.abandoned]
+    number: int
+    level: int
 
 
 class AppendTable:
-    """A table that holds the rows of all its writes."""
+    """A table that holds the rows of all its writes.
+
+    Once the newest ``max_parts`` parts are of one level, the next write merges them into one of the
+    level above. So both the number of parts and the times that a row is rewritten grow only with
+    the logarithm of the number of writes.
+    """
 
-    def __init__(self, job: StreamJob, name: str, schema: str):
+    def __init__(self, job: StreamJob, name: str, schema: str, max_parts: int = MAX_PARTS):
         self.path = f"{job.folder}/{name}"
         self._job = job
         self._state_key = f"parts of {name}"
         self._schema = schema
         self._columns = StructType.fromDDL(schema)
+        self._max_parts = max_parts
 
-    def write(self, rows: DataFrame) -> DataFrame:
-        """Write rows within the job's running transaction, and return them as stored."""
-        return self._add_part(rows, replaces_all=False)
+    def write(self, rows: DataFrame) -> None:
+        """Write rows within the job's running transaction."""
+        kept, merged, level = self._make_room(self._parts)
+        numbers = itertools.count(self._parts[-1].number + 1 if self._parts else 0)
+        # A crash may have left an unfinished part behind.
+        number = next(n for n in numbers if not storage.exists(self._job.spark, self._folder(n)))
+        rows = rows.select([F.col(field.name).cast(field.dataType) for field in self._columns])
+        if merged:
+            versions = rows.withColumn("part", F.lit(number)).union(self._read_parts(merged))
+            rows = self._resolve(versions, is_whole=not kept).select(rows.columns)
+        rows.write.parquet(self._folder(number))
+        self._job.state[self._state_key] = [*kept, _Part(number, level)]
 
     def read(self) -> DataFrame:
         """The table as committed; inside a transaction, with that transaction's writes."""
-        return self._read_parts().drop("part")
+        return self._resolve(self._read_parts(self._parts), is_whole=True)
+
+    def _make_room(self, parts: list[_Part]) -> tuple[list[_Part], list[_Part], int]:
+        """The parts that stay, those that go into the new part, and its level."""
+        cut, level = len(parts), 0
+        while cut >= self._max_parts and parts[cut - self._max_parts].level == level:
+            cut, level = cut - self._max_parts, level + 1
+        return parts[:cut], parts[cut:], level
+
+    def _resolve(self, versions: DataFrame, is_whole: bool) -> DataFrame:
+        """The rows that count, among those of the newest parts or, if ``is_whole``, of all."""
+        return versions.drop("part")
 
     @property
-    def _parts(self) -> _Parts:
-        return _Parts(*self._job.state.get(self._state_key, ()))
-
-    def _add_part(self, rows: DataFrame, replaces_all: bool) -> DataFrame:
-        first, number, abandoned = self._parts
-        while storage.exists(self._job.spark, f"{self.path}/part={number}"):
-            abandoned, number = [*abandoned, number], number + 1
-        typed = rows.select([F.col(field.name).cast(field.dataType) for field in self._columns])
-        written = stored(typed, f"{self.path}/part={number}")
-        parts = _Parts(number, number + 1) if replaces_all else _Parts(first, number + 1, abandoned)
-        self._job.state[self._state_key] = parts
-        return written
-
-    def _read_parts(self) -> DataFrame:
+    def _parts(self) -> list[_Part]:
+        return [_Part(*fields) for fields in self._job.state.get(self._state_key, [])]
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/part={number}"
+
+    def _read_parts(self, parts: list[_Part]) -> DataFrame:
         spark, schema = self._job.spark, f"{self._schema}, part int"
-        paths = [f"{self.path}/part={number}" for number in self._parts.numbers]
-        if not paths:
+        if not parts:
             return local_frame(spark, [], schema)
-        return spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        reader = spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(self._folder(part.number) for part in parts))
 
 
 class SnapshotTable(AppendTable):
     """A small table that each write replaces."""
 
-    def write(self, rows: DataFrame) -> DataFrame:
-        return self._add_part(rows, replaces_all=True)
+    def _make_room(self, parts: list[_Part]) -> tuple[list[_Part], list[_Part], int]:
+        return [], [], 0
+
+
+class RevisedTable(AppendTable):
+    """A table in which a write replaces all earlier rows of each ``key`` that it has rows for."""
+
+    def __init__(self, job: StreamJob, name: str, schema: str, key: str):
+        super().__init__(job, name, schema)
+        self._key = key
+
+    def _resolve(self, versions: DataFrame, is_whole: bool) -> DataFrame:
+        revisions = versions.withColumn("last", F.max("part").over(Window.partitionBy(self._key)))
+        return revisions.where(F.col("part") == F.col("last")).drop("part", "last")
 
 
 class KeyedTable(AppendTable):
     """A table with one row per key, to which only the changed rows are written.
 
-    The newest row of a key counts, and one that satisfies ``deleted_when`` deletes the key. Once
-    there are ``max_parts`` parts, the next write merges them, which bounds the work of a reader.
+    The newest row of a key counts, and one that satisfies ``deleted_when`` deletes the key.
     """
 
     def __init__(
@@ -90,26 +117,14 @@ class KeyedTable(AppendTable):
         schema: str,
         keys: Sequence[str],
         deleted_when: str = "false",
-        max_parts: int = 16,
+        max_parts: int = MAX_PARTS,
     ):
-        super().__init__(job, name, schema)
+        super().__init__(job, name, schema, max_parts)
         self._keys = keys
         self._is_live = ~F.expr(deleted_when)
-        self._max_parts = max_parts
-
-    def write(self, rows: DataFrame) -> DataFrame:
-        """Upsert rows with distinct keys."""
-        parts = self._parts
-        if len(parts.numbers) < self._max_parts:
-            return self._add_part(rows, replaces_all=False)
-        changes = rows.select(*self._columns.names, F.lit(parts.end).alias("part"))
-        merged = self._newest(changes.unionByName(self._read_parts()))
-        return self._add_part(merged, replaces_all=True)
-
-    def read(self) -> DataFrame:
-        return self._newest(self._read_parts())
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
+    def _resolve(self, versions: DataFrame, is_whole: bool) -> DataFrame:
         values = [name for name in self._columns.names if name not in self._keys]
-        newest = [F.max_by(name, "part").alias(name) for name in values]
-        return versions.groupBy(*self._keys).agg(*newest).where(self._is_live)
+        newest = versions.groupBy(*self._keys).agg(*(F.max_by(v, "part").alias(v) for v in values))
+        # A deletion has to stay for as long as there are older parts with a row to hide.
+        return newest.where(self._is_live) if is_whole else newest

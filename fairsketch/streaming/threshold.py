@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from fairsketch.operators.frequencies import item_frequencies, item_totals
 from fairsketch.plans.frames import collect_bounded, local_frame
-from fairsketch.plans.joins import broadcast_if_small
+from fairsketch.plans.joins import broadcast_if_small, join_on_keys
 from fairsketch.plans.journal import Entry
 from fairsketch.plans.reuse import cached
-from fairsketch.sources.item_lines import classify_lines
-from fairsketch.streaming.batches import admit_batches, with_batch_no
+from fairsketch.sources.item_lines import MALFORMED, classify_lines
+from fairsketch.streaming.batches import refusal, with_batch_no
 from fairsketch.streaming.job import StreamJob
 from fairsketch.streaming.tables import AppendTable
 from fairsketch.validation import require_at_least
@@ -25,20 +25,33 @@ POLL_SECONDS = 0.2
 
 
 class Progress(NamedTuple):
-    """How far a port has been counted."""
+    """How far a port has been counted, and the batch that it may still add to."""
 
     port: int
     processed: int = 0
     last_batch_no: int | None = None
+    open_batch_no: int | None = None
+
+
+class _Verdict(NamedTuple):
+    """A port's batch that is taken or, with a ``refusal``, quarantined."""
+
+    port: int
+    batch_no: int | None
+    refusal: str | None
+    n_refused: int
+
+
+_VERDICT = "port int, batch_no int, refusal string, n_refused bigint"
 
 
 class ThresholdCounter(StreamJob):
     """Counts a stream of lines up to ``threshold`` items per ``port``.
 
     A port's batch is taken whole if its earlier batches hold fewer items than the threshold, so the
-    result does not depend on how batches are grouped into micro-batches. The job is done once all
-    the expected ``ports`` have reached the threshold. A stream without ports is the single feed
-    ``ONLY_PORT``.
+    result does not depend on how batches are cut into micro-batches. Each port goes at its own
+    pace. Malformed lines and lines of closed batches are quarantined, and whatever follows a port's
+    last batch is ignored. A stream without ports is the single feed ``ONLY_PORT``.
     """
 
     def __init__(
@@ -52,8 +65,8 @@ class ThresholdCounter(StreamJob):
         super().__init__(spark, folder, threshold=threshold)
         self.threshold = threshold
         self._expected = set(ports)
-        self._taken = AppendTable(self, "taken", "port int, batch_no int, item bigint, freq bigint")
-        quarantine_schema = "port int, batch_no int, line string, freq bigint"
+        self.taken = AppendTable(self, "taken", "port int, batch_no int, item bigint, freq bigint")
+        quarantine_schema = "port int, batch_no int, line string, freq bigint, reason string"
         self.quarantine = AppendTable(self, "quarantine", quarantine_schema)
 
     def plan(self, stream: DataFrame) -> DataFrame:
@@ -62,29 +75,30 @@ class ThresholdCounter(StreamJob):
         return classify_lines(stream)
 
     def process(self, batch: DataFrame, state: Entry) -> None:
-        if self.is_done:
-            return
-        full = [each.port for each in self._progress().values() if each.processed >= self.threshold]
-        lines = with_batch_no(batch, state).where(~F.col("port").isin(full))
-        with cached(item_frequencies(lines, ["port", "batch_no", "line"])) as counts:
-            is_item = F.col("item").isNotNull()
-            sizes = counts.groupBy("batch_no", "port").agg(F.sum(F.when(is_item, F.col("freq"))))
-            sizes = sorted(collect_bounded(sizes, MAX_PORT_BATCHES_AT_ONCE, "batches of ports"))
-            admitted = admit_batches((size.batch_no for size in sizes), state)
-            if not admitted:
+        keys = ["port", "batch_no"]
+        with cached(with_batch_no(batch, state).select(*keys, "item", "line")) as lines:
+            sizes = lines.groupBy(*keys).agg(F.count("item"), F.count("line"))
+            sizes = collect_bounded(sizes, MAX_PORT_BATCHES_AT_ONCE, "batches of ports")
+            if not (verdicts := self._judge(sizes, state, "batch_no" in batch.columns)):
                 return
-            self._take([size for size in sizes if size.batch_no >= admitted[0]], state)
+            frame = broadcast_if_small(local_frame(self.spark, verdicts, _VERDICT), len(verdicts))
+            judged = join_on_keys(lines, frame, keys)
+            is_taken = F.col("item").isNotNull() & F.col("refusal").isNull()
+            self.taken.write(item_frequencies(judged.where(is_taken), keys))
+            if any(verdict.n_refused for verdict in verdicts):
+                self._quarantine(judged.where(~is_taken))
 
-            counts = counts.where(F.col("batch_no").isin(admitted))
-            self.quarantine.write(counts.where(F.col("line").isNotNull()))
-            limited = counts.where(is_item).join(self._last_batches(), "port")
-            self._taken.write(limited.where(F.col("batch_no") <= F.col("last_batch_no")))
+    @property
+    def has_reached(self) -> bool:
+        """Whether every port, expected or seen, has reached the threshold."""
+        ports = self._all_ports()
+        return bool(ports) and all(each.processed >= self.threshold for each in ports)
 
     @property
     def is_done(self) -> bool:
-        """Whether every port, expected or seen, has reached the threshold."""
-        progress = {port: Progress(port) for port in self._expected} | self._progress()
-        return bool(progress) and all(p.processed >= self.threshold for p in progress.values())
+        """Whether, beyond that, no port can add to the batch in which it reached the threshold."""
+        ports = self._all_ports()
+        return bool(ports) and all(self._is_past(each, each.open_batch_no) for each in ports)
 
     def run_until_done(self, lines: DataFrame, timeout: float | None = None, **trigger) -> None:
         """Run until the job is done, the trigger ends the query or ``timeout`` seconds pass."""
@@ -99,21 +113,43 @@ class ThresholdCounter(StreamJob):
 
     def frequencies(self) -> DataFrame:
         """The exact counts per port and item over the batches taken."""
-        return self._taken.read().groupBy("port", "item").agg(F.sum("freq").alias("freq"))
+        return self.taken.read().groupBy("port", "item").agg(F.sum("freq").alias("freq"))
 
     def report(self) -> DataFrame:
         """Per port: items and distinct items taken, the last batch, and whether that was enough."""
-        totals = item_totals(self.frequencies(), ["port"]).join(self._last_batches(), "port")
+        totals = item_totals(self.frequencies(), ["port"])
+        totals = join_on_keys(totals, self._last_batches(), ["port"])
         return totals.withColumn("reached", F.col("processed") >= self.threshold)
 
-    def _take(self, sizes: list[Row], state: Entry) -> None:
-        """Advance each port through its batches, given in order with their numbers of items."""
-        progress = self._progress()
-        for batch_no, port, size in sizes:
-            processed = progress.get(port, Progress(port)).processed
-            if size and processed < self.threshold:
-                progress[port] = Progress(port, processed + size, batch_no)
+    def _judge(self, sizes: list[Row], state: Entry, may_go_on: bool) -> list[_Verdict]:
+        """Advance each port through its batches; those past its threshold get no verdict."""
+        progress, verdicts = self._progress(), []
+        for port, batch_no, n_items, n_malformed in sorted(sizes, key=lambda s: s.batch_no or 0):
+            own = progress.get(port, Progress(port))
+            if reason := refusal(batch_no, own.open_batch_no):
+                if not self._is_past(own, batch_no):
+                    verdicts.append(_Verdict(port, batch_no, reason, n_items + n_malformed))
+                continue
+            if not self._is_past(own, batch_no):
+                verdicts.append(_Verdict(port, batch_no, None, n_malformed))
+                if n_items:
+                    own = Progress(port, own.processed + n_items, batch_no)
+            progress[port] = own._replace(open_batch_no=batch_no if may_go_on else batch_no + 1)
         state["ports"] = list(progress.values())
+        return verdicts
+
+    def _is_past(self, port: Progress, batch_no: int | None) -> bool:
+        is_full = port.processed >= self.threshold
+        return is_full and batch_no is not None and batch_no > port.last_batch_no
+
+    def _quarantine(self, lines: DataFrame) -> None:
+        line = F.coalesce("line", F.col("item").cast("string")).alias("line")
+        reason = F.coalesce("refusal", F.lit(MALFORMED)).alias("reason")
+        counted = lines.groupBy("port", "batch_no", line, reason).agg(F.count("*").alias("freq"))
+        self.quarantine.write(counted.dropna(subset="line"))
+
+    def _all_ports(self) -> list[Progress]:
+        return list(({port: Progress(port) for port in self._expected} | self._progress()).values())
 
     def _progress(self) -> dict[int, Progress]:
         return {fields[0]: Progress(*fields) for fields in self.state.get("ports", [])}

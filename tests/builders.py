@@ -9,6 +9,20 @@ from pyspark.sql import DataFrame
 from fairsketch.plans.frames import local_frame
 
 
+class Inbox:
+    """A folder that receives one Parquet file per delivery."""
+
+    def __init__(self, spark, path, schema):
+        path.mkdir()
+        self._spark, self._path, self._schema = spark, str(path), schema
+        self.stream = spark.readStream.schema(schema).parquet(self._path)
+
+    def deliver(self, rows):
+        frame = local_frame(self._spark, rows, self._schema)
+        frame.coalesce(1).write.parquet(self._path, mode="append")
+        return self.stream
+
+
 def points_frame(spark, positions, labels=None) -> DataFrame:
     """Points numbered in ``id``, all labelled A unless ``labels`` says otherwise."""
     vectors = [None if each is None else [float(x) for x in each] for each in positions]

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import numpy as np
 import pytest
@@ -12,38 +13,37 @@ from fairsketch.plans.frames import local_frame
 from fairsketch.plans.journal import Journal
 from fairsketch.queries import streams, streams_sql
 from fairsketch.sources.item_lines import read_item_stream
-from fairsketch.streaming import leaders
 from fairsketch.streaming.counts import UPDATE_SCHEMA, NetWeights, RunningFrequencies
 from fairsketch.streaming.ingest import ItemIngest
-from fairsketch.streaming.job import LARGE_STATE_SETTINGS, StreamJob
+from fairsketch.streaming.job import LARGE_STATE_SETTINGS, GrowingStateJob, StreamJob
 from fairsketch.streaming.points import PointAssignments, StreamingFairKMeans
 from fairsketch.streaming.probes import PROBE_SCHEMA, ProbeEstimates, items_and_probes
-from fairsketch.streaming.summaries import BoundedTopK, RunningSketch
+from fairsketch.streaming.summaries import BoundedTopK, DistinctItems, RunningSketch
 from fairsketch.streaming.tables import AppendTable, KeyedTable
 from fairsketch.streaming.threshold import ThresholdCounter
+from tests.builders import Inbox
 from tests.comparing import assert_same_rows, run_sql
 
 BATCHES = [[1, 1, 1, 2, 2, 3], [1, 1, 2, 3, 3, -5], [1, 2, 3, -5, 8192]]
 
 
-class Inbox:
-    """A folder that receives one Parquet file per delivery."""
+@pytest.fixture(params=["before", "after"])
+def crash_once(request, monkeypatch):
+    """Fail a job's second micro-batch just before or after it commits, and resume in a new job.
 
-    def __init__(self, spark, path, schema):
-        path.mkdir()
-        self._spark, self._path, self._schema = spark, str(path), schema
-        self.stream = spark.readStream.schema(schema).parquet(self._path)
+    The new job knows only what is in the folder. It then takes the place of the one that crashed.
+    """
+    append, catch_up, crashes = Journal.append, StreamJob.catch_up, []
 
-    def deliver(self, rows):
-        frame = local_frame(self._spark, rows, self._schema)
-        frame.coalesce(1).write.parquet(self._path, mode="append")
-        return self.stream
+    def remembering(init):
+        def construct(job, *arguments, **named):
+            init(job, *arguments, **named)
+            job.build_again = partial(type(job), *arguments, **named)
 
+        return construct
 
-@pytest.fixture(params=["before", "after"])
-def crash_once(request, monkeypatch):
-    """Fail a job's second micro-batch just before or after it commits, and restart the job."""
-    append, catch_up, crashes = Journal.append, StreamJob.catch_up, []
+    for kind in (*StreamJob.__subclasses__(), *GrowingStateJob.__subclasses__()):
+        monkeypatch.setattr(kind, "__init__", remembering(kind.__init__))
 
     def failing_append(journal, entry):
         if crashes or len(journal) != 1:
@@ -58,6 +58,7 @@ def crash_once(request, monkeypatch):
             catch_up(job, stream)
         except StreamingQueryException as error:
             assert "simulated crash" in str(error)
+            vars(job).update(vars(job.build_again()))
             catch_up(job, stream)
 
     monkeypatch.setattr(Journal, "append", failing_append)
@@ -67,17 +68,30 @@ def crash_once(request, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    "name", ["stream_dedup_frequencies", "frequency_table_upsert", "stream_windowed_heavy_hitters"]
+    "name",
+    [
+        "consume_until",
+        "frequency_table_upsert",
+        "stream_count_min",
+        "stream_dedup_frequencies",
+        "stream_fairness_monitor",
+        "stream_frequencies",
+        "stream_probe_estimates",
+        "stream_running_top_k",
+        "stream_windowed_heavy_hitters",
+    ],
 )
 def test_a_crash_changes_no_result(spark, awkward_dir, crash_once, name):
     _, expected = run_sql(awkward_dir, getattr(streams_sql, name.upper()))
     assert_same_rows(getattr(streams, name)(spark, awkward_dir), expected)
 
 
-def test_all_windows_are_revised_when_too_many_to_list(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(leaders, "MAX_LISTED_WINDOWS", 1)
-    _, expected = run_sql(awkward_dir, streams_sql.STREAM_WINDOWED_HEAVY_HITTERS)
-    assert_same_rows(streams.stream_windowed_heavy_hitters(spark, awkward_dir), expected)
+def test_distinct_items_survive_a_crash(spark, tmp_path, crash_once):
+    inbox = Inbox(spark, tmp_path / "in", "port int, item bigint")
+    job = DistinctItems(spark, str(tmp_path / "job"))
+    for rows in ([(1, 5), (1, 6)], [(1, 5), (2, 5)], [(2, 7)]):
+        job.catch_up(inbox.deliver(rows))
+    assert_same_rows(job.totals(), [(1, 3, 2), (2, 2, 2), (None, 5, 3)])
 
 
 def test_a_small_summary_keeps_its_bound_across_a_crash(spark, tmp_path, crash_once):
@@ -139,7 +153,8 @@ def test_batches_are_taken_whole_up_to_the_threshold(spark, tmp_path, threshold,
     job = ThresholdCounter(spark, str(tmp_path / "job"), threshold)
     job.catch_up(Inbox(spark, tmp_path / "in", "batch_no int, line string").deliver(rows))
     assert_same_rows(job.report().drop("port"), [report])
-    assert job.is_done == report[-1]
+    assert job.has_reached == report[-1]
+    assert job.is_done == (report[-1] and report[-2] < 2)
 
 
 def test_counting_goes_on_for_a_port_that_is_still_expected(spark, tmp_path):
@@ -147,7 +162,7 @@ def test_counting_goes_on_for_a_port_that_is_still_expected(spark, tmp_path):
     job = ThresholdCounter(spark, str(tmp_path / "job"), threshold=1, ports=[1, 2])
     job.catch_up(inbox.deliver([(1, 0, "5")]))
     assert not job.is_done
-    job.run_until_done(inbox.deliver([(1, 1, "6"), (2, 1, "7")]), timeout=120)
+    job.run_until_done(inbox.deliver([(1, 1, "6"), (2, 1, "7"), (2, 2, "8")]), timeout=120)
     assert job.is_done and not spark.streams.active
     assert_same_rows(job.frequencies(), [(1, 5, 1), (2, 7, 1)])
 
@@ -167,17 +182,16 @@ def test_probes_may_run_ahead_of_or_behind_the_items(spark, tmp_path):
     assert_same_rows(job.answers.read(), [(10, 3, 1), (12, 2, 2)])
     job.finish()
     job.finish()
-    assert_same_rows(job.answers.read(), [(10, 3, 1), (11, 4, 0), (12, 2, 2)])
+    assert_same_rows(job.answers.read(), [(10, 3, 1), (11, 5, 0), (12, 2, 2)])
 
 
-def test_a_batch_of_updates_that_is_delivered_again_changes_nothing(spark, tmp_path, caplog):
+def test_a_batch_of_updates_that_is_delivered_again_changes_nothing(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "in", UPDATE_SCHEMA)
     job = NetWeights(spark, str(tmp_path / "job"))
     first = [(1, 0, 7, 5), (2, 0, 8, 1), (3, 0, None, 1), (4, 0, 9, None)]
     for rows in (first, first, [(5, 1, 8, -1)]):
         job.catch_up(inbox.deliver(rows))
     assert_same_rows(job.weights.read(), [(7, 5, 0)])
-    assert "ignoring batches [0]" in caplog.text
     quarantined = job.quarantine.read().select("update_id", "reason")
     assert_same_rows(quarantined, [(3, "no_item"), (4, "no_weight")])
 
@@ -201,6 +215,17 @@ def test_compaction_writes_the_live_rows_and_drops_deleted_ones(spark, tmp_path)
     assert_same_rows(table.read(), [(2, 20), (3, 30)])
 
 
+def test_merging_the_newest_parts_keeps_a_deletion_that_hides_an_older_row(spark, tmp_path):
+    job, schema = RunningFrequencies(spark, str(tmp_path)), "key int, value int"
+    table = KeyedTable(job, "table", schema, ["key"], deleted_when="value = 0", max_parts=2)
+    for row in ((1, 1), (2, 2), (3, 3), (1, 0), (4, 4), (5, 5)):
+        with job.transaction():
+            table.write(local_frame(spark, [row], schema))
+    assert_same_rows(spark.read.parquet(f"{table.path}/part=5"), [(1, 0), (4, 4), (5, 5)])
+    assert_same_rows(table.read(), [(2, 2), (3, 3), (4, 4), (5, 5)])
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
+
+
 def test_uncommitted_rows_are_seen_by_their_transaction_alone(spark, tmp_path):
     job = RunningFrequencies(spark, str(tmp_path))
     table = AppendTable(job, "table", "id bigint")
