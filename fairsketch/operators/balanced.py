@@ -3,38 +3,36 @@
 Fair training equalises what groups pay and leaves each point with its nearest center. Here instead
 some points go to a farther center, so that no cluster is dominated by one group.
 
-Spark reduces the points to a summary. A transport plan then says which share of each weighted point
-goes to which cluster, such that all groups spread over the clusters alike, and Spark deals out the
-points by that plan. The proportions hold in expectation however coarse the summary is, even where
-many points share one position.
+Each cluster charges each group a price on top of the distance, and a point divides itself among the
+clusters by what they would cost it. Newton steps find the prices at which all groups spread alike,
+and the centers follow their shares. Every step is one scan that sums over all points.
 """
 
+import warnings
 from collections.abc import Sequence
-from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from numpy.typing import ArrayLike
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fairsketch.functions.pricing import Pricing, Totals
 from fairsketch.functions.vectors import squared_distance
 from fairsketch.operators.audit import cost_measures
-from fairsketch.operators.centers import all_centers, centers_frame
+from fairsketch.operators.centers import all_centers, as_centers, centers_frame
 from fairsketch.operators.moments import PointSet
 from fairsketch.operators.points import A_AND_REST, GroupPair
-from fairsketch.operators.seeding import random_spread
-from fairsketch.operators.summaries import Summary, summarize
-from fairsketch.operators.training import score
-from fairsketch.plans.frames import local_frame
-from fairsketch.plans.joins import broadcast_if_small
+from fairsketch.operators.seeding import init_centers
+from fairsketch.plans.reuse import cached
 from fairsketch.validation import NoPointsError, require_at_least
 
-STARTS = 3
 # How blurred the borders between clusters are, relative to the mean cost, from step to step.
-BLUR_SCHEDULE = np.geomspace(0.5, 0.02, 15)
-MAX_NEWTON_STEPS = 200
-BALANCE_PRECISION = 1e-7
-NEGLIGIBLE_SHARE = 1e-9
+BLUR_SCHEDULE = np.geomspace(0.5, 0.02, 12)
+# The imbalance, as a share of all points, that is left while the centers move and at the end.
+ROUGH_BALANCE, FINAL_BALANCE = 3e-3, 1e-6
+LOT_BITS = 53
 
 
 class BalancedClustering(NamedTuple):
@@ -44,44 +42,46 @@ class BalancedClustering(NamedTuple):
     assignments: DataFrame
 
 
-class _Plan(NamedTuple):
-    mean_cost: float
-    centers: np.ndarray
-    shares: np.ndarray
-
-
 def balanced_kmeans(
     points: DataFrame,
     dimension: int,
     k: int,
     labels: Sequence[str] = ("A",),
-    summary_size: int = 10_000,
+    key: Sequence[str] | None = None,
+    start: ArrayLike | None = None,
     seed: int = 0,
+    max_steps: int = 200,
 ) -> BalancedClustering:
     """Cluster so that each of ``labels``, and the rest, has the same share in every cluster.
 
-    Points on a border are dealt at random, so store the assignments before using them twice.
+    A point on a border goes by a hash of the seed and its ``key`` columns (by default, all). So the
+    shares hold in expectation even where many points have one position, copies stay together, and
+    from given ``start`` centers the result does not depend on the partitioning. If ``max_steps``
+    Newton steps do not balance the clusters, a warning says by how much they miss.
     """
     require_at_least(1, k=k)
     spark, points = points.sparkSession, points.drop("cluster_no", "sq_dist")
-    data = PointSet.of(points, labels, keep=points.drop("features").columns)
-    summary = summarize(data, dimension, summary_size, seed)
-    if len(summary) == 0:
-        raise NoPointsError("there are no points to cluster")
-    summary = _align_groups(summary)
-    plans = [_plan(summary, random_spread(summary, k, (seed, start))) for start in range(STARTS)]
-    _, centers, shares = min(plans, key=lambda plan: plan.mean_cost)
-
+    others = points.drop("features").columns
+    data = PointSet.of(points.dropna(subset="features"), labels, keep=others)
+    aligned, variance = _align_groups(data, dimension)
+    with cached(data.frame.select(aligned.alias("features"), "group_no")) as frame:
+        aligned_data = PointSet(frame, data.group_count)
+        start = init_centers(aligned_data, k, seed) if start is None else as_centers(start)
+        pricing = _fit(aligned_data, start, variance, max_steps)
+
+    @F.arrow_udf("int")
+    def deal(vectors: pa.Array, groups: pa.Array, lots: pa.Array) -> pa.Array:
+        return pricing.deal(vectors, groups, lots)
+
+    hashed = F.xxhash64(F.lit(seed), *(key or points.columns))
+    lot = F.shiftrightunsigned(hashed, 64 - LOT_BITS) / 2.0**LOT_BITS
     assignments = (
-        summary.locate(data.frame)
-        .withColumn("lot", F.rand(seed))
-        .join(_lot_ranges(spark, summary, shares), ["cell", "group_no"])
-        .where((F.col("lot_from") <= F.col("lot")) & (F.col("lot") < F.col("lot_to")))
-        .join(F.broadcast(centers_frame(spark, centers)), "cluster_no")
+        data.frame.withColumn("cluster_no", deal(aligned, "group_no", lot))
+        .join(F.broadcast(centers_frame(spark, pricing.centers)), "cluster_no", "left")
         .withColumn("sq_dist", squared_distance("features", "center", dimension))
         .select(*points.columns, "cluster_no", "sq_dist")
     )
-    return BalancedClustering(centers, assignments)
+    return BalancedClustering(pricing.centers, assignments)
 
 
 def balance_report(
@@ -99,79 +99,64 @@ def balance_report(
     )
 
 
-def _lot_ranges(spark: SparkSession, summary: Summary, shares: np.ndarray) -> DataFrame:
-    """Cut the interval from 0 to 1 of every cell and group into one range per cluster."""
-    shares = np.where(shares < NEGLIGIBLE_SHARE, 0, shares)
-    edges = np.pad(shares.cumsum(axis=0), ((1, 0), (0, 0)))
-    edges /= edges[-1]
-    clusters, rows = shares.nonzero()
-    keys = (summary.cells[rows], summary.groups[rows], clusters)
-    ranges = zip(*keys, edges[clusters, rows], edges[clusters + 1, rows])
-    schema = "cell bigint, group_no int, cluster_no int, lot_from double, lot_to double"
-    return broadcast_if_small(local_frame(spark, ranges, schema), len(rows))
-
-
-def _align_groups(summary: Summary) -> Summary:
-    """Shift every group onto the overall mean.
+def _align_groups(data: PointSet, dimension: int) -> tuple[Column, float]:
+    """The features with every group shifted onto the overall mean, and their variance then.
 
     That changes the cost of all balanced clusterings by the same amount and none of their centers,
     and it keeps the gap between the groups from drowning out the structure within them.
     """
-    (moments,) = summary.measure([summary.positions[:1]])
-    shifts = moments.cluster_means(summary.positions[:1]) - moments.means[0]
-    return replace(summary, positions=summary.positions + shifts[summary.groups])
-
-
-def _plan(summary: Summary, centers: np.ndarray) -> _Plan:
-    """Alternate between balanced shares and the centers that suit them."""
-    members = np.eye(summary.group_count)[summary.groups].T * summary.weights
-    members = members[members.any(axis=1)] / members.sum()
-    prices = np.zeros((len(members), len(centers)))
-    least_cost = 1e-9 * summary.positions.var(axis=0).sum() or 1.0
-    mean_cost = score(summary, centers[:1]).delta / len(centers)
+    if (any_point := data.frame.select("features").first()) is None:
+        raise NoPointsError("there are no points to cluster")
+    anchor = np.array([any_point.features])
+    (moments,) = data.measure([anchor])
+    shifts = (moments.cluster_means(anchor) - moments.means[0]).T.tolist()
+    moved = [F.col("features")[n] + F.lit(shifts[n])[F.col("group_no")] for n in range(dimension)]
+    return F.array(*moved), moments.scatter.sum() / moments.counts.sum()
+
+
+def _fit(data: PointSet, start: np.ndarray, variance: float, max_steps: int) -> Pricing:
+    """Alternate between balancing prices and the centers that suit them, as the borders sharpen."""
+    centers, prices = start, np.zeros((data.group_count, len(start)))
+    mean_cost, least_cost = variance / len(start), 1e-9 * variance or 1.0
     for blur in BLUR_SCHEDULE:
-        costs = np.array([np.square(summary.positions - center).sum(axis=1) for center in centers])
-        unit = blur * max(mean_cost, least_cost)
-        prices, shares = _balancing_prices(costs / unit, prices / unit, members)
-        prices *= unit
-        masses = shares * members.sum(axis=0)
-        mean_cost, sizes = (masses * costs).sum(), masses.sum(axis=1, keepdims=True)
-        centers = np.divide(masses @ summary.positions, sizes, out=centers.copy(), where=sizes > 0)
-    return _Plan(mean_cost, centers, shares)
-
-
-def _balancing_prices(
-    costs: np.ndarray, prices: np.ndarray, members: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Prices per group and cluster at which all groups spread alike, and the shares under them.
-
-    A point's shares are the softmax of minus its cost and its group's price. The prices maximise a
-    concave dual whose gradient is the imbalance, and damped Newton steps find them.
-    """
-    group_of = members.argmax(axis=0)
+        pricing = Pricing(centers, prices, blur * max(mean_cost, least_cost))
+        precision = FINAL_BALANCE if blur == BLUR_SCHEDULE[-1] else ROUGH_BALANCE
+        pricing, totals = _balance(data, pricing, precision, max_steps)
+        sizes = totals.shares.sum(axis=0)[:, None]
+        centers = np.divide(totals.positions, sizes, out=centers.copy(), where=sizes > 0)
+        prices, mean_cost = pricing.prices, totals.cost
+    return pricing
+
+
+def _balance(
+    data: PointSet, pricing: Pricing, precision: float, max_steps: int
+) -> tuple[Pricing, Totals]:
+    """Damped Newton steps on a concave dual, whose gradient is the imbalance of the clusters."""
+    totals, damping = _measure(data, pricing), 1e-3
     # Within a cluster, what one group pays the others receive.
-    to_prices = np.kron(np.eye(len(members)) - members.sum(axis=1), np.eye(len(costs)))
-
-    def evaluate(trial: np.ndarray) -> tuple[float, np.ndarray]:
-        offers = costs + trial[group_of].T
-        odds = np.exp(offers.min(axis=0) - offers)
-        value = (members @ (offers.min(axis=0) - np.log(odds.sum(axis=0)))).sum()
-        return value, odds / odds.sum(axis=0)
-
-    value, shares = evaluate(prices)
-    damping = 1e-3
-    for _ in range(MAX_NEWTON_STEPS):
-        imbalance = (members @ shares.T).ravel() @ to_prices
-        if np.abs(imbalance).max() < BALANCE_PRECISION:
+    transfers = np.eye(data.group_count) - totals.shares.sum(axis=1)
+    to_prices = np.kron(transfers, np.eye(len(pricing.centers)))
+    blocks = np.split(to_prices, data.group_count)
+    steps = 0
+    while np.abs(imbalance := totals.shares.ravel() @ to_prices).max() >= precision:
+        if (steps := steps + 1) > max_steps:
+            missed = f"a cluster is off by {np.abs(imbalance).max():.2g} of all points"
+            warnings.warn(f"balancing did not converge: {missed}", stacklevel=4)
             break
-        curvature = damping * np.eye(prices.size)
-        for weights, block in zip(members, np.split(to_prices, len(members))):
-            curvature += block.T @ (np.diag(shares @ weights) - shares * weights @ shares.T) @ block
-        trial = prices + (to_prices @ np.linalg.solve(curvature, imbalance)).reshape(prices.shape)
-        trial_value, trial_shares = evaluate(trial)
-        if trial_value < value:
+        curvature = damping * np.eye(len(imbalance))
+        for block, shares, overlaps in zip(blocks, totals.shares, totals.overlaps):
+            curvature += block.T @ (np.diag(shares) - overlaps) @ block
+        step = (to_prices @ np.linalg.solve(curvature, imbalance)).reshape(pricing.prices.shape)
+        trial = pricing._replace(prices=pricing.prices + pricing.blur * step)
+        if (trial_totals := _measure(data, trial)).dual < totals.dual:
             damping *= 10
         else:
-            prices, value, shares = trial, trial_value, trial_shares
-            damping = max(damping / 5, 1e-14)
-    return prices, shares
+            pricing, totals, damping = trial, trial_totals, max(damping / 5, 1e-14)
+    return pricing, totals
+
+
+def _measure(data: PointSet, pricing: Pricing) -> Totals:
+    """One scan: each task adds up its points, and Spark adds up the tasks."""
+    per_task = data.frame.mapInArrow(pricing.add_up, "slot bigint, total double")
+    rows = sorted(per_task.groupBy("slot").sum("total").collect())
+    return pricing.read_totals(np.array([total for _, total in rows]))

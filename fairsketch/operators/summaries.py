@@ -5,7 +5,7 @@ cell and group. Nothing is left out: weights, means and scatter account for ever
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,30 +16,25 @@ from fairsketch.functions.center_updates import Moments
 from fairsketch.functions.nearest import find_nearest
 from fairsketch.operators.assignment import assign_clusters
 from fairsketch.operators.moments import PointSet
+from fairsketch.operators.ranking import first_rows
 from fairsketch.validation import NoPointsError, require_at_least
 
 MAX_GRID_DIMENSION = 3
-# A cell that blurs more than this share of all points hides their structure.
-CROWDED_CELL_SHARE = 0.1
-MAX_SAMPLED_CELLS = 3_000
 SAMPLING_PASSES = 2
 CELL_ID_BITS = 60
+# A larger draw is thinned out first, since each task would send the application this many rows.
+MAX_DIRECT_DRAW = 100
 
 
 @dataclass(frozen=True, eq=False)
 class Summary:
-    """One weighted point per occupied cell and group.
+    """One weighted point per occupied cell and group."""
 
-    ``locate`` adds to a DataFrame of points the column ``cell``, with values as in ``cells``.
-    """
-
-    cells: np.ndarray
     groups: np.ndarray
     weights: np.ndarray
     positions: np.ndarray
     scatter: np.ndarray
     group_count: int
-    locate: Callable[[DataFrame], DataFrame]
 
     def __len__(self) -> int:
         return len(self.weights)
@@ -57,44 +52,47 @@ class Summary:
         return Moments.from_totals(centers, totals.reshape(len(centers), self.group_count, -1))
 
 
-def summarize(data: PointSet, dimension: int, max_size: int, seed: int = 0) -> Summary:
+def summarize(
+    data: PointSet, dimension: int, max_size: int, method: str = "grid", seed: int = 0
+) -> Summary:
     """A summary of at most ``max_size`` weighted points.
 
-    A grid is cheapest. Sampled anchors take over in many dimensions, and where so many stray points
-    use up the grid's cells that most of the data is left in a few crowded ones.
+    The ``grid`` is the cheaper ``method``, for up to three dimensions. ``anchors`` suits any.
     """
     require_at_least((1 + SAMPLING_PASSES) * data.group_count, max_size=max_size)
-    if dimension <= MAX_GRID_DIMENSION:
-        grid = grid_summary(data, dimension, max_size)
-        is_crowded = (grid.weights > CROWDED_CELL_SHARE * grid.weights.sum()) & (grid.scatter > 0)
-        if grid.weights[is_crowded].sum() <= grid.weights.sum() / 2:
-            return grid
-    cells = min(max_size // data.group_count, MAX_SAMPLED_CELLS)
-    return sampled_summary(data, (cells - 1) // SAMPLING_PASSES, seed)
+    if method == "anchors":
+        return sampled_summary(data, (max_size // data.group_count - 1) // SAMPLING_PASSES, seed)
+    if method != "grid" or dimension > MAX_GRID_DIMENSION:
+        raise ValueError(f"method must be anchors or, up to {MAX_GRID_DIMENSION} dimensions, grid")
+    return grid_summary(data, dimension, max_size)
 
 
 def grid_summary(data: PointSet, dimension: int, max_size: int) -> Summary:
-    """Summarise on a square grid over the bounding box.
+    """Summarise on a grid whose cells widen with their distance from the middle half of the points.
 
-    The grid is refined only as far as the cells occupied so far prove the result will fit. So the
-    size bound always holds, and far outliers cost a further pass instead of the resolution.
+    Half of the cuts are spaced evenly and half logarithmically, so that both far stray points and
+    the bulk are resolved. The grid is refined for as long as the cells occupied so far prove that
+    the result will fit.
     """
-    axes = range(dimension)
-    bounds = [f"array(min(features[{axis}]), max(features[{axis}]))" for axis in axes]
-    low, high = np.array(data.frame.selectExpr(*bounds).first(), dtype=float).T
-    if np.isnan(low).any():
+    marks = "array(min({0}), max({0})) || percentile_approx({0}, array(0.25, 0.75), 1000)"
+    per_axis = data.frame.selectExpr(*(marks.format(f"features[{n}]") for n in range(dimension)))
+    if None in (found := per_axis.first()):
         return _aggregate_cells(data, F.lit(0), dimension)
-    side = float((high - low).max()) or 1.0
+    low, high, lower_quartile, upper_quartile = np.array(found).T
+    middle = (lower_quartile + upper_quartile) / 2
+    unit = float((upper_quartile - middle).max() or (high - low).max() / max_size or 1)
 
     def finer(bits: int, occupied: int) -> int:
         affordable_halvings = int(math.log2(max_size / occupied) / dimension)
         return min(bits + affordable_halvings, CELL_ID_BITS // dimension)
 
+    reach = float(np.abs(np.array([low, high]) - middle).max() / unit) or 1.0
+    offsets = [(F.col("features")[axis] - mid) / unit for axis, mid in enumerate(middle.tolist())]
+    places = [(2 + x / reach + F.asinh(x) / math.asinh(reach)) / 4 for x in offsets]
     bits = finer(0, data.group_count)
     while True:
-        summary = _aggregate_cells(data, _grid_cell(low, side, bits), dimension)
-        is_detailed = 8 * len(summary) > max_size or not summary.scatter.any()
-        if is_detailed or finer(bits, len(summary)) == bits:
+        summary = _aggregate_cells(data, _grid_cell(places, bits), dimension)
+        if not summary.scatter.any() or finer(bits, len(summary)) == bits:
             return summary
         bits = finer(bits, len(summary))
 
@@ -116,44 +114,39 @@ def sampled_summary(data: PointSet, per_pass: int, seed: int, min_cells: int = 1
         if not drawn:
             break
         anchors, passes = anchors + drawn, passes + 1
-
-    def locate(points: DataFrame) -> DataFrame:
-        located = assign_clusters(points, anchors).drop("sq_dist")
-        return located.withColumnRenamed("cluster_no", "cell")
-
     (moments,) = data.measure([np.array(anchors)])
     occupied = moments.counts.nonzero()
-    return Summary(*occupied, *(part[occupied] for part in moments), data.group_count, locate)
+    return Summary(occupied[1], *(part[occupied] for part in moments), data.group_count)
 
 
 def _draw(points: DataFrame, weight: Column, size: int, seed: tuple[int, int]) -> list[tuple]:
     """The different positions in a weighted sample: the ``size`` earliest exponential clocks."""
     clock = -F.log1p(-F.rand(int(np.random.default_rng(seed).integers(2**31)))) / weight
-    rows = points.select("features", clock.alias("clock")).orderBy("clock").take(size)
-    return sorted({tuple(row.features) for row in rows})
+    clocked = points.select("features", clock.alias("clock"))
+    if size > MAX_DIRECT_DRAW:
+        clocked = clocked.withColumn("relay", F.spark_partition_id() % MAX_DIRECT_DRAW)
+        clocked = first_rows(clocked, ["clock"], size, ["relay"])
+    return sorted({tuple(row.features) for row in clocked.orderBy("clock").take(size)})
 
 
-def _grid_cell(low: np.ndarray, side: float, bits: int) -> Column:
-    """One number for a point's cell in a cube that is cut ``2 ** bits`` times along each axis."""
+def _grid_cell(places: list[Column], bits: int) -> Column:
+    """One number for a cell of the unit cube, cut ``2 ** bits`` times along each axis."""
     cell = F.lit(0).cast("bigint")
-    for axis, start in enumerate(low.tolist()):
-        index = F.floor((F.col("features")[axis] - start) / side * 2**bits)
-        cell = F.shiftleft(cell, bits) + F.least(index, F.lit(2**bits - 1))
+    for place in places:
+        index = F.greatest(F.least(F.floor(place * 2**bits), F.lit(2**bits - 1)), F.lit(0))
+        cell = F.shiftleft(cell, bits) + index
     return cell
 
 
 def _aggregate_cells(data: PointSet, cell: Column, dimension: int) -> Summary:
-    def locate(points: DataFrame) -> DataFrame:
-        return points.withColumn("cell", cell)
-
     coordinates = [F.col("features")[axis] for axis in range(dimension)]
     variance = sum(map(F.var_pop, coordinates))
     table = (
-        locate(data.frame)
-        .groupBy("cell", "group_no")
+        data.frame.dropna(subset="features")
+        .groupBy(cell.alias("cell"), "group_no")
         .agg(F.count("*"), variance * F.count("*"), *map(F.avg, coordinates))
         .toArrow()
         .sort_by([("cell", "ascending"), ("group_no", "ascending")])
     )
-    cells, groups, weights, scatter, *means = (column.to_numpy() for column in table.columns)
-    return Summary(cells, groups, weights, np.array(means).T, scatter, data.group_count, locate)
+    _, groups, weights, scatter, *means = (column.to_numpy() for column in table.columns)
+    return Summary(groups, weights, np.array(means).T, scatter, data.group_count)

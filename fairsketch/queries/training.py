@@ -1,5 +1,6 @@
 """Training standard, fair and balanced centers. Unless noted, group B is everyone outside A."""
 
+import warnings
 from contextlib import suppress
 
 import numpy as np
@@ -169,8 +170,10 @@ def fair_kmeans_multigroup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten rider centers that minimise the cost of the worst served of the groups A to D."""
     tables = Tables(spark, data_dir)
     with training_set(tables.riders(), labels=("A", "B", "C", "D"), rest=False) as data:
-        model = train(data, "minimax", tables.centers("riders_10"), max_iter=50)
+        model = train(data, "minimax", tables.centers("riders_10"), max_iter=200)
         result = score(data, model.centers)
+    if not model.settled:
+        warnings.warn(f"training did not converge in {model.rounds} iterations", stacklevel=2)
     rows = _coordinate_rows(model.centers, result.n, result.phi)
     return local_frame(spark, rows, f"{WIDE_CENTER}, n bigint, phi double")
 
@@ -182,7 +185,9 @@ def balanced_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes, its mean cost ``delta``, and its ``share_b`` next to the city's.
     """
     pickups = Tables(spark, data_dir).pickups().select("pickup_id", "features", "grp")
-    centers, assignments = balanced.balanced_kmeans(pickups, len(CITY_AXES), 8, seed=SEED)
+    centers, assignments = balanced.balanced_kmeans(
+        pickups, len(CITY_AXES), k=8, key=["pickup_id"], seed=SEED
+    )
     assignments = stored(assignments, f"{new_folder(spark, 'districts')}/assignments")
     return with_axes(balanced.balance_report(assignments, centers), CITY_AXES)
 

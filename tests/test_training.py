@@ -6,7 +6,8 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from fairsketch.operators import assignment, keyed_training
+from fairsketch.functions import center_updates
+from fairsketch.operators import assignment, balanced, keyed_training
 from fairsketch.operators.balanced import balance_report, balanced_kmeans
 from fairsketch.operators.clustering import fair_kmeans, kmeans
 from fairsketch.operators.keyed_training import train_per_key
@@ -128,12 +129,12 @@ def test_seeding_repeats_under_the_same_seed(spark):
     assert init_centers(data, 3, seed=4) == pytest.approx(init_centers(data, 3, seed=4), rel=1e-12)
 
 
-@pytest.mark.parametrize("dimension", [1, 2, 6])
-def test_a_summary_accounts_for_all_points_despite_a_far_outlier(spark, dimension):
+@pytest.mark.parametrize(("dimension", "method"), [(1, "grid"), (2, "grid"), (6, "anchors")])
+def test_a_summary_accounts_for_all_points_despite_a_far_outlier(spark, dimension, method):
     positions, labels = blobs(3000, dimension)
     positions[0] = 1e5
     data = PointSet.of(points_frame(spark, positions, labels))
-    summary = summarize(data, dimension, max_size=600)
+    summary = summarize(data, dimension, max_size=600, method=method)
     assert 60 < len(summary) <= 600
     for centers, margin in (([positions[1]], 1e-9), (positions[:6], 0.2)):
         on_summary, on_points = score(summary, centers), score(data, centers)
@@ -149,6 +150,23 @@ def test_a_summary_resolves_the_bulk_among_many_stray_points(spark):
     assert summary.weights.max() < 1000 and (np.abs(summary.positions) < 50).all(axis=1).sum() > 100
 
 
+@pytest.mark.parametrize("reach", [30, 1e4])
+def test_training_on_a_summary_stays_close_despite_stray_points(spark, reach):
+    positions, labels = blobs(3000, 2)
+    positions[:150] = np.random.default_rng(0).uniform(-reach, reach, (150, 2))
+    start, points = positions[-4:], brute.Points(positions, np.array(labels) == "A")
+    summary = summarize(PointSet.of(points_frame(spark, positions, labels)), 2, max_size=1000)
+    exact, rough = brute.train(points, "joint", start, 100)[-1], train(summary, "joint", start, 100)
+    assert brute.group_costs(points, rough.centers)[2] <= 1.1 * brute.group_costs(points, exact)[2]
+
+
+def test_only_its_size_bounds_a_summary_and_its_method_never_switches(spark):
+    data = PointSet.of(points_frame(spark, blobs(6000, 4)[0]), labels=())
+    assert 4000 < len(summarize(data, 4, max_size=4500, method="anchors")) <= 4500
+    with pytest.raises(ValueError, match="anchors"):
+        summarize(data, 4, max_size=4500)
+
+
 def test_rows_without_features_take_no_part_in_training(spark):
     model, result = kmeans(points_frame(spark, [(0,), None, (4,)]), start=[(9,)])
     assert (model.centers.tolist(), result.n) == ([[2]], 2)
@@ -172,6 +190,30 @@ def test_balancing_splits_a_position_that_holds_a_whole_group(spark):
     assert all(row.share_b == pytest.approx(0.5, abs=0.03) for row in rows)
 
 
+def test_balancing_ignores_the_partitioning_and_keeps_copies_together(spark):
+    positions, labels = blobs(3000, 2)
+    points = points_frame(spark, positions, labels)
+    one, other = (
+        balanced_kmeans(rows, 2, k=3, key=["id"], start=positions[:3])
+        for rows in (points.coalesce(1), points.union(points).repartition(3))
+    )
+    assert one.centers == pytest.approx(other.centers)
+    clusters = [set(each.assignments.select("id", "cluster_no").collect()) for each in (one, other)]
+    assert clusters[0] == clusters[1]
+    for row in balance_report(one.assignments, one.centers).collect():
+        assert row.share_b == pytest.approx(row.overall_share_b, abs=0.01)
+
+
+def test_running_out_of_steps_is_reported(spark, monkeypatch):
+    points = points_frame(spark, *blobs(300, 2))
+    monkeypatch.setattr(balanced, "BLUR_SCHEDULE", [0.02])
+    with pytest.warns(UserWarning, match="balancing did not converge"):
+        balanced_kmeans(points, 2, k=3, max_steps=1)
+    monkeypatch.setattr(center_updates, "MINIMAX_TRIALS", 1)
+    with pytest.warns(UserWarning, match="minimax step did not converge"):
+        train(PointSet.of(points), "minimax", [(0, 0)], max_iter=1)
+
+
 def test_keyed_training_holds_when_models_are_too_many_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_VALUES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
