@@ -92,16 +92,19 @@ def _assign_unrolled(
     k, dimension = max(centers.shape for centers in center_sets)
     checked = _checked_vector_sql(dimension)
     # As generator output the coordinates are data rather than code, so every training iteration
-    # reuses one compiled class. Shorter sets repeat their centers, and a repeat never wins a tie.
-    structs = [f"struct({doubles_sql(np.resize(each, k * dimension))})" for each in center_sets]
+    # reuses one compiled class. A set's size tells it which of the distances it can skip.
+    structs = [
+        f"struct({doubles_sql(np.resize(each, k * dimension))}, {len(each)} AS size)"
+        for each in center_sets
+    ]
     model = f"posexplode(array({', '.join(structs)})) AS (set_no, _model)"
     fields = np.reshape([f"_model.col{n + 1}" for n in range(k * dimension)], (k, dimension))
 
     names = [f"_d{cluster}" for cluster in range(k)]
-    distances = [
-        f"{squared_distance_sql(coordinate_names(dimension), center)} AS {name}"
-        for center, name in zip(fields, names)
-    ]
+    distances = [squared_distance_sql(coordinate_names(dimension), center) for center in fields]
+    for cluster in range(min(map(len, center_sets)), k):
+        distances[cluster] = f"if(_model.size > {cluster}, {distances[cluster]}, double('inf'))"
+    distances = [f"{distance} AS {name}" for distance, name in zip(distances, names)]
     winner = " ".join(f"WHEN {name} = _least THEN {cluster}" for cluster, name in enumerate(names))
     match = [f"CASE {winner} END AS cluster_no", "_least AS sq_dist"]
     if runner_up:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from fairsketch.functions.guards import evaluate_once
 from fairsketch.functions.parsing import leading_doubles, starts_with_numbers, trim_padding
 from fairsketch.functions.vectors import is_finite_vector, squared_norm
-from fairsketch.plans.reuse import cached
-from fairsketch.plans.storage import list_names, replacing
+from fairsketch.plans.reuse import cached, stored
+from fairsketch.plans.storage import list_names, new_folder, replacing
 from fairsketch.validation import NoPointsError, require_at_least
 
 OK = "ok"
@@ -49,12 +49,7 @@ def parse_point_lines(lines: DataFrame, dimension: int) -> DataFrame:
 
 def points_from_lines(lines: DataFrame, dimension: int, strict: bool = False) -> DataFrame:
     """The points among the lines. With ``strict``, an invalid line that is not blank fails."""
-    is_point = F.col("status") == OK
-    if strict:
-        failure = F.raise_error(F.format_string("invalid point line (%s): %s", "status", "line"))
-        is_point = F.when(_is_invalid(), failure).otherwise(is_point)
-    points = parse_point_lines(lines, dimension).where(is_point).select("features", "grp")
-    return points.withColumn("sq_norm", squared_norm("features", dimension))
+    return _points_among(parse_point_lines(lines, dimension), dimension, strict)
 
 
 def read_lines(spark: SparkSession, path: str, min_partitions: int = 1) -> DataFrame:
@@ -86,16 +81,17 @@ def read_points(
     """Read point files as ``features``, ``grp`` and ``sq_norm``.
 
     Blank lines are skipped. Other invalid lines fail the read if ``strict``, and are otherwise left
-    out. Given a ``quarantine`` path, they are stored there with file and reason. Leaving out
-    ``dimension`` costs an extra pass.
+    out. Given a ``quarantine`` path, they are stored there with file and reason; the lines are then
+    parsed once, into a table in the shared folder. Leaving out ``dimension`` costs an extra pass.
     """
     lines = read_lines(spark, path, min_partitions)
     if dimension is None:
         dimension = infer_dimension(lines)
+    parsed = parse_point_lines(lines, dimension)
     if quarantine:
-        invalid = parse_point_lines(lines, dimension).where(_is_invalid())
-        invalid.select(*_evidence()).write.parquet(quarantine)
-    return points_from_lines(lines, dimension, strict)
+        parsed = stored(_without_valid_text(parsed), f"{new_folder(spark, 'parsed-lines')}/table")
+        _write_quarantine(parsed, quarantine)
+    return _points_among(parsed, dimension, strict)
 
 
 @contextmanager
@@ -109,11 +105,9 @@ def cached_points(
     """``read_points`` for work that takes many passes: the files are parsed only once."""
     lines = read_lines(spark, path, min_partitions)
     parsed = parse_point_lines(lines, infer_dimension(lines) if dimension is None else dimension)
-    is_point = (F.col("status") == OK).alias("is_point")
-    invalid = F.when(_is_invalid(), F.struct(*_evidence())).alias("invalid")
-    with cached(parsed.select("features", "grp", is_point, invalid)) as kept:
-        kept.dropna(subset="invalid").select("invalid.*").write.parquet(quarantine)
-        yield kept.where("is_point").select("features", "grp")
+    with cached(_without_valid_text(parsed)) as kept:
+        _write_quarantine(kept, quarantine)
+        yield kept.where(F.col("status") == OK).select("features", "grp")
 
 
 def write_points(points: DataFrame, path: str, dimension: int, decimals: int = 4) -> None:
@@ -158,5 +152,20 @@ def _is_invalid() -> Column:
     return ~F.col("status").isin(OK, BLANK)
 
 
-def _evidence() -> list[Column]:
-    return [F.col("file_name"), F.col("line"), F.col("status").alias("reason")]
+def _points_among(parsed: DataFrame, dimension: int, strict: bool) -> DataFrame:
+    is_point = F.col("status") == OK
+    if strict:
+        failure = F.raise_error(F.format_string("invalid point line (%s): %s", "status", "line"))
+        is_point = F.when(_is_invalid(), failure).otherwise(is_point)
+    points = parsed.where(is_point).select("features", "grp")
+    return points.withColumn("sq_norm", squared_norm("features", dimension))
+
+
+def _without_valid_text(parsed: DataFrame) -> DataFrame:
+    evidence = [F.when(_is_invalid(), F.col(name)).alias(name) for name in ("file_name", "line")]
+    return parsed.select("features", "grp", "status", *evidence)
+
+
+def _write_quarantine(parsed: DataFrame, path: str) -> None:
+    invalid = parsed.where(_is_invalid())
+    invalid.select("file_name", "line", F.col("status").alias("reason")).write.parquet(path)
