@@ -37,24 +37,29 @@ def feed_overlap(freqs: DataFrame, sketch: Sketch, feed: str, feeds: Sequence) -
     product among the hash rows of the two Count-Min sketches.
     """
     _require_kind(sketch, COUNT_MIN)
-    # Without feeds, a null one that matches nothing gives the arrays below their type.
-    feeds = sorted(feeds) or [None]
-    by_item = _inner_products(freqs, feed, feeds, "item", "freq", [])
+    freqs = freqs.where(F.col(feed).isin(list(feeds)))
+    by_item = _inner_products(freqs, feed, "item", "freq", [])
     cells = build_sketch(freqs, sketch, [feed], "freq")
-    by_bucket = _inner_products(cells, feed, feeds, "bucket_no", "counter", ["hash_row"])
-
-    names = F.lit(feeds).cast(f"array<{freqs.schema[feed].dataType.simpleString()}>")
-    is_exact, value = F.col("hash_row").isNull(), F.col("product")
+    by_bucket = _inner_products(cells, feed, "bucket_no", "counter", ["hash_row"])
+
+    # A feed with items has a product with itself, which stands in for a 0 with every feed.
+    names = F.lit(list(feeds)).cast(f"array<{freqs.schema[feed].dataType.simpleString()}>")
+    is_own, is_exact, value = F.col("low") == F.col("high"), F.isnull("hash_row"), F.col("product")
+    by_item = by_item.select(
+        "low",
+        F.explode(F.when(is_own, names).otherwise(F.array("high"))).alias("high"),
+        F.when(is_own, 0.0).otherwise(value).alias("product"),
+    )
+    least = F.when(F.count("hash_row") == sketch.depth, F.min(F.when(~is_exact, value)))
     matrix = (
         by_item.unionByName(by_bucket, allowMissingColumns=True)
-        .groupBy(names[F.col("row_no")].alias("low"), names[F.col("column_no")].alias("high"))
+        .groupBy("low", "high")
         .agg(
-            F.min(F.when(is_exact, value)).alias("pairs_exact"),
-            F.min(F.when(~is_exact, value)).alias("pairs_estimate"),
+            F.sum(F.when(is_exact, value)).alias("pairs_exact"),
+            least.otherwise(0.0).alias("pairs_estimate"),
         )
     )
-    # A feed without items has a column of zeros, but no row and so no diagonal entry.
-    has_items = F.max(F.col("low") == F.col("high")).over(Window.partitionBy("high"))
+    has_items = F.max(is_own).over(Window.partitionBy("high"))
     return matrix.withColumn("_kept", has_items).where("_kept AND low < high").drop("_kept")
 
 
@@ -80,24 +85,21 @@ def heavy_changers(items: DataFrame, time: str, sketch: Sketch, k: int) -> DataF
 
 
 def _inner_products(
-    rows: DataFrame, feed: str, feeds: Sequence, index: str, value: str, by: Sequence[str]
+    rows: DataFrame, feed: str, index: str, value: str, by: Sequence[str]
 ) -> DataFrame:
-    """The Gram matrix of the feeds' vectors, as ``row_no``, ``column_no`` and ``product``.
+    """The ``product`` of the vectors of every two feeds ``low <= high`` that share an index.
 
-    Each index becomes one row with a value per feed, and the products are summed as they are
-    formed. No rows are paired up, however many feeds share an index.
+    Only the feeds that have an index are paired at it, and products are summed as they are formed.
     """
-    places = range(len(feeds))
-    entries = [F.sum(F.when(F.col(feed) == name, F.col(value)).otherwise(0.0)) for name in feeds]
-    sums = ", ".join(f"sum(entry * entries[{place}])" for place in places)
+    entry = F.struct(F.col(feed).alias("feed"), F.col(value).cast("double").alias("value"))
+    from_own_on = F.slice("entries", F.col("place") + 1, F.size("entries"))
     return (
         rows.groupBy(*by, index)
-        .agg(F.array(*entries).alias("entries"))
-        .select(*by, "entries", F.posexplode("entries").alias("row_no", "entry"))
-        .where(F.col("entry") != 0)
-        .groupBy(*by, "row_no")
-        .agg(F.expr(f"array({sums}) AS products"))
-        .select(*by, "row_no", F.posexplode("products").alias("column_no", "product"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .select(*by, "entries", F.posexplode("entries").alias("place", "a"))
+        .select(*by, "a", F.explode(from_own_on).alias("b"))
+        .groupBy(*by, F.col("a.feed").alias("low"), F.col("b.feed").alias("high"))
+        .agg(F.sum(F.col("a.value") * F.col("b.value")).alias("product"))
     )
 
 

@@ -11,9 +11,6 @@ from fairsketch.operators.audit import cluster_composition
 from fairsketch.operators.centers import all_centers
 from fairsketch.operators.points import A_AND_REST, GroupPair
 
-# Costs are heavily skewed, so a standard error from fewer points than this is not to be trusted.
-MIN_POINTS_FOR_A_VERDICT = 30
-
 
 def cost_gap_breakdown(
     points: DataFrame, centers: ArrayLike, groups: GroupPair = A_AND_REST
@@ -43,15 +40,17 @@ def gap_confidence(
     by: Sequence[str] = (),
     standard_errors: float = 3.0,
     groups: GroupPair = A_AND_REST,
+    min_points: int = 30,
 ) -> DataFrame:
     """Each key's ``gap`` with its ``standard_error``, to tell unfairness from chance.
 
-    ``worse_grp`` names a group only if both are large enough and the gap exceeds so many standard
-    errors. The gap is null where a group is absent.
+    ``worse_grp`` names a group only if the gap exceeds so many standard errors and both groups have
+    ``min_points``: costs are heavily skewed, so a standard error from few points is not to be
+    trusted. The gap is null where a group is absent.
     """
     costs = [F.when(is_member, F.col("sq_dist")) for is_member in (groups.is_a, groups.is_b)]
     variance = sum(F.try_divide(F.var_samp(cost), F.count(cost)) for cost in costs)
-    is_large = F.least("n_a", "n_b") >= MIN_POINTS_FOR_A_VERDICT
+    is_large = F.least("n_a", "n_b") >= min_points
     is_clear = is_large & (F.abs("gap") > standard_errors * F.col("standard_error"))
     return (
         assign_clusters(points, centers)
