@@ -1,6 +1,7 @@
 """Jobs that generate, cluster and audit point files.
 
-Each writes its tables into subfolders of ``output``, and fails if they exist already.
+Each writes its tables into subfolders of ``output``, and fails if they exist already. Beside a
+report, ``run.json`` records the source and the parameters.
 """
 
 import time
@@ -9,6 +10,7 @@ from collections.abc import Callable
 from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame, SparkSession
 
+from fairsketch.jobs.runs import record_run
 from fairsketch.operators.audit import clustering_audit
 from fairsketch.operators.moments import PointSet, training_set
 from fairsketch.operators.points import A_AND_B
@@ -41,7 +43,7 @@ def run_fairness_audit(
 
     Writes ``quarantine`` (invalid lines), ``centers`` and ``report``, and returns the report.
     """
-    _check_arguments(min_partitions, k, max_iter, seed)
+    run = _parameters(path, min_partitions, k, max_iter, seed)
     quarantine = f"{output}/quarantine"
     with cached_points(spark, path, quarantine, dimension, min_partitions) as points:
         data = PointSet.of(points)
@@ -49,6 +51,9 @@ def run_fairness_audit(
         audit = clustering_audit(points, model.centers, A_AND_B)
         report = stored(audit, f"{output}/report")
     save_center_sets(spark, {"standard": model.centers}, f"{output}/centers")
+    n, phi = report.select("total_n", "phi").first()
+    outcome = {"n": n, "centers": model.centers.tolist(), "phi": phi}
+    record_run(spark, output, job_name="fairness_audit_job", **run, **outcome)
     return report
 
 
@@ -67,11 +72,12 @@ def run_fair_vs_standard(
     Writes ``quarantine`` (invalid lines), ``centers`` and ``report``, and returns the report: one
     row per center of the start and of both methods, with their objectives and running times.
     """
-    _check_arguments(min_partitions, k, max_iter, seed)
+    run = _parameters(path, min_partitions, k, max_iter, seed)
     quarantine = f"{output}/quarantine"
     with cached_points(spark, path, quarantine, dimension, min_partitions) as points:
         data = PointSet.of(points)
-        return _compare_methods(data, init_centers(data, k, seed), max_iter, output)
+        start = init_centers(data, k, seed)
+        return _compare_methods(data, start, output, job_name="fair_vs_standard_job", **run)
 
 
 def run_generator(spark: SparkSession, n: int, k: int, seed: int, output: str) -> DataFrame:
@@ -89,25 +95,35 @@ def run_scale_experiment(
     Writes ``points``, ``centers`` and ``report``; the report is that of ``run_fair_vs_standard``.
     """
     require_at_least(0, max_iter=max_iter)
-    run_generator(spark, n, k, seed, f"{output}/points")
-    with training_set(read_points(spark, f"{output}/points", dimension=2, strict=True)) as data:
-        return _compare_methods(data, blob_centers(k), max_iter, output)
+    path = f"{output}/points"
+    run_generator(spark, n, k, seed, path)
+    run = {"source_path": path, "k": k, "max_rounds": max_iter, "seed": seed}
+    with training_set(read_points(spark, path, dimension=2, strict=True)) as data:
+        return _compare_methods(data, blob_centers(k), output, job_name="scale_experiment", **run)
 
 
-def _check_arguments(min_partitions: int, k: int, max_iter: int, seed: int) -> None:
+def _parameters(path: str, min_partitions: int, k: int, max_iter: int, seed: int) -> dict:
+    """The checked arguments of a job on point files, as its run records them."""
     require_at_least(1, min_partitions=min_partitions, k=k)
     require_at_least(0, max_iter=max_iter, seed=seed)
+    return {
+        "source_path": path,
+        "min_partitions": min_partitions,
+        "k": k,
+        "max_rounds": max_iter,
+        "seed": seed,
+    }
 
 
-def _compare_methods(data: PointSet, start: ArrayLike, max_iter: int, output: str) -> DataFrame:
+def _compare_methods(data: PointSet, start: ArrayLike, output: str, **run) -> DataFrame:
     """The methods run one after the other, on points already cached, so each is timed alone."""
     spark = data.frame.sparkSession
-    center_sets, rows = {}, []
+    center_sets, scores, rows = {}, {}, []
 
     def report(method: str, centers: ArrayLike, rounds: int, train_seconds: float | None) -> None:
         result, score_seconds = _timed(score, data, centers)
         figures = (result.n, *result.group_sizes, result.delta, result.phi)
-        center_sets[method] = centers
+        center_sets[method], scores[method] = centers, result
         rows.extend(
             (method, cluster_no, center, rounds, *figures, train_seconds, score_seconds)
             for cluster_no, center in enumerate(centers)
@@ -115,10 +131,13 @@ def _compare_methods(data: PointSet, start: ArrayLike, max_iter: int, output: st
 
     report("start", start, 0, None)
     for method in ("standard", "fair"):
-        model, seconds = _timed(train, data, method, start, max_iter)
+        model, seconds = _timed(train, data, method, start, run["max_rounds"])
         report(method, model.centers, model.rounds, seconds)
     save_center_sets(spark, center_sets, f"{output}/centers")
-    return stored(local_frame(spark, rows, COMPARISON_SCHEMA).coalesce(1), f"{output}/report")
+    table = stored(local_frame(spark, rows, COMPARISON_SCHEMA).coalesce(1), f"{output}/report")
+    fair = scores["fair"]
+    record_run(spark, output, **run, n=fair.n, centers=center_sets["fair"].tolist(), phi=fair.phi)
+    return table
 
 
 def _timed(work: Callable, *arguments) -> tuple:

@@ -2,10 +2,11 @@
 
 import itertools
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fairsketch.functions.hashing import HashFamily, sketch_pair
+from fairsketch.jobs.runs import record_run
 from fairsketch.operators.frequencies import heavy_hitters
 from fairsketch.operators.sketch_accuracy import summarize_errors, with_errors
 from fairsketch.operators.sketches import build_sketches, with_estimates
@@ -13,6 +14,7 @@ from fairsketch.plans.joins import broadcast_if_small
 from fairsketch.plans.reuse import stored
 from fairsketch.plans.storage import exists
 from fairsketch.sources.item_lines import read_item_stream
+from fairsketch.sources.sketch_store import with_descriptions
 from fairsketch.streaming.threshold import ThresholdCounter
 from fairsketch.validation import require_at_least
 
@@ -39,6 +41,8 @@ class HeavyHitterJob:
         self._pair = sketch_pair(depth, width, family)
         self._k = k
         self._output = output
+        self._source: str | None = None
+        self.results: str | None = None
         self.counter = ThresholdCounter(spark, f"{output}/state", threshold)
 
     def consume(
@@ -52,8 +56,10 @@ class HeavyHitterJob:
 
         A folder ends with the files that it holds now, unless ``follow`` waits for more. Its
         batches are runs of ``files_per_batch`` files if that is given, or else its ``batch_no=``
-        subfolders if it has any, or else whatever is new at each look.
+        subfolders if it has any, or else whatever is new at each look. A subfolder may go on
+        filling until a higher one appears.
         """
+        self._source = source
         lines = read_item_stream(self._spark, source, files_per_batch=files_per_batch).drop("port")
         if files_per_batch:
             lines = lines.drop("batch_no")
@@ -63,20 +69,23 @@ class HeavyHitterJob:
             self.counter.run_until_done(lines, timeout, availableNow=True)
         else:
             self.counter.catch_up(lines)
-        return self.counter.is_done
+        return self.counter.has_reached
 
     def publish(self) -> DataFrame:
         """Write ``sketches``, ``hitters``, ``report`` and ``listing`` into a new ``results-<n>``.
 
         Both sketches are built from the stored counts, so all three cover the same batches. The
-        listing holds at most k items, ordered by item. Returns every heavy hitter with ``listed``
-        and the figures of the report.
+        listing holds at most k items, ordered by item. ``run.json`` records the source and the
+        parameters, and ``results`` names the folder. Returns every heavy hitter with ``listed`` and
+        the figures of the report.
         """
         candidates = (f"{self._output}/results-{number}" for number in itertools.count(1))
         results = next(folder for folder in candidates if not exists(self._spark, folder))
 
         freqs = self.counter.frequencies().drop("port")
-        cells = stored(build_sketches(freqs, self._pair, weight="freq"), f"{results}/sketches")
+        cells = build_sketches(self.counter.taken.read(), self._pair, weight="freq")
+        cells = stored(with_descriptions(cells, self._pair), f"{results}/sketches")
+        cells = cells.select("sketch", "hash_row", "bucket_no", "counter")
         estimated = with_estimates(heavy_hitters(freqs, self._k), cells, self._pair)
         hitters = stored(with_errors(estimated), f"{results}/hitters")
 
@@ -86,13 +95,29 @@ class HeavyHitterJob:
         leaders = counts.orderBy(F.desc("freq"), "item").limit(self._k)
         listing = stored(leaders.orderBy("item"), f"{results}/listing")
 
+        figures = report.first()
+        self._record(results, figures)
+
         listed = broadcast_if_small(listing.selectExpr("item", "true AS listed"), self._k)
-        figures = ("processed", "n_distinct", "n_hitters", "reached", "cm_error", "cs_error")
-        return (
-            counts.join(listed, "item", "left")
-            .fillna(False)
-            .withColumn("report", report.select(F.struct(*figures)).scalar())
-            .select(*counts.columns, "listed", "report.*")
+        names = ("processed", "n_distinct", "n_hitters", "reached", "cm_error", "cs_error")
+        shown = {name: F.lit(figures[name]).cast(report.schema[name].dataType) for name in names}
+        return counts.join(listed, "item", "left").fillna(False).withColumns(shown)
+
+    def _record(self, results: str, figures: Row) -> None:
+        sketch, self.results = self._pair["cm_estimate"], results
+        record_run(
+            self._spark,
+            results,
+            job_name="stream_heavy_hitters",
+            source_path=self._source,
+            k=self._k,
+            threshold=self.counter.threshold,
+            sketch_depth=sketch.depth,
+            sketch_width=sketch.width,
+            family_name=sketch.family.name,
+            n=figures.processed,
+            cm_error=figures.cm_error,
+            cs_error=figures.cs_error,
         )
 
 

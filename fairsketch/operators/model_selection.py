@@ -18,7 +18,6 @@ from fairsketch.operators.points import GroupPair
 from fairsketch.operators.seeding import best_spread, draw_candidates, random_spread
 from fairsketch.operators.training import Model, Score, score_together, train, train_together
 from fairsketch.plans.frames import local_frame
-from fairsketch.plans.joins import join_on_keys
 from fairsketch.validation import NoPointsError, require_at_least
 
 SWEEP_SCHEMA = (
@@ -131,7 +130,8 @@ def own_model_gain(
 
     One joint model is trained where ``is_train`` holds, and each key then continues from it on its
     own training points. ``gain`` is the share of ``phi_shared`` that this saves; a negative one
-    means that the key's model overfits. Keys with points in only one split have no row.
+    means that the key's model overfits. ``n`` counts the held-out points. A key with points in only
+    one split has null for ``gain`` and for each ``phi`` that cannot be measured.
     """
     seen, held_out = points.where(is_train), points.where(~is_train.eqNullSafe(True))
     with training_set(seen, [label_a]) as data:
@@ -141,6 +141,9 @@ def own_model_gain(
     groups = GroupPair(label_a)
     under_shared = objectives(held_out, shared, by, groups).withColumnRenamed("phi", "phi_shared")
     under_own = assign_per_key(held_out, models, by).groupBy(*by).agg(*cost_measures(groups))
-    both = join_on_keys(under_shared, under_own.select(*by, F.col("phi").alias("phi_own")), by)
-    gain = 1 - F.try_divide("phi_own", "phi_shared")
-    return both.select(*by, "n", "phi_shared", "phi_own", gain.alias("gain"))
+    both = under_shared.select(*by, "n", "phi_shared")
+    for part in (under_own.select(*by, F.col("phi").alias("phi_own")), models.select(*by)):
+        both = both.unionByName(part, allowMissingColumns=True)
+    figures = [F.max(name).alias(name) for name in ("n", "phi_shared", "phi_own")]
+    per_key = both.groupBy(*by).agg(*figures).fillna(0, "n")
+    return per_key.withColumn("gain", 1 - F.try_divide("phi_own", "phi_shared"))

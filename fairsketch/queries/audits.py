@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairsketch.operators import assignment, audit, gaps, moments, what_if
+from fairsketch.operators import assignment, audit, gaps, moments, separation, what_if
 from fairsketch.operators.points import A_AND_B, as_points
 from fairsketch.plans.frames import local_frame
 from fairsketch.plans.reuse import stored
@@ -47,6 +47,13 @@ def standard_objective(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.standard_objective(tables.riders(), center_sets)
 
 
+def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well separated the clusters of each rider center set are, for each group."""
+    tables = Tables(spark, data_dir)
+    center_sets = tables.center_sets(F.col("point_table") == "rider_vectors")
+    return separation.cluster_silhouette(tables.riders(), center_sets)
+
+
 def group_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What ten centers cost the riders of every label, odd and null ones included."""
     tables = Tables(spark, data_dir)

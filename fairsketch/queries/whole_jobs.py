@@ -1,13 +1,24 @@
-"""The whole jobs, run on the recorded point files and feeds."""
+"""The whole jobs, run on the recorded point files, feeds and business tables."""
 
 import math
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fairsketch.functions.vectors import is_finite
 from fairsketch.jobs import clustering
 from fairsketch.jobs.heavy_hitters import HeavyHitterJob
+from fairsketch.jobs.model_refresh import ModelRefresh
+from fairsketch.jobs.runs import RunCatalog
+from fairsketch.jobs.segmentation import run_fair_segmentation
+from fairsketch.operators.audit import cost_measures
+from fairsketch.operators.points import as_points
+from fairsketch.plans.frames import local_frame
 from fairsketch.plans.storage import new_folder, scratch_folder
 from fairsketch.queries.tables import (
+    CITY_AXES,
     FILE_AXES,
     PLANE_AXES,
     SKETCH_DEPTH,
@@ -16,9 +27,14 @@ from fairsketch.queries.tables import (
     with_axes,
 )
 from fairsketch.streaming.replay import replay_as_text
+from fairsketch.validation import NoPointsError
 
 SEED = 7
 CLUSTERING = {"min_partitions": 1, "k": 4, "max_iter": 20, "seed": SEED, "dimension": 3}
+SEGMENT_SCHEMA = (
+    "c_custkey bigint, grp string, n_orders bigint, spend double, "
+    "cluster_no int, sq_dist double, phi double"
+)
 
 
 def fairness_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +74,70 @@ def generated_points_experiment(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume all feeds as one text stream up to 80% of its lines, and report the top ten."""
+    return _consume_feeds(Tables(spark, data_dir), new_folder(spark, "heavy-hitters")).publish()
+
+
+def job_run_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep two audits, a comparison and a heavy-hitter run in one store, and list them from it."""
+    tables, catalog = Tables(spark, data_dir), RunCatalog(spark, new_folder(spark, "run-catalog"))
+
+    def on_files(job: Callable, min_partitions: int, output: str) -> str:
+        job(spark, files, output=output, **CLUSTERING | {"min_partitions": min_partitions})
+        return output
+
+    def on_feeds(output: str) -> str:
+        job = _consume_feeds(tables, output)
+        job.publish()
+        return job.results
+
+    with scratch_folder(spark, "point-files") as folder:
+        files = tables.export_point_files(f"{folder}/files")
+        catalog.store(1, partial(on_files, clustering.run_fairness_audit, 1))
+        catalog.store(2, partial(on_files, clustering.run_fairness_audit, 2))
+        catalog.store(3, partial(on_files, clustering.run_fair_vs_standard, 2))
+    catalog.store(4, on_feeds)
+    return catalog.runs().drop("seed", "report_path")
+
+
+def fair_model_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain the hubs every four batches, and deploy those that prove 1% fairer afterwards."""
+    tables, folder = Tables(spark, data_dir), new_folder(spark, "model-refresh")
+    job = ModelRefresh(spark, folder, tables.centers("hubs_now"), period_batches=4)
+    job.advance(tables.pickups())
+    return with_axes(job.history(), CITY_AXES)
+
+
+def fair_segmentation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four customer segments by balance, orders and spend that are fair to the building trade (B).
+
+    Customers without a trade count as B, and orders without a finite price do not count.
+    """
     tables = Tables(spark, data_dir)
-    lines = tables.read("item_lines")
+    orders = (
+        tables.read("orders")
+        .where(is_finite(F.col("o_totalprice")))
+        .groupBy(F.col("o_custkey").alias("c_custkey"))
+        .agg(F.count("*").alias("n_orders"), F.sum("o_totalprice").alias("spend"))
+    )
+    customers = tables.read("customer").join(orders, "c_custkey", "left")
+    features = ["c_acctbal", "n_orders", "spend"]
+    label = F.when(F.col("c_mktsegment") != "BUILDING", "A").otherwise("B")
+    points = as_points(customers.fillna(0, features[1:]), features, label)
+    points = points.select("c_custkey", "grp", *features[1:], "features")
+    output = new_folder(spark, "segments")
+    try:
+        segments = run_fair_segmentation(points, len(features), "c_custkey", 4, 20, output)
+    except NoPointsError:
+        return local_frame(spark, [], SEGMENT_SCHEMA)
+    return segments.withColumn("phi", F.lit(segments.agg(*cost_measures()).first().phi))
+
+
+def _consume_feeds(tables: Tables, output: str) -> HeavyHitterJob:
+    lines, family = tables.read("item_lines"), tables.families()["base"]
     threshold = max(1, math.ceil(lines.count() * 4 / 5))
-    output, family = new_folder(spark, "heavy-hitters"), tables.families()["base"]
-    job = HeavyHitterJob(spark, threshold, SKETCH_DEPTH, SKETCH_WIDTH, 10, output, family)
+    job = HeavyHitterJob(tables.spark, threshold, SKETCH_DEPTH, SKETCH_WIDTH, 10, output, family)
     for folder in replay_as_text(lines):
-        if job.consume(folder):
+        job.consume(folder)
+        if job.counter.is_done:
             break
-    return job.publish()
+    return job

@@ -1,6 +1,6 @@
 """Stored sketches that can be rolled up later, without the items they were built from."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,13 +24,16 @@ def store_sketches(
 ) -> None:
     """Build the sketches for each key and store their cells, marked with shape and hash family."""
     named = {f"sketch_{number}": sketch for number, sketch in enumerate(sketches)}
+    with_descriptions(build_sketches(items, named, by), named).drop("sketch").write.parquet(path)
+
+
+def with_descriptions(cells: DataFrame, sketches: Mapping[str, Sketch]) -> DataFrame:
+    """Mark the cells of named sketches with what ``merge_sketches`` needs to know about them."""
     rows = [
         (name, s.kind, s.depth, s.width, s.family.name, s.family.prime, s.fingerprint)
-        for name, s in named.items()
+        for name, s in sketches.items()
     ]
-    descriptions = local_frame(items.sparkSession, rows, DESCRIPTION_SCHEMA)
-    cells = build_sketches(items, named, by).join(descriptions, "sketch")
-    cells.drop("sketch").write.parquet(path)
+    return cells.join(local_frame(cells.sparkSession, rows, DESCRIPTION_SCHEMA), "sketch")
 
 
 def load_sketches(spark: SparkSession, *paths: str) -> DataFrame:

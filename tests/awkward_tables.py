@@ -39,6 +39,7 @@ def write_awkward_tables(sample: Path, folder: Path) -> str:
         "pickups": _pickups,
         "rider_vectors": _rider_vectors,
         "customer": _customers,
+        "orders": _orders,
         "lineitem": _line_items,
     }
     for name, build in builders.items():
@@ -125,6 +126,12 @@ def _customers(draws):
     return [(key, "made up", *place, draws.choice(trades)) for key, place in enumerate(places)]
 
 
+def _orders(draws):
+    prices = [None, math.nan, math.inf, -5.0, *(draws.uniform(1, 9999) for _ in range(80))]
+    customers = [None, 999, *range(25), *[7] * 10]
+    return [(key, draws.choice(customers), "O", price) for key, price in enumerate(prices)]
+
+
 def _line_items(draws):
     amounts = [(2.0, 1500.5)] * 2 + [(None, 1.0), (1.0, math.nan), (math.inf, 1.0), (0.0, -3.0)]
     return [(1, 1, 1, 1, *amount, 0.0, 0.0, draws.choice(["A", None])) for amount in amounts]

@@ -1,16 +1,24 @@
 """The whole jobs, run from the command line."""
 
+import json
 import os
 from pathlib import Path
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fairsketch.cli import main
 from fairsketch.jobs.clustering import run_fair_vs_standard, run_fairness_audit, run_generator
-from fairsketch.jobs.heavy_hitters import run_heavy_hitters
+from fairsketch.jobs.heavy_hitters import HeavyHitterJob, run_heavy_hitters
+from fairsketch.jobs.model_refresh import ModelRefresh
+from fairsketch.jobs.runs import RunCatalog, record_run
+from fairsketch.jobs.segmentation import run_fair_segmentation
 from fairsketch.sources.center_sets import load_centers
 from fairsketch.sources.point_files import read_points
+from fairsketch.sources.sketch_store import load_sketches, merge_sketches
 from fairsketch.validation import NoPointsError
+from tests.builders import blobs, points_frame
 from tests.comparing import assert_same_rows
 
 
@@ -33,6 +41,9 @@ def test_audit_writes_report_centers_and_quarantine(spark, point_file, output):
     assert len(load_centers(spark, f"{output}/centers", "standard")) == 2
     quarantined = spark.read.parquet(f"{output}/quarantine")
     assert_same_rows(quarantined, [("points.csv", "4,oops,B", "bad_number")])
+    run = json.loads(Path(output, "run.json").read_text())
+    asked = {"source_path": point_file, "min_partitions": 2, "k": 4, "max_rounds": 20}
+    assert run.items() >= asked.items()
 
 
 def test_compare_shows_the_fair_gain_and_times_both_methods(spark, point_file, output):
@@ -76,6 +87,23 @@ def test_heavy_hitters_resume_and_write_report_and_listing(spark, tmp_path, outp
     assert spark.read.parquet(f"{output}/results-2/listing").collect() == [(1, 6, 7), (2, 4, 4)]
     assert spark.read.parquet(f"{output}/state/quarantine").first().line == "oops"
 
+    run = json.loads(Path(output, "results-2", "run.json").read_text())
+    asked = {"source_path": str(source), "threshold": 13, "sketch_depth": 2, "sketch_width": 4}
+    assert run.items() >= asked.items()
+    both = load_sketches(spark, *(f"{output}/results-{number}/sketches" for number in (1, 2)))
+    merged = merge_sketches(both).where("sketch_kind = 'count_min'")
+    assert_same_rows(merged.groupBy("hash_row").sum("counter"), [(0, 12 + 17), (1, 12 + 17)])
+
+
+def test_heavy_hitters_count_a_batch_folder_that_is_still_filling(spark, tmp_path, output):
+    batch = tmp_path / "in" / "batch_no=0"
+    batch.mkdir(parents=True)
+    job = HeavyHitterJob(spark, threshold=2, depth=2, width=4, k=1, output=output)
+    for name, text in (("first.txt", "1\n2\n"), ("second.txt", "9\n9\n9\n")):
+        (batch / name).write_text(text)
+        assert job.consume(str(batch.parent))
+    assert_same_rows(job.publish().select("item", "freq", "processed"), [(9, 3, 5)])
+
 
 def test_heavy_hitters_leave_later_files_unread(spark, tmp_path, output):
     (tmp_path / "in").mkdir()
@@ -102,6 +130,40 @@ def test_heavy_hitters_refuse_numbers_below_one(spark, output, numbers):
         main(["heavy-hitters", "unused", *map(str, numbers), "--output", output])
 
 
+def test_a_run_enters_the_catalog_once_and_only_when_it_has_finished(spark, output):
+    def finishing(k):
+        return lambda folder: record_run(spark, folder, job_name="made up", k=k) or folder
+
+    catalog = RunCatalog(spark, output)
+    with pytest.raises(ZeroDivisionError):
+        catalog.store(1, lambda folder: 1 / 0)
+    assert catalog.runs().isEmpty()
+    for run_no, k in ((1, 10), (2, 20), (1, 30)):
+        catalog.store(run_no, finishing(k))
+    runs = RunCatalog(spark, output).runs().select("run_no", "k", "phi")
+    assert_same_rows(runs, [(1, 10, None), (2, 20, None)])
+
+
+def test_a_model_refresh_promotes_a_fairer_candidate_and_repeats_no_period(spark, output):
+    points = points_frame(spark, [(0,), (4,)] * 3, "AB" * 3).withColumn("batch_no", F.col("id") * 2)
+    for arrived in (points.where("batch_no < 4"), points, points):
+        job = ModelRefresh(spark, output, deployed=[(10,)], period_batches=4)
+        job.advance(arrived)
+    expected = [(0, 0, [10], 100, None, False), (1, 1, [2], 100, 4, True), (2, 1, [2], 4, 4, False)]
+    assert_same_rows(job.history().drop("cluster_no", "n"), expected)
+    assert job.live_centers.tolist() == [[2]]
+
+
+def test_segments_depend_on_no_unit_and_on_no_constant_feature(spark, output):
+    positions, labels = blobs(200, 2)
+    converted = np.column_stack([positions * [1000, 0.01] + 5, np.full(200, 0.1)])
+    one, other = (
+        run_fair_segmentation(points_frame(spark, x, labels), n, "id", 3, 3, f"{output}/{n}")
+        for x, n in ((positions, 2), (converted, 3))
+    )
+    assert_same_rows(one, other.collect())
+
+
 def test_an_analysis_is_listed_and_run_by_name(spark, awkward_dir, output, capsys):
     with pytest.raises(SystemExit):
         main(["analysis", "--help"])

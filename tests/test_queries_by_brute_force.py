@@ -1,5 +1,6 @@
 """The analyses without SQL: against brute force, or against the bounds that they promise."""
 
+import json
 import math
 import re
 from collections import Counter, defaultdict
@@ -15,6 +16,7 @@ from fairsketch.queries import (
     tables_sql,
     training,
     whole_jobs,
+    whole_jobs_sql,
 )
 from tests import brute_force as brute
 from tests.comparing import assert_same_rows, run_sql
@@ -168,6 +170,10 @@ def test_fleet_model_gain(rows, data_dir):
         later = points.take(~is_train & (fleets == fleet))
         phi_shared, phi_own = (brute.group_costs(later, centers)[2] for centers in (shared, own))
         expected.append((fleet, sum(later.sizes), phi_shared, phi_own, 1 - phi_own / phi_shared))
+    for fleet in set(fleets[is_train]) ^ set(fleets[~is_train]):
+        later = points.take(~is_train & (fleets == fleet))
+        phi_shared = brute.group_costs(later, shared)[2] if sum(later.sizes) else None
+        expected.append((fleet, sum(later.sizes), phi_shared, None, None))
     assert_same_rows(rows, expected)
 
 
@@ -319,6 +325,75 @@ def test_generated_points_experiment(rows):
         assert centers == pytest.approx(np.array([(10, 0), (0, 10), (-10, 0), (0, -10)]), abs=2)
 
 
+@rows_of(whole_jobs.job_run_catalog)
+@on_sample_only
+def test_job_run_catalog(rows, data_dir):
+    *clusterings, stream = sorted(rows)
+    points = brute.file_points(data_dir)
+    assert [(row.run_no, row.job_name, row.min_partitions) for row in clusterings] == [
+        (1, "fairness_audit_job", 1),
+        (2, "fairness_audit_job", 2),
+        (3, "fair_vs_standard_job", 2),
+    ]
+    for row in clusterings:
+        assert (row.k, row.max_rounds, row.threshold, row.n) == (4, 20, None, sum(points.sizes))
+        assert np.shape(json.loads(row.centers)) == (4, 3)
+    fair = clusterings[-1]
+    assert fair.phi == pytest.approx(brute.group_costs(points, json.loads(fair.centers))[2])
+    sql = f"SELECT processed, cm_error, cs_error FROM ({whole_jobs_sql.STREAM_HEAVY_HITTERS})"
+    assert_same_rows([(stream.n, stream.cm_error, stream.cs_error)], run_sql(data_dir, sql)[1][:1])
+    assert (stream.k, stream.sketch_depth, stream.sketch_width) == (10, 5, 512)
+    assert stream.family_name == "base" and all(row.source_path for row in rows)
+
+
+@rows_of(whole_jobs.fair_model_refresh_job)
+def test_fair_model_refresh_job(rows, data_dir):
+    points, batches = brute.load(data_dir, tables_sql.PICKUP_POINTS, "batch_no")
+    live, candidate, version, expected = brute.centers(data_dir, "hubs_now"), None, 0, []
+    for period in sorted(set(batches // 4)):
+        own = points.take(batches // 4 == period)
+        live_phi = brute.group_costs(own, live)[2]
+        candidate_phi = None if candidate is None else brute.group_costs(own, candidate)[2]
+        if promoted := candidate is not None and candidate_phi < 0.99 * live_phi:
+            live, version = candidate, version + 1
+        candidate = brute.train(own, "fair", live, 10)[-1]
+        for cluster, *rest in center_rows(live, sum(own.sizes), live_phi, candidate_phi, promoted):
+            expected.append((period, cluster, version, *rest))
+    assert_same_rows(rows, expected)
+
+
+@rows_of(whole_jobs.fair_segmentation_job)
+def test_fair_segmentation_job(rows, data_dir):
+    sql = """SELECT c_custkey, if(c_mktsegment <> 'BUILDING', 'A', 'B'), count(o_totalprice),
+        coalesce(sum(o_totalprice), 0), c_acctbal
+    FROM customer LEFT JOIN orders ON o_custkey = c_custkey AND isfinite(o_totalprice)
+    WHERE isfinite(c_acctbal) GROUP BY ALL ORDER BY 1"""
+    customers = run_sql(data_dir, sql)[1]
+    raw, is_a = np.array([row[2:] for row in customers]), [row[1] == "A" for row in customers]
+    points = brute.Points((raw - raw.mean(axis=0)) / raw.std(axis=0), np.array(is_a))
+    centers = brute.train(points, "fair", points.positions[:4], 20)[-1]
+    phi, matches = brute.group_costs(points, centers)[2], brute.assign(points.positions, centers)
+    assert_same_rows(rows, [(*row[:4], *match, phi) for row, *match in zip(customers, *matches)])
+
+
+@rows_of(audits.cluster_silhouette)
+def test_cluster_silhouette(rows, data_dir):
+    points, expected = brute.riders(data_dir), []
+    distances = np.square(points.positions[:, None] - points.positions).sum(axis=2)
+    for name in ("riders_10", "riders_40", "riders_128"):
+        clusters, _ = brute.assign(points.positions, brute.centers(data_dir, name))
+        values = np.zeros(len(clusters))
+        for point, own in enumerate(clusters):
+            to_others = [distances[point, clusters == c].mean() for c in set(clusters) - {own}]
+            if to_others and (companions := (clusters == own).sum() - 1):
+                u, v = distances[point, clusters == own].sum() / companions, min(to_others)
+                values[point] = (v - u) / max(u, v)
+        for cluster, is_a in set(zip(clusters, points.is_a)):
+            own = values[(clusters == cluster) & (points.is_a == is_a)]
+            expected.append((name, cluster, "BA"[int(is_a)], len(own), own.mean(), values.mean()))
+    assert_same_rows(rows, expected)
+
+
 @rows_of(point_data.write_points)
 def test_write_points(rows, data_dir):
     points = brute.pickups(data_dir)
