@@ -157,11 +157,13 @@ def near_duplicates(
         sketches = save(texts.mapInArrow(similarity.sketch_texts, SKETCH))
         distinct, copy_links = _collapse_equal_sets(sketches, save)
         members = _bucket_members(distinct, sketch, save)
+        member_ids = broadcast_if_few(save(members.select("doc_id").distinct()))
+        member_texts = save(texts.join(member_ids, "doc_id", "semi"))
 
         def confirmed(seats: DataFrame) -> DataFrame:
             sketched = seats.join(distinct, "doc_id")
             likely = save(_by_tile(sketched).mapInArrow(similarity.screen, SEAT))
-            with_texts = texts.join(broadcast_if_few(likely), "doc_id")
+            with_texts = member_texts.join(broadcast_if_few(likely), "doc_id")
             return _by_tile(with_texts).mapInArrow(similarity.verify, "a long, b long")
 
         links = save(copy_links.union(confirmed(_seats_with_leaders(members, tile_side))))
