@@ -2,12 +2,15 @@
 
 The first pass adds each text's hash to a blocked counting Bloom filter. A block is one 64-bit
 word of small counters, so adding is a ``sum`` that Spark combines before the shuffle, and a text
-with a billion copies costs one row per task. Only counters that reached two are kept.
+with a billion copies costs one row per task. The counters that reached two become single bits, and
+are folded into a filter of bounded size for every executor.
 
-The second pass probes those. A row that misses is unique and passes straight through; the others,
-the true copies and about 1% of the rest, are grouped by their SHA-256.
+The second pass probes it. A row that misses is unique and passes straight through; the others, the
+true copies and about 1% of the rest, are grouped by their SHA-256. Beyond some ten million repeated
+texts the filter stops growing and that share rises, which costs time but changes no result.
 """
 
+import math
 from functools import reduce
 from operator import add, and_
 
@@ -23,12 +26,16 @@ LOWEST_BITS = [
     sum(1 << (section * SECTION_BITS + counter * COUNTER_BITS) for counter in range(COUNTERS))
     for section in range(SECTIONS)
 ]
+# At one bit per counter, a word has room for as many blocks as a counter has bits.
+WORDS_PER_PAGE = 16
+BLOCKS_PER_PAGE = WORDS_PER_PAGE * COUNTER_BITS
+MAX_FILTER_BYTES = 64_000_000
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row per input row: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
-    Whole texts are compared as they stand, null as empty. Of equal texts exactly one row is kept:
+    Texts of any length are compared whole, null as empty. Of equal texts exactly one row is kept:
     one with the largest ``doc_id``, where null is the smallest. Repeated rows count as copies.
     Other columns are ignored, and no rows give no rows.
     """
@@ -72,11 +79,26 @@ def split_by_filter(hashed: DataFrame, n_rows: int) -> tuple[DataFrame, DataFram
     placed = hashed.withColumns(
         {"block": F.pmod(F.xxhash64("text_sha256"), F.lit(max(n_rows, 1))), "ones": _ones()}
     )
-    probed = lookup(placed, saved(_seen_twice(placed), "bloom-filter"), ["block"], "block_rows")
-    hit = F.col("twice").bitwiseAND(F.col("ones")).eqNullSafe(F.col("ones"))
+    repeated = saved(_seen_twice(placed), "bloom-filter")
+    pages = math.ceil((2 * repeated.count() + 1) / BLOCKS_PER_PAGE)
+    pages = min(pages, MAX_FILTER_BYTES // (8 * WORDS_PER_PAGE))
+    words = [F.bit_or(F.when(F.col("word") == n, F.col("bits"))) for n in range(WORDS_PER_PAGE)]
+    bloom = _folded(repeated, "twice", pages).groupBy("page").agg(F.array(*words).alias("words"))
+    probed = _folded(placed, "ones", pages).join(F.broadcast(bloom), "page", "left")
+    hit = F.expr("words[word] & bits <=> bits")
     return probed.where(~hit).select(hashed.columns), probed.where(hit).select(hashed.columns)
 
 
+def _folded(blocks: DataFrame, bits: str, pages: int) -> DataFrame:
+    """The ``page``, ``word`` and ``bits`` that a block's bits have in a filter of so many pages."""
+    return blocks.selectExpr(
+        "*",
+        f"block div {BLOCKS_PER_PAGE} % {pages} AS page",
+        f"int(block div {COUNTER_BITS} % {WORDS_PER_PAGE}) AS word",
+        f"shiftleft({bits}, int(block % {COUNTER_BITS})) AS bits",
+    )
+
+
 def _ones() -> Column:
     """A block in which the counters of the row's hash are one and all others zero."""
 
@@ -101,5 +123,4 @@ def _seen_twice(placed: DataFrame) -> DataFrame:
         reduce(lambda a, b: a.bitwiseOR(b), upper_bits).bitwiseAND(every_counter),
     ).otherwise(every_counter)
     in_each_section = [F.col("twice").bitwiseAND(F.lit(bits)) != 0 for bits in LOWEST_BITS]
-    filled = blocks.select("block", "block_rows", twice.alias("twice"))
-    return filled.where(reduce(and_, in_each_section))
+    return blocks.select("block", twice.alias("twice")).where(reduce(and_, in_each_section))
