@@ -43,7 +43,11 @@ class TextClassifier(ABC):
         return F.arrow_udf(score_batch, "double")(whole_text())
 
     def classify(self, docs: DataFrame) -> DataFrame:
-        """Every row, with ``score`` and ``predicted`` added or, if they exist, replaced."""
+        """Every row, with ``score`` and ``predicted`` added or, if they exist, replaced.
+
+        Only the text counts, so repeated rows score alike and other columns, null or not, pass
+        through. A score of exactly one half predicts 1, and no rows give no rows.
+        """
         predicted = (F.col("score") >= DECISION_THRESHOLD).cast("int")
         return docs.withColumn("score", self.score()).withColumn("predicted", predicted)
 

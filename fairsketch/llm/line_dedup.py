@@ -36,9 +36,9 @@ def line_keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -
     points or more that is in ``min_docs`` documents or more stays only in the largest ``doc_id``,
     as often as it occurs there. ``decode_bitmap`` reads a bitmap.
 
-    A null or empty text is one empty line. Rows that share a ``doc_id`` count as one document, and
-    ``text_hash`` tells their texts apart. Null is the smallest id. Other columns are ignored, and
-    no rows give no rows.
+    Texts and lines may be of any length, and a null or empty text is one empty line. Rows that
+    share a ``doc_id`` count as one document, and ``text_hash`` tells their texts apart. Null is the
+    smallest id. Other columns are ignored, and no rows give no rows.
     """
     require_at_least(1, min_docs=min_docs)
     order = ["high", "low", F.desc_nulls_last("doc_id"), "position"]

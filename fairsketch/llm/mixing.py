@@ -58,9 +58,9 @@ def plan_mix(
     source misses its target by at most half a document. Mixes of one seed are nested: a larger
     budget takes all that a smaller one does.
 
-    Null is a source like any other. A null size counts as 0, and so does a null or negative
-    weight. Rows of one source and ``doc_id``, null included, are drawn together. Other columns are
-    ignored, and no rows give no rows.
+    Null is a source like any other. Texts of any length are counted whole; a null text or size
+    counts as 0, and so does a null or negative weight. Rows of one source and ``doc_id``, null
+    included, are drawn together. Other columns are ignored, and no rows give no rows.
     """
     if budget_share < 0 or max_epochs <= 0:
         raise ValueError("budget_share must not be negative, and max_epochs must be positive")

@@ -42,8 +42,8 @@ def format_transcripts(
     Nothing is dropped but exact repeats of a row. Whatever is wrong is listed in ``problems``, and
     the message stays: the first call and the first result of an id are linked, and any other result
     keeps its own turn. Messages that tie on a turn are ordered by their JSON. A message with a null
-    ``conv_id`` or ``turn`` is linked with nothing and is a record of its own. Null text counts as
-    empty, other columns are ignored, and no rows give no rows.
+    ``conv_id`` or ``turn`` is linked with nothing and is a record of its own. Texts are kept
+    whole, null as empty. Other columns are ignored, and no rows give no rows.
     """
     require_at_least(1, turns_per_record=turns_per_record)
     for schema in tools.values():
