@@ -33,7 +33,7 @@ class Progress(NamedTuple):
     open_batch_no: int | None = None
 
 
-class _Verdict(NamedTuple):
+class _Ruling(NamedTuple):
     """A port's batch that is taken or, with a ``refusal``, quarantined."""
 
     port: int
@@ -42,7 +42,7 @@ class _Verdict(NamedTuple):
     n_refused: int
 
 
-_VERDICT = "port int, batch_no int, refusal string, n_refused bigint"
+_RULING = "port int, batch_no int, refusal string, n_refused bigint"
 
 
 class ThresholdCounter(StreamJob):
@@ -79,13 +79,13 @@ class ThresholdCounter(StreamJob):
         with cached(with_batch_no(batch, state).select(*keys, "item", "line")) as lines:
             sizes = lines.groupBy(*keys).agg(F.count("item"), F.count("line"))
             sizes = collect_bounded(sizes, MAX_PORT_BATCHES_AT_ONCE, "batches of ports")
-            if not (verdicts := self._judge(sizes, state, "batch_no" in batch.columns)):
+            if not (rulings := self._advance(sizes, state, "batch_no" in batch.columns)):
                 return
-            frame = broadcast_if_small(local_frame(self.spark, verdicts, _VERDICT), len(verdicts))
+            frame = broadcast_if_small(local_frame(self.spark, rulings, _RULING), len(rulings))
             judged = join_on_keys(lines, frame, keys)
             is_taken = F.col("item").isNotNull() & F.col("refusal").isNull()
             self.taken.write(item_frequencies(judged.where(is_taken), keys))
-            if any(verdict.n_refused for verdict in verdicts):
+            if any(ruling.n_refused for ruling in rulings):
                 self._quarantine(judged.where(~is_taken))
 
     @property
@@ -121,22 +121,22 @@ class ThresholdCounter(StreamJob):
         totals = join_on_keys(totals, self._last_batches(), ["port"])
         return totals.withColumn("reached", F.col("processed") >= self.threshold)
 
-    def _judge(self, sizes: list[Row], state: Entry, may_go_on: bool) -> list[_Verdict]:
-        """Advance each port through its batches; those past its threshold get no verdict."""
-        progress, verdicts = self._progress(), []
+    def _advance(self, sizes: list[Row], state: Entry, may_go_on: bool) -> list[_Ruling]:
+        """Advance each port through its batches; those past its threshold get no ruling."""
+        progress, rulings = self._progress(), []
         for port, batch_no, n_items, n_malformed in sorted(sizes, key=lambda s: s.batch_no or 0):
             own = progress.get(port, Progress(port))
             if reason := refusal(batch_no, own.open_batch_no):
                 if not self._is_past(own, batch_no):
-                    verdicts.append(_Verdict(port, batch_no, reason, n_items + n_malformed))
+                    rulings.append(_Ruling(port, batch_no, reason, n_items + n_malformed))
                 continue
             if not self._is_past(own, batch_no):
-                verdicts.append(_Verdict(port, batch_no, None, n_malformed))
+                rulings.append(_Ruling(port, batch_no, None, n_malformed))
                 if n_items:
                     own = Progress(port, own.processed + n_items, batch_no)
             progress[port] = own._replace(open_batch_no=batch_no if may_go_on else batch_no + 1)
         state["ports"] = list(progress.values())
-        return verdicts
+        return rulings
 
     def _is_past(self, port: Progress, batch_no: int | None) -> bool:
         is_full = port.processed >= self.threshold
