@@ -141,7 +141,7 @@ class _Reading:
         self._text_ends = offsets[self.text_of_window + 1]
 
     def logits(self) -> np.ndarray:
-        """The network's verdict on every window."""
+        """The network's log-odds for every window."""
         return self._per_window(self._model.network.logits)
 
     def strongest_inputs(self) -> np.ndarray:
