@@ -8,7 +8,7 @@ ever fewer groups, up a tree whose tasks all stay within a fixed number of items
 import math
 from bisect import bisect_left, insort
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fairsketch.llm.ragged import Ragged, ranges
 from fairsketch.llm.tables import Save, ids_and_texts, saved, workspace
-from fairsketch.llm.tokenizing import Encoder, read_tokenizer
+from fairsketch.llm.tokenizing import Encoder, encoder_per_worker
 from fairsketch.llm.words import binary_array, text_chunks
 from fairsketch.validation import require_at_least
 
@@ -53,8 +53,8 @@ def pack_documents(
     """
     require_at_least(1, capacity=capacity)
     require_at_least(2, fan_in=fan_in, group_size=group_size)
-    new_encoder = partial(Encoder, read_tokenizer(tokenizer_path), end_id)
-    pack = partial(_pack_partition, new_encoder=new_encoder, capacity=capacity)
+    encoder = encoder_per_worker(docs.sparkSession, tokenizer_path, end_id)
+    pack = partial(_pack_partition, encoder=encoder, capacity=capacity)
     pieces = saved(ids_and_texts(docs).mapInArrow(pack, f"{PIECE}, fill long"), "packed-pieces")
 
     least_fill = math.ceil(nearly_full * capacity)
@@ -105,10 +105,10 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray,
 
 
 def _pack_partition(
-    batches: Iterator[pa.RecordBatch], new_encoder: partial, capacity: int
+    batches: Iterator[pa.RecordBatch], encoder: Callable[[], Encoder], capacity: int
 ) -> Iterator[pa.RecordBatch]:
     next_id = TaskContext.get().partitionId() * BINS_PER_PARTITION
-    for pieces in _piece_tables(batches, new_encoder, capacity):
+    for pieces in _piece_tables(batches, encoder, capacity):
         firsts, offsets, fills = best_fit(pieces["length"].to_numpy(), capacity)
         placement = {"sequence_id": next_id + firsts, "offset": offsets, "fill": fills}
         yield from pa.table(dict(zip(pieces.column_names, pieces.columns)) | placement).to_batches()
@@ -116,13 +116,12 @@ def _pack_partition(
 
 
 def _piece_tables(
-    batches: Iterator[pa.RecordBatch], new_encoder: partial, capacity: int
+    batches: Iterator[pa.RecordBatch], encoder: Callable[[], Encoder], capacity: int
 ) -> Iterator[pa.Table]:
     """The pieces of a partition's documents, about ``LOCAL_TOKENS`` tokens at a time."""
-    encoder, held, tokens = None, [], 0
+    held, tokens = [], 0
     for chunk in text_chunks(batches):
-        encoder = encoder or new_encoder()
-        ids = encoder.encode(chunk["text"])
+        ids = encoder().encode(chunk["text"])
         held.append(_cut(chunk["doc_id"], ids, capacity))
         tokens += len(ids.values)
         if tokens >= LOCAL_TOKENS:

@@ -14,7 +14,7 @@ and Spark commits only the manifest rows of the attempt that succeeded, so retri
 
 import os
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import chain
 from urllib.parse import urlparse
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from fairsketch.llm.ragged import Ragged
 from fairsketch.llm.tables import ids_and_texts
-from fairsketch.llm.tokenizing import Encoder, read_tokenizer
+from fairsketch.llm.tokenizing import Encoder, encoder_per_worker
 from fairsketch.llm.words import binary_array, text_chunks
 from fairsketch.plans.reuse import stored
 from fairsketch.validation import require_at_least
@@ -52,8 +52,8 @@ def write_token_files(
     """
     require_at_least(1, sequence_length=sequence_length)
     folder = _absolute(folder)
-    new_encoder = partial(Encoder, read_tokenizer(tokenizer_path), end_id)
-    write = partial(_write_shard, folder=folder, new_encoder=new_encoder, length=sequence_length)
+    encoder = encoder_per_worker(docs.sparkSession, tokenizer_path, end_id)
+    write = partial(_write_shard, folder=folder, encoder=encoder, length=sequence_length)
     order = ["doc_id", F.xxhash64("text")]
     in_order = ids_and_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
     return stored(in_order.mapInArrow(write, MANIFEST), f"{folder}/manifest")
@@ -116,11 +116,11 @@ def _rows_per_batch(length: int) -> int:
 
 
 def _write_shard(
-    batches: Iterator[pa.RecordBatch], folder: str, new_encoder: partial, length: int
+    batches: Iterator[pa.RecordBatch], folder: str, encoder: Callable[[], Encoder], length: int
 ) -> Iterator[pa.RecordBatch]:
     if (first_docs := next(batches, None)) is None:
         return
-    sequences = _sequence_batches(text_chunks(chain([first_docs], batches)), new_encoder(), length)
+    sequences = _sequence_batches(text_chunks(chain([first_docs], batches)), encoder(), length)
     first = next(sequences)
     shard = TaskContext.get().partitionId()
     name = f"shard-{shard:06d}-{uuid.uuid4().hex}.arrow"

@@ -1,30 +1,29 @@
-"""Token ids from a ``tokenizers`` file, with each distinct word encoded once per task."""
+"""Token ids from a ``tokenizers`` file, with each distinct word encoded once per worker."""
 
+from collections.abc import Callable
+from itertools import count, repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from fairsketch.llm.ragged import Ragged
 from fairsketch.llm.words import binary_array, python_bytes, utf8_bytes
 
-MAX_REMEMBERED_BYTES = 16_000_000
-WORDS_PER_CALL = 256
-
-
-def read_tokenizer(path: str) -> str:
-    """The definition in a tokenizer file; it travels with the job, so executors need no copy."""
-    return Path(path).read_text(encoding="utf-8")
+MAX_REMEMBERED_BYTES = 150_000_000
+WORD_OVERHEAD_BYTES = 130
+WORDS_PER_CALL = 64
+WORD_ENDINGS = b".,"
 
 
 class Encoder:
     """Encodes texts as ``Tokenizer.encode(text, add_special_tokens=False)`` does, never truncating.
 
-    No token of a byte-level BPE runs from a word into the white space after it. For such a
-    tokenizer, texts are cut there and the ids of each word are remembered, which gives the same
-    ids several times faster. Any other tokenizer is given whole texts.
+    No token of a byte-level BPE runs from a word into the white space or punctuation after it. For
+    such a tokenizer, texts are cut there and the ids of each word are remembered, which gives the
+    same ids several times faster. Any other tokenizer is given whole texts.
 
     ``id_type`` is the narrower of the 16-bit and 32-bit unsigned types that holds every id.
     """
@@ -41,7 +40,8 @@ class Encoder:
         # A byte-level vocabulary spells each byte as one character.
         self._token_bytes = np.zeros(largest + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._forget()
+        self._slots: dict[bytes, int] = {}
+        self._ids = Ragged.of_lengths(np.empty(0, "<u4"), [])
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The 32-bit ids of each text, followed by the end id."""
@@ -66,36 +66,55 @@ class Encoder:
         ids = self._recall(words.dictionary).take(words.indices.to_numpy())
         return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, content.offsets)])
 
-    def _recall(self, words: pa.Array) -> Ragged:
+    def _recall(self, distinct: pa.Array) -> Ragged:
         """The ids of distinct words, encoding those not met before."""
-        if self._words.nbytes > MAX_REMEMBERED_BYTES:
-            self._forget()
-        asked = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        slots = np.full(len(words), -1)
-        slots[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        if len(self._slots) * WORD_OVERHEAD_BYTES + self._ids.values.nbytes > MAX_REMEMBERED_BYTES:
+            self._forget_the_later_half()
+        words = python_bytes(distinct)
+        slots = np.fromiter(map(self._slots.get, words, repeat(-1)), np.int64, len(words))
         new = np.flatnonzero(slots < 0)
-        slots[new] = len(self._words) + np.arange(len(new))
-        self._remember(words.take(new))
+        slots[new] = len(self._slots) + np.arange(len(new))
+        self._remember(words[new])
         return self._ids.take(slots)
 
-    def _remember(self, words: pa.Array) -> None:
-        strings = [word.decode() for word in python_bytes(words)]
+    def _remember(self, words: np.ndarray) -> None:
+        strings = list(map(bytes.decode, words))
         calls = range(0, len(strings), WORDS_PER_CALL)
         fresh = [self._ids_of(strings[start : start + WORDS_PER_CALL]) for start in calls]
         known, values = len(self._ids.values), np.concatenate([self._ids.values, *fresh])
         token_ends = np.cumsum(self._token_bytes[values[known:]])
-        ends = known + np.searchsorted(token_ends, utf8_bytes(words).offsets[1:], side="right")
-        self._words = pa.concat_arrays([self._words, words])
+        ends = known + np.searchsorted(token_ends, np.cumsum(list(map(len, words))), side="right")
+        self._slots.update(zip(words, count(len(self._slots))))
         self._ids = Ragged(values, np.concatenate([self._ids.offsets, ends]))
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.binary())
-        self._ids = Ragged.of_lengths(np.empty(0, "<u4"), [])
+    def _forget_the_later_half(self) -> None:
+        """The words that were met first tend to be the common ones."""
+        kept = len(self._slots) // 2
+        while len(self._slots) > kept:
+            self._slots.popitem()
+        values, offsets = self._ids
+        self._ids = Ragged(values[: offsets[kept]], offsets[: kept + 1])
+
+
+def encoder_per_worker(spark: SparkSession, path: str, end_id: int) -> Callable[[], Encoder]:
+    """A function by which tasks get an encoder; executors need no copy of the tokenizer file.
+
+    A Python worker keeps a broadcast value from task to task, and with it the words that it knows.
+    """
+    shared = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
+
+    def encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"], end_id)
+        return shared.value["encoder"]
+
+    return encoder
 
 
 def _keeps_words_apart(tokenizer: Tokenizer, vocabulary: dict[str, int]) -> bool:
     """Whether this is a plain byte-level BPE, whose tokens spell out the text and nothing else."""
     model, splitter = tokenizer.model, tokenizer.pre_tokenizer
+    never_cut = set(range(ord("!"), ord("~") + 1)).difference(WORD_ENDINGS)
     return (
         isinstance(model, models.BPE)
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
@@ -105,14 +124,18 @@ def _keeps_words_apart(tokenizer: Tokenizer, vocabulary: dict[str, int]) -> bool
         and not splitter.add_prefix_space
         and vocabulary.keys() >= set(splitter.alphabet())
         and all(
-            not (token.lstrip or token.rstrip) and all("!" <= c <= "~" for c in token.content)
+            not (token.lstrip or token.rstrip) and never_cut.issuperset(token.content.encode())
             for token in tokenizer.get_added_tokens_decoder().values()
         )
     )
 
 
 def _word_cuts(content: Ragged) -> np.ndarray:
-    """The edges of the texts, and where ASCII white space follows something that is surely none."""
+    """Places at which one token surely ends and the next begins.
+
+    They are the edges of the texts, ASCII white space after something that is none, and any of
+    ``WORD_ENDINGS`` after a small ASCII letter.
+    """
     data = content.values
     blank = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
     cut = np.zeros(len(data) + 1, bool)
@@ -120,5 +143,8 @@ def _word_cuts(content: Ragged) -> np.ndarray:
     # In UTF-8, all other white space is two bytes from C2, or three bytes from E1, E2 or E3.
     cut[2:] &= data[:-1] != 0xC2
     cut[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    after_letter = (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
+    for ending in WORD_ENDINGS:
+        cut[1:-1] |= after_letter & (data[1:] == ending)
     cut[content.offsets] = True
     return np.flatnonzero(cut)

@@ -1,6 +1,7 @@
 """The array kernels for words, shingles and token ids, against plain Python."""
 
 import os
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +11,12 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from fairsketch.llm.ragged import slices_by_weight
-from fairsketch.llm.tokenizing import Encoder, read_tokenizer
+from fairsketch.llm.tokenizing import Encoder
 from fairsketch.llm.words import shingle_sets, split_words
 from tests.llm.documents import ascii_lower, prose, words_of
 
 FRAGMENTS = [
-    *"aAb1.é€🙂 \t\n\r\x0b\x0c\x00\x1c\x85\xa0   　",
+    *"aAb1.,!é€🙂 \t\n\r\x0b\x0c\x00\x1c\x85\xa0\u1680\u2003\u2028\u3000",
     *("'s", "'ll", "  ", " the", "<|endoftext|>"),
 ]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1)
@@ -48,8 +49,8 @@ def test_slices_cover_everything_within_their_budget(weights):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_equal_those_of_encoding_whole_texts(name):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
-    encoder, tokenizer = Encoder(read_tokenizer(path), end_id=7), Tokenizer.from_file(path)
+    definition = Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+    encoder, tokenizer = Encoder(definition, end_id=7), Tokenizer.from_str(definition)
 
     @settings(max_examples=300, deadline=None)
     @given(TEXTS)
@@ -61,7 +62,7 @@ def test_ids_equal_those_of_encoding_whole_texts(name):
 
 
 def test_forgetting_words_changes_no_ids(monkeypatch):
-    definition = read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    definition = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
     encoder, texts = Encoder(definition, 0), pa.array([prose(900, seed) for seed in range(3)])
     expected = encoder.encode(texts).values
     monkeypatch.setattr("fairsketch.llm.tokenizing.MAX_REMEMBERED_BYTES", 100)
