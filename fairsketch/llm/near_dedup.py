@@ -36,6 +36,7 @@ SEAT = "tile long, side long, band int, doc_id long, component long"
 SEAT_COLUMNS = [field.split()[0] for field in SEAT.split(",")]
 # A pair is verified unless its estimate falls this many standard errors short of the threshold.
 DOUBT = 5
+FOLLOWERS_PER_TILE = 16
 PAIRS_AT_ONCE = 30_000
 
 
@@ -101,7 +102,7 @@ class Similarity:
         return pa.record_batch({name: seats[name] for name in SEAT_COLUMNS} | added)
 
     def _likely_pairs(self, tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Rows that meet and may be similar. A pair counts only in the first band that it shares."""
+        """Rows that meet and may be similar. A pair counts only in the first band it shares."""
         tile, side, band, component, size = (
             tiles[name].to_numpy() for name in ("tile", "side", "band", "component", "n_shingles")
         )
@@ -140,7 +141,7 @@ def near_duplicates(
     words are a single shingle. Texts are linked if the Jaccard similarity of their sets reaches
     ``threshold``. A component is named after its smallest id, which is the one kept. A link at the
     threshold is overlooked with probability ``miss_rate``, and stronger ones far less often. Tiles
-    hold about twice ``tile_side`` documents, which has no bearing on the result.
+    hold up to about twice ``tile_side`` documents, which has no bearing on the result.
 
     A null or blank text, and a row with a null id, is linked with nothing and kept. Rows that share
     an id are one document, which any of their texts can link. Other columns are ignored, and no
@@ -166,7 +167,7 @@ def near_duplicates(
             with_texts = member_texts.join(broadcast_if_few(likely), "doc_id")
             return _by_tile(with_texts).mapInArrow(similarity.verify, "a long, b long")
 
-        links = save(copy_links.union(confirmed(_seats_with_leaders(members, tile_side))))
+        links = save(copy_links.union(confirmed(_seats_with_leaders(members))))
         so_far = connected_components(links, save)
         rest = _seats_in_mixed_buckets(_with_component(members, so_far), tile_side, save)
         components = connected_components(links.union(save(confirmed(rest))), save)
@@ -209,12 +210,12 @@ def _bucket_members(distinct: DataFrame, sketch: SetSketch, save: Save) -> DataF
     return save(salted_join(bands, shared, ["bucket"], "n").drop("n"))
 
 
-def _seats_with_leaders(members: DataFrame, tile_side: int) -> DataFrame:
+def _seats_with_leaders(members: DataFrame) -> DataFrame:
     """Tiles in which a leader faces a bounded share of its followers."""
     followers = members.where(F.col("doc_id") != F.col("leader")).groupBy("doc_id")
     followers = followers.agg(F.mode("leader", deterministic=True).alias("leader"))
     leaders = followers.groupBy("leader").agg(F.count("*").alias("n"))
-    parts = F.ceil(F.col("n") / tile_side)
+    parts = F.ceil(F.col("n") / FOLLOWERS_PER_TILE)
     following = salted_join(followers, leaders, ["leader"], "n").withColumn("part", _part(parts))
     leading = leaders.withColumns({"doc_id": F.col("leader"), "part": _each_below(parts)})
     return following.unionByName(leading).select(
