@@ -21,7 +21,7 @@ class Journal:
 
     def __init__(self, spark: SparkSession, folder: str, settings: Entry):
         self._spark = spark
-        self._folder = folder
+        self.folder = folder
         self._claim(json.dumps(settings, sort_keys=True))
         # Entries are numbered without gaps, so their number is found without listing them.
         beyond = 0
@@ -34,7 +34,7 @@ class Journal:
 
     def read(self, number: int) -> Entry:
         """The entry of one finished step."""
-        return json.loads(storage.read_text(self._spark, f"{self._folder}/{self._name(number)}"))
+        return json.loads(storage.read_text(self._spark, f"{self.folder}/{self._name(number)}"))
 
     def last(self) -> Entry:
         """The newest entry, or an empty one before the first step."""
@@ -42,15 +42,15 @@ class Journal:
 
     def append(self, entry: Entry) -> None:
         """Mark the next step as finished."""
-        path = f"{self._folder}/{self._name(self._length)}"
+        path = f"{self.folder}/{self._name(self._length)}"
         storage.publish_text(self._spark, path, json.dumps(entry))
         self._length += 1
 
     def _has(self, number: int) -> bool:
-        return storage.exists(self._spark, f"{self._folder}/{self._name(number)}")
+        return storage.exists(self._spark, f"{self.folder}/{self._name(number)}")
 
     def _claim(self, settings: str) -> None:
-        path = f"{self._folder}/settings.json"
+        path = f"{self.folder}/settings.json"
         if not storage.exists(self._spark, path):
             storage.publish_text(self._spark, path, settings)
         elif storage.read_text(self._spark, path) != settings:

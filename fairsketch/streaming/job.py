@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fairsketch.plans.journal import Entry, Journal
+from fairsketch.plans.settings import default_settings
 from fairsketch.plans.storage import is_local
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -61,7 +62,8 @@ class StreamJob(ABC):
         if is_local(self.spark):
             # Each shuffle partition has a state store, and one machine has no use for hundreds.
             settings["spark.sql.shuffle.partitions"] = self.spark.sparkContext.defaultParallelism
-        with _defaults(self.spark, settings):
+        # A starting query takes a copy of the settings.
+        with default_settings(self.spark, settings):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -102,16 +104,3 @@ class GrowingStateJob(StreamJob, ABC):
 
     output_mode = "update"
     spark_settings = LARGE_STATE_SETTINGS
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Supply the settings that the session leaves open; a starting query takes a copy of them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -2,11 +2,14 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from fairsketch.queries import streams, streams_sql
+
 
 def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query, with each table of the folder as a view."""
@@ -26,6 +29,20 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
         assert len(got) == len(wanted) and all(map(_agree, got, wanted)), f"{got} != {wanted}"
 
 
+def assert_streams_equal_their_sql(spark, folder: str, names: Sequence[str]) -> None:
+    """Run the named stream queries side by side, since each keeps only about one core busy."""
+
+    def check(name: str) -> None:
+        _, expected = run_sql(folder, getattr(streams_sql, name.upper()))
+        try:
+            assert_same_rows(getattr(streams, name)(spark, folder), expected)
+        except AssertionError as difference:
+            raise AssertionError(f"{name}: {difference}") from difference
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, names))
+
+
 def _agree(got, wanted) -> bool:
     if isinstance(got, float) and wanted is not None:
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)

@@ -1,11 +1,9 @@
 """Stream jobs whose batches are split over micro-batches, arrive late or go on for long."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import functions as F
 
 from fairsketch.functions.hashing import sketch_pair
-from fairsketch.queries import streams, streams_sql
+from fairsketch.queries import streams
 from fairsketch.streaming.counts import UPDATE_SCHEMA, NetWeights
 from fairsketch.streaming.leaders import RunningTopK
 from fairsketch.streaming.points import StreamingFairKMeans
@@ -13,7 +11,7 @@ from fairsketch.streaming.probes import PROBE_SCHEMA, ProbeEstimates
 from fairsketch.streaming.replay import replay
 from fairsketch.streaming.threshold import ThresholdCounter
 from tests.builders import Inbox
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, assert_streams_equal_their_sql
 
 LINES = "port int, batch_no int, line string"
 
@@ -93,11 +91,7 @@ def test_results_hold_over_a_long_stream_in_which_batches_are_split(spark, sampl
         for stream in replay(arrival, deliveries=24):
             yield stream.drop("batch_no").withColumnRenamed("own", "batch_no")
 
-    def check(name):
-        _, expected = run_sql(sample_dir, getattr(streams_sql, name.upper()))
-        assert_same_rows(getattr(streams, name)(spark, sample_dir), expected)
-
     monkeypatch.setattr(streams, "replay", half_a_batch_late)
     names = ["frequency_table_upsert", "stream_dedup_frequencies", "stream_running_top_k"]
-    with ThreadPoolExecutor() as pool:
-        list(pool.map(check, [*names, "stream_windowed_heavy_hitters", "stream_probe_estimates"]))
+    names += ["stream_windowed_heavy_hitters", "stream_probe_estimates"]
+    assert_streams_equal_their_sql(spark, sample_dir, names)

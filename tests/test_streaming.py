@@ -11,7 +11,6 @@ from pyspark.errors import StreamingQueryException
 from fairsketch.functions.hashing import sketch_pair
 from fairsketch.plans.frames import local_frame
 from fairsketch.plans.journal import Journal
-from fairsketch.queries import streams, streams_sql
 from fairsketch.sources.item_lines import read_item_stream
 from fairsketch.streaming.counts import UPDATE_SCHEMA, NetWeights, RunningFrequencies
 from fairsketch.streaming.ingest import ItemIngest
@@ -22,14 +21,14 @@ from fairsketch.streaming.summaries import BoundedTopK, DistinctItems, RunningSk
 from fairsketch.streaming.tables import AppendTable, KeyedTable
 from fairsketch.streaming.threshold import ThresholdCounter
 from tests.builders import Inbox
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, assert_streams_equal_their_sql
 
 BATCHES = [[1, 1, 1, 2, 2, 3], [1, 1, 2, 3, 3, -5], [1, 2, 3, -5, 8192]]
 
 
 @pytest.fixture(params=["before", "after"])
 def crash_once(request, monkeypatch):
-    """Fail a job's second micro-batch just before or after it commits, and resume in a new job.
+    """Fail each job's second micro-batch just before or after it commits, and resume in a new job.
 
     The new job knows only what is in the folder. It then takes the place of the one that crashed.
     """
@@ -46,11 +45,11 @@ def crash_once(request, monkeypatch):
         monkeypatch.setattr(kind, "__init__", remembering(kind.__init__))
 
     def failing_append(journal, entry):
-        if crashes or len(journal) != 1:
+        if journal.folder in crashes or len(journal) != 1:
             return append(journal, entry)
         if request.param == "after":
             append(journal, entry)
-        crashes.append(entry)
+        crashes.append(journal.folder)
         raise RuntimeError("simulated crash")
 
     def restarting_catch_up(job, stream):
@@ -63,13 +62,12 @@ def crash_once(request, monkeypatch):
 
     monkeypatch.setattr(Journal, "append", failing_append)
     monkeypatch.setattr(StreamJob, "catch_up", restarting_catch_up)
-    yield
+    yield crashes
     assert crashes
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
+def test_a_crash_changes_no_result(spark, awkward_dir, crash_once):
+    names = [
         "consume_until",
         "frequency_table_upsert",
         "stream_count_min",
@@ -79,11 +77,9 @@ def crash_once(request, monkeypatch):
         "stream_probe_estimates",
         "stream_running_top_k",
         "stream_windowed_heavy_hitters",
-    ],
-)
-def test_a_crash_changes_no_result(spark, awkward_dir, crash_once, name):
-    _, expected = run_sql(awkward_dir, getattr(streams_sql, name.upper()))
-    assert_same_rows(getattr(streams, name)(spark, awkward_dir), expected)
+    ]
+    assert_streams_equal_their_sql(spark, awkward_dir, names)
+    assert len(crash_once) == len(names)
 
 
 def test_distinct_items_survive_a_crash(spark, tmp_path, crash_once):
