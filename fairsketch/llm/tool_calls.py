@@ -2,8 +2,8 @@
 
 Logs record results whenever they arrive. Here calls and results are hash-joined on their id, the
 calls of a message are put in an order that respects their dependencies, and each result moves up
-behind the message that asked for it. Work is keyed by message or by call, never by conversation, so
-a conversation may be of any length.
+behind the message that asked for it. Linking handles only ids and digests, and is keyed by call and
+never by conversation, so a conversation may be of any length.
 """
 
 import heapq
@@ -12,7 +12,7 @@ from collections.abc import Iterator, Mapping
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,7 +25,12 @@ MESSAGE = (
     "conv_id long, turn long, role string, text string, "
     f"tool_calls array<{CALL}>, tool_call_id string"
 )
-STEP = "conv_id long, turn long, json string, n_messages long, n_calls long, problems array<string>"
+# A message with calls and its results form one ``step``, within which ``position`` orders them.
+PLACE = ["conv_id", "turn", "step", "position", "key"]
+RENDERED = (
+    "conv_id long, turn long, step binary, position int, key binary, "
+    "json string, n_calls long, problems array<string>, results array<binary>"
+)
 ROLES = ("system", "user", "assistant", "tool")
 
 
@@ -41,63 +46,34 @@ def format_transcripts(
 
     Nothing is dropped but exact repeats of a row. Whatever is wrong is listed in ``problems``, and
     the message stays: the first call and the first result of an id are linked, and any other result
-    keeps its own turn. Messages that tie on a turn are ordered by their JSON. A message with a null
-    ``conv_id`` or ``turn`` is linked with nothing and is a record of its own. Texts are kept
-    whole, null as empty. Other columns are ignored, and no rows give no rows.
+    keeps its own turn. Messages that tie on a turn are ordered by their JSON, and those with calls
+    follow by their digest. A message with a null ``conv_id`` or ``turn`` is linked with nothing and
+    is a record of its own. Texts are kept whole, null as empty. Other columns are ignored, and no
+    rows give no rows.
     """
     require_at_least(1, turns_per_record=turns_per_record)
     for schema in tools.values():
         check_schema(schema)
-    steps = link_calls(messages).mapInArrow(partial(_render_steps, tools=dict(tools)), STEP)
+    rendered = _place_and_render(messages, dict(tools))
     unplaced = F.col("conv_id").isNull() | F.col("turn").isNull()
     part = F.floor(F.col("turn") / turns_per_record).alias("part")
-    records = steps.groupBy("conv_id", part, F.when(unplaced, F.struct("turn", F.md5("json")))).agg(
-        F.sort_array(F.collect_list(F.struct("turn", "json", "problems"))).alias("steps"),
-        F.sum("n_messages").alias("n_messages"),
-        F.sum("n_calls").alias("n_calls"),
+    entry = F.struct("turn", "step", "position", "json", "n_calls", "problems", "key")
+    records = rendered.groupBy("conv_id", part, F.when(unplaced, F.col("key"))).agg(
+        F.sort_array(F.collect_set(entry)).alias("entries")
     )
-    transcript = F.concat(F.lit('{"messages":['), F.array_join("steps.json", ","), F.lit("]}"))
-    problems = F.flatten("steps.problems")
+    transcript = F.concat(F.lit('{"messages":['), F.array_join("entries.json", ","), F.lit("]}"))
+    problems = F.flatten("entries.problems")
     return records.select(
         "conv_id",
         "part",
         transcript.alias("transcript"),
-        "n_messages",
-        "n_calls",
+        F.size("entries").cast("long").alias("n_messages"),
+        F.expr("aggregate(entries.n_calls, 0L, (a, b) -> a + b) AS n_calls"),
         problems.alias("problems"),
         (F.size(problems) == 0).alias("valid"),
     )
 
 
-def link_calls(messages: DataFrame) -> DataFrame:
-    """The distinct messages other than linked results, each with the ``links`` that it mentions.
-
-    A link tells, for the id of a call or of a dependency, the turn and the ``key`` of the message
-    that first made the call, and the turn and the text of its first result.
-    """
-    rows = messages.to(StructType.fromDDL(MESSAGE)).distinct()
-    rows = saved(rows.withColumn("key", F.sha2(F.to_json(F.struct("*")), 256)), "messages")
-    placed = rows.where(F.col("conv_id").isNotNull() & F.col("turn").isNotNull())
-
-    def first(rows: DataFrame, name: str, *fields: str) -> DataFrame:
-        by_id = rows.where(F.col("id").isNotNull()).groupBy("conv_id", "id")
-        return by_id.agg(F.min(F.struct("turn", "key", *fields)).alias(name))
-
-    calls = first(placed.withColumn("id", F.explode("tool_calls.id")), "call")
-    answers = placed.where(F.col("role") == "tool").withColumnRenamed("tool_call_id", "id")
-    results = first(answers.where(F.get("tool_calls", 0).isNull()), "result", "text")
-    links = saved(calls.join(results.hint("shuffle_hash"), ["conv_id", "id"], "left"), "links")
-
-    dependencies = F.flatten(F.array_compact("tool_calls.depends_on"))
-    mentioned = F.explode(F.array_union("tool_calls.id", dependencies)).alias("id")
-    mentions = placed.select("key", "conv_id", mentioned).join(links, ["conv_id", "id"])
-    per_message = mentions.groupBy("key").agg(
-        F.collect_list(F.struct("id", "call", "result")).alias("links")
-    )
-    linked_results = links.select("result.key").dropna()
-    return rows.join(linked_results, "key", "anti").join(per_message, "key", "left")
-
-
 def topological_order(needs: list[set[int]]) -> tuple[list[int], list[int]]:
     """Items after those that they need, and otherwise as listed; then those stuck on a cycle."""
     waiting, needed_by = list(map(len, needs)), defaultdict(list)
@@ -114,26 +90,64 @@ def topological_order(needs: list[set[int]]) -> tuple[list[int], list[int]]:
     return order, [item for item, count in enumerate(waiting) if count]
 
 
-class _Step:
-    """One message, followed by the results of its calls, and all that is wrong with them."""
+def _place_and_render(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
+    """Each message's ``PLACE`` and JSON. Only those that make or answer a call are shuffled."""
+
+    def render(rows: DataFrame) -> DataFrame:
+        return rows.mapInArrow(partial(_render, tools=tools), RENDERED)
+
+    digest = F.substring(F.unhex(F.sha2(F.to_json(F.struct("*")), 256)), 1, 16)
+    rows = saved(messages.to(StructType.fromDDL(MESSAGE)).withColumn("key", digest), "messages")
+    has_calls = F.coalesce(F.array_size("tool_calls"), F.lit(0)) > 0
+    is_result = F.col("role").eqNullSafe("tool")
+    asking, results = rows.where(has_calls), rows.where(~has_calls & is_result)
+
+    linked = asking.dropDuplicates(["key"]).join(_links(asking, results), "key", "left")
+    steps = saved(render(linked.selectExpr("*", "key AS step", "-1 AS position")), "steps")
+    moves = steps.selectExpr("turn AS call_turn", "step", "posexplode(results) AS (position, key)")
+    moved = results.join(moves, "key", "left").withColumn("turn", F.coalesce("call_turn", "turn"))
+    others = moved.unionByName(rows.where(~has_calls & ~is_result), allowMissingColumns=True)
+    return steps.union(render(others))
+
+
+def _links(asking: DataFrame, results: DataFrame) -> DataFrame:
+    """By the ``key`` of a message: the first call and first result of each id that it mentions."""
+
+    def first(rows: DataFrame, call_id: Column, name: str) -> DataFrame:
+        placed = rows.select("conv_id", "turn", "key", call_id.alias("id")).dropna()
+        return placed.groupBy("conv_id", "id").agg(F.min(F.struct("turn", "key")).alias(name))
+
+    calls = first(asking, F.explode("tool_calls.id"), "call")
+    answers = first(results, F.col("tool_call_id"), "result")
+    links = calls.join(answers.hint("shuffle_hash"), ["conv_id", "id"], "left")
+    ids = F.array_union("tool_calls.id", F.flatten(F.array_compact("tool_calls.depends_on")))
+    mentions = asking.dropna(subset="turn").select("key", "conv_id", F.explode(ids).alias("id"))
+    found = mentions.join(links, ["conv_id", "id"]).groupBy("key")
+    return found.agg(F.collect_set(F.struct("id", "call", "result")).alias("links"))
+
+
+class _Message:
+    """A message as JSON, the keys of its calls' results in order, and all that is wrong with it."""
 
     def __init__(self, row: dict, tools: Mapping[str, Schema]):
         self._row, self._tools = row, tools
-        self._links = {link["id"]: link for link in row["links"] or []}
+        self._links = {link["id"]: link for link in row.get("links") or []}
         self.calls = [call for call in row["tool_calls"] or [] if call]
-        self.messages = [{"role": row["role"], "content": row["text"] or ""}]
-        self.problems = []
+        self.problems, self.results = [], []
+        message = {"role": row["role"], "content": row["text"] or ""}
         if row["conv_id"] is None or row["turn"] is None:
             self._note("unplaced_message")
         if row["role"] not in ROLES:
             self._note("unknown_role")
         if row["role"] == "tool":
-            self.messages[0]["tool_call_id"] = row["tool_call_id"]
-            self._note("unlinked_result", row["tool_call_id"])
+            message["tool_call_id"] = row["tool_call_id"]
+            if row.get("call_turn") is None:
+                self._note("unlinked_result", row["tool_call_id"])
         if self.calls:
             if row["role"] != "assistant":
                 self._note("call_not_by_assistant")
-            self.messages[0]["tool_calls"] = list(self._ordered_calls())
+            message["tool_calls"] = list(self._ordered_calls())
+        self.json = canonical_json(message)
 
     def _note(self, *words: str | None) -> None:
         self.problems.append(f"turn {self._row['turn']}: {' '.join(filter(None, words))}")
@@ -170,8 +184,7 @@ class _Step:
             return
         if result["turn"] < self._row["turn"]:
             self._note("result_before_call", link["id"])
-        content = result["text"] or ""
-        self.messages.append({"role": "tool", "tool_call_id": link["id"], "content": content})
+        self.results.append(result["key"])
 
     def _arguments(self, call: dict) -> object:
         """The parsed arguments, where null means none; malformed ones stay as their text."""
@@ -187,18 +200,15 @@ class _Step:
         return arguments
 
 
-def _render_steps(
+def _render(
     batches: Iterator[pa.RecordBatch], tools: Mapping[str, Schema]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        steps = [_Step(row, tools) for row in batch.to_pylist()]
-        yield pa.record_batch(
-            {
-                "conv_id": batch["conv_id"],
-                "turn": batch["turn"],
-                "json": [",".join(map(canonical_json, step.messages)) for step in steps],
-                "n_messages": [len(step.messages) for step in steps],
-                "n_calls": [len(step.calls) for step in steps],
-                "problems": pa.array([step.problems for step in steps], pa.list_(pa.string())),
-            }
-        )
+        messages = [_Message(row, tools) for row in batch.to_pylist()]
+        rendered = {
+            "json": [each.json for each in messages],
+            "n_calls": [len(each.calls) for each in messages],
+            "problems": pa.array([each.problems for each in messages], pa.list_(pa.string())),
+            "results": pa.array([each.results for each in messages], pa.list_(pa.binary())),
+        }
+        yield pa.record_batch({name: batch[name] for name in PLACE} | rendered)
