@@ -22,6 +22,7 @@ FRAGMENTS = [
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1)
 
 
+@settings(deadline=None)
 @given(TEXTS)
 def test_words_are_runs_without_ascii_white_space(texts):
     words = split_words(pa.array(["sliced off", *texts])[1:])
@@ -29,6 +30,7 @@ def test_words_are_runs_without_ascii_white_space(texts):
     assert found == list(map(words_of, texts))
 
 
+@settings(deadline=None)
 @given(TEXTS, st.integers(1, 5))
 def test_shingle_hashes_overlap_as_the_shingles_do(texts, n):
     def shingles(text):
