@@ -25,7 +25,7 @@ from fairsketch.validation import require_at_least
 
 PIECE = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
 MOVE = "sequence_id long, parent long, shift long, fill long"
-LOCAL_TOKENS = 8_000_000
+LOCAL_TOKENS = 4_000_000
 BINS_PER_PARTITION = 2**33
 
 

@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairsketch.plans.joins import join_on_keys, salted_join
+from fairsketch.plans.settings import default_settings
 from fairsketch.plans.storage import new_folder, scratch_folder
 
 MAX_BROADCAST_ROWS = 250_000
+# A batch for Python is held several times over, and outside the heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
 Save = Callable[[DataFrame], DataFrame]
 
@@ -55,5 +58,6 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], size: str) ->
 
 
 def _written(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path, compression="zstd")
+    with default_settings(frame.sparkSession, SMALL_BATCHES):
+        frame.write.parquet(path, compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -1,19 +1,19 @@
 """Token ids from a ``tokenizers`` file, with each distinct word encoded once per worker."""
 
 from collections.abc import Callable
-from itertools import count, repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from fairsketch.llm.ragged import Ragged
-from fairsketch.llm.words import binary_array, python_bytes, utf8_bytes
+from fairsketch.llm.words import binary_array, hash_strings, python_bytes, utf8_bytes
 
-MAX_REMEMBERED_BYTES = 150_000_000
-WORD_OVERHEAD_BYTES = 130
+MAX_REMEMBERED_BYTES = 24_000_000
+HASH_PLACES = 2**21
 WORDS_PER_CALL = 64
 WORD_ENDINGS = b".,"
 
@@ -40,8 +40,9 @@ class Encoder:
         # A byte-level vocabulary spells each byte as one character.
         self._token_bytes = np.zeros(largest + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._slots: dict[bytes, int] = {}
-        self._ids = Ragged.of_lengths(np.empty(0, "<u4"), [])
+        self._words = pa.array([b""])
+        self._ids = Ragged.of_lengths(np.empty(0, "<u4"), [0])
+        self._last_slot_by_hash = np.zeros(HASH_PLACES, np.int32)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The 32-bit ids of each text, followed by the end id."""
@@ -66,33 +67,31 @@ class Encoder:
         ids = self._recall(words.dictionary).take(words.indices.to_numpy())
         return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, content.offsets)])
 
-    def _recall(self, distinct: pa.Array) -> Ragged:
-        """The ids of distinct words, encoding those not met before."""
-        if len(self._slots) * WORD_OVERHEAD_BYTES + self._ids.values.nbytes > MAX_REMEMBERED_BYTES:
+    def _recall(self, words: pa.Array) -> Ragged:
+        """The ids of distinct words. A hash only suggests a slot; the word there has to match."""
+        if self._words.nbytes + sum(part.nbytes for part in self._ids) > MAX_REMEMBERED_BYTES:
             self._forget_the_later_half()
-        words = python_bytes(distinct)
-        slots = np.fromiter(map(self._slots.get, words, repeat(-1)), np.int64, len(words))
-        new = np.flatnonzero(slots < 0)
-        slots[new] = len(self._slots) + np.arange(len(new))
-        self._remember(words[new])
+        places = hash_strings(words) % np.uint64(HASH_PLACES)
+        slots = np.minimum(self._last_slot_by_hash[places], len(self._words) - 1)
+        new = np.flatnonzero(pc.not_equal(self._words.take(slots), words))
+        slots[new] = self._last_slot_by_hash[places[new]] = len(self._words) + np.arange(len(new))
+        self._remember(words.take(new))
         return self._ids.take(slots)
 
-    def _remember(self, words: np.ndarray) -> None:
-        strings = list(map(bytes.decode, words))
+    def _remember(self, words: pa.Array) -> None:
+        strings = list(map(bytes.decode, python_bytes(words)))
         calls = range(0, len(strings), WORDS_PER_CALL)
         fresh = [self._ids_of(strings[start : start + WORDS_PER_CALL]) for start in calls]
         known, values = len(self._ids.values), np.concatenate([self._ids.values, *fresh])
         token_ends = np.cumsum(self._token_bytes[values[known:]])
-        ends = known + np.searchsorted(token_ends, np.cumsum(list(map(len, words))), side="right")
-        self._slots.update(zip(words, count(len(self._slots))))
+        ends = known + np.searchsorted(token_ends, utf8_bytes(words).offsets[1:], side="right")
+        self._words = pa.concat_arrays([self._words, words])
         self._ids = Ragged(values, np.concatenate([self._ids.offsets, ends]))
 
     def _forget_the_later_half(self) -> None:
         """The words that were met first tend to be the common ones."""
-        kept = len(self._slots) // 2
-        while len(self._slots) > kept:
-            self._slots.popitem()
-        values, offsets = self._ids
+        (values, offsets), kept = self._ids, (len(self._words) + 1) // 2
+        self._words = self._words[:kept]
         self._ids = Ragged(values[: offsets[kept]], offsets[: kept + 1])
 
 
