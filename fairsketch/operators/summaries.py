@@ -76,9 +76,9 @@ def grid_summary(data: PointSet, dimension: int, max_size: int) -> Summary:
     """
     marks = "array(min({0}), max({0})) || percentile_approx({0}, array(0.25, 0.75), 1000)"
     per_axis = data.frame.selectExpr(*(marks.format(f"features[{n}]") for n in range(dimension)))
-    if None in (found := per_axis.first()):
+    if np.isnan(found := np.array(per_axis.first(), dtype=float)).any():
         return _aggregate_cells(data, F.lit(0), dimension)
-    low, high, lower_quartile, upper_quartile = np.array(found).T
+    low, high, lower_quartile, upper_quartile = found.T
     middle = (lower_quartile + upper_quartile) / 2
     unit = float((upper_quartile - middle).max() or (high - low).max() / max_size or 1)
 
