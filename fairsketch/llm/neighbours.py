@@ -9,6 +9,7 @@ rows per query. Nothing is broadcast or collected but the center.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +27,8 @@ FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.flo
 BLOCK_VALUES = 2_000_000
 MIN_BLOCKS = 8
 PAIRS_AT_ONCE = 500_000
+# Per neighbour wanted, so many of the best estimates are measured to learn how far to look.
+FIRST_LOOK = 8
 
 
 @dataclass(frozen=True)
@@ -49,18 +52,30 @@ class Quantizer:
         alignments = np.divide(along, norms, out=np.ones_like(norms), where=norms > 0)
         return np.packbits(rotated > 0, axis=1), norms, np.minimum(alignments, 1.0)
 
-    def estimate(
-        self, queries: np.ndarray, codes: np.ndarray, norms: np.ndarray, alignments: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The squared distance from each query to each code, and its standard error at most."""
+    def floors(
+        self,
+        queries: np.ndarray,
+        codes: np.ndarray,
+        norms: np.ndarray,
+        alignments: np.ndarray,
+        confidence: float,
+    ) -> Iterator[np.ndarray]:
+        """Per query, each code's estimated squared distance, less ``confidence`` standard errors.
+
+        Every term is a factor of the query times one of the code, so their sum is a matrix product.
+        """
         dimension = len(self.center)
-        rotated = (queries - self.center) @ self.rotation
-        query_norms = np.linalg.norm(rotated, axis=1, keepdims=True)
-        ones = rotated @ np.unpackbits(codes, axis=1, count=dimension).astype(float).T
-        with_signs = (2 * ones - rotated.sum(axis=1, keepdims=True)) / math.sqrt(dimension)
-        spread = np.sqrt((1 - alignments**2) / max(dimension - 1, 1))
+        signs = 2.0 * np.unpackbits(codes, axis=1, count=dimension) - 1
         stretch = 2 * norms / alignments
-        return query_norms**2 + norms**2 - stretch * with_signs, query_norms * (stretch * spread)
+        error = stretch * np.sqrt((1 - alignments**2) / max(dimension - 1, 1))
+        along = signs.T * (stretch / math.sqrt(dimension))
+        of_codes = np.vstack([np.ones(len(codes)), norms**2, -along, -confidence * error])
+
+        rotated = (queries - self.center) @ self.rotation
+        lengths = np.linalg.norm(rotated, axis=1)
+        of_queries = np.column_stack([lengths**2, np.ones(len(queries)), rotated, lengths])
+        for some in np.array_split(of_queries, len(queries) * len(codes) // PAIRS_AT_ONCE + 1):
+            yield from some @ of_codes
 
 
 @dataclass(frozen=True)
@@ -71,7 +86,7 @@ class VectorIndex:
     quantizer: Quantizer
 
     def search(
-        self, queries: DataFrame, k: int, confidence: float = 1.9, block_values: int = BLOCK_VALUES
+        self, queries: DataFrame, k: int, confidence: float = 2.5, block_values: int = BLOCK_VALUES
     ) -> DataFrame:
         """``query_id, rank, vec_id, score``: the ``k`` nearest found, other than the query's id.
 
@@ -146,11 +161,12 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
-def _first_of_each(groups: np.ndarray, count: int, *order: np.ndarray) -> np.ndarray:
-    """The positions of each group's first ``count`` members by the keys of ``order``."""
-    in_order = np.lexsort((*order[::-1], groups))
-    begin, _ = run_bounds(run_starts(groups[in_order]))
-    return in_order[np.arange(len(groups)) - begin < count]
+def _first_copies(vectors: np.ndarray, count: int) -> np.ndarray:
+    """The positions, ascending, of the first ``count`` copies of each distinct vector."""
+    _, kinds = np.unique(vectors, axis=0, return_inverse=True)
+    in_order = np.argsort(kinds, kind="stable")
+    begin, _ = run_bounds(run_starts(kinds[in_order]))
+    return np.sort(in_order[np.arange(len(kinds)) - begin < count])
 
 
 def _search_block(
@@ -158,33 +174,33 @@ def _search_block(
 ) -> pa.Table:
     if not len(asked) or not len(rows):
         return FOUND.empty_table()
-    # Of identical vectors, only the k smallest ids beside the query's own can ever be returned.
+    rows = rows.sort_by("vec_id")
     vectors = _matrix(rows["vector"].combine_chunks())
-    _, kinds = np.unique(vectors, axis=0, return_inverse=True)
-    needed = _first_of_each(kinds, k + 1, rows["vec_id"].to_numpy())
+    # Of identical vectors, only the k smallest ids beside the query's own can ever be returned.
+    needed = _first_copies(vectors, k + 1)
     vectors, rows = vectors[needed], rows.drop_columns("vector").take(needed)
     ids, norms, alignments = (rows[name].to_numpy() for name in ("vec_id", "norm", "alignment"))
     codes = utf8_bytes(rows["code"].combine_chunks()).values.reshape(len(ids), -1)
 
-    found = []
-    for batch in asked.to_batches(max(PAIRS_AT_ONCE // len(ids), 1)):
-        query_ids, queries = batch["vec_id"].to_numpy(), _matrix(batch["vector"])
-        estimates, errors = quantizer.estimate(queries, codes, norms, alignments)
-        # The k + 1 best estimates include k other rows, so the k nearest are within their reach.
-        best = np.argpartition(estimates, min(k, len(ids) - 1), axis=1)[:, : k + 1]
-        asker = np.arange(len(queries)).repeat(best.shape[1])
-        reach = _distances(queries, asker, vectors, best.ravel()).reshape(best.shape).max(axis=1)
-        possible = estimates - confidence * errors <= reach[:, None] ** 2 * (1 + 1e-9)
-        possible[asker, best.ravel()] = True
-        asker, row = np.nonzero(possible & (query_ids[:, None] != ids))
-        scores = _distances(queries, asker, vectors, row)
-        top = _first_of_each(asker, k, scores, ids[row])
-        found.append(pa.record_batch([query_ids[asker[top]], ids[row[top]], scores[top]], FOUND))
-    return pa.Table.from_batches(found)
-
-
-def _distances(a: np.ndarray, of_a: np.ndarray, b: np.ndarray, of_b: np.ndarray) -> np.ndarray:
-    """The exact distance of each pair of rows."""
-    parts = max(len(of_a) * a.shape[1] // PAIRS_AT_ONCE, 1)
-    pairs = zip(np.array_split(of_a, parts), np.array_split(of_b, parts))
-    return np.concatenate([np.linalg.norm(a[i] - b[j], axis=1) for i, j in pairs])
+    query_ids, queries = asked["vec_id"].to_numpy(), _matrix(asked["vector"].combine_chunks())
+    all_floors, found = quantizer.floors(queries, codes, norms, alignments, confidence), []
+    for query_id, query, floors in zip(query_ids, queries, all_floors):
+        nearest, scores = _rerank(query, floors, vectors, k + 1)
+        others = np.flatnonzero(ids[nearest] != query_id)[:k]
+        found.append((np.full(len(others), query_id), ids[nearest[others]], scores[others]))
+    return pa.table([np.concatenate(column) for column in zip(*found)], FOUND)
+
+
+def _rerank(
+    query: np.ndarray, floors: np.ndarray, vectors: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The positions and exact distances of the ``k`` nearest vectors that their floors allow."""
+    n_first = min(FIRST_LOOK * k, len(floors))
+    first = np.argpartition(floors, n_first - 1)[:n_first]
+    reach = np.sort(np.linalg.norm(vectors[first] - query, axis=1))[:k][-1]
+    possible = floors <= reach**2 * (1 + 1e-9)
+    possible[first] = True
+    measured = np.flatnonzero(possible)
+    scores = np.linalg.norm(vectors[measured] - query, axis=1)
+    top = np.argsort(scores, kind="stable")[:k]
+    return measured[top], scores[top]

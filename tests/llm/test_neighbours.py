@@ -26,7 +26,8 @@ def test_estimates_are_unbiased_and_mostly_within_their_bounds():
     vectors, queries = np.split(np.random.default_rng(0).normal(3, 1, (2050, 100)), [2000])
     quantizer = Quantizer.around(vectors.mean(axis=0), seed=0)
     codes, *scalars = quantizer.encode(vectors)
-    estimates, errors = quantizer.estimate(queries, codes, *scalars)
+    estimates, floors = (np.stack([*quantizer.floors(queries, codes, *scalars, n)]) for n in (0, 1))
+    errors = estimates - floors
     misses = (estimates - np.square(queries[:, None] - vectors).sum(axis=2)) / errors
     assert codes.shape == (2000, 13) and codes.dtype == np.uint8
     assert abs(misses.mean()) < 0.02 and np.mean(misses > 1.9) < 0.035
