@@ -22,7 +22,7 @@ from fairsketch.llm.tables import saved
 from fairsketch.llm.words import utf8_bytes
 from fairsketch.validation import require_at_least
 
-INDEX = "vec_id long, vector array<double>, code binary, norm double, alignment double"
+CODE = "code binary, norm double, alignment double"
 FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 BLOCK_VALUES = 2_000_000
 MIN_BLOCKS = 8
@@ -97,7 +97,7 @@ class VectorIndex:
         """
         require_at_least(1, k=k, block_values=block_values)
         quantizer, dimension = self.quantizer, len(self.quantizer.center)
-        queries = saved(_one_per_id(_usable(queries), dimension), "queries")
+        queries = saved(_taking_part(queries, dimension), "queries")
         query_blocks = max(math.ceil(queries.count() * dimension / block_values), 1)
         row_blocks = max(math.ceil(self.rows.count() * dimension / block_values), MIN_BLOCKS)
         asking = queries.withColumns({"q": _own_block(query_blocks), "r": _every(row_blocks)})
@@ -120,9 +120,8 @@ def build_index(embeddings: DataFrame, seed: int = 0) -> VectorIndex:
     length, or holds a null or non-finite value. Rows that share an id count once, by their greatest
     vector. Other columns are ignored, and an index of no rows finds nothing.
     """
-    usable = _usable(embeddings)
-    (dimension,) = usable.agg(F.mode(F.size("vector"), deterministic=True)).first()
-    vectors = _one_per_id(usable, dimension or 0)
+    (dimension,) = _usable(embeddings).agg(F.mode(F.size("vector"), deterministic=True)).first()
+    vectors = _taking_part(embeddings, dimension or 0)
     means = vectors.select(F.posexplode("vector")).groupBy("pos").agg(F.avg("col"))
     quantizer = Quantizer.around(np.array([mean for _, mean in sorted(means.collect())]), seed)
 
@@ -132,20 +131,26 @@ def build_index(embeddings: DataFrame, seed: int = 0) -> VectorIndex:
             added = {"code": list(map(bytes, codes)), "norm": norms, "alignment": alignments}
             yield pa.record_batch({"vec_id": batch["vec_id"], "vector": batch["vector"]} | added)
 
-    return VectorIndex(saved(vectors.mapInArrow(encode, INDEX), "vector-index"), quantizer)
+    schema = f"vec_id long, vector {dict(vectors.dtypes)['vector']}, {CODE}"
+    return VectorIndex(saved(vectors.mapInArrow(encode, schema), "vector-index"), quantizer)
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
+    """Single precision is stored and shuffled as it is; tasks widen it before any arithmetic."""
+    is_single = ("embedding", "array<float>") in embeddings.dtypes
     rows = embeddings.select(
         F.col("vec_id").cast("long").alias("vec_id"),
-        F.col("embedding").cast("array<double>").alias("vector"),
+        F.col("embedding").cast("array<float>" if is_single else "array<double>").alias("vector"),
     )
     finite = F.forall("vector", lambda x: F.abs(x) < math.inf)
     return rows.where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
 
 
-def _one_per_id(usable: DataFrame, dimension: int) -> DataFrame:
-    fitting = usable.where(F.size("vector") == dimension)
+def _taking_part(embeddings: DataFrame, dimension: int) -> DataFrame:
+    """One usable vector per id. The ids alone tell whether vectors must be shuffled for that."""
+    fitting = _usable(embeddings).where(F.size("vector") == dimension)
+    if embeddings.select("vec_id").dropna().groupBy("vec_id").count().where("count > 1").isEmpty():
+        return fitting
     return fitting.groupBy("vec_id").agg(F.max("vector").alias("vector"))
 
 
@@ -158,7 +163,7 @@ def _every(blocks: int) -> Column:
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    return np.asarray(vectors.flatten(), float).reshape(len(vectors), -1)
 
 
 def _first_copies(vectors: np.ndarray, count: int) -> np.ndarray:

@@ -50,6 +50,16 @@ def test_recall_over_many_blocks_with_a_third_of_the_vectors_identical(spark):
     assert "Cartesian" not in plan_of(found) and "Broadcast" not in plan_of(found)
 
 
+def test_single_precision_is_indexed_as_it_is_and_measured_in_double(spark):
+    vectors = np.random.default_rng(2).normal(1000, 1, (300, 16)).astype(np.float32).astype(float)
+    schema = "vec_id int, embedding array<float>"
+    embeddings = docs_frame(spark, enumerate(vectors.tolist()), schema)
+    index = build_index(embeddings)
+    found = sorted(index.search(embeddings.where("vec_id < 5"), k=3).collect())
+    assert ("vector", "array<float>") in index.rows.dtypes
+    assert np.array(found) == pytest.approx(np.array(exhaustive(vectors, range(5), 3)), rel=1e-13)
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1.0, 0.0]), (2, [1.0, 1.0]), (2, [1.0, 1.0]), (1, [1.0, -1.0]), (3, [4.0, 4.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0] * 3]
