@@ -1,7 +1,8 @@
 """Preparing training data for language models: filter, deduplicate, mix, pack and write.
 
 Documents are rows with an integer ``doc_id`` and a ``text``. A null text counts as empty, and a
-word is a run of characters other than ASCII white space.
+word is a run of characters other than ASCII white space. Bytes that are not valid UTF-8 are
+deduplicated and passed on as they are; classifiers, tokenizers and transcripts read them as U+FFFD.
 """
 
 import sys

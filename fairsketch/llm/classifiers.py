@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fairsketch.llm.tables import ids_and_texts, whole_text, workspace
+from fairsketch.llm.tables import ids_and_valid_texts, whole_text, workspace
 from fairsketch.llm.words import text_slices
 
 DECISION_THRESHOLD = 0.5
@@ -40,7 +40,7 @@ class TextClassifier(ABC):
             scores = [self.score_texts(texts[rows]) for rows in text_slices(texts)]
             return pa.array(np.concatenate(scores))
 
-        return F.arrow_udf(score_batch, "double")(whole_text())
+        return F.arrow_udf(score_batch, "double")(F.make_valid_utf8(whole_text()))
 
     def classify(self, docs: DataFrame) -> DataFrame:
         """Every row, with ``score`` and ``predicted`` added or, if they exist, replaced.
@@ -75,7 +75,7 @@ def labelled_sample(
     Null labels and null ids teach nothing, and a text with both labels counts as 1. The draw looks
     only at hashes and sizes, so no text but the chosen ones is moved.
     """
-    texts = ids_and_texts(docs).withColumn("draw", F.xxhash64(F.lit(seed), "text"))
+    texts = ids_and_valid_texts(docs).withColumn("draw", F.xxhash64(F.lit(seed), "text"))
     known = labels.select("doc_id", (F.col(label).cast("int") != 0).alias("label")).dropna()
     sizes = texts.select("doc_id", "draw", F.octet_length("text").alias("bytes"))
     labelled = sizes.join(known, "doc_id")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairsketch.llm.ragged import Ragged, ranges
-from fairsketch.llm.tables import Save, ids_and_texts, saved, workspace
+from fairsketch.llm.tables import Save, ids_and_valid_texts, saved, workspace
 from fairsketch.llm.tokenizing import Encoder, encoder_per_worker
 from fairsketch.llm.words import binary_array, text_chunks
 from fairsketch.validation import require_at_least
@@ -55,7 +55,8 @@ def pack_documents(
     require_at_least(2, fan_in=fan_in, group_size=group_size)
     encoder = encoder_per_worker(docs.sparkSession, tokenizer_path, end_id)
     pack = partial(_pack_partition, encoder=encoder, capacity=capacity)
-    pieces = saved(ids_and_texts(docs).mapInArrow(pack, f"{PIECE}, fill long"), "packed-pieces")
+    texts = ids_and_valid_texts(docs)
+    pieces = saved(texts.mapInArrow(pack, f"{PIECE}, fill long"), "packed-pieces")
 
     least_fill = math.ceil(nearly_full * capacity)
     residue = pieces.where(F.col("fill") < least_fill)

@@ -28,6 +28,11 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
 
 
+def ids_and_valid_texts(docs: DataFrame) -> DataFrame:
+    """The same for work on characters, with U+FFFD in place of bytes that are not UTF-8."""
+    return ids_and_texts(docs).withColumn("text", F.make_valid_utf8("text"))
+
+
 def saved(frame: DataFrame, purpose: str) -> DataFrame:
     """Continue from a table in the shared folder, which outlives any executor."""
     return _written(frame, f"{new_folder(frame.sparkSession, purpose)}/table")

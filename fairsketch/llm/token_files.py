@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fairsketch.llm.ragged import Ragged
-from fairsketch.llm.tables import ids_and_texts
+from fairsketch.llm.tables import ids_and_valid_texts
 from fairsketch.llm.tokenizing import Encoder, encoder_per_worker
 from fairsketch.llm.words import binary_array, text_chunks
 from fairsketch.plans.reuse import stored
@@ -55,7 +55,7 @@ def write_token_files(
     encoder = encoder_per_worker(docs.sparkSession, tokenizer_path, end_id)
     write = partial(_write_shard, folder=folder, encoder=encoder, length=sequence_length)
     order = ["doc_id", F.xxhash64("text")]
-    in_order = ids_and_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
+    in_order = ids_and_valid_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
     return stored(in_order.mapInArrow(write, MANIFEST), f"{folder}/manifest")
 
 

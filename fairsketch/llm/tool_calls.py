@@ -97,7 +97,7 @@ def _place_and_render(messages: DataFrame, tools: Mapping[str, Schema]) -> DataF
         return rows.mapInArrow(partial(_render, tools=tools), RENDERED)
 
     digest = F.substring(F.unhex(F.sha2(F.to_json(F.struct("*")), 256)), 1, 16)
-    rows = saved(messages.to(StructType.fromDDL(MESSAGE)).withColumn("key", digest), "messages")
+    rows = saved(_readable(messages).withColumn("key", digest), "messages")
     has_calls = F.coalesce(F.array_size("tool_calls"), F.lit(0)) > 0
     is_result = F.col("role").eqNullSafe("tool")
     asking, results = rows.where(has_calls), rows.where(~has_calls & is_result)
@@ -110,6 +110,19 @@ def _place_and_render(messages: DataFrame, tools: Mapping[str, Schema]) -> DataF
     return steps.union(render(others))
 
 
+def _readable(messages: DataFrame) -> DataFrame:
+    """Only the columns of ``MESSAGE``, with U+FFFD in place of bytes that are not UTF-8."""
+
+    def repaired(call: Column) -> Column:
+        fields = [F.make_valid_utf8(call[name]).alias(name) for name in ("id", "name", "arguments")]
+        depends_on = F.transform(call["depends_on"], F.make_valid_utf8).alias("depends_on")
+        return F.when(call.isNotNull(), F.struct(*fields, depends_on))
+
+    strings = {name: F.make_valid_utf8(name) for name in ("role", "text", "tool_call_id")}
+    calls = {"tool_calls": F.transform("tool_calls", repaired)}
+    return messages.to(StructType.fromDDL(MESSAGE)).withColumns(strings | calls)
+
+
 def _links(asking: DataFrame, results: DataFrame) -> DataFrame:
     """By the ``key`` of a message: the first call and first result of each id that it mentions."""
 
