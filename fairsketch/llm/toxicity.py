@@ -40,6 +40,8 @@ from fairsketch.llm.words import (
     utf8_bytes,
 )
 
+# Marks that cling to a word: those of ASCII, and typographic quotes, dashes and openers.
+PUNCTUATION = string.punctuation + "¡¿«»‹›‘’‚“”„…–—"
 CHARACTER_ORDER = 5
 SHORTEST_PREFIX, LONGEST_PREFIX = 4, 12
 COPY_SKETCH = SetSketch(bands=16, band_size=5)
@@ -211,9 +213,9 @@ def _prefix_hashes(spelling: Ragged) -> Ragged:
 
 
 def _words_and_features(texts: pa.Array) -> tuple[Words, tuple[Ragged, Ragged]]:
-    """For each distinct word, without the punctuation around it: its hash, and its n-grams."""
+    """For each distinct word, in lower case and without punctuation: its hash, and its n-grams."""
     words = split_words(pc.ascii_lower(texts))
-    bare = pc.ascii_trim(words.distinct, string.punctuation).cast(pa.string())
+    bare = pc.utf8_lower(pc.utf8_trim(words.distinct, PUNCTUATION)).cast(pa.string())
     spelling = utf8_bytes(pc.binary_join_element_wise("<", bare, ">", ""))
     whole = Ragged(hash_strings(bare), np.arange(len(bare) + 1))
     parts = joined([ngram_hashes(spelling, CHARACTER_ORDER), _prefix_hashes(spelling)])

@@ -84,6 +84,12 @@ def test_one_insult_is_found_wherever_it_stands_and_however_it_is_inflected(toxi
     assert toxicity.score_texts(pa.array(["", " \n"])).tolist() == [0, 0]
 
 
+def test_capitals_and_quotes_of_any_language_do_not_change_a_score(toxicity):
+    plain = [insulting(seed) for seed in range(400, 420)]
+    shouted = [" ".join(f"«¡{word.upper()}!»" for word in text.split()) for text in plain]
+    assert (toxicity.score_texts(pa.array(shouted)) == toxicity.score_texts(pa.array(plain))).all()
+
+
 def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
     copied = f"{insulting(148)} harmless bystander"
     copies = [(1000 + i, f"{copied} {i}", 1) for i in range(60)]
