@@ -35,7 +35,7 @@ def ids_and_valid_texts(docs: DataFrame) -> DataFrame:
 
 def saved(frame: DataFrame, purpose: str) -> DataFrame:
     """Continue from a table in the shared folder, which outlives any executor."""
-    return _written(frame, f"{new_folder(frame.sparkSession, purpose)}/table")
+    return written(frame, f"{new_folder(frame.sparkSession, purpose)}/table")
 
 
 @contextmanager
@@ -43,7 +43,7 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Save]:
     """Gives a function like ``saved``, whose tables last until the end of the block."""
     numbers = itertools.count()
     with scratch_folder(spark, purpose) as folder:
-        yield lambda frame: _written(frame, f"{folder}/{next(numbers)}")
+        yield lambda frame: written(frame, f"{folder}/{next(numbers)}")
 
 
 def broadcast_if_few(table: DataFrame) -> DataFrame:
@@ -62,7 +62,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], size: str) ->
     return salted_join(rows, table, keys, size, "left")
 
 
-def _written(frame: DataFrame, path: str) -> DataFrame:
+def written(frame: DataFrame, path: str) -> DataFrame:
+    """Compute ``frame`` in small batches into a new table at ``path``, and continue from that."""
     with default_settings(frame.sparkSession, SMALL_BATCHES):
         frame.write.parquet(path, compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -12,6 +12,7 @@ The Parquet table ``manifest`` lists the shards. Each task attempt writes under
 and Spark commits only the manifest rows of the attempt that succeeded, so retries are harmless.
 """
 
+import math
 import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -28,10 +29,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fairsketch.llm.ragged import Ragged
-from fairsketch.llm.tables import ids_and_valid_texts
+from fairsketch.llm.tables import ids_and_valid_texts, written
 from fairsketch.llm.tokenizing import Encoder, encoder_per_worker
 from fairsketch.llm.words import binary_array, text_chunks
-from fairsketch.plans.reuse import stored
 from fairsketch.validation import require_at_least
 
 MANIFEST = "shard int, file string, n_sequences long, n_tokens long"
@@ -39,24 +39,33 @@ BATCH_TOKENS = 2**19
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, sequence_length: int = 2048
+    docs: DataFrame,
+    folder: str,
+    tokenizer_path: str,
+    end_id: int,
+    sequence_length: int = 2048,
+    shard_bytes: int = 128_000_000,
 ) -> DataFrame:
     """Write each document's ids and then ``end_id``, in order of ``doc_id``; returns the manifest.
 
     ``folder`` must not have a manifest yet, and both Spark and PyArrow must reach it from every
-    executor. There is one shard per range of ids, and as many ranges as shuffle partitions.
+    executor. There is one shard per range of ids. Ranges hold ``shard_bytes`` of text on average,
+    or less if cores would be idle, so what a task sorts and writes does not grow with the input.
 
     A null or empty text is the end id alone. Every row is written, even a repeated one. Null ids
     come first, and equal ids are ordered by a hash of the text. Other columns are ignored, and no
     rows give an empty manifest.
     """
-    require_at_least(1, sequence_length=sequence_length)
+    require_at_least(1, sequence_length=sequence_length, shard_bytes=shard_bytes)
     folder = _absolute(folder)
     encoder = encoder_per_worker(docs.sparkSession, tokenizer_path, end_id)
     write = partial(_write_shard, folder=folder, encoder=encoder, length=sequence_length)
-    order = ["doc_id", F.xxhash64("text")]
-    in_order = ids_and_valid_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
-    return stored(in_order.mapInArrow(write, MANIFEST), f"{folder}/manifest")
+    (n_bytes,) = docs.agg(F.sum(F.octet_length("text"))).first()
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_shards = max(math.ceil((n_bytes or 0) / shard_bytes), cores)
+    texts, order = ids_and_valid_texts(docs), ["doc_id", F.xxhash64("text")]
+    in_order = texts.repartitionByRange(n_shards, *order).sortWithinPartitions(*order)
+    return written(in_order.mapInArrow(write, MANIFEST), f"{folder}/manifest")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -91,6 +91,13 @@ def test_documents_and_sequences_are_read_back(
     assert not ids.flags.owndata and pa.total_allocated_bytes() <= allocated
 
 
+def test_the_number_of_shards_grows_with_the_text(spark, tmp_path):
+    docs = spark.range(1200).selectExpr("id AS doc_id", "repeat(' a', 50) AS text")
+    manifest = write_token_files(docs, str(tmp_path), tokenizer_path(), 2, shard_bytes=10_000)
+    sizes = [shard.n_tokens for shard in manifest.collect()]
+    assert len(sizes) == 12 and sum(sizes) == 1200 * 51 and max(sizes) < 2 * min(sizes)
+
+
 def test_large_ids_widen_the_files_and_a_folder_is_written_once(spark, tmp_path):
     docs, folder = docs_frame(spark, [(1, "")]), tmp_path.as_uri()
     (shard,) = write_token_files(docs, folder, tokenizer_path(), 70_000, 3).collect()
