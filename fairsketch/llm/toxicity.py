@@ -43,7 +43,8 @@ from fairsketch.llm.words import (
 # Marks that cling to a word: those of ASCII, and typographic quotes, dashes and openers.
 PUNCTUATION = string.punctuation + "¡¿«»‹›‘’‚“”„…–—"
 CHARACTER_ORDER = 5
-SHORTEST_PREFIX, LONGEST_PREFIX = 4, 12
+# In bytes, with the mark before the word. Three letters would be the stem of too many words.
+SHORTEST_PREFIX, LONGEST_PREFIX = 5, 12
 COPY_SKETCH = SetSketch(bands=16, band_size=5)
 EMBEDDING_SIZE = 4
 MAX_VOCABULARY = 200_000
