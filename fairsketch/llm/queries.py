@@ -3,6 +3,7 @@
     documents    doc_id, text, lang, source, n_chars
     labels       doc_id, quality, toxic: 0 or 1, for some of the documents
     embeddings   vec_id, embedding
+    pages        page_id, url, html
 
 Texts and token ids are reported as digests, so that two runs are cheap to compare. Each operator
 says how it treats nulls, ties and repeated rows.
@@ -14,7 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairsketch.llm.classifiers import TextClassifier
+from fairsketch.llm.divergence import audit_sources
 from fairsketch.llm.exact_dedup import exact_duplicates
+from fairsketch.llm.html_extraction import extract_main_text
 from fairsketch.llm.line_dedup import apply_keep_bitmaps, line_keep_bitmaps
 from fairsketch.llm.mixing import cyclic_weights, plan_mix, with_copies, word_count
 from fairsketch.llm.near_dedup import near_duplicates
@@ -24,6 +27,8 @@ from fairsketch.llm.quality import fit_quality
 from fairsketch.llm.tables import ids_and_texts, saved
 from fairsketch.llm.token_files import read_token_files, write_token_files
 from fairsketch.llm.toxicity import fit_toxicity
+from fairsketch.llm.vector_batches import all_finite
+from fairsketch.llm.whitening import fit_whitening
 from fairsketch.plans.storage import new_folder
 
 SEQUENCE_LENGTH = 2048
@@ -114,6 +119,29 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source lies from the others of its language, and its 200 most overused terms."""
+    return audit_sources(read_table(spark, folder, "documents"), min_docs=3, top_terms=200)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page, without what its site puts around it."""
+    return extract_main_text(read_table(spark, folder, "pages"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding, on a grid of 1/256, along the four leading axes of the distinct ones."""
+    on_grid = F.transform("embedding", lambda entry: F.floor(entry.cast("double") * 256))
+    finite = read_table(spark, folder, "embeddings").where(all_finite("embedding"))
+    vectors = saved(finite.select("vec_id", on_grid.alias("embedding")), "grid-vectors")
+    whitened = fit_whitening(vectors, k=4).transform(vectors)
+    axes = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "axis")
+    component = (F.col("place") + 1).alias("component")
+    return whitened.select("*", axes).select(
+        "vec_id", component, "n", "deviation", "axis.*", "identity_error"
+    )
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 

@@ -19,7 +19,8 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 @pytest.mark.parametrize(
-    "name", ["exact_duplicate_groups", "deduplicated_lines", "near_duplicate_groups"]
+    "name",
+    ["exact_duplicate_groups", "deduplicated_lines", "near_duplicate_groups", "source_divergences"],
 )
 def test_a_query_equals_its_sql(spark, sample_dir, name):
     columns, expected = run_sql(sample_dir, getattr(queries_sql, name.upper()))
