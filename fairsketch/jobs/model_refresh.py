@@ -1,5 +1,7 @@
 """The job that keeps deployed centers fair: retrain, test on later points, deploy if fairer."""
 
+import math
+
 import numpy as np
 from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +14,7 @@ from fairsketch.plans.frames import collect_bounded, local_frame
 from fairsketch.plans.journal import Entry, Journal
 from fairsketch.validation import require_at_least
 
-MAX_PERIODS_AT_ONCE = 100_000
+MAX_BATCHES_AT_ONCE = 100_000
 DECISION_FIELDS = ("n", "live_phi", "candidate_phi", "promoted")
 HISTORY_SCHEMA = (
     "period_no int, cluster_no int, version_no int, center array<double>, "
@@ -46,19 +48,32 @@ class ModelRefresh:
         self._first = {"version_no": 0, "live": as_centers(deployed).tolist()}
         settings = {"period_batches": period_batches, "margin": margin, "max_iter": max_iter}
         self._journal = Journal(spark, folder, settings | self._first)
+        self._waiting = Journal(spark, f"{folder}/waiting", settings)
 
     @property
     def live_centers(self) -> np.ndarray:
         """The centers that are deployed now."""
         return np.array(self._latest()["live"])
 
-    def advance(self, points: DataFrame) -> None:
-        """Work through the periods after the last finished one; pass only complete periods."""
+    def advance(self, points: DataFrame, source_ended: bool = False) -> None:
+        """Work through the complete periods after the last finished one.
+
+        ``points`` is the table of what has arrived so far, in ascending batches. A period is
+        complete once a later one has points, or the source has ended. Until then it waits, and a
+        call that lacks some of its points fails rather than judge the period on the rest.
+        """
         size, batch_no = self._period_batches, F.col("batch_no")
-        if "period_no" in (latest := self._latest()):
-            points = points.where(batch_no >= (latest["period_no"] + 1) * size)
-        periods = points.select(F.floor(batch_no / size).alias("period_no")).dropna().distinct()
-        for (period_no,) in sorted(collect_bounded(periods, MAX_PERIODS_AT_ONCE, "periods")):
+        first_open = (self._latest().get("period_no", -math.inf) + 1) * size
+        points = points.dropna(subset="features").where(batch_no >= first_open)
+        sizes = points.groupBy("batch_no").count()
+        sizes = dict(collect_bounded(sizes, MAX_BATCHES_AT_ONCE, "batches"))
+        for number, n in self._waiting.last().get("batches", []):
+            if number >= first_open and sizes.get(number, 0) < n:
+                raise ValueError(f"batch {number} had {n} points, which must be passed again")
+        self._waiting.append({"batches": sorted(sizes.items())})
+
+        periods = sorted({number // size for number in sizes})
+        for period_no in periods if source_ended else periods[:-1]:
             in_period = batch_no.between(period_no * size, (period_no + 1) * size - 1)
             with training_set(points.where(in_period)) as data:
                 self._journal.append({"period_no": period_no} | self._refresh(data, self._latest()))

@@ -148,12 +148,29 @@ def test_a_model_refresh_promotes_a_fairer_candidate_and_repeats_no_period(spark
     points = points_frame(spark, [(0,), (4,)] * 3, "AB" * 3).withColumn("batch_no", F.col("id") * 2)
     for arrived in (points.where("batch_no < 4"), points, points):
         job = ModelRefresh(spark, output, deployed=[(10,)], period_batches=4)
-        job.advance(arrived)
+        job.advance(arrived, source_ended=arrived is points)
     expected = [(0, 0, [10], 100, None, False), (1, 1, [2], 100, 4, True), (2, 1, [2], 4, 4, False)]
     assert_same_rows(job.history().drop("cluster_no", "n"), expected)
     assert job.live_centers.tolist() == [[2]]
 
 
+def test_a_period_that_arrives_in_two_calls_is_judged_on_all_its_points(spark, output):
+    points = points_frame(spark, *blobs(240, 2)).withColumn("batch_no", F.col("id") % 12)
+
+    def job(name):
+        return ModelRefresh(spark, f"{output}/{name}", [(0, 0), (3, 3)], 4, max_iter=2)
+
+    job("at once").advance(points, source_ended=True)
+    for last_batch, finished in ((4, {0}), (7, {0}), (9, {0, 1})):
+        job("in steps").advance(points.where(F.col("batch_no") <= last_batch))
+        assert {row.period_no for row in job("in steps").history().collect()} == finished
+    with pytest.raises(ValueError, match="batch 8 had 20 points"):
+        job("in steps").advance(points.where("batch_no > 9"), source_ended=True)
+    job("in steps").advance(points.where("batch_no >= 8"), source_ended=True)
+    assert job("in steps").history().collect() == job("at once").history().collect()
+    assert {row.n for row in job("in steps").history().collect()} == {80}
+
+
 def test_segments_depend_on_no_unit_and_on_no_constant_feature(spark, output):
     positions, labels = blobs(200, 2)
     converted = np.column_stack([positions * [1000, 0.01] + 5, np.full(200, 0.1)])
