@@ -1,19 +1,35 @@
 """Spark settings that a piece of work prefers, unless the user has chosen otherwise."""
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_lock = threading.Lock()
+# How many running blocks rely on each supplied setting of each session.
+_users: Counter[tuple[SparkSession, str]] = Counter()
+
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, supply those of the settings that the session leaves open."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Within the block, supply those of the settings that the session leaves open.
+
+    Threads may share the session: a setting is withdrawn only when its last block has ended.
+    """
+    with _lock:
+        held = [key for key in settings if _users[spark, key] or spark.conf.get(key, None) is None]
+        for key in held:
+            if not _users[spark, key]:
+                spark.conf.set(key, settings[key])
+            _users[spark, key] += 1
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _lock:
+            for key in held:
+                _users[spark, key] -= 1
+                if not _users[spark, key]:
+                    del _users[spark, key]
+                    spark.conf.unset(key)

@@ -10,6 +10,7 @@ from fairsketch.plans.frames import collect_bounded
 from fairsketch.plans.joins import MAX_BROADCAST_VALUES, broadcast_if_small
 from fairsketch.plans.journal import Journal
 from fairsketch.plans.reuse import cached
+from fairsketch.plans.settings import default_settings
 from tests.builders import plan_of
 
 
@@ -71,3 +72,12 @@ def test_a_broadcast_is_hinted_only_below_the_limit(spark):
     for bound, is_hinted in ((MAX_BROADCAST_VALUES, True), (MAX_BROADCAST_VALUES + 1, False)):
         plan = plan_of(broadcast_if_small(spark.range(3), bound), "extended")
         assert ("strategy=broadcast" in plan) == is_hinted
+
+
+def test_a_default_setting_lasts_until_the_last_of_its_users_ends(spark):
+    first, second = (default_settings(spark, {"made.up.setting": "on"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("made.up.setting") == "on"
+    assert spark.conf.get("made.up.setting", None) is None
