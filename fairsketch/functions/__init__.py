@@ -2,8 +2,20 @@
 
 from pyspark import cloudpickle
 
-from fairsketch.functions import center_updates, frequent_items, nearest, pricing, silhouettes
+from fairsketch.functions import (
+    cell_tree,
+    center_updates,
+    frequent_items,
+    histograms,
+    nearest,
+    peeling,
+    pricing,
+    silhouettes,
+    swaps,
+)
 
 # These travel with the tasks that use them, so executors need not have the package installed.
-for _module in (center_updates, frequent_items, nearest, pricing, silhouettes):
+_FOR_POINTS = (cell_tree, center_updates, nearest, pricing, silhouettes, swaps)
+_FOR_ITEMS = (frequent_items, histograms, peeling)
+for _module in (*_FOR_POINTS, *_FOR_ITEMS):
     cloudpickle.register_pickle_by_value(_module)
