@@ -77,15 +77,21 @@ class StreamJob(ABC):
         return self._journal.last() if pending is None else pending
 
     @contextmanager
-    def transaction(self) -> Iterator[Entry]:
-        """Commit the block's table writes together with its changes to the state, or neither."""
+    def snapshot(self) -> Iterator[Entry]:
+        """Within the block, read all tables as of one commit, even while the job is running."""
         self._running.state = self._journal.last()
         try:
             yield self._running.state
-            self._journal.append(self._running.state)
         finally:
             self._running.state = None
 
+    @contextmanager
+    def transaction(self) -> Iterator[Entry]:
+        """Commit the block's table writes together with its changes to the state, or neither."""
+        with self.snapshot() as state:
+            yield state
+            self._journal.append(state)
+
     def _run_micro_batch(self, batch: DataFrame, epoch: int) -> None:
         last_epoch = self.state.get("epoch", -1)
         if epoch not in (last_epoch, last_epoch + 1):
