@@ -141,6 +141,31 @@ def clustering_audit(
     )
 
 
+def fairness_cube(
+    points: DataFrame, centers: ArrayLike, by: Mapping[str, str], groups: GroupPair = A_AND_REST
+) -> DataFrame:
+    """The ``cost_measures`` for every subset of some columns, ``cluster_no`` among them if wanted.
+
+    ``by`` maps each column to the name of a flag that says whether a row is broken down by it,
+    which tells a subtotal from a value that is null. The points are scanned and aggregated once,
+    and all subtotals are added up from the finest cells.
+    """
+    cells = assign_clusters(points, centers).groupBy(*by).agg(*_cost_totals(groups))
+    cost_a, cost_b = (
+        F.coalesce(F.try_divide(F.sum(f"sum_{group}"), F.sum(f"n_{group}")), F.lit(0.0))
+        for group in "ab"
+    )
+    measures = {name: F.sum(name) for name in ("n", "n_a", "n_b")} | {
+        "delta": F.sum("sum_all") / F.sum("n"),
+        "cost_a": cost_a,
+        "cost_b": cost_b,
+        "phi": F.greatest(cost_a, cost_b),
+    }
+    flags = {flag: F.grouping(column) == 0 for column, flag in by.items()}
+    cube = cells.cube(*by).agg(*(value.alias(name) for name, value in (flags | measures).items()))
+    return cube.select(*flags, *by, *measures)
+
+
 def daily_fairness_drift(
     points: DataFrame, centers: ArrayLike, time: str, groups: GroupPair = A_AND_REST
 ) -> DataFrame:
@@ -192,17 +217,17 @@ def _mean_cost(is_member: Column) -> Column:
     return F.coalesce(F.avg(F.when(is_member, F.col("sq_dist"))), F.lit(0.0))
 
 
+def _cost_totals(groups: GroupPair) -> list[Column]:
+    return [
+        F.count("*").alias("n"),
+        F.count_if(groups.is_a).alias("n_a"),
+        F.count_if(groups.is_b).alias("n_b"),
+        F.sum("sq_dist").alias("sum_all"),
+        F.sum(F.when(groups.is_a, F.col("sq_dist"))).alias("sum_a"),
+        F.sum(F.when(groups.is_b, F.col("sq_dist"))).alias("sum_b"),
+    ]
+
+
 def _cluster_totals(points: DataFrame, centers: ArrayLike, groups: GroupPair) -> DataFrame:
-    totals = (
-        assign_clusters(points, centers)
-        .groupBy("cluster_no")
-        .agg(
-            F.count("*").alias("n"),
-            F.count_if(groups.is_a).alias("n_a"),
-            F.count_if(groups.is_b).alias("n_b"),
-            F.sum("sq_dist").alias("sum_all"),
-            F.sum(F.when(groups.is_a, F.col("sq_dist"))).alias("sum_a"),
-            F.sum(F.when(groups.is_b, F.col("sq_dist"))).alias("sum_b"),
-        )
-    )
+    totals = assign_clusters(points, centers).groupBy("cluster_no").agg(*_cost_totals(groups))
     return for_every_center(totals, centers).fillna(0)
