@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairsketch.operators import assignment, audit, gaps, moments, separation, what_if
+from fairsketch.operators import assignment, audit, gaps, moments, separation, spatial_join, what_if
 from fairsketch.operators.points import A_AND_B, as_points
 from fairsketch.plans.frames import local_frame
 from fairsketch.plans.reuse import stored
@@ -132,6 +132,20 @@ def daily_fairness_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.drop("n", "delta").withColumnRenamed("day", "picked_day")
 
 
+def fairness_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups' costs for every combination of fleet, day and deployed hub, with subtotals."""
+    tables = Tables(spark, data_dir)
+    points = tables.pickups().withColumn("picked_day", F.col("picked_at").cast("date"))
+    by = {"fleet": "by_fleet", "picked_day": "by_day", "cluster_no": "by_cluster"}
+    return audit.fairness_cube(points, tables.centers(DEPLOYED), by).drop("n")
+
+
+def nearest_other_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far apart the groups lie: every pickup's nearest pickup of the other group."""
+    points = Tables(spark, data_dir).pickups()
+    return spatial_join.nearest_other_group(points, "pickup_id", len(CITY_AXES))
+
+
 def group_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tail costs of each group at each deployed hub."""
     tables = Tables(spark, data_dir)

@@ -187,3 +187,19 @@ costs AS (
     SELECT step_no, side, min({SQUARED_DISTANCE}) AS sq_dist
     FROM moved LEFT JOIN points USING (point_table) GROUP BY step_no, side, row_no)
 SELECT step_no, avg(sq_dist) AS delta, {MEAN_COSTS} FROM costs GROUP BY step_no"""
+
+FAIRNESS_CUBE = f"""
+WITH {PICKUPS_AT_HUBS}, dated AS (SELECT *, picked_at::DATE AS picked_day FROM nearest)
+SELECT grouping(fleet) = 0 AS by_fleet, grouping(picked_day) = 0 AS by_day,
+    grouping(cluster_no) = 0 AS by_cluster, fleet, picked_day, cluster_no,
+    {GROUP_SIZES}, avg(sq_dist) AS delta, {MEAN_COSTS}
+FROM dated GROUP BY CUBE (fleet, picked_day, cluster_no) HAVING count(*) > 0"""
+
+NEAREST_OTHER_GROUP = f"""
+WITH {PICKUP_POINTS}, once AS (SELECT DISTINCT pickup_id, side, lat, lon FROM points),
+best AS (
+    SELECT p.pickup_id, p.side, min({{
+        'sq_dist': (p.lat - c.lat) * (p.lat - c.lat) + (p.lon - c.lon) * (p.lon - c.lon),
+        'id': c.pickup_id}}) AS match
+    FROM once p LEFT JOIN once c ON c.side = if(p.side = 'A', 'B', 'A') GROUP BY ALL)
+SELECT pickup_id, side AS grp, match.id AS nearest_id, match.sq_dist FROM best"""

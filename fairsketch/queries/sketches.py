@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairsketch.functions.hashing import Sketch
-from fairsketch.operators import feed_statistics, sketch_accuracy
+from fairsketch.operators import feed_statistics, set_summaries, sketch_accuracy
 from fairsketch.operators.sketches import build_sketch, estimate, with_untouched_cells
+from fairsketch.plans.reuse import stored
 from fairsketch.plans.storage import new_folder
 from fairsketch.queries.tables import SKETCH_DEPTH, SKETCH_WIDTH, WIDE_SKETCH_WIDTH, Tables
 from fairsketch.sources.sketch_store import load_sketches, merge_sketches, store_sketches
@@ -140,6 +141,14 @@ def port_overlap_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlap.withColumnsRenamed({"low": "port_low", "high": "port_high"})
 
 
+def port_shared_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every two feeds, the different items that they share or lack, from stored summaries."""
+    sets = set_summaries.item_sets(Tables(spark, data_dir).items(), "port")
+    sets = stored(sets, f"{new_folder(spark, 'item-sets')}/sets")
+    shared = set_summaries.shared_items(sets, "port")
+    return shared.withColumnsRenamed({"low": "port_low", "high": "port_high"})
+
+
 def _sketch_of_updates(tables: Tables, sketch: Sketch) -> DataFrame:
     cells = build_sketch(tables.read("item_updates"), sketch, weight="weight")
     return with_untouched_cells(cells, sketch)

@@ -5,8 +5,10 @@ catches up and stops, and the result is what the job has published by the end.
 """
 
 import math
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fairsketch.functions.hashing import Sketch
 from fairsketch.plans.storage import new_folder
@@ -19,10 +21,14 @@ from fairsketch.streaming.job import StreamJob
 from fairsketch.streaming.leaders import RunningTopK, WindowedHeavyHitters
 from fairsketch.streaming.points import FairnessMonitor, PointAssignments, StreamingFairKMeans
 from fairsketch.streaming.probes import ProbeEstimates, items_and_probes
+from fairsketch.streaming.recent import RecentCounts
 from fairsketch.streaming.replay import replay, replay_as_parquet
+from fairsketch.streaming.sender_time import FeedEchoes, ItemBursts
 from fairsketch.streaming.summaries import BoundedTopK, DistinctItems, RunningSketch
 from fairsketch.streaming.threshold import ThresholdCounter
 
+LINES_PER_SHARD = 100_000
+
 
 def read_item_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the feeds into a typed table and a quarantine, and account for each feed's lines."""
@@ -101,6 +107,30 @@ def stream_windowed_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFra
     return job.hitters.read()
 
 
+def stream_item_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's runs of five or more lines with pauses of 30 minutes at most, late lines too."""
+    job = ItemBursts(spark, new_folder(spark, "bursts"), "sent_at", gap=timedelta(minutes=30))
+    _feed_items(job, Tables(spark, data_dir), "sent_at")
+    return job.bursts(min_lines=5)
+
+
+def stream_feed_echoes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, and how soon, each feed repeats an item that another sent within ten minutes."""
+    job = FeedEchoes(spark, new_folder(spark, "echoes"), "sent_at", span=timedelta(minutes=10))
+    _feed_items(job, Tables(spark, data_dir), "port", "sent_at")
+    return job.report()
+
+
+def stream_recent_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every item's count, within 10%, over the last hour, six hours and day of sender time."""
+    tables, spans = Tables(spark, data_dir), [timedelta(hours=hours) for hours in (1, 6, 24)]
+    shards = 64 + tables.read("item_lines").count() // LINES_PER_SHARD
+    job = RecentCounts(spark, new_folder(spark, "recent"), "sent_at", max(spans), shards=shards)
+    _feed_items(job, tables, "sent_at")
+    span_hours = F.expr("int(span div INTERVAL 1 HOUR) AS span_hours")
+    return job.counts(spans).select("item", span_hours, "estimate", "last_at", "as_of")
+
+
 def stream_probe_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each request as of its batch: for all time, and for the latest four batches."""
     tables = Tables(spark, data_dir)

@@ -81,3 +81,28 @@ WITH {PICKUPS_AT_HUBS}
 SELECT date_trunc('hour', picked_at) AS hour_start, {GROUP_SIZES}, {MEAN_COSTS},
     if(cost_b > cost_a, 'B', 'A') AS worse_grp
 FROM nearest WHERE picked_at IS NOT NULL GROUP BY 1"""
+
+STREAM_ITEM_BURSTS = f"""
+WITH {ITEMS},
+paused AS (
+    SELECT item, sent_at,
+        sent_at - lag(sent_at) OVER (PARTITION BY item ORDER BY sent_at) AS pause
+    FROM items WHERE sent_at IS NOT NULL),
+numbered AS (
+    SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTE)
+        OVER (PARTITION BY item ORDER BY sent_at) AS run_no
+    FROM paused)
+SELECT item, min(sent_at) AS first_at, max(sent_at) AS last_at, count(*) AS n_lines
+FROM numbered GROUP BY item, run_no HAVING n_lines >= 5"""
+
+STREAM_FEED_ECHOES = f"""
+WITH {ITEMS}, numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS row_no FROM items),
+echoes AS (
+    SELECT s.port AS source_port, e.port AS echo_port, e.item, e.row_no,
+        min(epoch_us(e.sent_at) - epoch_us(s.sent_at)) AS delay
+    FROM numbered e JOIN items s ON s.item = e.item AND s.port <> e.port
+        AND s.sent_at BETWEEN e.sent_at - INTERVAL 10 MINUTE AND e.sent_at
+    GROUP BY ALL)
+SELECT source_port, echo_port, count(*) AS n_echoes, count(DISTINCT item) AS n_distinct,
+    avg(delay) / 1e6 AS mean_delay
+FROM echoes GROUP BY ALL"""

@@ -13,8 +13,11 @@ from fairsketch.jobs.heavy_hitters import HeavyHitterJob
 from fairsketch.jobs.model_refresh import ModelRefresh
 from fairsketch.jobs.runs import RunCatalog
 from fairsketch.jobs.segmentation import run_fair_segmentation
+from fairsketch.jobs.site_selection import run_site_selection
+from fairsketch.jobs.sketch_recovery import SketchRecoveryJob
 from fairsketch.operators.audit import cost_measures
 from fairsketch.operators.points import as_points
+from fairsketch.operators.recovery import RecoverableSketch
 from fairsketch.plans.frames import local_frame
 from fairsketch.plans.storage import new_folder, scratch_folder
 from fairsketch.queries.tables import (
@@ -26,7 +29,7 @@ from fairsketch.queries.tables import (
     Tables,
     with_axes,
 )
-from fairsketch.streaming.replay import replay_as_text
+from fairsketch.streaming.replay import replay, replay_as_text
 from fairsketch.validation import NoPointsError
 
 SEED = 7
@@ -77,6 +80,25 @@ def stream_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     return _consume_feeds(Tables(spark, data_dir), new_folder(spark, "heavy-hitters")).publish()
 
 
+def sketch_only_heavy_hitters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise updates and retractions in fixed space, and recover the heavy items from that.
+
+    An item is heavy if its net weight exceeds, in size, 1/200 of all but the ten greatest together.
+    """
+    folder = new_folder(spark, "sketch-recovery")
+    job = SketchRecoveryJob(spark, folder, RecoverableSketch(share=1 / 200, outliers=10))
+    for updates in replay(Tables(spark, data_dir).read("item_updates").drop("update_id")):
+        job.catch_up(updates)
+    return job.write_report(f"{folder}/report").drop("tail_estimate")
+
+
+def fair_site_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose the eight permitted sites that serve the worse-served group of pickups best."""
+    tables, output = Tables(spark, data_dir), new_folder(spark, "site-selection")
+    report = run_site_selection(tables.pickups(), tables.centers("sites"), 8, output)
+    return with_axes(report, CITY_AXES)
+
+
 def job_run_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep two audits, a comparison and a heavy-hitter run in one store, and list them from it."""
     tables, catalog = Tables(spark, data_dir), RunCatalog(spark, new_folder(spark, "run-catalog"))
@@ -103,7 +125,7 @@ def fair_model_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain the hubs every four batches, and deploy those that prove 1% fairer afterwards."""
     tables, folder = Tables(spark, data_dir), new_folder(spark, "model-refresh")
     job = ModelRefresh(spark, folder, tables.centers("hubs_now"), period_batches=4)
-    job.advance(tables.pickups())
+    job.advance(tables.pickups(), source_ended=True)
     return with_axes(job.history(), CITY_AXES)
 
 

@@ -2,11 +2,16 @@
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Row, SparkSession
 
+from fairsketch.plans.journal import Journal
+from fairsketch.streaming.job import GrowingStateJob, StreamJob
+from fairsketch.streaming.sender_time import SenderTimeJob
 from tests.awkward_tables import write_awkward_tables
 
 # On inputs this small, the JVM's optimising compiler costs more time than it saves.
@@ -69,3 +74,44 @@ def running_queries(request, spark):
             futures[test] = pool.submit(run, test.callspec.params["query"], folder)
     yield futures
     pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(params=["before", "after"])
+def crash_once(request, monkeypatch):
+    """Fail each job's second micro-batch just before or after it commits, and resume in a new job.
+
+    The new job knows only what is in the folder. It then takes the place of the one that crashed.
+    """
+    append, catch_up, crashes = Journal.append, StreamJob.catch_up, []
+
+    def remembering(init):
+        def construct(job, *arguments, **named):
+            init(job, *arguments, **named)
+            job.build_again = partial(type(job), *arguments, **named)
+
+        return construct
+
+    for base in (StreamJob, GrowingStateJob, SenderTimeJob):
+        for kind in base.__subclasses__():
+            monkeypatch.setattr(kind, "__init__", remembering(kind.__init__))
+
+    def failing_append(journal, entry):
+        if journal.folder in crashes or len(journal) != 1:
+            return append(journal, entry)
+        if request.param == "after":
+            append(journal, entry)
+        crashes.append(journal.folder)
+        raise RuntimeError("simulated crash")
+
+    def restarting_catch_up(job, stream):
+        try:
+            catch_up(job, stream)
+        except StreamingQueryException as error:
+            assert "simulated crash" in str(error)
+            vars(job).update(vars(job.build_again()))
+            catch_up(job, stream)
+
+    monkeypatch.setattr(Journal, "append", failing_append)
+    monkeypatch.setattr(StreamJob, "catch_up", restarting_catch_up)
+    yield crashes
+    assert crashes

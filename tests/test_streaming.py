@@ -2,7 +2,6 @@
 
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
 
 import numpy as np
 import pytest
@@ -10,11 +9,10 @@ from pyspark.errors import StreamingQueryException
 
 from fairsketch.functions.hashing import sketch_pair
 from fairsketch.plans.frames import local_frame
-from fairsketch.plans.journal import Journal
 from fairsketch.sources.item_lines import read_item_stream
 from fairsketch.streaming.counts import UPDATE_SCHEMA, NetWeights, RunningFrequencies
 from fairsketch.streaming.ingest import ItemIngest
-from fairsketch.streaming.job import LARGE_STATE_SETTINGS, GrowingStateJob, StreamJob
+from fairsketch.streaming.job import LARGE_STATE_SETTINGS
 from fairsketch.streaming.points import PointAssignments, StreamingFairKMeans
 from fairsketch.streaming.probes import PROBE_SCHEMA, ProbeEstimates, items_and_probes
 from fairsketch.streaming.summaries import BoundedTopK, DistinctItems, RunningSketch
@@ -26,46 +24,6 @@ from tests.comparing import assert_same_rows, assert_streams_equal_their_sql
 BATCHES = [[1, 1, 1, 2, 2, 3], [1, 1, 2, 3, 3, -5], [1, 2, 3, -5, 8192]]
 
 
-@pytest.fixture(params=["before", "after"])
-def crash_once(request, monkeypatch):
-    """Fail each job's second micro-batch just before or after it commits, and resume in a new job.
-
-    The new job knows only what is in the folder. It then takes the place of the one that crashed.
-    """
-    append, catch_up, crashes = Journal.append, StreamJob.catch_up, []
-
-    def remembering(init):
-        def construct(job, *arguments, **named):
-            init(job, *arguments, **named)
-            job.build_again = partial(type(job), *arguments, **named)
-
-        return construct
-
-    for kind in (*StreamJob.__subclasses__(), *GrowingStateJob.__subclasses__()):
-        monkeypatch.setattr(kind, "__init__", remembering(kind.__init__))
-
-    def failing_append(journal, entry):
-        if journal.folder in crashes or len(journal) != 1:
-            return append(journal, entry)
-        if request.param == "after":
-            append(journal, entry)
-        crashes.append(journal.folder)
-        raise RuntimeError("simulated crash")
-
-    def restarting_catch_up(job, stream):
-        try:
-            catch_up(job, stream)
-        except StreamingQueryException as error:
-            assert "simulated crash" in str(error)
-            vars(job).update(vars(job.build_again()))
-            catch_up(job, stream)
-
-    monkeypatch.setattr(Journal, "append", failing_append)
-    monkeypatch.setattr(StreamJob, "catch_up", restarting_catch_up)
-    yield crashes
-    assert crashes
-
-
 def test_a_crash_changes_no_result(spark, awkward_dir, crash_once):
     names = [
         "consume_until",
@@ -73,7 +31,9 @@ def test_a_crash_changes_no_result(spark, awkward_dir, crash_once):
         "stream_count_min",
         "stream_dedup_frequencies",
         "stream_fairness_monitor",
+        "stream_feed_echoes",
         "stream_frequencies",
+        "stream_item_bursts",
         "stream_probe_estimates",
         "stream_running_top_k",
         "stream_windowed_heavy_hitters",
