@@ -48,6 +48,8 @@ MARKUP = re.compile(
     re.DOTALL,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+TELLING_ATTRIBUTE = re.compile("|".join([*NAMING_ATTRIBUTES, "hidden", "style"]), re.IGNORECASE)
 # A class such as "has-sidebar" or "tag-social" says nothing about the element itself.
 ASIDE_REMARK = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_].*")
 
@@ -74,7 +76,8 @@ def tokenize(html: str) -> list[Token]:
     """Inline markup dissolves, unseen content is left out, and every open block is closed."""
     reader, position = _Reader(), 0
     while found := MARKUP.search(html, position):
-        reader.read(html[position : found.start()])
+        if position < found.start():
+            reader.read(html[position : found.start()])
         position, (slash, name, attributes) = found.end(), found.groups()
         name = name and name.lower()
         if slash:
@@ -158,7 +161,8 @@ class _Reader:
         return element.name
 
     def _close_implied(self, name: str) -> None:
-        self.close("p")
+        if self._n_open["p"]:
+            self.close("p")
         if self._stack[-1].name in HEADINGS and name in PROSE:
             self._pop()
         if name in IMPLIED_ENDS:
@@ -183,8 +187,10 @@ def _decoded(characters: str) -> str:
 
 def _describe(name: str, attributes: str, in_article: bool) -> tuple[str, str, bool]:
     """An element's label and role, and whether it is hidden. Digits, as in ids, are left out."""
+    if name not in FURNITURE_TAGS and not (attributes and TELLING_ATTRIBUTE.search(attributes)):
+        return name, name if name in (ARTICLE, MAIN) else "", False
     values = {key: value.strip("\"'") for key, value in ATTRIBUTE.findall(attributes.lower())}
-    names = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
+    names = " ".join(values.get(key, "") for key in NAMING_ATTRIBUTES).split()
     words = {word for each in names for word in re.findall("[a-z]+", ASIDE_REMARK.sub("", each))}
     signs = (words & FURNITURE_WORDS) | ({name} & FURNITURE_TAGS)
     if name == "main" or values.get("role") == "main":

@@ -76,8 +76,9 @@ def wrapper_of(tokens: Sequence[Token], number_blocks: bool = False) -> Wrapper:
             stack.append((token, []))
             continue
         if token is None:
-            start, children = stack.pop()
-            term = _holding(Wrapper(*start), _with_repeats_grouped(children))
+            start, terms = stack.pop()
+            children = tuple(_with_repeats_grouped(terms) if len(terms) > 1 else terms)
+            term = Wrapper(*start, children, size=_size(children))
         else:
             term = Wrapper(
                 TEXT,
@@ -98,11 +99,11 @@ def generalise(one: Wrapper, other: Wrapper, same_page: bool = False) -> Wrapper
     Two repeats on the ``same_page`` are not compared: together they are that page's wording.
     """
     if same_page and None not in (one.constant, other.constant):
-        constant = (one.constant + other.constant) % 2**64
+        constant = (31 * one.constant + other.constant) % 2**64
     else:
         constant = one.constant if one.constant == other.constant else None
     align = _align_by_label if one.label == GROUP else _align
-    children = tuple(align(one.children, other.children, same_page))
+    children = () if one.label == TEXT else tuple(align(one.children, other.children, same_page))
     witnesses = () if constant is None else sorted({*one.witnesses, *other.witnesses})[:WITNESSES]
     return Wrapper(
         one.label,
@@ -111,7 +112,7 @@ def generalise(one: Wrapper, other: Wrapper, same_page: bool = False) -> Wrapper
         one.optional or other.optional,
         one.repeated or other.repeated,
         max(one.pages, other.pages) if same_page else one.pages + other.pages,
-        1 + sum(child.size for child in children),
+        _size(children),
         constant,
         tuple(witnesses),
         one.chars + other.chars,
@@ -161,7 +162,11 @@ def _content_digest(tokens: Sequence[Token]) -> int:
 
 
 def _holding(term: Wrapper, children: Sequence[Wrapper]) -> Wrapper:
-    return term._replace(children=tuple(children), size=1 + sum(child.size for child in children))
+    return term._replace(children=tuple(children), size=_size(children))
+
+
+def _size(children: Sequence[Wrapper]) -> int:
+    return 1 + sum([child.size for child in children])
 
 
 def _labels(terms: Sequence[Wrapper]) -> list[str]:
@@ -220,7 +225,7 @@ def _align_by_label(
 
 
 def _align(ones: Sequence[Wrapper], others: Sequence[Wrapper], same_page: bool) -> list[Wrapper]:
-    if _labels(ones) == _labels(others) and not any(term.optional for term in (*ones, *others)):
+    if len(ones) == len(others) and all(map(_is_plain_match, ones, others)):
         return [generalise(one, other, same_page) for one, other in zip(ones, others)]
     ones, others = _grouped_like(ones, others), _grouped_like(others, ones)
     aligned, was_matched = [], False
@@ -238,6 +243,10 @@ def _align(ones: Sequence[Wrapper], others: Sequence[Wrapper], same_page: bool)
     return aligned if len(aligned) <= MAX_SEQUENCE else [_repeat(aligned, True)]
 
 
+def _is_plain_match(one: Wrapper, other: Wrapper) -> bool:
+    return one.label == other.label and not (one.optional or other.optional)
+
+
 def _grouped_like(terms: Sequence[Wrapper], others: Sequence[Wrapper]) -> list[Wrapper]:
     """Where the other side has a group and this one a single round of it, make that a group too."""
     alone = set(_labels(others))
