@@ -4,29 +4,39 @@ A vector is centered, rotated at random and reduced to its signs. With two scala
 an unbiased estimate of any inner product, and a bound on its error. A search measures a vector
 exactly only if, within that bound, it could still be among the nearest.
 
-Blocks of queries meet blocks of the index in tasks of bounded size, and each task passes on ``k``
-rows per query. Nothing is broadcast or collected but the center.
+The index is never shuffled: queries are broadcast to it in blocks of bounded size. A first scan
+measures the few best estimates, which gives each query one reach over the whole index. The second
+measures the vectors that their bounds leave within that reach. Only ids and distances move.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairsketch.llm.ragged import run_bounds, run_starts
-from fairsketch.llm.tables import saved
+from fairsketch.llm.tables import Save, saved, workspace
+from fairsketch.llm.vector_batches import (
+    MAX_COORDINATES,
+    all_finite,
+    matrices_by_length,
+    require_square_matrices_fit,
+)
 from fairsketch.llm.words import utf8_bytes
+from fairsketch.plans.frames import collect_bounded
 from fairsketch.validation import require_at_least
 
 CODE = "code binary, norm double, alignment double"
-FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+FOUND = np.dtype([("query_id", np.int64), ("vec_id", np.int64), ("score", np.float64)])
 BLOCK_VALUES = 2_000_000
-MIN_BLOCKS = 8
-PAIRS_AT_ONCE = 500_000
+PAIRS_AT_ONCE = 1_000_000
+VALUES_AT_ONCE = 100_000
 # Per neighbour wanted, so many of the best estimates are measured to learn how far to look.
 FIRST_LOOK = 8
 
@@ -52,17 +62,17 @@ class Quantizer:
         alignments = np.divide(along, norms, out=np.ones_like(norms), where=norms > 0)
         return np.packbits(rotated > 0, axis=1), norms, np.minimum(alignments, 1.0)
 
-    def floors(
+    def floor_factors(
         self,
         queries: np.ndarray,
         codes: np.ndarray,
         norms: np.ndarray,
         alignments: np.ndarray,
         confidence: float,
-    ) -> Iterator[np.ndarray]:
-        """Per query, each code's estimated squared distance, less ``confidence`` standard errors.
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Two matrices whose product has the floor of each query and code.
 
-        Every term is a factor of the query times one of the code, so their sum is a matrix product.
+        A floor is the estimated squared distance, less ``confidence`` standard errors.
         """
         dimension = len(self.center)
         signs = 2.0 * np.unpackbits(codes, axis=1, count=dimension) - 1
@@ -73,17 +83,15 @@ class Quantizer:
 
         rotated = (queries - self.center) @ self.rotation
         lengths = np.linalg.norm(rotated, axis=1)
-        of_queries = np.column_stack([lengths**2, np.ones(len(queries)), rotated, lengths])
-        for some in np.array_split(of_queries, len(queries) * len(codes) // PAIRS_AT_ONCE + 1):
-            yield from some @ of_codes
+        return np.column_stack([lengths**2, np.ones(len(queries)), rotated, lengths]), of_codes
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """A saved table of vectors with their codes, and the quantizer that made them."""
+    """A saved table of vectors with their codes, and the quantizer of each vector length."""
 
     rows: DataFrame
-    quantizer: Quantizer
+    quantizers: dict[int, Quantizer]
 
     def search(
         self, queries: DataFrame, k: int, confidence: float = 2.5, block_values: int = BLOCK_VALUES
@@ -92,120 +100,166 @@ class VectorIndex:
 
         Scores are exact distances in double precision, and ties go to the smaller id. A vector is
         passed over only if it is ``confidence`` standard errors too far. ``queries`` are read like
-        the rows of ``build_index``, and one that takes no part has no rows. A task holds two blocks
-        of about ``block_values`` numbers.
+        the rows of ``build_index``, and each meets the vectors of its own length. The index is
+        scanned twice for every ``block_values`` numbers in the queries.
         """
         require_at_least(1, k=k, block_values=block_values)
-        quantizer, dimension = self.quantizer, len(self.quantizer.center)
-        queries = saved(_taking_part(queries, dimension), "queries")
-        query_blocks = max(math.ceil(queries.count() * dimension / block_values), 1)
-        row_blocks = max(math.ceil(self.rows.count() * dimension / block_values), MIN_BLOCKS)
-        asking = queries.withColumns({"q": _own_block(query_blocks), "r": _every(row_blocks)})
-        offered = self.rows.withColumns({"q": _every(query_blocks), "r": _own_block(row_blocks)})
-
-        def search_block(asked: pa.Table, rows: pa.Table) -> pa.Table:
-            return _search_block(asked, rows, quantizer, k, confidence)
-
-        blocks = asking.groupBy("q", "r").cogroup(offered.groupBy("q", "r"))
-        found = blocks.applyInArrow(search_block, "query_id long, vec_id long, score double")
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-        ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
-        return ranked.where(F.col("rank") <= k)
+        with workspace(queries.sparkSession, "neighbour-search") as save:
+            queries = save(_taking_part(queries))
+            (n_values,) = queries.agg(F.sum(F.size("vector"))).first()
+            n_blocks = math.ceil((n_values or 1) / block_values)
+            block = F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks))
+            found = [
+                self._search_block(queries.where(block == number), k, confidence, save)
+                for number in range(n_blocks)
+            ]
+            return saved(reduce(DataFrame.union, found), "neighbours")
+
+    def scan(self, block: Broadcast, k: int, confidence: float) -> DataFrame:
+        """Rank what a scan measures for a table of ``vec_id, vector`` and, if known, ``reach``."""
+        measure = partial(_measure, block=block, of=self.quantizers, k=k, confidence=confidence)
+        return _ranked(self.rows.mapInArrow(measure, "query_id long, vec_id long, score double"), k)
+
+    def _search_block(self, queries: DataFrame, k: int, confidence: float, save: Save) -> DataFrame:
+        def scanned(asking: DataFrame) -> DataFrame:
+            block = queries.sparkSession.sparkContext.broadcast(asking.toArrow())
+            try:
+                return save(self.scan(block, k, confidence))
+            finally:
+                block.unpersist()
+
+        first_look = scanned(queries)
+        reaches = first_look.where(F.col("rank") == k).selectExpr("query_id vec_id", "score reach")
+        reaching = queries.join(reaches, "vec_id", "left").fillna(math.inf, "reach")
+        # A vector of the first look may be one of the few that their bounds rule out wrongly.
+        both = first_look.union(scanned(reaching)).dropDuplicates(["query_id", "vec_id"])
+        return _ranked(both, k)
 
 
 def build_index(embeddings: DataFrame, seed: int = 0) -> VectorIndex:
-    """Index every row of ``vec_id, embedding`` around the mean of them all.
+    """Index every row of ``vec_id, embedding`` around the mean of all vectors of its length.
 
-    A row takes no part if its id is null, or its vector is null, zero, not of the most common
-    length, or holds a null or non-finite value. Rows that share an id count once, by their greatest
-    vector. Other columns are ignored, and an index of no rows finds nothing.
+    A row takes no part if its id is null, or its vector is null, zero or holds a null or non-finite
+    value. Rows that share an id count once, by their greatest vector. Other columns are ignored,
+    and an index of no rows finds nothing.
     """
-    (dimension,) = _usable(embeddings).agg(F.mode(F.size("vector"), deterministic=True)).first()
-    vectors = _taking_part(embeddings, dimension or 0)
-    means = vectors.select(F.posexplode("vector")).groupBy("pos").agg(F.avg("col"))
-    quantizer = Quantizer.around(np.array([mean for _, mean in sorted(means.collect())]), seed)
+    vectors, centers = _taking_part(embeddings), {}
+    entries = vectors.select(F.size("vector").alias("length"), F.posexplode("vector"))
+    means = entries.groupBy("length", "pos").agg(F.avg("col"))
+    for length, _, mean in sorted(collect_bounded(means, MAX_COORDINATES, "coordinates")):
+        centers.setdefault(length, []).append(mean)
+    require_square_matrices_fit(list(centers))
+    quantizers = {d: Quantizer.around(np.array(center), seed) for d, center in centers.items()}
 
     def encode(batches):
         for batch in batches:
-            codes, norms, alignments = quantizer.encode(_matrix(batch["vector"]))
-            added = {"code": list(map(bytes, codes)), "norm": norms, "alignment": alignments}
-            yield pa.record_batch({"vec_id": batch["vec_id"], "vector": batch["vector"]} | added)
+            for rows, matrix in matrices_by_length(batch["vector"]):
+                codes, norms, alignments = quantizers[matrix.shape[1]].encode(matrix)
+                given = {name: batch[name].take(rows) for name in ("vec_id", "vector")}
+                added = {"code": list(map(bytes, codes)), "norm": norms, "alignment": alignments}
+                yield pa.record_batch(given | added)
 
     schema = f"vec_id long, vector {dict(vectors.dtypes)['vector']}, {CODE}"
-    return VectorIndex(saved(vectors.mapInArrow(encode, schema), "vector-index"), quantizer)
+    return VectorIndex(saved(vectors.mapInArrow(encode, schema), "vector-index"), quantizers)
+
 
+def _taking_part(embeddings: DataFrame) -> DataFrame:
+    """One usable vector per id. The ids alone tell whether vectors must be shuffled for that.
 
-def _usable(embeddings: DataFrame) -> DataFrame:
-    """Single precision is stored and shuffled as it is; tasks widen it before any arithmetic."""
+    Single precision is stored as it is; tasks widen it before any arithmetic.
+    """
     is_single = ("embedding", "array<float>") in embeddings.dtypes
     rows = embeddings.select(
         F.col("vec_id").cast("long").alias("vec_id"),
         F.col("embedding").cast("array<float>" if is_single else "array<double>").alias("vector"),
+    ).dropna(subset="vec_id")
+    usable = rows.where(all_finite("vector") & F.exists("vector", lambda x: x != 0))
+    if rows.groupBy("vec_id").count().where("count > 1").isEmpty():
+        return usable
+    return usable.groupBy("vec_id").agg(F.max("vector").alias("vector"))
+
+
+def _ranked(measured: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    ranked = measured.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
+
+
+def _measure(
+    batches: Iterator[pa.RecordBatch],
+    block: Broadcast,
+    of: dict[int, Quantizer],
+    k: int,
+    confidence: float,
+) -> Iterator[pa.RecordBatch]:
+    """Each query's ``k`` nearest among the vectors of one task that it measures."""
+    asked, best = block.value, np.empty(0, FOUND)
+    asking = {q.shape[1]: (asked.take(rows), q) for rows, q in matrices_by_length(asked["vector"])}
+    for batch in batches:
+        for rows, vectors in matrices_by_length(batch["vector"]):
+            if (length := vectors.shape[1]) in asking:
+                meeting = (*asking[length], batch.take(rows), vectors)
+                found = _measure_likely(*meeting, of[length], k, confidence)
+                best = _nearest(np.concatenate([best, *found]), k)
+    yield pa.record_batch({name: best[name] for name in FOUND.names})
+
+
+def _measure_likely(
+    asked: pa.Table,
+    queries: np.ndarray,
+    rows: pa.RecordBatch,
+    vectors: np.ndarray,
+    quantizer: Quantizer,
+    k: int,
+    confidence: float,
+) -> Iterator[np.ndarray]:
+    """Exact distances where the floor is within reach or, without one, among the lowest."""
+    # Of identical vectors, only the k smallest ids beside the query's own can ever be returned.
+    needed = _first_copies(vectors, rows["vec_id"].to_numpy(), k + 1)
+    vectors, rows = vectors[needed], rows.drop_columns("vector").take(needed)
+    ids, norms, alignments = (rows[name].to_numpy() for name in ("vec_id", "norm", "alignment"))
+    codes, queries = utf8_bytes(rows["code"]).values.reshape(len(ids), -1), queries.astype(float)
+    of_queries, of_codes = quantizer.floor_factors(queries, codes, norms, alignments, confidence)
+
+    query_ids, step = asked["vec_id"].to_numpy(), max(PAIRS_AT_ONCE // len(ids), 1)
+    reach = asked["reach"].to_numpy() * (1 + 1e-9) if "reach" in asked.column_names else None
+    for first in range(0, len(queries), step):
+        some = slice(first, first + step)
+        floors = of_queries[some] @ of_codes
+        if reach is None:
+            last = min(FIRST_LOOK * (k + 1), len(ids)) - 1
+            limits = np.partition(floors, last, axis=1)[:, last]
+        else:
+            limits = reach[some] ** 2 + 1e-12 * of_queries[some, 0]
+        q, v = np.nonzero(floors <= limits[:, None])
+        scores = _distances(queries[some], q, vectors, v)
+        kept = (query_ids[some][q] != ids[v]) & (reach is None or scores <= reach[some][q])
+        yield np.rec.fromarrays([query_ids[some][q[kept]], ids[v[kept]], scores[kept]], FOUND)
+
+
+def _distances(left: np.ndarray, i: np.ndarray, right: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Between ``left[i]`` and ``right[j]``, so few pairs at a time that they stay in the cache."""
+    squares, step = np.empty(len(i)), max(VALUES_AT_ONCE // left.shape[1], 1)
+    for first in range(0, len(i), step):
+        pairs = slice(first, first + step)
+        gaps = left.take(i[pairs], axis=0) - right.take(j[pairs], axis=0)
+        squares[pairs] = np.square(gaps, out=gaps).sum(axis=1)
+    return np.sqrt(squares)
+
+
+def _first_copies(vectors: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:
+    """The positions of the ``count`` copies of smallest id of each distinct vector."""
+    whole_rows = pa.FixedSizeBinaryArray.from_buffers(
+        pa.binary(vectors[0].nbytes), len(vectors), [None, pa.py_buffer(vectors)]
     )
-    finite = F.forall("vector", lambda x: F.abs(x) < math.inf)
-    return rows.where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
-
-
-def _taking_part(embeddings: DataFrame, dimension: int) -> DataFrame:
-    """One usable vector per id. The ids alone tell whether vectors must be shuffled for that."""
-    fitting = _usable(embeddings).where(F.size("vector") == dimension)
-    if embeddings.select("vec_id").dropna().groupBy("vec_id").count().where("count > 1").isEmpty():
-        return fitting
-    return fitting.groupBy("vec_id").agg(F.max("vector").alias("vector"))
+    return _first_of_each(whole_rows.dictionary_encode().indices.to_numpy(), count, ids)
 
 
-def _own_block(blocks: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+def _nearest(found: np.ndarray, k: int) -> np.ndarray:
+    return found[_first_of_each(found["query_id"], k, found["score"], found["vec_id"])]
 
 
-def _every(blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
-
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    return np.asarray(vectors.flatten(), float).reshape(len(vectors), -1)
-
-
-def _first_copies(vectors: np.ndarray, count: int) -> np.ndarray:
-    """The positions, ascending, of the first ``count`` copies of each distinct vector."""
-    _, kinds = np.unique(vectors, axis=0, return_inverse=True)
-    in_order = np.argsort(kinds, kind="stable")
-    begin, _ = run_bounds(run_starts(kinds[in_order]))
-    return np.sort(in_order[np.arange(len(kinds)) - begin < count])
-
-
-def _search_block(
-    asked: pa.Table, rows: pa.Table, quantizer: Quantizer, k: int, confidence: float
-) -> pa.Table:
-    if not len(asked) or not len(rows):
-        return FOUND.empty_table()
-    rows = rows.sort_by("vec_id")
-    vectors = _matrix(rows["vector"].combine_chunks())
-    # Of identical vectors, only the k smallest ids beside the query's own can ever be returned.
-    needed = _first_copies(vectors, k + 1)
-    vectors, rows = vectors[needed], rows.drop_columns("vector").take(needed)
-    ids, norms, alignments = (rows[name].to_numpy() for name in ("vec_id", "norm", "alignment"))
-    codes = utf8_bytes(rows["code"].combine_chunks()).values.reshape(len(ids), -1)
-
-    query_ids, queries = asked["vec_id"].to_numpy(), _matrix(asked["vector"].combine_chunks())
-    all_floors, found = quantizer.floors(queries, codes, norms, alignments, confidence), []
-    for query_id, query, floors in zip(query_ids, queries, all_floors):
-        nearest, scores = _rerank(query, floors, vectors, k + 1)
-        others = np.flatnonzero(ids[nearest] != query_id)[:k]
-        found.append((np.full(len(others), query_id), ids[nearest[others]], scores[others]))
-    return pa.table([np.concatenate(column) for column in zip(*found)], FOUND)
-
-
-def _rerank(
-    query: np.ndarray, floors: np.ndarray, vectors: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The positions and exact distances of the ``k`` nearest vectors that their floors allow."""
-    n_first = min(FIRST_LOOK * k, len(floors))
-    first = np.argpartition(floors, n_first - 1)[:n_first]
-    reach = np.sort(np.linalg.norm(vectors[first] - query, axis=1))[:k][-1]
-    possible = floors <= reach**2 * (1 + 1e-9)
-    possible[first] = True
-    measured = np.flatnonzero(possible)
-    scores = np.linalg.norm(vectors[measured] - query, axis=1)
-    top = np.argsort(scores, kind="stable")[:k]
-    return measured[top], scores[top]
+def _first_of_each(groups: np.ndarray, count: int, *order: np.ndarray) -> np.ndarray:
+    in_order = np.lexsort((*order[::-1], groups))
+    begin, _ = run_bounds(run_starts(groups[in_order]))
+    return in_order[np.arange(len(groups)) - begin < count]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 # The models of all vector lengths together hold at most this many numbers: one matrix of 4,096².
 MAX_MATRIX_VALUES = 2**24
+MAX_COORDINATES = 100_000
 
 
 def all_finite(vector: Column | str) -> Column:
@@ -18,12 +19,14 @@ def all_finite(vector: Column | str) -> Column:
     return F.forall(vector, lambda x: F.abs(x.cast("double")) < math.inf)
 
 
-def matrices_by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def matrices_by_length(
+    vectors: pa.Array | pa.ChunkedArray,
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length that occurs, the positions of its vectors and those vectors as rows."""
     lengths = pc.list_value_length(vectors).to_numpy()
     for length in np.unique(lengths):
         rows = np.flatnonzero(lengths == length)
-        yield rows, vectors.take(rows).flatten().to_numpy().reshape(len(rows), length)
+        yield rows, pc.list_flatten(vectors.take(rows)).to_numpy().reshape(len(rows), length)
 
 
 def require_square_matrices_fit(lengths: list[int]) -> None:

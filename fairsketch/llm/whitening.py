@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from fairsketch.llm.eigen import EPSILON, leading_eigenpairs
 from fairsketch.llm.tables import workspace
 from fairsketch.llm.vector_batches import (
+    MAX_COORDINATES,
     all_finite,
     matrices_by_length,
     require_square_matrices_fit,
@@ -26,7 +27,6 @@ from fairsketch.llm.vector_batches import (
 from fairsketch.plans.frames import collect_bounded
 from fairsketch.validation import require_at_least
 
-MAX_COORDINATES = 100_000
 WHITENED = (
     "vec_id long, whitened array<double>, explained array<double>, "
     "n long, deviation long, identity_error double"

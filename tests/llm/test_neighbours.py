@@ -26,7 +26,8 @@ def test_estimates_are_unbiased_and_mostly_within_their_bounds():
     vectors, queries = np.split(np.random.default_rng(0).normal(3, 1, (2050, 100)), [2000])
     quantizer = Quantizer.around(vectors.mean(axis=0), seed=0)
     codes, *scalars = quantizer.encode(vectors)
-    estimates, floors = (np.stack([*quantizer.floors(queries, codes, *scalars, n)]) for n in (0, 1))
+    factors = (quantizer.floor_factors(queries, codes, *scalars, n) for n in (0, 1))
+    estimates, floors = (of_queries @ of_codes for of_queries, of_codes in factors)
     errors = estimates - floors
     misses = (estimates - np.square(queries[:, None] - vectors).sum(axis=2)) / errors
     assert codes.shape == (2000, 13) and codes.dtype == np.uint8
@@ -47,7 +48,26 @@ def test_recall_over_many_blocks_with_a_third_of_the_vectors_identical(spark):
     exact = [np.linalg.norm(vectors[row.query_id] - vectors[row.vec_id]) for row in rows]
     assert [row.score for row in rows] == pytest.approx(exact, rel=1e-12)
     assert_same_rows(*([row for row in side if row[0] % 3 == 0] for side in (rows, expected)))
-    assert "Cartesian" not in plan_of(found) and "Broadcast" not in plan_of(found)
+
+
+def test_a_scan_shuffles_only_ids_and_distances(spark):
+    index = build_index(docs_frame(spark, [(n, [1.0, n]) for n in range(9)], EMBEDDINGS))
+    block = spark.sparkContext.broadcast(index.rows.select("vec_id", "vector").toArrow())
+    above_scan, below = plan_of(index.scan(block, 3, 2.5)).split("MapInArrow")
+    assert above_scan.count("Exchange") == 1 and "vector" not in above_scan
+    assert "Exchange" not in below and "Join" not in above_scan + below
+
+
+def test_each_query_gets_the_neighbours_of_its_own_length(spark, tiny_batches):
+    rng, rows, expected = np.random.default_rng(3), [], []
+    for first, shape in ((0, (160, 8)), (200, (140, 4)), (400, (30, 1)), (500, (1, 5))):
+        vectors = rng.normal(size=shape)
+        rows += enumerate(vectors.tolist(), first)
+        found = exhaustive(vectors, range(0, len(vectors), 100), 10)
+        expected += [(first + query, rank, first + i, score) for query, rank, i, score in found]
+    embeddings = docs_frame(spark, rng.permutation(np.array(rows, object)).tolist(), EMBEDDINGS)
+    found = build_index(embeddings).search(embeddings.where("vec_id % 100 = 0"), k=10)
+    assert_same_rows(found, expected)
 
 
 def test_single_precision_is_indexed_as_it_is_and_measured_in_double(spark):
