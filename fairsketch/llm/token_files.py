@@ -17,7 +17,7 @@ import os
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import chain
+from itertools import accumulate, chain
 from urllib.parse import urlparse
 
 import numpy as np
@@ -25,17 +25,20 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fairsketch.llm.ragged import Ragged
-from fairsketch.llm.tables import ids_and_valid_texts, written
+from fairsketch.llm.tables import ids_and_valid_texts, workspace, written
 from fairsketch.llm.tokenizing import Encoder, encoder_per_worker
 from fairsketch.llm.words import binary_array, text_chunks
+from fairsketch.plans.frames import local_frame
+from fairsketch.plans.storage import qualified_uri
 from fairsketch.validation import require_at_least
 
 MANIFEST = "shard int, file string, n_sequences long, n_tokens long"
 BATCH_TOKENS = 2**19
+SHARDS_PER_CORE = 3
 
 
 def write_token_files(
@@ -49,22 +52,26 @@ def write_token_files(
     """Write each document's ids and then ``end_id``, in order of ``doc_id``; returns the manifest.
 
     ``folder`` must not have a manifest yet, and both Spark and PyArrow must reach it from every
-    executor. There is one shard per range of ids. Ranges hold ``shard_bytes`` of text on average,
-    or less if cores would be idle, so what a task sorts and writes does not grow with the input.
+    executor; without a scheme it lies on Spark's default file system. There is one shard per range
+    of ids. A range holds at most ``shard_bytes`` of text before its last document and any copies of
+    that row, and less if cores would be idle.
 
     A null or empty text is the end id alone. Every row is written, even a repeated one. Null ids
     come first, and equal ids are ordered by a hash of the text. Other columns are ignored, and no
     rows give an empty manifest.
     """
     require_at_least(1, sequence_length=sequence_length, shard_bytes=shard_bytes)
-    folder = _absolute(folder)
-    encoder = encoder_per_worker(docs.sparkSession, tokenizer_path, end_id)
-    write = partial(_write_shard, folder=folder, encoder=encoder, length=sequence_length)
-    (n_bytes,) = docs.agg(F.sum(F.octet_length("text"))).first()
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    n_shards = max(math.ceil((n_bytes or 0) / shard_bytes), cores)
-    texts, order = ids_and_valid_texts(docs), ["doc_id", F.xxhash64("text")]
-    in_order = texts.repartitionByRange(n_shards, *order).sortWithinPartitions(*order)
+    spark, texts = docs.sparkSession, ids_and_valid_texts(docs)
+    encoder, uri = encoder_per_worker(spark, tokenizer_path, end_id), qualified_uri(spark, folder)
+    write = partial(_write_shard, folder=uri, encoder=encoder, length=sequence_length)
+    cuts = _as_records(_shard_cuts(texts, shard_bytes))
+
+    @F.arrow_udf("int")
+    def shard_of(places: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(cuts, _as_records(places), "right"), pa.int32())
+
+    dealt = texts.withColumn("shard", shard_of(_place())).repartitionById(len(cuts) + 1, "shard")
+    in_order = dealt.sortWithinPartitions("doc_id", _place())
     return written(in_order.mapInArrow(write, MANIFEST), f"{folder}/manifest")
 
 
@@ -74,17 +81,20 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ``start`` counts the ids of all earlier documents, and ``ids`` holds the document's own, end id
     included, as little-endian unsigned 32-bit integers.
     """
-    folder = _absolute(folder)
     through = F.sum("n_tokens").over(Window.orderBy("shard"))
     shards = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
     placed = shards.select("file", (through - F.col("n_tokens")).alias("start"))
     return placed.repartition(max(shards.count(), 1)).mapInArrow(
-        partial(_read_shards, folder=folder), "doc_id long, start long, ids binary"
+        partial(_read_shards, folder=qualified_uri(spark, folder)),
+        "doc_id long, start long, ids binary",
     )
 
 
 class TokenSequences:
-    """Random access to the sequences of a folder, for a data loader; it needs no Spark session."""
+    """Random access to the sequences of a folder, for a data loader.
+
+    It needs no Spark session, so a path without a scheme is a local one.
+    """
 
     def __init__(self, folder: str):
         self._folder = _absolute(folder)
@@ -110,6 +120,38 @@ class TokenSequences:
         return batch["input_ids"][row].values.to_numpy(), batch["attention_mask"][row].values
 
 
+def _place() -> Column:
+    """Where a row belongs in the files, as numbers that are never null."""
+    has_id, doc_id = F.col("doc_id").isNotNull().cast("long"), F.coalesce("doc_id", F.lit(0))
+    return F.struct(has_id.alias("has_id"), doc_id.alias("id"), F.xxhash64("text").alias("hash"))
+
+
+def _as_records(places: pa.StructArray) -> np.ndarray:
+    return np.rec.fromarrays([field.to_numpy() for field in places.flatten()])
+
+
+def _shard_cuts(texts: DataFrame, shard_bytes: int) -> pa.StructArray:
+    """The first place of each shard after the first, from a running sum of bytes in file order.
+
+    Only places and sizes are sorted. Each range sums its own, from the total of those before it.
+    """
+    spark, size = texts.sparkSession, F.greatest(F.octet_length("text"), F.lit(1))
+    sizes = texts.groupBy(_place().alias("place")).agg(F.sum(size).alias("size"))
+    with workspace(spark, "shard-sizes") as save:
+        sizes = save(sizes.repartitionByRange("place").withColumn("range", F.spark_partition_id()))
+        totals = dict(sorted(sizes.groupBy("range").sum("size").collect()))
+        *starts, total = accumulate(totals.values(), initial=0)
+        cores = spark.sparkContext.defaultParallelism
+        step = math.ceil(max(total, 1) / max(total / shard_bytes, SHARDS_PER_CORE * cores))
+
+        starts = F.broadcast(local_frame(spark, zip(totals, starts), "range int, start long"))
+        through = F.sum("size").over(Window.partitionBy("range").orderBy("place"))
+        shard = F.floor((F.col("start") + through - F.col("size")) / step)
+        later = sizes.join(starts, "range").withColumn("shard", shard).where("shard > 0")
+        cuts = later.groupBy("shard").agg(F.min("place").alias("place")).toArrow()
+    return cuts.sort_by("shard")["place"].combine_chunks()
+
+
 def _absolute(folder: str) -> str:
     return folder.rstrip("/") if urlparse(folder).scheme else os.path.abspath(folder)
 

@@ -1,6 +1,7 @@
 """Packing and token files: whatever goes in comes back, token for token."""
 
 import math
+import os
 from collections import defaultdict
 from itertools import accumulate
 from pathlib import Path
@@ -98,6 +99,23 @@ def test_the_number_of_shards_grows_with_the_text(spark, tmp_path):
     assert len(sizes) == 12 and sum(sizes) == 1200 * 51 and max(sizes) < 2 * min(sizes)
 
 
+def test_shards_are_cut_by_bytes_when_the_long_texts_have_the_low_ids(spark, tmp_path):
+    docs = spark.range(3000).selectExpr("id doc_id", "repeat(' a', if(id < 60, 2000, 2)) text")
+    manifest = write_token_files(docs, str(tmp_path), tokenizer_path(), 2, shard_bytes=10_000)
+    sizes = [shard.n_tokens for shard in manifest.collect()]
+    assert sum(sizes) == 60 * 2001 + 2940 * 3 and max(sizes) <= 7500
+
+
+def test_a_path_without_a_scheme_is_where_spark_takes_it_to_be(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "with space"
+    relative = os.path.relpath(folder)
+    # From here on, Python and the JVM disagree about the working folder.
+    monkeypatch.chdir(tmp_path)
+    write_token_files(docs_frame(spark, [(1, "")]), relative, tokenizer_path(), 2)
+    assert len(list(folder.glob("*.arrow"))) == len(TokenSequences(str(folder))) == 1
+    assert read_token_files(spark, relative).count() == 1
+
+
 def test_large_ids_widen_the_files_and_a_folder_is_written_once(spark, tmp_path):
     docs, folder = docs_frame(spark, [(1, "")]), tmp_path.as_uri()
     (shard,) = write_token_files(docs, folder, tokenizer_path(), 70_000, 3).collect()
