@@ -5,6 +5,8 @@ import math
 import operator
 import re
 from collections.abc import Iterator, Mapping
+from decimal import Decimal, InvalidOperation
+from json.encoder import encode_basestring
 from typing import Any
 
 MAX_DEPTH = 100
@@ -12,7 +14,7 @@ TYPES = {
     "null": (type(None),),
     "boolean": (bool,),
     "integer": (int,),
-    "number": (int, float),
+    "number": (int, Decimal),
     "string": (str,),
     "array": (list,),
     "object": (dict,),
@@ -37,15 +39,14 @@ Schema = Mapping[str, Any] | bool
 
 
 def parse_json(text: str) -> Any:
-    """Strict JSON, in which whole numbers are integers however they are spelled.
+    """Strict JSON with exact numbers: whole ones are integers however spelled, others decimals.
 
-    Repeated keys, numbers that are not finite, lone surrogates and nesting beyond ``MAX_DEPTH``
+    Repeated keys, numbers too large for a double, lone surrogates and nesting beyond ``MAX_DEPTH``
     have no canonical form, and raise ``ValueError`` like any malformed text.
     """
+    numbers = dict.fromkeys(("parse_int", "parse_float", "parse_constant"), _number)
     try:
-        value = json.loads(
-            text, parse_float=_number, parse_constant=_number, object_pairs_hook=_object
-        )
+        value = json.loads(text, object_pairs_hook=_object, **numbers)
     except RecursionError as error:
         raise ValueError("nested too deeply") from error
     _check_depth(value, MAX_DEPTH)
@@ -55,7 +56,14 @@ def parse_json(text: str) -> Any:
 
 def canonical_json(value: Any) -> str:
     """The one spelling of a value: keys in code point order, no white space, minimal escapes."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    if isinstance(value, str):
+        return encode_basestring(value)
+    if isinstance(value, dict):
+        members = (f"{canonical_json(key)}:{canonical_json(value[key])}" for key in sorted(value))
+        return f"{{{','.join(members)}}}"
+    if isinstance(value, list):
+        return f"[{','.join(map(canonical_json, value))}]"
+    return str(value).lower() if isinstance(value, Decimal) else json.dumps(value)
 
 
 def check_schema(schema: Schema) -> None:
@@ -84,7 +92,8 @@ def violations(value: Any, schema: Schema, path: str = "$") -> Iterator[str]:
     if "anyOf" in schema and all(any(violations(value, option)) for option in schema["anyOf"]):
         yield f"{path} anyOf"
     for keyword, (name, holds) in LIMITS.items():
-        if keyword in schema and type(value) in TYPES[name] and not holds(value, schema[keyword]):
+        applies = keyword in schema and type(value) in TYPES[name]
+        if applies and not holds(value, _as_written(schema[keyword])):
             yield f"{path} {keyword}"
     if isinstance(value, list):
         for index, item in enumerate(value):
@@ -96,13 +105,28 @@ def violations(value: Any, schema: Schema, path: str = "$") -> Iterator[str]:
 
 
 def _same(a: Any, b: Any) -> bool:
-    return a == b and isinstance(a, bool) == isinstance(b, bool)
+    return canonical_json(a) == canonical_json(_as_written(b))
+
 
+def _as_written(constant: Any) -> Any:
+    """A schema's 0.1 means one tenth, and not the double that is nearest to it."""
+    has_floats = isinstance(constant, float | list | dict)
+    return parse_json(canonical_json(constant)) if has_floats else constant
 
-def _number(text: str) -> int | float:
-    if not math.isfinite(number := float(text)):
+
+def _number(text: str) -> int | Decimal:
+    if not math.isfinite(float(text)):
         raise ValueError(f"not a finite number: {text}")
-    return int(number) if number.is_integer() and abs(number) <= 2**53 else number
+    try:
+        number = Decimal(text)
+    except InvalidOperation as error:
+        raise ValueError(f"exponent out of range: {text}") from error
+    sign, digits, exponent = number.as_tuple()
+    significant = bytes(digits).rstrip(b"\0")
+    exponent += len(digits) - len(significant)
+    if exponent >= 0 or not significant:
+        return int(number) if significant else 0
+    return Decimal((sign, tuple(significant), exponent))
 
 
 def _object(pairs: list[tuple[str, Any]]) -> dict:

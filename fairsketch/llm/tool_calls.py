@@ -12,12 +12,15 @@ from collections.abc import Iterator, Mapping
 from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fairsketch.llm.json_values import Schema, canonical_json, check_schema, parse_json, violations
-from fairsketch.llm.tables import saved
+from fairsketch.llm.tables import Save, broadcast_if_few, saved, workspace
+from fairsketch.plans.frames import local_frame
 from fairsketch.validation import require_at_least
 
 CALL = "struct<id: string, name: string, arguments: string, depends_on: array<string>>"
@@ -31,44 +34,71 @@ RENDERED = (
     "conv_id long, turn long, step binary, position int, key binary, "
     "json string, n_calls long, problems array<string>, results array<binary>"
 )
+NUMBERED = (
+    "range int, conv_id long, message_no long, message string, n_calls long, problems array<string>"
+)
+TIE_CHARS = 64
+SPLIT = "split_conversation"
 ROLES = ("system", "user", "assistant", "tool")
 
 
-def format_transcripts(
-    messages: DataFrame, tools: Mapping[str, Schema], turns_per_record: int = 1024
-) -> DataFrame:
-    """``conv_id, part, transcript, n_messages, n_calls, problems, valid`` per conversation.
+def link_messages(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
+    """``conv_id, message_no, message, n_calls, problems``: each message in its place, as JSON.
 
     ``messages`` has the columns of ``MESSAGE``. A message of role ``tool`` answers the call of its
     conversation that ``tool_call_id`` names. ``tools`` maps each tool to the JSON Schema of its
-    arguments. A transcript is the canonical JSON ``{"messages":[...]}``; a conversation goes on in
-    a new ``part`` every ``turns_per_record`` turns, and a result is in the part of its call.
+    arguments. Messages are numbered from 0 by a range sort, so no task holds a whole conversation.
 
     Nothing is dropped but exact repeats of a row. Whatever is wrong is listed in ``problems``, and
     the message stays: the first call and the first result of an id are linked, and any other result
-    keeps its own turn. Messages that tie on a turn are ordered by their JSON, and those with calls
-    follow by their digest. A message with a null ``conv_id`` or ``turn`` is linked with nothing and
-    is a record of its own. Texts are kept whole, null as empty. Other columns are ignored, and no
-    rows give no rows.
+    keeps its own turn. Messages that tie on a turn are ordered by how their JSON begins and then by
+    their digest, and those with calls follow. A message with a null ``conv_id`` or ``turn`` is
+    linked with nothing and has no number. Texts are kept whole, null as empty. Other columns are
+    ignored, and no rows give no rows.
     """
-    require_at_least(1, turns_per_record=turns_per_record)
     for schema in tools.values():
         check_schema(schema)
-    rendered = _place_and_render(messages, dict(tools))
-    unplaced = F.col("conv_id").isNull() | F.col("turn").isNull()
-    part = F.floor(F.col("turn") / turns_per_record).alias("part")
-    entry = F.struct("turn", "step", "position", "json", "n_calls", "problems", "key")
-    records = rendered.groupBy("conv_id", part, F.when(unplaced, F.col("key"))).agg(
-        F.sort_array(F.collect_set(entry)).alias("entries")
-    )
-    transcript = F.concat(F.lit('{"messages":['), F.array_join("entries.json", ","), F.lit("]}"))
-    problems = F.flatten("entries.problems")
-    return records.select(
+    order = [*PLACE[:-1], F.left("json", F.lit(TIE_CHARS)), "key"]
+    with workspace(messages.sparkSession, "tool-calls") as save:
+        rendered = _place_and_render(messages, dict(tools), save).drop("results")
+        in_order = rendered.repartitionByRange(*order).sortWithinPartitions(*order)
+        numbered = saved(in_order.mapInArrow(_number_within_range, NUMBERED), "messages")
+    continued = numbered.join(F.broadcast(_continuations(numbered)), ["range", "conv_id"], "left")
+    message_no = (F.col("message_no") + F.coalesce("earlier", F.lit(0))).alias("message_no")
+    return continued.select("conv_id", message_no, "message", "n_calls", "problems")
+
+
+def format_transcripts(
+    messages: DataFrame, tools: Mapping[str, Schema], messages_per_record: int | None = None
+) -> DataFrame:
+    """``conv_id, part, transcript, n_messages, n_calls, problems, valid`` per conversation.
+
+    A transcript is the canonical JSON ``{"messages":[...]}`` of ``link_messages``, which says what
+    becomes of odd rows. A message without a number is a record of its own, with a null ``part``.
+
+    A record has to fit in a task. For conversations that do not, use the message rows, or set
+    ``messages_per_record``: a longer conversation then goes on in further parts, and each of its
+    parts has the problem ``split_conversation``.
+    """
+    if messages_per_record is not None:
+        require_at_least(1, messages_per_record=messages_per_record)
+    rows, limit = link_messages(messages, tools), messages_per_record or 2**63 - 1
+    entry = F.struct("message_no", "message", "n_calls", "problems")
+    placed = rows.dropna(subset="message_no").withColumn("part", F.expr(f"message_no div {limit}"))
+    entries = F.sort_array(F.collect_list(entry)).alias("entries")
+    records = placed.groupBy("conv_id", "part").agg(entries)
+    notes = placed.where(F.col("message_no") == limit).selectExpr("conv_id", f"'{SPLIT}' AS note")
+    alone = rows.where(F.isnull("message_no")).select("conv_id", F.array(entry).alias("entries"))
+    records = records.join(broadcast_if_few(notes), "conv_id", "left")
+
+    transcript = F.concat(F.lit('{"messages":['), F.array_join("entries.message", ","), F.lit("]}"))
+    problems = F.array_compact(F.array_append(F.flatten("entries.problems"), F.col("note")))
+    return records.unionByName(alone, allowMissingColumns=True).select(
         "conv_id",
         "part",
         transcript.alias("transcript"),
         F.size("entries").cast("long").alias("n_messages"),
-        F.expr("aggregate(entries.n_calls, 0L, (a, b) -> a + b) AS n_calls"),
+        F.aggregate("entries.n_calls", F.lit(0).cast("long"), lambda a, b: a + b).alias("n_calls"),
         problems.alias("problems"),
         (F.size(problems) == 0).alias("valid"),
     )
@@ -90,24 +120,56 @@ def topological_order(needs: list[set[int]]) -> tuple[list[int], list[int]]:
     return order, [item for item, count in enumerate(waiting) if count]
 
 
-def _place_and_render(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
+def _place_and_render(messages: DataFrame, tools: Mapping[str, Schema], save: Save) -> DataFrame:
     """Each message's ``PLACE`` and JSON. Only those that make or answer a call are shuffled."""
 
     def render(rows: DataFrame) -> DataFrame:
         return rows.mapInArrow(partial(_render, tools=tools), RENDERED)
 
     digest = F.substring(F.unhex(F.sha2(F.to_json(F.struct("*")), 256)), 1, 16)
-    rows = saved(_readable(messages).withColumn("key", digest), "messages")
+    rows = save(_readable(messages).withColumn("key", digest))
     has_calls = F.coalesce(F.array_size("tool_calls"), F.lit(0)) > 0
     is_result = F.col("role").eqNullSafe("tool")
     asking, results = rows.where(has_calls), rows.where(~has_calls & is_result)
 
     linked = asking.dropDuplicates(["key"]).join(_links(asking, results), "key", "left")
-    steps = saved(render(linked.selectExpr("*", "key AS step", "-1 AS position")), "steps")
+    steps = save(render(linked.selectExpr("*", "key AS step", "-1 AS position")))
     moves = steps.selectExpr("turn AS call_turn", "step", "posexplode(results) AS (position, key)")
-    moved = results.join(moves, "key", "left").withColumn("turn", F.coalesce("call_turn", "turn"))
+    moved = results.join(broadcast_if_few(moves), "key", "left")
+    moved = moved.withColumn("turn", F.coalesce("call_turn", "turn"))
     others = moved.unionByName(rows.where(~has_calls & ~is_result), allowMissingColumns=True)
-    return steps.union(render(others))
+    return steps.union(save(render(others)))
+
+
+def _number_within_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stream one sorted range: skip repeats, and count each conversation's messages from 0."""
+    range_no, last_key, last_conversation, count = TaskContext.get().partitionId(), None, None, 0
+    for batch in batches:
+        rows, numbers = [], []
+        places = zip(*(batch[name].to_pylist() for name in ("conv_id", "turn", "key")))
+        for row, (conv_id, turn, key) in enumerate(places):
+            if key != last_key:
+                count = count if conv_id == last_conversation else 0
+                rows.append(row)
+                numbers.append(None if None in (conv_id, turn) else count)
+                last_key, last_conversation, count = key, conv_id, count + (numbers[-1] is not None)
+        kept = batch.take(pa.array(rows, pa.int64()))
+        ranges = pa.array([range_no] * len(rows), pa.int32())
+        yield pa.record_batch(
+            [ranges, kept["conv_id"], pa.array(numbers, pa.int64()), *kept.columns[len(PLACE) :]],
+            names=["range", "conv_id", "message_no", "message", "n_calls", "problems"],
+        )
+
+
+def _continuations(numbered: DataFrame) -> DataFrame:
+    """Per range: the conversation that those before it end in, and its ``earlier`` messages."""
+    placed = numbered.dropna(subset="message_no")
+    ends = placed.groupBy("range").agg(F.max(F.struct("conv_id", "message_no")))
+    rows, unfinished, earlier = [], None, 0
+    for range_no, (conv_id, last_no) in sorted(ends.collect()):
+        rows.append((range_no, unfinished, earlier))
+        unfinished, earlier = conv_id, last_no + 1 + (earlier if conv_id == unfinished else 0)
+    return local_frame(numbered.sparkSession, rows, "range int, conv_id long, earlier long")
 
 
 def _readable(messages: DataFrame) -> DataFrame:
@@ -217,6 +279,8 @@ def _render(
     batches: Iterator[pa.RecordBatch], tools: Mapping[str, Schema]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        # Copies of a row would all be sorted into one range, so most of them are dropped here.
+        batch = batch.take(pc.index_in(batch["key"].unique(), batch["key"]))
         messages = [_Message(row, tools) for row in batch.to_pylist()]
         rendered = {
             "json": [each.json for each in messages],

@@ -1,11 +1,12 @@
 """Tool-call linking on hand-worked logs. Every chat turn here is made up for the test."""
 
 import json
+import random
 
 import pytest
 
 from fairsketch.llm.json_values import canonical_json, check_schema, parse_json, violations
-from fairsketch.llm.tool_calls import MESSAGE, format_transcripts, topological_order
+from fairsketch.llm.tool_calls import MESSAGE, format_transcripts, link_messages, topological_order
 from tests.llm.documents import LONG_TEXT, docs_frame, with_clashing_columns
 
 FORECAST = {
@@ -95,16 +96,87 @@ def test_each_fault_is_named_and_no_message_is_lost(spark):
 def test_long_conversations_ties_repeats_and_nulls(spark):
     log = [says(0, "b"), says(0, "a"), says(0, "a"), asks(1, call("x")), says(2, LONG_TEXT)]
     log += [answers(9, "x", None), says(None, "when?")]
-    records = formatted(spark, {1: log, None: [says(0, "p"), says(1, "q")]}, turns_per_record=2)
+    records = formatted(spark, {1: log, None: [says(0, "p"), says(1, "q")]})
     assert {(row.conv_id, row.part, row.valid, *contents(row)) for row in records} == {
-        (1, 0, True, "a", "b", "", ""),
-        (1, 1, True, LONG_TEXT),
+        (1, 0, True, "a", "b", "", "", LONG_TEXT),
         (1, None, False, "when?"),
-        (None, 0, False, "p"),
-        (None, 0, False, "q"),
+        (None, None, False, "p"),
+        (None, None, False, "q"),
     }
 
 
+def test_a_conversation_is_one_record_unless_a_split_is_asked_for(spark, many_partitions):
+    turns = [-(2**63), *range(1998), 2**63 - 1]
+    logs = {1: [says(turn, str(turn)) for turn in turns], 2: [says(1023, "?"), says(1024, "!")]}
+    whole = [(row.conv_id, row.valid, contents(row)) for row in sorted(formatted(spark, logs))]
+    assert whole == [(1, True, list(map(str, turns))), (2, True, ["?", "!"])]
+    parts = sorted(formatted(spark, logs, messages_per_record=1500))
+    assert [row.n_messages for row in parts] == [1500, 500, 2]
+    assert [row.problems for row in parts] == [["split_conversation"]] * 2 + [[]]
+
+
+def test_tied_messages_of_one_conversation_are_spread_over_tasks(spark, many_partitions):
+    tied = spark.range(200_000).selectExpr("1 conv_id", "0 turn", "'user' role", "string(id) text")
+    linked = link_messages(tied, TOOLS)
+    assert sorted(linked.toArrow()["message_no"].to_pylist()) == list(range(200_000))
+    assert max(spark.read.parquet(file).count() for file in linked.inputFiles()) < 50_000
+
+
+def random_log(draws: random.Random) -> list[tuple]:
+    ids, log = "abcdefg", []
+    for turn in range(draws.randrange(1, 14)):
+        calls = [call(one, *draws.sample(ids, draws.randrange(3))) for one in draws.sample(ids, 3)]
+        answer = answers(turn, draws.choice(ids), str(turn))
+        log.append(draws.choice([says(turn, str(turn)), asks(turn, *calls), answer, answer]))
+    return log
+
+
+def plainly_linked(log: list[tuple]) -> list[dict]:
+    """The messages of a log with one to a turn, by repeated searching."""
+    results = {row[4]: row for row in reversed(log) if row[4]}
+    owners = {each["id"]: row[0] for row in reversed(log) for each in row[3] or []}
+    messages = []
+    for turn, role, text, calls, answered in log:
+        if calls:
+            own, waiting, done = {c["id"] for c in calls if owners[c["id"]] == turn}, calls[:], []
+            while ready := [c for c in waiting if own & set(c["depends_on"]) <= set(done)]:
+                done.append(waiting.pop(waiting.index(ready[0]))["id"])
+            done += [each["id"] for each in waiting]
+            listed = [{"id": each, "name": "locate", "arguments": {}} for each in done]
+            messages.append({"role": role, "content": "", "tool_calls": listed})
+            linked = [results[each] for each in done if each in own and each in results]
+            messages += [{"role": "tool", "content": r[2], "tool_call_id": r[4]} for r in linked]
+        elif not answered:
+            messages.append({"role": role, "content": text})
+        elif answered not in owners or results[answered][0] != turn:
+            messages.append({"role": role, "content": text, "tool_call_id": answered})
+    return messages
+
+
+def test_random_logs_equal_a_plain_linker(spark, tiny_batches, many_partitions, no_broadcasts):
+    logs = {number: random_log(random.Random(number)) for number in range(150)}
+    found = {row.conv_id: json.loads(row.transcript)["messages"] for row in formatted(spark, logs)}
+    assert found == {number: plainly_linked(log) for number, log in logs.items()}
+
+
+@pytest.mark.parametrize(
+    "spellings",
+    [
+        ["9007199254740993", "9007199254740993.0"],
+        ["100000000000000000000", "1e20", "0.1E+21"],
+        ["1e-400", "10e-401"],
+        ["0", "-0", "-0.0", "0e999"],
+        ["-0.12345678901234567890123456789012345", "-1234567890123456789012345678901234500e-37"],
+    ],
+)
+def test_a_number_keeps_its_exact_value_in_one_spelling(spellings):
+    assert {canonical_json(parse_json(text)) for text in spellings} == {spellings[0]}
+
+
+def test_the_fractions_of_a_schema_are_taken_as_written():
+    assert not list(violations(parse_json("0.10"), {"minimum": 0.1, "maximum": 0.1, "enum": [0.1]}))
+
+
 def test_no_rows_give_no_rows(spark):
     assert formatted(spark, {}) == []
 
