@@ -7,6 +7,10 @@ of which writes out the pairs of a group:
    near copies of any size falls into place at one comparison per member.
 2. Buckets that still hold several components are searched in full, but never within a component.
 
+A passage that very many texts share can crowd a bucket with documents that are not linked, and
+searching that in full would cost the square of its size. The members of such buckets are dealt anew
+by their rarest shingles, which loses no link, and both sweeps run on those buckets instead.
+
 Comparisons happen in tiles of bounded size. A first visit to a tile reads only sketches and finds
 who has a likely partner. Only their texts are fetched for the second, which returns a spanning
 forest of the confirmed links.
@@ -24,6 +28,7 @@ from pyspark.sql import functions as F
 
 from fairsketch.llm.components import connected_components
 from fairsketch.llm.ragged import Ragged, ranges, run_bounds, run_starts, slices_by_weight
+from fairsketch.llm.rare_shingles import rare_shingle_buckets
 from fairsketch.llm.set_sketch import SetSketch, estimate_similarity
 from fairsketch.llm.tables import Save, broadcast_if_few, ids_and_texts, lookup, saved, workspace
 from fairsketch.llm.words import shingle_sets, text_chunks, utf8_bytes
@@ -167,9 +172,20 @@ def near_duplicates(
             with_texts = member_texts.join(broadcast_if_few(likely), "doc_id")
             return _by_tile(with_texts).mapInArrow(similarity.verify, "a long, b long")
 
-        links = save(copy_links.union(confirmed(_seats_with_leaders(members))))
-        so_far = connected_components(links, save)
-        rest = _seats_in_mixed_buckets(_with_component(members, so_far), tile_side, save)
+        def follow_leaders(members: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+            links = save(links.union(confirmed(_seats_with_leaders(members))))
+            return _with_component(members, connected_components(links, save)), links
+
+        members, links = follow_leaders(members, copy_links)
+        mixed, is_crowded = save(_mixed_buckets(members)), F.expr("n - n_main") > tile_side
+        rest = _seats_in_mixed_buckets(members, mixed.where(~is_crowded), tile_side)
+        if not (crowded := mixed.where(is_crowded)).isEmpty():
+            crowd = salted_join(members, crowded, ["bucket"], "n").select("doc_id").distinct()
+            crowd = member_texts.join(crowd, "doc_id", "semi")
+            members = rare_shingle_buckets(crowd, shingle_words, similarity.threshold, save)
+            members, links = follow_leaders(members.withColumn("band", F.lit(0)), links)
+            mixed = save(_mixed_buckets(members))
+            rest = rest.union(_seats_in_mixed_buckets(members, mixed, tile_side))
         components = connected_components(links.union(save(confirmed(rest))), save)
 
         result = _with_component(sketches, components).select(
@@ -227,18 +243,22 @@ def _seats_with_leaders(members: DataFrame) -> DataFrame:
     )
 
 
-def _seats_in_mixed_buckets(members: DataFrame, tile_side: int, save: Save) -> DataFrame:
+def _mixed_buckets(members: DataFrame) -> DataFrame:
+    """The buckets of several components: their size ``n``, and the largest one and its share."""
+    shares = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    buckets = shares.groupBy("bucket").agg(
+        F.max_by("component", "n").alias("main"), F.max("n").alias("n_main"), F.sum("n").alias("n")
+    )
+    return buckets.where(F.col("n_main") < F.col("n"))
+
+
+def _seats_in_mixed_buckets(members: DataFrame, mixed: DataFrame, tile_side: int) -> DataFrame:
     """Tiles that cover each pair of a bucket's members from different components.
 
     A small bucket is one tile. A large one is dealt into parts, those of its largest component
     last, and a tile is a pair of parts. Parts of the largest component never meet each other, so a
     huge group with a few strangers costs about its size and not the square of it.
     """
-    shares = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    buckets = shares.groupBy("bucket").agg(
-        F.max_by("component", "n").alias("main"), F.max("n").alias("n_main"), F.sum("n").alias("n")
-    )
-    mixed = save(buckets.where(F.col("n_main") < F.col("n")))
     large = F.col("n") > tile_side
     other_parts = F.ceil((F.col("n") - F.col("n_main")) / tile_side)
     main_parts = F.when(large, F.ceil(F.col("n_main") / tile_side)).otherwise(0)

@@ -1,14 +1,18 @@
 """SetSketch against its theory, and components against comparing all pairs."""
 
 import random
+from collections import defaultdict
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pytest
 
+from fairsketch.llm import near_dedup
 from fairsketch.llm.components import connected_components
 from fairsketch.llm.near_dedup import drop_near_duplicates, near_duplicates
 from fairsketch.llm.ragged import Ragged
+from fairsketch.llm.rare_shingles import rare_shingle_buckets
 from fairsketch.llm.set_sketch import SetSketch, estimate_similarity
 from fairsketch.llm.tables import workspace
 from tests.comparing import assert_same_rows
@@ -38,7 +42,7 @@ def smallest_linked(nodes, links) -> dict[int, int]:
     return {node: min(group) for node, group in groups.items()}
 
 
-def by_all_pairs(rows, n):
+def sets_and_links(rows, n):
     sets = {}
     for doc_id, text in rows:
         words = words_of(ascii_lower(text))
@@ -46,6 +50,11 @@ def by_all_pairs(rows, n):
         sets[doc_id] = {tuple(words[i : i + n]) for i in starts}
     pairs = combinations(sets.items(), 2)
     links = [(a, b) for (a, x), (b, y) in pairs if x and 100 * len(x & y) >= 80 * len(x | y)]
+    return sets, links
+
+
+def by_all_pairs(rows, n):
+    sets, links = sets_and_links(rows, n)
     names = smallest_linked(sets, links)
     return [(doc_id, len(sets[doc_id]), name, doc_id == name) for doc_id, name in names.items()]
 
@@ -100,6 +109,29 @@ def test_tiny_tiles_and_batches_lose_no_link(spark, tiny_batches, no_broadcasts)
     assert_same_rows(result, by_all_pairs(rows, 2))
 
 
+def test_every_similar_pair_shares_a_bucket_of_rare_shingles(spark):
+    rows, buckets = [row for row in tangled_corpus() if row[1]], defaultdict(set)
+    with workspace(spark, "buckets") as save:
+        members = rare_shingle_buckets(docs_frame(spark, rows * 2), 2, Fraction(4, 5), save)
+        for bucket, doc_id, _ in members.collect():
+            buckets[doc_id].add(bucket)
+    assert all(buckets[a] & buckets[b] for a, b in sets_and_links(rows, 2)[1])
+
+
+def test_a_common_passage_does_not_make_all_its_texts_meet(spark, monkeypatch):
+    seated, seats_in = [], near_dedup._seats_in_mixed_buckets
+
+    def counted(*arguments):
+        seated.append(seats_in(*arguments).count())
+        return seats_in(*arguments)
+
+    monkeypatch.setattr(near_dedup, "_seats_in_mixed_buckets", counted)
+    rows = [(n, f"{prose(100, 9999)} {prose(16 + n % 10, n)}") for n in range(3000)]
+    result = near_duplicates(docs_frame(spark, [*rows, (3000, f"{rows[5][1]} more")]), tile_side=64)
+    assert_same_rows(result.where("NOT kept").select("doc_id", "component_id"), [(3000, 5)])
+    assert sum(seated) < SKETCH.bands * len(rows)
+
+
 def test_odd_rows_stay_and_long_texts_are_compared_whole(spark):
     other_ending = (7, LONG_TEXT[: len(LONG_TEXT) // 2] + prose(150_000, 9))
     staying = [*ODD_ROWS, other_ending, (None, "x"), (20, "a row without an id")]
