@@ -5,6 +5,7 @@ the bias, and padding is all zero. Padding therefore leaves a zero state at zero
 direction reaches the last word unchanged, and attention ignores the padded steps.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -33,13 +34,15 @@ class Network(NamedTuple):
         pooled, _ = self._attend(self._states(_both_ways(x)), x)
         return self.output @ pooled + self.bias
 
-    def gradients(self, x: np.ndarray, labels: np.ndarray) -> tuple["Network", np.ndarray]:
-        """The gradient of the mean cross-entropy, for the weights and for the inputs."""
+    def gradients(
+        self, x: np.ndarray, d_loss: Callable[[np.ndarray], np.ndarray]
+    ) -> tuple["Network", np.ndarray]:
+        """The gradient for the weights and the inputs, given that of a loss for the logits."""
         both, tape = _both_ways(x), []
         states = self._states(both, tape)
         pooled, focus = self._attend(states, x)
 
-        d_logits = (sigmoid(self.output @ pooled + self.bias) - labels) / len(labels)
+        d_logits = d_loss(self.output @ pooled + self.bias).astype(x.dtype)
         d_pooled = np.outer(self.output, d_logits)
         d_focus = (states * d_pooled).sum(axis=1)
         d_energy = focus * (d_focus - (focus * d_focus).sum(axis=0))
@@ -96,21 +99,47 @@ class Network(NamedTuple):
 
 
 class Adam:
-    """Updates a network in place by the rule of Kingma and Ba (2015)."""
+    """Updates a network in place by the rule of Kingma and Ba (2015), at a falling rate."""
 
-    def __init__(self, network: Network, rate: float):
-        self._network, self._rate, self._steps = network, rate, 0
+    def __init__(self, network: Network, rate: float, halved_after: int):
+        self._network, self._rate, self._halved_after, self._steps = network, rate, halved_after, 0
         self._moments = [np.zeros((2, *weights.shape), weights.dtype) for weights in network]
 
     def step(self, gradients: Network) -> None:
         """Move against ``gradients``."""
         self._steps += 1
-        rate = self._rate * (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+        rate = self._rate / (1 + self._steps / self._halved_after)
+        rate *= (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
         for weights, gradient, (mean, square) in zip(self._network, gradients, self._moments):
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient * gradient - square)
             weights -= rate * mean / (np.sqrt(square) + 1e-8)
 
 
+class Adagrad:
+    """Updates some columns of a matrix in place (Duchi et al., 2011).
+
+    ``damping`` keeps a column that has seen little gradient from taking full steps, so a rare word
+    moves only as far as its evidence goes.
+    """
+
+    def __init__(self, matrix: np.ndarray, rate: float, damping: float):
+        self._matrix, self._rate, self._damping = matrix, rate, damping
+        self._squares = np.zeros(matrix.shape[1])
+
+    def step(self, columns: np.ndarray, gradients: np.ndarray) -> None:
+        """Move against ``gradients``, which has one column for each of ``columns``, repeats too."""
+        touched, places = np.unique(columns, return_inverse=True)
+        summed = np.stack([np.bincount(places, row) for row in gradients])
+        self._squares[touched] += np.square(summed).sum(axis=0)
+        rates = self._rate / (np.sqrt(self._squares[touched]) + self._damping)
+        self._matrix[:, touched] -= rates * summed
+
+    def shrink(self, length: float) -> None:
+        """Shorten every column, so that only those stay which gradients keep pushing one way."""
+        lengths = np.sqrt(np.einsum("ij,ij->j", self._matrix, self._matrix))
+        self._matrix *= 1 - length / np.maximum(lengths, length)
+
+
 def _both_ways(x: np.ndarray) -> np.ndarray:
     return np.stack([x, x[::-1]], axis=1)

@@ -4,13 +4,16 @@ Each word enters as its own embedding and as the pooled embeddings of its charac
 prefixes, which carry over to inflections and misspellings. A text is as toxic as its worst window,
 so one insult in a long text is not averaged away.
 
-Labels are given per text, so training is by multiple instances: it alternates between finding each
-text's worst window and gradient steps on those windows. To give that search a start, the first
-coordinate of every embedding begins as the probability that its word or n-gram marks toxic texts.
+Embeddings and network start at random and are trained together. Labels are given per text, so the
+loss takes a text's odds to be the sum of its windows' odds: at first all windows share the blame,
+and then ever more the worst. Training stops when the loss on texts set aside has stopped falling.
 """
 
 import string
+from collections.abc import Callable
+from copy import deepcopy
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +29,7 @@ from fairsketch.llm.classifiers import (
     labelled_sample,
     sigmoid,
 )
-from fairsketch.llm.gru import Adam, Network
+from fairsketch.llm.gru import Adagrad, Adam, Network
 from fairsketch.llm.ragged import Ragged, joined, ranges
 from fairsketch.llm.set_sketch import SetSketch
 from fairsketch.llm.words import (
@@ -46,14 +49,21 @@ CHARACTER_ORDER = 5
 # In bytes, with the mark before the word. Three letters would be the stem of too many words.
 SHORTEST_PREFIX, LONGEST_PREFIX = 5, 12
 COPY_SKETCH = SetSketch(bands=16, band_size=5)
-EMBEDDING_SIZE = 4
-MAX_VOCABULARY = 200_000
-MIN_TEXTS = 2
-# Of the texts with a word that marks toxicity, this share is taken to be clean all the same.
-MARKER_NOISE = 0.02
+# A feature of fewer texts than this could only memorise their labels.
+MIN_TEXTS = 3
 WINDOWS_PER_PASS = 512
-WINDOWS_PER_STEP = 32
-NETWORK_RATE, EMBEDDING_RATE = 0.02, 0.1
+MAX_WINDOWS_AT_ONCE = 2048
+TOXIC_PER_STEP, CLEAN_PER_STEP = 8, 16
+VALIDATION_ONE_IN = 8
+STEPS_PER_CHECK = 50
+# So many checks in a row must fail to lower the validation loss by MIN_GAIN.
+PATIENCE, MIN_GAIN = 5, 1e-3
+NETWORK_RATE, RATE_HALVED_AFTER = 0.01, 200
+EMBEDDING_RATE, EMBEDDING_DAMPING, EMBEDDING_SPREAD = 0.3, 0.02, 0.01
+# Hiding some of a word's features teaches the others to recognise it, and so its inflections too.
+FEATURE_DROPOUT = 0.15
+# Without a steady pull towards zero, texts would be memorised by their harmless words.
+SHRINKAGE, STEPS_PER_SHRINK = 0.01, 5
 
 
 class Embedding(NamedTuple):
@@ -72,12 +82,6 @@ class Embedding(NamedTuple):
         """One bounded vector per word."""
         return np.tanh(columns.sums(self.vectors.take(columns.values, axis=1)))
 
-    def descend(self, columns: Ragged, d_pooled: np.ndarray) -> None:
-        """One step of plain gradient descent, under which a rare feature moves little."""
-        d_sums = d_pooled * (1 - self.pool(columns) ** 2)
-        for coordinate, gradient in zip(self.vectors, d_sums):
-            np.add.at(coordinate, columns.values, -EMBEDDING_RATE * gradient[columns.owners()])
-
 
 @dataclass(frozen=True)
 class ToxicityClassifier(TextClassifier):
@@ -89,10 +93,7 @@ class ToxicityClassifier(TextClassifier):
     stride: int
 
     def score_texts(self, texts: pa.Array) -> np.ndarray:
-        reading = _Reading(self, texts)
-        worst = np.full(len(texts), -np.inf)
-        np.maximum.at(worst, reading.text_of_window, reading.logits())
-        return sigmoid(worst)
+        return sigmoid(_Reading(self, texts).worst_logits())
 
 
 def fit_toxicity(
@@ -103,17 +104,17 @@ def fit_toxicity(
     max_bytes: int = 6_000_000,
     window: int = 32,
     stride: int = 24,
+    embedding_size: int = 8,
     hidden: int = 8,
-    searches: int = 3,
-    steps: int = 60,
+    max_steps: int = 3000,
     seed: int = 0,
 ) -> TextClassifier:
     """Learn the 0/1 column ``label`` of ``labels`` from the texts of the same ``doc_id``.
 
     The fit sees at most ``max_docs`` whole texts and ``max_bytes`` per class; ``labelled_sample``
-    says how nulls and repeats count. It looks for the worst windows ``searches`` times, and takes
-    ``steps`` gradient steps after each. Examples of only one class give that label to every text,
-    and no examples give 0.
+    says how nulls and repeats count. Blank texts and near copies of a sampled text are then left
+    out. Every feature of ``MIN_TEXTS`` sampled texts is learnt, so the sample alone bounds the
+    model. Examples of only one class give that label to every text, and no examples give 0.
 
     A window of ``window`` words starts every ``stride`` words, to the end of a text of any length.
     A text without words scores 0.
@@ -124,10 +125,12 @@ def fit_toxicity(
     if sample.lacks_a_class():
         return ConstantClassifier(float(sample.labels.any()))
     rng = np.random.default_rng(seed)
-    network = Network.random(1 + 2 * EMBEDDING_SIZE, hidden, rng)
-    model = ToxicityClassifier(_starting_embeddings(sample), network, window, stride)
-    _train(model, sample, searches, steps, rng)
-    return model
+    embeddings = tuple(
+        Embedding(known, rng.normal(0, EMBEDDING_SPREAD, (embedding_size, len(known))).astype("f4"))
+        for known in _vocabularies(sample.texts)
+    )
+    network = Network.random(1 + 2 * embedding_size, hidden, rng)
+    return _train(ToxicityClassifier(embeddings, network, window, stride), sample, max_steps, rng)
 
 
 class _Reading:
@@ -136,53 +139,139 @@ class _Reading:
     def __init__(self, model: ToxicityClassifier, texts: pa.Array):
         words, features = _words_and_features(texts)
         self._model, self._word_ids = model, words.of_text.values
-        self._columns = [table.look_up(kind) for table, kind in zip(model.embeddings, features)]
+        self.columns = [table.look_up(kind) for table, kind in zip(model.embeddings, features)]
         lengths, offsets = words.of_text.lengths, words.of_text.offsets
         counts = (lengths > 0) + -(-np.maximum(lengths - model.window, 0) // model.stride)
-        self.text_of_window = np.repeat(np.arange(len(texts)), counts)
-        self._starts = offsets[self.text_of_window] + ranges(0, counts) * model.stride
-        self._text_ends = offsets[self.text_of_window + 1]
-
-    def logits(self) -> np.ndarray:
-        """The network's log-odds for every window."""
-        return self._per_window(self._model.network.logits)
-
-    def strongest_inputs(self) -> np.ndarray:
-        """The largest embedding in every window, which is all there is to go by before training."""
-        return self._per_window(lambda x: x[:, 1:].sum(axis=1).max(axis=0))
-
-    def learn(self, windows: np.ndarray, labels: np.ndarray, optimiser: Adam) -> None:
-        """One gradient step on the network and on the embeddings of the words in ``windows``."""
-        ids, present = self._window_words(windows)
-        used, slots = np.unique(ids, return_inverse=True)
-        columns = [kind.take(used) for kind in self._columns]
-        x = _network_input(self._word_inputs(columns), slots, present)
-        d_weights, d_x = self._model.network.gradients(x, labels)
-        optimiser.step(d_weights)
-        d_features = (d_x * present[:, None]).transpose(1, 0, 2)[1:]
-        d_words = np.stack([np.bincount(slots.ravel(), d.ravel()) for d in d_features])
-        for table, kind, d_pooled in zip(self._model.embeddings, columns, np.split(d_words, 2)):
-            table.descend(kind, d_pooled.astype(np.float32))
-
-    def _per_window(self, measure) -> np.ndarray:
-        inputs, results = self._word_inputs(self._columns), np.empty(len(self._starts))
-        for first in range(0, len(results), WINDOWS_PER_PASS):
-            windows = slice(first, first + WINDOWS_PER_PASS)
-            results[windows] = measure(_network_input(inputs, *self._window_words(windows)))
-        return results
-
-    def _window_words(self, windows: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
+        self.windows = Ragged.of_lengths(np.arange(counts.sum()), counts)
+        self._starts = offsets[:-1].repeat(counts) + ranges(0, counts) * model.stride
+        self._text_ends = offsets[1:].repeat(counts)
+
+    def worst_logits(self) -> np.ndarray:
+        """The highest log-odds among the windows of each text."""
+        worst = np.full(self.windows.size, -np.inf)
+        logits = self.logits(self.windows.values, self.word_inputs(self.columns))
+        np.maximum.at(worst, self.windows.owners(), logits)
+        return worst
+
+    def logits(self, windows: np.ndarray, word_inputs: np.ndarray) -> np.ndarray:
+        """The network's log-odds for each of ``windows``."""
+        logits = np.empty(len(windows))
+        for some in _passes(len(windows)):
+            x = _network_input(word_inputs, *self.window_words(windows[some]))
+            logits[some] = self._model.network.logits(x)
+        return logits
+
+    def window_words(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per step and window: the word, and whether there is one."""
         positions = self._starts[windows] + np.arange(self._model.window)[:, None]
         return self._word_ids.take(positions, mode="clip"), positions < self._text_ends[windows]
 
-    def _word_inputs(self, columns: list[Ragged]) -> np.ndarray:
+    def word_inputs(self, columns: list[Ragged]) -> np.ndarray:
         """One row of network inputs per word, and a last row of zeros for padding."""
         pooled = [table.pool(kind) for table, kind in zip(self._model.embeddings, columns)]
-        inputs = np.zeros((columns[0].size + 1, 1 + 2 * EMBEDDING_SIZE), np.float32)
+        inputs = np.zeros((columns[0].size + 1, 1 + sum(map(len, pooled))), np.float32)
         inputs[:-1, 0], inputs[:-1, 1:] = 1, np.concatenate(pooled).T
         return inputs
 
 
+class _Trainer:
+    """Gradient steps on whole texts, in which both classes weigh the same."""
+
+    def __init__(self, model: ToxicityClassifier, sample: Sample, rng: np.random.Generator):
+        self._model, self._reading, self._rng = model, _Reading(model, sample.texts), rng
+        self._classes = np.flatnonzero(sample.labels), np.flatnonzero(~sample.labels)
+        self._of_network = Adam(model.network, NETWORK_RATE, RATE_HALVED_AFTER)
+        self._of_embeddings = [
+            Adagrad(table.vectors, EMBEDDING_RATE, EMBEDDING_DAMPING) for table in model.embeddings
+        ]
+        # A text of average length starts at even odds.
+        model.network.bias[:] = -np.log(self._reading.windows.lengths.mean())
+
+    def take_steps(self, steps: int) -> None:
+        """Learn, so many times, from a few texts of each class."""
+        for step in range(1, steps + 1):
+            self._step()
+            if step % STEPS_PER_SHRINK == 0:
+                for optimiser in self._of_embeddings:
+                    optimiser.shrink(SHRINKAGE)
+
+    def _step(self) -> None:
+        counts = TOXIC_PER_STEP, CLEAN_PER_STEP
+        texts = np.concatenate(list(map(self._rng.choice, self._classes, counts)))
+        windows, labels = self._reading.windows.take(texts), np.repeat([True, False], counts)
+        if len(windows.values) <= MAX_WINDOWS_AT_ONCE:
+            self._learn(windows.values, partial(_blame, windows, labels))
+            return
+        # Very long texts are first scored, and then learnt from piece by piece.
+        word_inputs = self._reading.word_inputs(self._reading.columns)
+        blame = _blame(windows, labels, self._reading.logits(windows.values, word_inputs))
+        for some in _passes(len(blame), MAX_WINDOWS_AT_ONCE):
+            self._learn(windows.values[some], lambda _, known=blame[some]: known)
+
+    def _learn(self, windows: np.ndarray, d_loss: Callable[[np.ndarray], np.ndarray]) -> None:
+        ids, present = self._reading.window_words(windows)
+        used, slots = np.unique(ids, return_inverse=True)
+        columns = [self._with_dropout(kind.take(used)) for kind in self._reading.columns]
+        inputs = self._reading.word_inputs(columns)
+        x = _network_input(inputs, slots, present)
+        d_weights, d_x = self._model.network.gradients(x, d_loss)
+        self._of_network.step(d_weights)
+        d_features = (d_x * present[:, None]).transpose(1, 0, 2)[1:]
+        d_pooled = np.stack([np.bincount(slots.ravel(), d.ravel()) for d in d_features])
+        d_sums = np.split(d_pooled * (1 - inputs[:-1, 1:].T ** 2), len(columns))
+        for optimiser, kind, d_words in zip(self._of_embeddings, columns, d_sums):
+            optimiser.step(kind.values, d_words.take(kind.owners(), axis=1))
+
+    def _with_dropout(self, columns: Ragged) -> Ragged:
+        kept = np.flatnonzero(self._rng.random(len(columns.values)) >= FEATURE_DROPOUT)
+        return Ragged(columns.values[kept], np.searchsorted(kept, columns.offsets))
+
+
+def _train(
+    model: ToxicityClassifier, sample: Sample, max_steps: int, rng: np.random.Generator
+) -> ToxicityClassifier:
+    """The model as it was at its lowest validation loss.
+
+    That loss is the mean absolute error, which a few wrong labels cannot dominate.
+    """
+    training, validation = _split(sample)
+    trainer, unseen = _Trainer(model, training, rng), _Reading(model, validation.texts)
+    best, lowest, stale = model, np.inf, 0
+    for _ in range(0, max_steps, STEPS_PER_CHECK):
+        trainer.take_steps(STEPS_PER_CHECK)
+        errors = sigmoid(unseen.worst_logits()) - validation.labels
+        loss = _class_weights(validation.labels) @ np.abs(errors)
+        stale = 0 if loss < lowest - MIN_GAIN else stale + 1
+        if loss < lowest:
+            best, lowest = deepcopy(model), loss
+        if stale == PATIENCE:
+            break
+    return best
+
+
+def _split(sample: Sample) -> tuple[Sample, Sample]:
+    """Training and validation texts; a sample with too few to spare serves as both."""
+    places = np.where(sample.labels, sample.labels.cumsum(), (~sample.labels).cumsum())
+    aside = places % VALIDATION_ONE_IN == 0
+    parts = [Sample(sample.texts.filter(rows), sample.labels[rows]) for rows in (~aside, aside)]
+    return (sample, sample) if parts[1].lacks_a_class() else tuple(parts)
+
+
+def _class_weights(labels: np.ndarray) -> np.ndarray:
+    return 0.5 / np.where(labels, labels.sum(), (~labels).sum())
+
+
+def _blame(windows: Ragged, labels: np.ndarray, logits: np.ndarray) -> np.ndarray:
+    """The gradient of the texts' cross-entropy for the log-odds of each of their windows."""
+    of_texts, owners = np.logaddexp.reduceat(logits, windows.offsets[:-1]), windows.owners()
+    errors = _class_weights(labels) * (sigmoid(of_texts) - labels)
+    return errors[owners] * np.exp(logits - of_texts[owners])
+
+
+def _passes(n_windows: int, size: int = WINDOWS_PER_PASS) -> list[slice]:
+    return [slice(first, first + size) for first in range(0, n_windows, size)]
+
+
 def _network_input(word_inputs: np.ndarray, ids: np.ndarray, present: np.ndarray) -> np.ndarray:
     rows = word_inputs.take(np.where(present, ids, -1), axis=0)
     return np.ascontiguousarray(rows.transpose(0, 2, 1))
@@ -223,41 +312,15 @@ def _words_and_features(texts: pa.Array) -> tuple[Words, tuple[Ragged, Ragged]]:
     return words, (whole, parts)
 
 
-def _starting_embeddings(sample: Sample) -> tuple[Embedding, Embedding]:
+def _vocabularies(texts: pa.Array) -> list[pd.Index]:
+    """The word features and the character features that enough texts have."""
     tallies = ([], [])
-    for rows in text_slices(sample.texts):
-        words, features = _words_and_features(sample.texts[rows])
+    for rows in text_slices(texts):
+        words, features = _words_and_features(texts[rows])
         used = words.of_text.as_sets()
         for tally, kind in zip(tallies, features):
             of_words = kind.take(used.values)
             of_texts = Ragged(of_words.values, of_words.offsets[used.offsets]).as_sets()
-            toxic = pd.Series(np.repeat(sample.labels[rows], of_texts.lengths))
-            tally.append(toxic.groupby(of_texts.values, sort=False).agg(["sum", "size"]))
-    return tuple(_seeded(pd.concat(tally), sample.labels.mean()) for tally in tallies)
-
-
-def _seeded(tally: pd.DataFrame, toxic_share: float) -> Embedding:
-    """Weigh "marks toxic texts" against "falls on any text", with prior odds of one feature."""
-    tally = tally.groupby(level=0).sum()
-    tally = tally[tally["size"] >= MIN_TEXTS].nlargest(MAX_VOCABULARY, "size")
-    toxic, clean = tally["sum"].to_numpy(), (tally["size"] - tally["sum"]).to_numpy()
-    evidence = toxic * np.log((1 - MARKER_NOISE) / toxic_share)
-    evidence += clean * np.log(MARKER_NOISE / (1 - toxic_share))
-    vectors = np.zeros((EMBEDDING_SIZE, len(tally)), np.float32)
-    vectors[0] = sigmoid(evidence - np.log1p(len(tally)))
-    return Embedding(tally.index, vectors)
-
-
-def _train(
-    model: ToxicityClassifier, sample: Sample, searches: int, steps: int, rng: np.random.Generator
-) -> None:
-    reading, optimiser = _Reading(model, sample.texts), Adam(model.network, NETWORK_RATE)
-    toxic = sample.labels[reading.text_of_window]
-    for search in range(searches):
-        suspicion = pd.Series(reading.logits() if search else reading.strongest_inputs())
-        worst = suspicion.groupby(reading.text_of_window).idxmax().to_numpy()
-        # Any window of a clean text is clean, but only the worst of a toxic text need be toxic.
-        pools = [worst[sample.labels], worst[~sample.labels], np.flatnonzero(~toxic)]
-        for _ in range(steps):
-            windows = np.concatenate([rng.choice(pool, WINDOWS_PER_STEP) for pool in pools])
-            reading.learn(windows, toxic[windows], optimiser)
+            tally.append(pd.Series(of_texts.values).value_counts(sort=False))
+    counts = [pd.concat(tally).groupby(level=0).sum() for tally in tallies]
+    return [n_texts.index[n_texts >= MIN_TEXTS] for n_texts in counts]

@@ -1,15 +1,19 @@
 """The classifiers on held-out texts, and their optimisers against first principles."""
 
+import math
 import random
+import string
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from fairsketch.llm.classifiers import labelled_sample
+from fairsketch.llm import toxicity as toxicity_module
+from fairsketch.llm.classifiers import ConstantClassifier, labelled_sample, sigmoid
 from fairsketch.llm.gru import Network
 from fairsketch.llm.quality import dual_coordinate_descent, fit_quality, log_count_ratios
-from fairsketch.llm.toxicity import fit_toxicity
+from fairsketch.llm.toxicity import _words_and_features, fit_toxicity
 from tests.builders import plan_of
 from tests.llm.documents import (
     LONG_TEXT,
@@ -97,6 +101,111 @@ def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
     assert model.score_texts(pa.array([f"{prose(30, 5)} harmless bystander"])) < 0.5
 
 
+def test_the_network_learns_what_only_word_order_tells(spark):
+    def example(seed):
+        words = prose(10 + seed % 40, seed).split()
+        phrase = "quimpo you" if seed % 2 else "you quimpo"
+        words.insert(random.Random(seed).randrange(len(words)), phrase)
+        return seed, " ".join(words), seed % 2
+
+    model = fitted(spark, fit_toxicity, map(example, range(1500)))
+    assert accuracy(model, map(example, range(1500, 2000))) >= 0.97
+
+
+def test_texts_too_long_for_one_step_are_learnt_from_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr(toxicity_module, "MAX_WINDOWS_AT_ONCE", 60)
+    model = fitted(spark, fit_toxicity, examples(range(400), insulting, 1))
+    assert accuracy(model, examples(range(400, 800), insulting, 1)) >= 0.99
+
+
+def test_no_feature_of_enough_texts_is_left_out_however_many_there_are():
+    text = " ".join(f"w{number}" for number in range(210_000))
+    whole_words, _ = toxicity_module._vocabularies(pa.array([text, f"{text} rare", text]))
+    assert len(whole_words) == 210_000
+
+
+def scalar_gru(weights, recurrent, inputs) -> list[list[float]]:
+    size, states = len(recurrent[0]), []
+    state = [0.0] * size
+    for x in inputs:
+        fed = [math.fsum(w * value for w, value in zip(row, x)) for row in weights]
+        kept = [math.fsum(w * value for w, value in zip(row, state)) for row in recurrent]
+        gates = [1 / (1 + math.exp(-a - b)) for a, b in zip(fed, kept)]
+        new = [math.tanh(fed[i] + gates[i - size] * kept[i]) for i in range(2 * size, 3 * size)]
+        state = [old + update * (value - old) for old, update, value in zip(state, gates, new)]
+        states.append(state)
+    return states
+
+
+def test_a_score_is_that_of_a_scalar_network_on_the_worst_window(toxicity):
+    inputs, recurrent, attention, output, (bias,) = (each.tolist() for each in toxicity.network)
+
+    def embedded(word):
+        x, (_, kinds) = [1.0], _words_and_features(pa.array([word]))
+        for (known, vectors), kind in zip(toxicity.embeddings, kinds):
+            columns = [known.get_loc(feature) for feature in kind.values if feature in known]
+            x += [math.tanh(sum(row[columns].tolist())) for row in vectors]
+        return x
+
+    def logit(window):
+        backward = scalar_gru(inputs[1], recurrent[1], window[::-1])[::-1]
+        states = [a + b for a, b in zip(scalar_gru(inputs[0], recurrent[0], window), backward)]
+        focus = [math.exp(np.dot(attention, state)) for state in states]
+        return np.average([np.dot(output, state) for state in states], weights=focus) + bias
+
+    for text in [*(prose(n, n) for n in (1, 32, 33, 56, 57)), insulting(404), insulting(533)]:
+        words = [embedded(word) for word in text.split()]
+        starts = range(0, max(len(words) - 8, 1), 24)
+        worst = max(logit(words[start : start + 32]) for start in starts)
+        (score,) = toxicity.score_texts(pa.array([text]))
+        assert math.log(score / (1 - score)) == pytest.approx(worst, abs=1e-3)
+
+
+def plain_ngrams(text: str) -> set[tuple]:
+    def kind(byte: int) -> str:
+        classes = (string.ascii_lowercase, string.ascii_uppercase, string.digits, chr(byte))
+        return "wide" if byte > 127 else next(each for each in classes if chr(byte) in each)
+
+    words = text.encode().split()
+    shapes = [
+        (*(kind(word[place]) for place in (0, (len(word) - 1) // 2, -1)), word == before)
+        for word, before in zip(words, [None, *words])
+    ]
+    runs = [(words, 1), (words, 2), (shapes, 1), (shapes, 3)]
+    return {tuple(row[i : i + n]) for row, n in runs for i in range(len(row) - n + 1)}
+
+
+def test_quality_equals_a_model_on_plain_ngram_sets(spark):
+    _, texts, labels = zip(*(rows := examples(range(80), junk, 0)))
+    counts = [Counter(), Counter()]
+    for text, label in zip(texts, labels):
+        counts[label].update(plain_ngrams(text))
+    grams = [gram for gram, n_texts in (counts[0] + counts[1]).items() if n_texts >= 3]
+    bad, good = (np.array([counted[gram] + 1 for gram in grams]) for counted in counts)
+    ratios = np.log(good / good.sum() / (bad / bad.sum()))
+
+    def features(text):
+        present = plain_ngrams(text)
+        scaled = ratios * [gram in present for gram in grams]
+        return np.append(scaled / np.linalg.norm(scaled), 1)
+
+    signed = np.array([features(text) * (2 * label - 1) for text, label in zip(texts, labels)])
+    gram, duals = signed @ signed.T, np.zeros(len(texts))
+    for _ in range(20_000):
+        duals = np.clip(duals - (gram @ duals - 1) / gram.trace(), 0, 1)
+    unseen = [text for _, text, _ in examples(range(80, 120), junk, 0)]
+    expected = [1 / (1 + math.exp(-2 * duals @ signed @ features(text))) for text in unseen]
+    scores = fitted(spark, fit_quality, rows).score_texts(pa.array(unseen))
+    # The fit stops within 0.05 of each margin, which moves a score by at most half as much.
+    assert scores == pytest.approx(expected, abs=0.025)
+
+
+def test_a_score_of_exactly_one_half_predicts_one(spark):
+    docs = docs_frame(spark, [(1, "any text")])
+    for score, predicted in ((0.5, 1), (math.nextafter(0.5, 0), 0)):
+        assert ConstantClassifier(score).classify(docs).first().predicted == predicted
+
+
 @pytest.mark.parametrize("name", ["quality", "toxicity"])
 def test_odd_rows_are_scored_once_and_without_a_shuffle(spark, request, name):
     model = request.getfixturevalue(name)
@@ -153,7 +262,7 @@ def network_and_windows():
 
 def test_back_propagation_matches_finite_differences(network_and_windows):
     (network, x), labels = network_and_windows, np.array([1, 0, 0, 1])
-    d_weights, d_x = network.gradients(x, labels)
+    d_weights, d_x = network.gradients(x, lambda logits: (sigmoid(logits) - labels) / len(labels))
 
     def loss_with(values, place, change):
         values[place] += change
