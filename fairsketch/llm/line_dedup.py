@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fairsketch.functions.guards import evaluate_once
 from fairsketch.llm.ragged import run_bounds, run_starts
 from fairsketch.llm.tables import ids_and_texts, saved, whole_text, workspace
 from fairsketch.llm.words import python_bytes, text_chunks
@@ -66,12 +67,13 @@ def line_keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -
 
 
 def apply_keep_bitmaps(
-    docs: DataFrame, bitmaps: DataFrame, count_as: str | None = None
+    docs: DataFrame, bitmaps: DataFrame, count_as: str | None = None, stub_chars: int | None = None
 ) -> DataFrame:
     """Every row of ``docs``, with only the kept lines in ``text``; other columns stay as they are.
 
     A text that loses nothing is unchanged, even if null. ``count_as`` names a column to add, or to
-    replace, with the number of dropped lines.
+    replace, with the number of dropped lines. With ``stub_chars``, a row goes if it loses lines and
+    keeps none of that many code points, as all but one of many copies of a document do.
     """
     (size,) = bitmaps.agg(F.sum(F.length("keep_bitmap") + BITMAP_ROW_BYTES)).first()
     if (size or 0) <= MAX_BROADCAST_BYTES:
@@ -84,7 +86,12 @@ def apply_keep_bitmaps(
     doc = F.col("doc").withField("text", F.coalesce(shortened, "doc.text"))
     if count_as:
         doc = doc.withField(count_as, F.coalesce("n_dropped", F.lit(0)))
-    return joined.select(doc.alias("doc")).select("doc.*")
+    if stub_chars is None:
+        return joined.select(doc.alias("doc")).select("doc.*")
+    require_at_least(2, stub_chars=stub_chars)
+    has_long_line = F.col("doc.text").rlike(rf"(?md)^[^\S\n]*+\S.{{{stub_chars - 2},}}?\S")
+    applied = joined.select(evaluate_once(doc).alias("doc"), "keep_bitmap")
+    return applied.where(F.isnull("keep_bitmap") | has_long_line).select("doc.*")
 
 
 def decode_bitmap(bitmap: bytes, n_lines: int) -> np.ndarray:

@@ -7,12 +7,14 @@ from pathlib import Path
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from fairsketch.llm import queries, queries_sql
 from fairsketch.llm.tables import saved
 from tests.comparing import assert_same_rows, run_sql
 from tests.llm.documents import ODD_ROWS, docs_frame, prose, with_clashing_columns, words_of
+from tests.llm.test_classifiers import examples, insulting
 from tests.llm.test_neighbours import exhaustive
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -92,8 +94,46 @@ def test_each_stage_acts_on_its_planted_case_and_spares_the_odd_rows(spark, samp
     assert after["line_dedup"] - after["near_dedup"] == {(105, planted[105]): 1}
     assert after["near_dedup"] < after["mixing"] <= after["near_dedup"] + after["near_dedup"]
     assert docs.where(~F.col("n_chars").eqNullSafe(F.length("text"))).isEmpty()
-    firsts = corpus_pipeline.pack(spark, docs, folder).where("piece = 0")
-    assert_same_rows(firsts.select("doc_id"), docs.select("doc_id").collect())
+
+    tokenizer, expected = Tokenizer.from_file(queries.tokenizer_path()), Counter()
+    for (doc_id, text), copies in after["mixing"].items():
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+        expected.update({(doc_id, *placed): copies for placed in enumerate(ids)})
+    pieces = corpus_pipeline.pack(spark, docs, folder).collect()
+    assert max(row.offset + row.length for row in pieces) <= queries.SEQUENCE_LENGTH
+    assert expected == Counter(
+        (row.doc_id, *placed)
+        for row in pieces
+        for placed in enumerate(np.frombuffer(row.ids, "<u4").tolist(), row.start)
+    )
+
+
+def test_one_of_five_equal_documents_reaches_packing(spark, tmp_path):
+    copied = f"Title\n{prose(50, 0)}\n\n{prose(50, 1)}"
+    texts = [*[copied] * 5, *[prose(30, 2)] * 2, *["short"] * 3, f"{prose(9, 3)}\n{prose(50, 0)}"]
+    rows = [(-doc_id, text, "xx", "web", None) for doc_id, text in enumerate(texts)]
+    docs = docs_frame(spark, rows, DOCUMENTS)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    docs.selectExpr("doc_id", "0 AS toxic").write.parquet(str(tmp_path / "labels.parquet"))
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {row.doc_id for row in packed} == {0, -6, -9, -10}
+
+
+@pytest.mark.parametrize(
+    ("query", "label"), [(queries.quality_scores, "quality"), (queries.toxicity_scores, "toxic")]
+)
+def test_flipping_every_held_out_label_changes_no_score(spark, tmp_path, query, label):
+    rows = examples(range(200), insulting, 1)
+    docs = docs_frame(spark, rows, f"doc_id long, text string, {label} int")
+
+    def scores(name, flipped):
+        docs.drop(label).write.parquet(str(tmp_path / name / "documents.parquet"))
+        flip = F.when(F.col("doc_id").isin(flipped), 1 - F.col(label)).otherwise(F.col(label))
+        docs.withColumn(label, flip).write.parquet(str(tmp_path / name / "labels.parquet"))
+        return sorted(query(spark, str(tmp_path / name)).collect())
+
+    before = scores("before", [])
+    assert scores("after", [row.doc_id for row in before if row.held_out]) == before
 
 
 def test_every_stage_passes_on_an_empty_table(spark, tmp_path):
