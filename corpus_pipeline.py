@@ -16,11 +16,14 @@ from fairsketch.llm.near_dedup import drop_near_duplicates
 from fairsketch.llm.packing import pack_documents
 from fairsketch.llm.tables import saved, workspace
 
+LONG_LINE = 20
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier fitted on the folder's labelled documents finds toxic.
 
-    Only the whole text decides, so repeated rows share their fate. Null and empty texts stay.
+    Only the text decides, so repeated rows share their fate. A text of any length is scored to its
+    end, and a score of exactly one half drops it. Null and empty texts stay.
     """
     return docs.where(queries.toxicity_model(spark, sf_dir).score() < DECISION_THRESHOLD)
 
@@ -28,10 +31,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each long line of three or more documents in the largest id only; null is the smallest.
 
-    Every row stays, even if it becomes empty. Rows of one id count as one document. ``n_chars``,
-    if there is such a column, is brought up to date for all but null texts.
+    A document that thereby loses all its long lines goes: it is the stub of a copy, which no later
+    stage could link to the full text. Null and empty texts lose nothing and stay. Texts and lines
+    of any length are compared whole, and rows of one id count as one document. ``n_chars``, if
+    there is such a column, is brought up to date for all but null texts.
     """
-    kept = apply_keep_bitmaps(docs, line_keep_bitmaps(docs, min_chars=20, min_docs=3))
+    bitmaps = line_keep_bitmaps(docs, min_chars=LONG_LINE, min_docs=3)
+    kept = apply_keep_bitmaps(docs, bitmaps, stub_chars=LONG_LINE)
     if "n_chars" not in docs.columns:
         return kept
     return kept.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
@@ -40,7 +46,8 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by 80% overlap of five-word shingles.
 
-    Rows without words or with a null id stay, and rows of one id stay or go together.
+    Texts of any length are compared whole. Rows without words or with a null id stay, and rows of
+    one id stay or go together.
     """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
@@ -48,7 +55,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each row never, once or twice, unchanged, so that the sources meet their weights.
 
-    Null is a source like any other, and rows of one source and id are taken equally often.
+    Null is a source like any other, and rows of one source and id are taken equally often. A text
+    is never cut, however long, and a null or empty one has no words to count.
     """
     return apply_mix(docs, queries.source_mix_plan(docs))
 
@@ -56,7 +64,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every row, repeats included, as pieces placed in training sequences.
 
-    A null or empty text is the end id alone.
+    A null or empty text is the end id alone. Only a text longer than a sequence is cut, and all of
+    its pieces are placed. Columns other than ``doc_id`` and ``text`` are ignored.
     """
     pieces = pack_documents(docs, queries.tokenizer_path(), queries.SEQUENCE_LENGTH, end_id=0)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
