@@ -21,8 +21,9 @@ class CellTree(NamedTuple):
             if len(part):
                 # Quartiles, so that neither a stray point nor a crowded line decides.
                 low, middle, high = np.quantile(part, [0.25, 0.5, 0.75], axis=0, method="lower")
-                axes[node] = np.argmax(high - low)
-                cuts[node] = middle[axes[node]]
+                axes[node] = axis = np.argmax(high - low)
+                is_crowded = middle[axis] == high[axis]
+                cuts[node] = np.nextafter(middle[axis], -np.inf) if is_crowded else middle[axis]
             above = part[:, axes[node]] > cuts[node]
             parts[2 * node], parts[2 * node + 1] = part[~above], part[above]
         return cls(axes, cuts)
@@ -58,6 +59,14 @@ class Boxes(NamedTuple):
             n_cells = first
         return cls(*corners)
 
+    def closest_cells(self, points: np.ndarray) -> np.ndarray:
+        """For each point, the cell that is reached by always entering the closer of two boxes."""
+        n_cells, nodes = len(self.low) // 2, np.ones(len(points), int)
+        for _ in range(n_cells.bit_length() - 1):
+            left, right = (self._distances(points, 2 * nodes + side)[0] for side in (0, 1))
+            nodes = 2 * nodes + ((right < left) | np.isnan(left))
+        return nodes - n_cells
+
     def in_reach(self, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs, ordered by point, of a point and a cell that may hold its nearest center.
 
@@ -69,12 +78,18 @@ class Boxes(NamedTuple):
         for level in range(n_cells.bit_length()):
             if level:
                 rows, nodes = rows.repeat(2), (2 * nodes[:, None] + [0, 1]).ravel()
-            below, above = self.low[nodes] - points[rows], points[rows] - self.high[nodes]
-            np.fmin.at(reach, rows, _squared_length(np.minimum(below, above)))
-            near = _squared_length(np.maximum(below, above).clip(min=0)) <= reach[rows]
+            closest, farthest = self._distances(points[rows], nodes)
+            np.fmin.at(reach, rows, farthest)
+            near = closest <= reach[rows]
             rows, nodes = rows[near], nodes[near]
         return rows, nodes - n_cells
 
+    def _distances(self, points: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """From each point to the closest and to the farthest place in its node's box, squared."""
+        below, above = self.low[nodes] - points, points - self.high[nodes]
+        outside = np.maximum(below, above).clip(min=0)
+        return _squared_length(outside), _squared_length(np.minimum(below, above))
+
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
     """A column of vectors as rows."""

@@ -19,7 +19,8 @@ def as_centers(centers: ArrayLike) -> np.ndarray:
     if not np.isfinite(matrix).all():
         raise ValueError("centers must be finite")
     if matrix.size > MAX_BROADCAST_VALUES:
-        raise ValueError(f"a center set may hold at most {MAX_BROADCAST_VALUES} coordinates")
+        limit = f"a center set may hold at most {MAX_BROADCAST_VALUES} coordinates"
+        raise ValueError(f"{limit}; keep more in a table and use nearest_join")
     return matrix
 
 

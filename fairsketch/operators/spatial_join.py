@@ -1,9 +1,9 @@
 """Nearest centers from a table that is too large to ship to every task.
 
-Space is cut into cells of about equally many centers. Each point first meets the centers of its own
-cell, which settles most points. The others then visit the ring of cells whose boxes lie within
-their reach, however wide that ring has to be. The cuts come from a sample, but they only balance
-the work: every result is exact.
+Space is cut into cells of about equally many centers. Each point first meets the centers of the
+closest cell, which settles most points. The others then visit the ring of cells whose boxes lie
+within their reach, however wide that ring has to be. The cuts come from a sample, but they only
+balance the work: every result is exact.
 
 Centers that share a position count once, and a cell with very many visitors is served by several
 tasks, so crowded positions overload nothing. It is meant for a few dimensions; in many, most cells
@@ -11,6 +11,7 @@ are within reach.
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +48,7 @@ def nearest_join(
     with scratch_folder(points.sparkSession, "nearest-join") as folder:
         positions = centers.groupBy("features").agg(F.min("id").alias("id"))
         cells = _Cells(stored(positions, f"{folder}/centers"), dimension, cell_rows)
-        at_home = cells.visit(points.withColumn("cell", cells.cell_of()), find_ring=True)
+        at_home = cells.visit(points.withColumn("cell", cells.closest()), find_ring=True)
         at_home = stored(at_home, f"{folder}/at-home")
         unsettled = at_home.where(F.size("ring") > 0)
         in_ring = cells.visit(unsettled.select("id", "features", F.explode("ring").alias("cell")))
@@ -81,22 +82,16 @@ class _Cells:
     def __init__(self, centers: DataFrame, dimension: int, cell_rows: int):
         self._dimension, self._cell_rows = dimension, cell_rows
         self._tree = self._fit_tree(centers)
-        self._centers = centers.withColumn("cell", self.cell_of())
+        self._centers = centers.withColumn("cell", _cell_column(self._tree.cells_of, dimension))
+        self._boxes = self._measure_boxes()
 
-    def cell_of(self) -> Column:
-        """The cell in which ``features`` lies."""
-        tree, dimension = self._tree, self._dimension
-
-        @F.arrow_udf("bigint")
-        def cell(vectors: pa.Array) -> pa.Array:
-            return pa.array(tree.cells_of(as_matrix(vectors, dimension)))
-
-        # Marked so that it runs once, and not again in the null checks that joins add.
-        return cell.asNondeterministic()("features")
+    def closest(self) -> Column:
+        """The cell that is likeliest to hold the center nearest to ``features``."""
+        return _cell_column(self._boxes.closest_cells, self._dimension)
 
     def visit(self, visitors: DataFrame, find_ring: bool = False) -> DataFrame:
         """Each visitor's nearest center within its ``cell``, and the other cells within reach."""
-        dimension, boxes = self._dimension, self._boxes() if find_ring else None
+        dimension, boxes = self._dimension, self._boxes if find_ring else None
 
         def search(points: pa.Table, centers: pa.Table) -> pa.Table:
             vectors, centers = as_matrix(points["features"], dimension), centers.sort_by("id")
@@ -141,9 +136,18 @@ class _Cells:
         sample = centers.select("features").sample(share, seed=0).toArrow()
         return CellTree.balancing(as_matrix(sample["features"], self._dimension), depth)
 
-    def _boxes(self) -> Boxes:
+    def _measure_boxes(self) -> Boxes:
         axes = [F.col("features")[axis] for axis in range(self._dimension)]
         corners = [F.array(*map(outermost, axes)) for outermost in (F.min, F.max)]
         cells, low, high = self._centers.groupBy("cell").agg(*corners).toArrow().columns
         low, high = (as_matrix(corner, self._dimension) for corner in (low, high))
         return Boxes.around(self._tree.n_cells, cells.to_numpy(), low, high)
+
+
+def _cell_column(locate: Callable[[np.ndarray], np.ndarray], dimension: int) -> Column:
+    @F.arrow_udf("bigint")
+    def cell(vectors: pa.Array) -> pa.Array:
+        return pa.array(locate(as_matrix(vectors, dimension)))
+
+    # Marked so that it runs once, and not again in the null checks that joins add.
+    return cell.asNondeterministic()("features")

@@ -53,8 +53,16 @@ def test_cells_are_balanced_and_even_far_points_visit_few():
     centers = np.random.default_rng(1).standard_cauchy((64_000, 2))
     tree = CellTree.balancing(centers[::15], depth=8)
     assert np.bincount(tree.cells_of(centers)).max() < 3 * len(centers) / tree.n_cells
-    rows, _ = boxes_of(tree, centers).in_reach(centers[:100] + 1e6, np.full(100, np.inf))
-    assert len(rows) < 100 * tree.n_cells / 4
+    boxes, far = boxes_of(tree, centers), 1e6 * np.random.default_rng(2).normal(size=(100, 2))
+    is_met = tree.cells_of(centers) == boxes.closest_cells(far)[:, None]
+    rows, _ = boxes.in_reach(far, np.where(is_met, distances(far, centers), np.inf).min(axis=1))
+    assert len(rows) < 5 * len(far)
+
+
+def test_a_line_with_most_centers_at_the_edge_is_still_divided():
+    centers = np.random.default_rng(3).random((10_000, 2)) * [-100, 1]
+    centers[:6000, 0] = 0
+    assert np.bincount(CellTree.balancing(centers, depth=5).cells_of(centers)).max() < 500
 
 
 def test_ties_crowds_and_far_points_equal_brute_force(spark):
