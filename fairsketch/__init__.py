@@ -10,8 +10,11 @@ from fairsketch.operators.balanced import balanced_kmeans
 from fairsketch.operators.clustering import fair_kmeans, kmeans
 from fairsketch.operators.frequencies import heavy_hitters, item_frequencies
 from fairsketch.operators.points import GroupPair, as_points
+from fairsketch.operators.reconciliation import reconcile
+from fairsketch.operators.recovery import RecoverableSketch
 from fairsketch.operators.sketch_accuracy import heavy_hitter_report
 from fairsketch.operators.sketches import build_sketch, estimate
+from fairsketch.operators.spatial_join import nearest_join
 from fairsketch.sources.item_lines import read_item_stream, valid_items
 from fairsketch.sources.point_files import read_points, write_points
 from fairsketch.sources.synthetic import generate_points
@@ -23,6 +26,7 @@ __all__ = [
     "COUNT_SKETCH",
     "GroupPair",
     "HashFamily",
+    "RecoverableSketch",
     "Sketch",
     "as_points",
     "assign_clusters",
@@ -36,9 +40,11 @@ __all__ = [
     "heavy_hitters",
     "item_frequencies",
     "kmeans",
+    "nearest_join",
     "objectives",
     "read_item_stream",
     "read_points",
+    "reconcile",
     "sketch_pair",
     "valid_items",
     "write_points",

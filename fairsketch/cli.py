@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 from fairsketch.jobs import clustering
 from fairsketch.jobs.analysis import ANALYSES, run_analysis
 from fairsketch.jobs.heavy_hitters import run_heavy_hitters
+from fairsketch.jobs.reconciliation import run_reconciliation
+from fairsketch.jobs.site_selection import select_sites_for_files
+from fairsketch.jobs.sketch_recovery import run_sketch_recovery
 
 SHOWN_ROWS = 50
 
@@ -56,6 +59,22 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--timeout", type=float, help="seconds to wait on a live source")
     command.add_argument("--files-per-batch", type=_at_least(1), help="files to take at a time")
 
+    command = add_job("recover", run_sketch_recovery)
+    command.add_argument("source", help="folder of text files with lines of item,weight")
+    command.add_argument("share", type=float, help="share of the tail from which an item is heavy")
+    command.add_argument("--outliers", type=_at_least(0), default=10, help="items outside the tail")
+
+    command = add_job("sites", select_sites_for_files)
+    command.add_argument("path", help="point file or folder of point files")
+    command.add_argument("center_sets", help="Parquet table of center sets")
+    command.add_argument("set_name", help="the set of permitted sites")
+    command.add_argument("k", type=_at_least(1), help="number of sites to choose")
+
+    command = add_job("reconcile", run_reconciliation)
+    command.add_argument("left", help="Parquet table whose extra copies count as surplus")
+    command.add_argument("right", help="Parquet table to compare it with")
+    command.add_argument("columns", nargs="+", help="integer columns that make up a row")
+
     command = add_job("analysis", run_analysis)
     command.add_argument("name", choices=ANALYSES, metavar="name", help="one of those listed below")
     command.add_argument("data_dir", help="folder of Parquet tables")

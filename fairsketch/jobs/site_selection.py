@@ -1,7 +1,7 @@
 """The job that chooses, among permitted sites, those that serve the worse-served group best."""
 
 from numpy.typing import ArrayLike
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fairsketch.jobs.runs import record_run
 from fairsketch.operators.centers import as_centers
@@ -9,7 +9,8 @@ from fairsketch.operators.moments import training_set
 from fairsketch.operators.site_selection import select_sites
 from fairsketch.plans.frames import local_frame
 from fairsketch.plans.reuse import stored
-from fairsketch.sources.center_sets import save_center_sets
+from fairsketch.sources.center_sets import load_centers, save_center_sets
+from fairsketch.sources.point_files import cached_points
 
 PLAN_SCHEMA = (
     "site_no int, center array<double>, n_a bigint, n_b bigint, "
@@ -36,3 +37,15 @@ def run_site_selection(points: DataFrame, sites: ArrayLike, k: int, output: str)
     outcome = {"k": k, "n": n, "centers": centers, "phi": phi}
     record_run(spark, output, job_name="fair_site_selection_job", **outcome)
     return report
+
+
+def select_sites_for_files(
+    spark: SparkSession, path: str, center_sets: str, set_name: str, k: int, output: str
+) -> DataFrame:
+    """Choose, for point files, the members of a stored center set that serve both groups best.
+
+    Writes what ``run_site_selection`` does, and the invalid lines as ``quarantine``.
+    """
+    sites = load_centers(spark, center_sets, set_name)
+    with cached_points(spark, path, f"{output}/quarantine", sites.shape[1]) as points:
+        return run_site_selection(points, sites, k, output)

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from fairsketch.operators.recovery import SHAPES, RecoverableSketch, Summary
 from fairsketch.plans.journal import Entry
 from fairsketch.plans.reuse import cached, stored
+from fairsketch.plans.storage import list_names
 from fairsketch.streaming.job import StreamJob
 from fairsketch.streaming.tables import SnapshotTable
 
+UPDATE_LINE = "item bigint, weight bigint"
+
 
 class SketchRecoveryJob(StreamJob):
     """Maintains the summary of a stream of ``item, weight``, in any order; it stores no item.
@@ -44,3 +47,17 @@ class SketchRecoveryJob(StreamJob):
         totals = {name: state.get(name, 0) for name in ("n_updates", "total_weight")}
         columns = {name: F.lit(total).cast("bigint") for name, total in totals.items()}
         return stored(self._sketch.heavy_items(summary).withColumns(columns), path)
+
+
+def run_sketch_recovery(
+    spark: SparkSession, source: str, share: float, output: str, outliers: int = 10
+) -> DataFrame:
+    """Summarise new files of updates and retractions, and report the heavy items of all so far.
+
+    A line of ``source`` is ``item,weight``; any other line is skipped. A later run with the same
+    ``output`` resumes from its summary and adds a report of its own.
+    """
+    job = SketchRecoveryJob(spark, f"{output}/state", RecoverableSketch(share, outliers))
+    job.catch_up(spark.readStream.csv(source, UPDATE_LINE, mode="DROPMALFORMED"))
+    earlier = sum(name.startswith("report-") for name in list_names(spark, output))
+    return job.write_report(f"{output}/report-{earlier}")

@@ -107,15 +107,19 @@ class RecoverableSketch:
     def heavy_items(self, summary: Summary) -> DataFrame:
         """``item, estimate, tail_estimate`` for the heavy items, from the summary alone."""
         limit = math.ceil(CANDIDATES_PER_SHARE / self.share) + self.outliers
-        estimates = self.estimate(self._candidates(summary.locator), summary)
-        leaders = estimates.orderBy(F.abs("estimate").desc(), "item").take(limit)
-        found = local_frame(estimates.sparkSession, leaders, "item bigint, estimate bigint")
+        leaders = self.top_items(summary, limit).collect()
+        found = local_frame(summary.norm.sparkSession, leaders, "item bigint, estimate bigint")
         tail = sum(abs(row.estimate) for row in leaders[self.outliers :])
         tail += self._size_of_the_rest(summary.norm, found)
         # Halfway, in ratio, between the size that must be reported and the one that must not.
         heavy = found.where(F.abs("estimate") > self.share * tail / math.sqrt(2))
         return heavy.withColumn("tail_estimate", F.lit(float(tail)))
 
+    def top_items(self, summary: Summary, k: int) -> DataFrame:
+        """The ``k`` items of greatest ``estimate`` in size; one that is not heavy may be missed."""
+        estimates = self.estimate(self._candidates(summary.locator), summary)
+        return estimates.where("estimate != 0").orderBy(F.abs("estimate").desc(), "item").limit(k)
+
     def estimate(self, items: DataFrame, summary: Summary) -> DataFrame:
         """``item, estimate``: the approximate net of each distinct ``item``, heavy or not."""
         asked = items.selectExpr("bigint(item) AS item").dropna().distinct()

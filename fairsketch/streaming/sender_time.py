@@ -154,7 +154,8 @@ class FeedEchoes(SenderTimeJob):
                 return
             ports = collect_bounded(arrived.select("port").distinct(), MAX_PORTS, "ports")
             state["ports"] = sorted({*state.get("ports", []), *(row.port for row in ports)})
-            self.echoes.write(self._changes(arrived, state))
+            with cached(self._neighbourhood(arrived, state)) as known:
+                self.echoes.write(self._changes(known, arrived, state["ports"]))
             lines, is_old = arrived.union(self.recent.read()), F.col("tick") < watermark
             self.history.write(lines.where(is_old).sortWithinPartitions("tick"))
             self.recent.write(lines.where(~is_old))
@@ -164,16 +165,19 @@ class FeedEchoes(SenderTimeJob):
         """``source_port, echo_port, n_echoes, n_distinct, mean_delay`` as of now."""
         return echo_report(self.echoes.read())
 
-    def _changes(self, arrived: DataFrame, state: Entry) -> DataFrame:
-        """Where the neighbourhood is cut off, no new line is near, and both matchings cancel."""
+    def _neighbourhood(self, arrived: DataFrame, state: Entry) -> DataFrame:
+        """The earlier arrivals within the span of a new line of their item, and some beyond."""
         old = self.history.read().where(self._near_late_rows(arrived, "tick", "tick", state))
         slot = slot_of("tick", self._reach)
         around = arrived.select("item", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
         known = old.union(self.recent.read()).withColumn("slot", slot)
-        known = known.join(around.distinct(), ["item", "slot"], "semi").select(arrived.columns)
+        return known.join(around.distinct(), ["item", "slot"], "semi").select(arrived.columns)
+
+    def _changes(self, known: DataFrame, arrived: DataFrame, ports: list[int]) -> DataFrame:
+        """Where the neighbourhood is cut off, no new line is near, and both matchings cancel."""
         after = known.union(arrived).withColumn("with_new", F.lit(True))
         before = known.withColumns({"n_lines": -F.col("n_lines"), "with_new": F.lit(False)})
-        changes = echoes_by_item(after.union(before), state["ports"], self._reach, ["with_new"])
+        changes = echoes_by_item(after.union(before), ports, self._reach, ["with_new"])
         return changes.where("n_echoes != 0 OR delay != 0")
 
 

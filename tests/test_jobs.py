@@ -14,7 +14,7 @@ from fairsketch.jobs.heavy_hitters import HeavyHitterJob, run_heavy_hitters
 from fairsketch.jobs.model_refresh import ModelRefresh
 from fairsketch.jobs.runs import RunCatalog, record_run
 from fairsketch.jobs.segmentation import run_fair_segmentation
-from fairsketch.sources.center_sets import load_centers
+from fairsketch.sources.center_sets import load_centers, save_center_sets
 from fairsketch.sources.point_files import read_points
 from fairsketch.sources.sketch_store import load_sketches, merge_sketches
 from fairsketch.validation import NoPointsError
@@ -181,6 +181,31 @@ def test_segments_depend_on_no_unit_and_on_no_constant_feature(spark, output):
     assert_same_rows(one, other.collect())
 
 
+def test_recover_resumes_from_its_summary_and_keeps_each_report(spark, tmp_path, output):
+    (tmp_path / "updates").mkdir()
+    # One line is corrupt, made up for the test.
+    for number, lines in enumerate(["5,3\n6,-2\noops,1\n", "5,-3\n6,-1\n"]):
+        (tmp_path / "updates" / f"{number}.csv").write_text(lines)
+        main(["recover", str(tmp_path / "updates"), "0.01", "--output", output])
+    reports = [spark.read.parquet(f"{output}/report-{number}") for number in (0, 1)]
+    assert_same_rows(reports[0].select("item", "estimate"), [(5, 3), (6, -2)])
+    assert_same_rows(reports[1].select("item", "estimate", "n_updates"), [(6, -3, 4)])
+
+
+def test_sites_are_chosen_for_point_files(spark, point_file, tmp_path, output):
+    save_center_sets(spark, {"permitted": [(0, 0), (2, 1), (4, 0)]}, str(tmp_path / "sets"))
+    main(["sites", point_file, str(tmp_path / "sets"), "permitted", "1", "--output", output])
+    assert_same_rows(spark.read.parquet(f"{output}/report").select("site_no", "phi"), [(1, 5)])
+    assert spark.read.parquet(f"{output}/quarantine").count() == 1
+
+
+def test_reconcile_stores_the_difference_of_two_tables(spark, tmp_path, output):
+    for name, start in (("left", 0), ("right", 1)):
+        spark.range(start, start + 100).write.parquet(str(tmp_path / name))
+    main(["reconcile", str(tmp_path / "left"), str(tmp_path / "right"), "id", "--output", output])
+    assert_same_rows(spark.read.parquet(output), [(0, 1), (100, -1)])
+
+
 def test_an_analysis_is_listed_and_run_by_name(spark, awkward_dir, output, capsys):
     with pytest.raises(SystemExit):
         main(["analysis", "--help"])

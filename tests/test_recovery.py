@@ -57,6 +57,12 @@ def test_the_summary_has_a_fixed_size_and_a_retraction_cancels_it(spark):
     assert_same_rows(sketch.estimate(items_frame(spark, [1, 2, None]), rest), [(1, 3), (2, 0)])
 
 
+def test_the_top_of_a_skewed_stream_needs_no_list_of_its_items(spark):
+    sketch, nets = RecoverableSketch(), HARD_NETS["skewed"]
+    top = sketch.top_items(sketch.summarize(local_frame(spark, nets.items(), NETS)), 30).collect()
+    assert [row.item for row in top] == list(nets)[:30]
+
+
 def test_a_retraction_may_come_first_and_a_crash_counts_nothing_twice(spark, tmp_path, crash_once):
     inbox = Inbox(spark, tmp_path / "in", "item bigint, weight int")
     large = [(7, 2**31 - 1)] * 2
