@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairsketch.llm.tables import lookup, saved, whole_text
+from fairsketch.validation import require_at_least
 
 # A block has 3 sections of 7 counters of 3 bits, and a hash adds to one counter in each section.
 SECTIONS, COUNTERS, COUNTER_BITS = 3, 7, 3
@@ -32,18 +33,21 @@ BLOCKS_PER_PAGE = WORDS_PER_PAGE * COUNTER_BITS
 MAX_FILTER_BYTES = 64_000_000
 
 
-def exact_duplicates(docs: DataFrame) -> DataFrame:
+def exact_duplicates(docs: DataFrame, filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
     """One row per input row: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
     Texts of any length are compared whole, null as empty. Of equal texts exactly one row is kept:
     one with the largest ``doc_id``, where null is the smallest. Repeated rows count as copies.
     Other columns are ignored, and no rows give no rows.
+
+    The broadcast filter takes at most ``filter_bytes``. At less than some six bytes per repeated
+    text, more unique rows are shuffled than need be, which changes no result.
     """
     hashed = docs.select(
         "doc_id", _digest().alias("text_sha256"), F.monotonically_increasing_id().alias("row_no")
     )
     hashed = saved(hashed, "text-digests")
-    unique, suspects = split_by_filter(hashed, hashed.count())
+    unique, suspects = split_by_filter(hashed, hashed.count(), filter_bytes)
     groups = suspects.groupBy("text_sha256").agg(
         F.max(F.struct("doc_id", "row_no")).alias("winner"), F.count("*").alias("group_size")
     )
@@ -60,10 +64,10 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
-def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
+def drop_exact_duplicates(docs: DataFrame, filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
     """The rows that ``exact_duplicates`` keeps, with all their columns, whatever their names."""
     hashed = docs.select(F.struct("*").alias("doc"), _digest().alias("text_sha256"))
-    unique, suspects = split_by_filter(hashed, docs.count())
+    unique, suspects = split_by_filter(hashed, docs.count(), filter_bytes)
     winners = suspects.groupBy("text_sha256").agg(
         F.max_by("doc", F.struct("doc.doc_id")).alias("doc")
     )
@@ -74,14 +78,15 @@ def _digest() -> Column:
     return F.sha2(whole_text(), 256)
 
 
-def split_by_filter(hashed: DataFrame, n_rows: int) -> tuple[DataFrame, DataFrame]:
+def split_by_filter(hashed: DataFrame, n_rows: int, max_bytes: int) -> tuple[DataFrame, DataFrame]:
     """The rows whose hash is certainly unique, and those whose hash may repeat."""
+    require_at_least(8 * WORDS_PER_PAGE, filter_bytes=max_bytes)
     placed = hashed.withColumns(
         {"block": F.pmod(F.xxhash64("text_sha256"), F.lit(max(n_rows, 1))), "ones": _ones()}
     )
     repeated = saved(_seen_twice(placed), "bloom-filter")
     pages = math.ceil((2 * repeated.count() + 1) / BLOCKS_PER_PAGE)
-    pages = min(pages, MAX_FILTER_BYTES // (8 * WORDS_PER_PAGE))
+    pages = min(pages, max_bytes // (8 * WORDS_PER_PAGE))
     words = [F.bit_or(F.when(F.col("word") == n, F.col("bits"))) for n in range(WORDS_PER_PAGE)]
     bloom = _folded(repeated, "twice", pages).groupBy("page").agg(F.array(*words).alias("words"))
     probed = _folded(placed, "ones", pages).join(F.broadcast(bloom), "page", "left")

@@ -50,13 +50,10 @@ def test_dropping_keeps_those_rows_with_all_their_columns(spark):
 
 
 @pytest.mark.parametrize(("max_bytes", "false_share"), [(10**6, 0.02), (512, 0.3)])
-def test_the_filter_catches_every_repeat_and_lets_most_else_pass(
-    spark, monkeypatch, max_bytes, false_share
-):
-    monkeypatch.setattr("fairsketch.llm.exact_dedup.MAX_FILTER_BYTES", max_bytes)
+def test_the_filter_catches_every_repeat_and_lets_most_else_pass(spark, max_bytes, false_share):
     text = F.when(F.col("id") < 1000, F.col("id") % 500).otherwise(F.col("id")).cast("string")
     hashed = spark.range(20_000).withColumn("text_sha256", F.sha2(text, 256))
-    unique, suspects = split_by_filter(hashed, 20_000)
+    unique, suspects = split_by_filter(hashed, 20_000, max_bytes)
     assert unique.where("id < 1000").isEmpty()
     assert 1000 <= suspects.count() < 1000 + false_share * 19_000
     assert "SortMergeJoin" not in plan_of(unique)
