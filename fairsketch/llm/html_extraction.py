@@ -173,6 +173,16 @@ def _texts(term: Wrapper) -> list[Wrapper]:
     return [term] if term.label == TEXT else [t for child in term.children for t in _texts(child)]
 
 
+def _all_blocks(term: Wrapper) -> list[int]:
+    return [block for text in _texts(term) for block in text.blocks]
+
+
+def _body_varies(term: Wrapper) -> bool:
+    if term.label == TEXT:
+        return not term.is_template
+    return term.tag not in HEADINGS and any(map(_body_varies, term.children))
+
+
 def _weight(term: Wrapper) -> float:
     """The characters outside links that the term's slots have on an average page."""
     if term.label == TEXT:
@@ -183,7 +193,8 @@ def _weight(term: Wrapper) -> float:
 def _article_blocks(term: Wrapper) -> list[int]:
     """Follow the markup, or else the varying text, inwards until it spreads over running text."""
     if term.role == ARTICLE:
-        return _content_blocks(term)
+        # On a site that shows one text under several titles, that text is no template.
+        return _content_blocks(term) if _body_varies(term) else _all_blocks(term)
     marked = [child for child in term.children if _is_marked(child)]
     inner = max(marked or term.children, key=_weight)
     if not marked and (term.role == MAIN or _is_prose(inner) or not _weight(inner)):
@@ -202,16 +213,15 @@ def _title_blocks(term: Wrapper) -> list[int]:
 
 def _content_blocks(term: Wrapper) -> list[int]:
     """Within the article: all but template text, boxes of links and records after the text."""
-    texts = _texts(term)
     if term.tag in HEADINGS or (term.label == TEXT and not term.is_template):
-        return [block for text in texts for block in text.blocks]
+        return _all_blocks(term)
     blocks, after_body = [], False
     body = max(term.children, key=_weight, default=None)
     for child in term.children:
         inside = _texts(child)
         is_links = 2 * sum(t.link_chars for t in inside) > sum(t.chars for t in inside)
         if term.label == GROUP and child.label in PROSE and _weight(term):
-            blocks += [block for text in inside for block in text.blocks]
+            blocks += _all_blocks(child)
         elif is_links and not (_weight(term) and child.tag in (TEXT, "p", *HEADINGS)):
             continue
         elif not (after_body and _holds_records(child)):

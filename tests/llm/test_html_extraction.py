@@ -121,6 +121,11 @@ def test_only_the_wrapper_tells_unmarked_small_print_from_the_article():
     assert main_text(pages[0], learn(*pages[1:])) == articles[0]
 
 
+def test_one_text_under_several_titles_is_still_the_article():
+    pages = [f"<article><h1>Title {number}</h1><p>Body</article>" for number in range(5)]
+    assert main_text(pages[0], learn(*pages)) == "Title 0\nBody"
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
