@@ -5,12 +5,14 @@ axis, exactly as the generated JVM code sums them, and ties go to the lowest cen
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 
 MAX_BOX_DIMENSION = 4
 MIN_CENTERS_TO_PRUNE = 24
+MAX_CENTERS_TO_SWEEP = 100
 SMALL_PAIR_COUNT = 2**16
 BLOCK_PAIR_COUNT = 2**18
 
@@ -29,13 +31,7 @@ def find_nearest(points: np.ndarray, centers: np.ndarray) -> Nearest:
 
 def match_batch(vectors: pa.Array, center_sets: Sequence[np.ndarray], runner_up: bool) -> pa.Array:
     """For each vector, a list with its match in every center set; null for a null vector."""
-    dimension = center_sets[0].shape[1]
-    present = vectors.drop_null()
-    if (present.value_lengths().to_numpy() != dimension).any():
-        raise ValueError(f"the centers have dimension {dimension}, but a point does not")
-    points = present.flatten().to_numpy(zero_copy_only=False).reshape(-1, dimension)
-    points = np.asfortranarray(points, dtype=float)
-
+    points = _as_points(vectors.drop_null(), center_sets[0].shape[1])
     clusters, costs = zip(*(find_nearest(points, centers) for centers in center_sets))
     fields = {"cluster_no": np.array(clusters, dtype=np.int32), "sq_dist": np.array(costs)}
     if runner_up:
@@ -47,6 +43,27 @@ def match_batch(vectors: pa.Array, center_sets: Sequence[np.ndarray], runner_up:
     return pa.ListArray.from_arrays(offsets, matches, mask=vectors.is_null())
 
 
+def cost_batch(vectors: pa.Array, center_sets: Sequence[np.ndarray]) -> pa.Array:
+    """For each vector, none of them null, a list with its cost under every center set."""
+    points = _as_points(vectors, center_sets[0].shape[1])
+    costs = np.column_stack([_least_costs(points, centers) for centers in center_sets])
+    return pa.ListArray.from_arrays(np.arange(0, costs.size + 1, len(center_sets)), costs.ravel())
+
+
+def _as_points(vectors: pa.Array, dimension: int) -> np.ndarray:
+    if (vectors.value_lengths().to_numpy() != dimension).any():
+        raise ValueError(f"the centers have dimension {dimension}, but a point does not")
+    points = vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, dimension)
+    return np.asfortranarray(points, dtype=float)
+
+
+def _least_costs(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """With few centers, a running minimum is far cheaper than finding out which one wins."""
+    if points.shape[1] > MAX_BOX_DIMENSION or len(centers) > MAX_CENTERS_TO_SWEEP:
+        return find_nearest(points, centers)[1]
+    return reduce(np.minimum, (_squared_distance(points, center) for center in centers))
+
+
 def _squared_distance(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return sum(np.square(left[..., axis] - right[..., axis]) for axis in range(left.shape[-1]))
 

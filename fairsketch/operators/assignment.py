@@ -12,7 +12,7 @@ from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairsketch.functions.nearest import match_batch
+from fairsketch.functions.nearest import cost_batch, match_batch
 from fairsketch.functions.vectors import array_distance_sql, doubles_sql, squared_distance_sql
 from fairsketch.operators.centers import as_centers
 
@@ -35,9 +35,7 @@ def assign_to_each(
     points: DataFrame, center_sets: Sequence[ArrayLike], runner_up: bool = False
 ) -> DataFrame:
     """Assign every point under several center sets in one scan; ``set_no`` tells them apart."""
-    center_sets = [as_centers(centers) for centers in center_sets]
-    if len({centers.shape[1] for centers in center_sets}) != 1:
-        raise ValueError("expected one or more center sets of the same dimension")
+    center_sets = _comparable(center_sets)
     if runner_up and (len(center_sets) > 1 or len(center_sets[0]) < 2):
         raise ValueError("a runner-up needs a single set of at least two centers")
     k, dimension = max(centers.shape for centers in center_sets)
@@ -45,6 +43,21 @@ def assign_to_each(
     return assign(points.drop("set_no", "cluster_no", "sq_dist"), center_sets, runner_up)
 
 
+def costs_under_each(points: DataFrame, center_sets: Sequence[ArrayLike]) -> DataFrame:
+    """Each point that has features once per set, with ``set_no`` and only its cost ``sq_dist``.
+
+    The work is that of the centers that there are, however unequal the sets.
+    """
+    center_sets = _comparable(center_sets)
+
+    @F.arrow_udf("array<double>")
+    def costs(vectors: pa.Array) -> pa.Array:
+        return cost_batch(vectors, center_sets)
+
+    present = points.drop("set_no", "sq_dist").dropna(subset="features")
+    return present.select("*", F.posexplode_outer(costs("features")).alias("set_no", "sq_dist"))
+
+
 def assign_to_own_centers(points: DataFrame, k: int, dimension: int) -> DataFrame:
     """Assign points that each carry their model in ``centers``, a flat array of k vectors."""
     checked = points.selectExpr("*", _checked_vector_sql(dimension))
@@ -81,6 +94,13 @@ def coordinates_sql(vector: str, dimension: int) -> list[str]:
     return [f"coalesce({vector}[{axis}], 0D) AS {name}" for axis, name in enumerate(names)]
 
 
+def _comparable(center_sets: Sequence[ArrayLike]) -> list[np.ndarray]:
+    center_sets = [as_centers(centers) for centers in center_sets]
+    if len({centers.shape[1] for centers in center_sets}) != 1:
+        raise ValueError("expected one or more center sets of the same dimension")
+    return center_sets
+
+
 def _checked_vector_sql(dimension: int) -> str:
     failure = f"raise_error('the centers have dimension {dimension}, but a point does not')"
     return f"if(features IS NULL OR size(features) = {dimension}, features, {failure}) AS _vector"

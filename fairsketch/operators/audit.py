@@ -11,7 +11,7 @@ from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fairsketch.operators.assignment import assign_clusters, assign_to_each
+from fairsketch.operators.assignment import assign_clusters, costs_under_each
 from fairsketch.operators.centers import all_centers, for_every_center
 from fairsketch.operators.points import A_AND_B, A_AND_REST, GroupPair
 from fairsketch.operators.ranking import first_distinct_rows
@@ -56,7 +56,7 @@ def measure_center_sets(
     """
     rows = [(number, name, len(each)) for number, (name, each) in enumerate(center_sets.items())]
     listed = local_frame(points.sparkSession, rows, "set_no int, set_name string, k int")
-    scores = assign_to_each(points, list(center_sets.values())).groupBy("set_no").agg(*measures)
+    scores = costs_under_each(points, list(center_sets.values())).groupBy("set_no").agg(*measures)
     report = listed.join(broadcast_if_small(scores, len(rows)), "set_no", "left")
     return report.fillna(0, [name for name in scores.columns if name != "delta"])
 
