@@ -37,6 +37,8 @@ MAX_BROADCAST_BYTES = 16_000_000
 CACHED_WRAPPERS = 128
 # Records with several fields, such as comments and teasers, count this much of running text.
 RECORD_WEIGHT = 0.2
+# A box is only part of the article if the running text beside it has this share of its weight.
+PROSE_SHARE = 0.2
 
 
 def infer_wrappers(pages: DataFrame, fan_in: int = 64) -> DataFrame:
@@ -92,7 +94,7 @@ def main_text(html: str, of_host: Wrapper | None = None) -> str:
     page = wrapper_of(tokens, number_blocks=True)
     matched = _on_page(generalise(of_host, page) if of_host else page)
     places = _article_blocks(matched) if matched else []
-    return "\n".join(tokens[place].text for place in sorted(places))
+    return "\n".join(tokens[place].text for place in sorted(set(places)))
 
 
 def _host() -> Column:
@@ -162,7 +164,8 @@ def _is_prose(term: Wrapper) -> bool:
 
 def _is_record(term: Wrapper) -> bool:
     is_box = term.tag not in ("section", "tr", "td") and not _is_prose(term)
-    return term.repeated and is_box and len(term.children) > 1
+    has_fields = len(term.children) > 1 and not all(map(_is_prose, term.children))
+    return term.repeated and is_box and has_fields
 
 
 def _holds_records(term: Wrapper) -> bool:
@@ -197,13 +200,22 @@ def _article_blocks(term: Wrapper) -> list[int]:
         return _content_blocks(term) if _body_varies(term) else _all_blocks(term)
     marked = [child for child in term.children if _is_marked(child)]
     inner = max(marked or term.children, key=_weight)
-    if not marked and (term.role == MAIN or _is_prose(inner) or not _weight(inner)):
+    prose = sum(_weight(c) for c in term.children if _is_prose(c) and (c.tag != "h1" or c is inner))
+    if not marked and (term.role == MAIN or prose >= PROSE_SHARE * _weight(inner)):
         return _content_blocks(term)
     place = next(place for place, child in enumerate(term.children) if child is inner)
     title = [block for child in term.children[:place] for block in _title_blocks(child)]
+    parts = [child for child in term.children if _is_built_like(child, inner) and _weight(child)]
+    if not marked and len(parts) > 1:
+        return title + [block for part in parts for block in _content_blocks(part)]
     return title + _article_blocks(inner)
 
 
+def _is_built_like(one: Wrapper, other: Wrapper) -> bool:
+    same_parts = [child.label for child in one.children] == [c.label for c in other.children]
+    return one.label == other.label and (same_parts or one.tag == "section")
+
+
 def _title_blocks(term: Wrapper) -> list[int]:
     """A headline may stand before the box of its article; the site's own name never varies."""
     if term.tag == "h1":
@@ -213,7 +225,7 @@ def _title_blocks(term: Wrapper) -> list[int]:
 
 def _content_blocks(term: Wrapper) -> list[int]:
     """Within the article: all but template text, boxes of links and records after the text."""
-    if term.tag in HEADINGS or (term.label == TEXT and not term.is_template):
+    if term.tag in (*HEADINGS, "th") or (term.label == TEXT and not term.is_template):
         return _all_blocks(term)
     blocks, after_body = [], False
     body = max(term.children, key=_weight, default=None)

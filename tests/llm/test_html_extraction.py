@@ -126,6 +126,23 @@ def test_one_text_under_several_titles_is_still_the_article():
     assert main_text(pages[0], learn(*pages)) == "Title 0\nBody"
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><h1>{}</h1><div>{}</div><div>{} {}</div><div>{}</div></div>",
+        "<h1>{}</h1><section><h2>{}</h2><p>{}</section><section><p>{}<p>{}</section>",
+        "<div><p>{}</p><div class=listing><pre>{} {} {}</pre></div><p>{}</div>",
+        "<article><p>{}<div class=s><h2>{}</h2><p>{}</div><div class=s><h2>{}</h2><p>{}</div>",
+        "<article><p>{}<table><tr><th>Name<th>Price<tr><td>{}<td>{}<tr><td>{}<td>{}</table>",
+    ],
+)
+def test_an_article_that_spreads_over_several_boxes_stays_whole(layout):
+    bodies = [layout.format(*(prose(20, 5 * page + n) for n in range(5))) for page in range(4)]
+    pages = [f"<ul>{MENU}</ul><div class=page>{body}" for body in bodies]
+    expected = "\n".join(filter(None, re.split("<[^>]*>", bodies[0])))
+    assert main_text(pages[0]) == main_text(pages[0], learn(*pages)) == expected
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
