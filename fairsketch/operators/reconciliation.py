@@ -5,8 +5,8 @@ only on the difference that it can list. Subtracting the two cancels all common
 left is peeled, one hash shard per task.
 
 A shard that does not peel has too many differences, and its cells tell about how many. Such shards
-are summarised once more at that size. If a summary would be no smaller than the rows themselves, or
-fails again, the rows of those shards alone are counted directly. The result is always complete.
+are summarised once more at that size. If the summaries of all tasks would together be larger than
+the rows, or fail again, those shards alone are counted directly. The result is always complete.
 """
 
 import math
@@ -35,8 +35,8 @@ from fairsketch.validation import require_at_least
 
 # Peeling succeeds up to about three rows for four cells; this leaves room for uneven shards.
 ROWS_PER_SHARD = CELLS // 2
-# A cell is several times as large as a row, so summaries pay only below this share of differences.
-MAX_DIFFERING_SHARE = 0.05
+# Room for one difference, in the summary of one task, takes as much as this many plain rows.
+ROWS_PER_DIFFERENCE = 10
 MAX_COLUMNS = 24
 
 
@@ -127,7 +127,8 @@ def reconcile(left: DataFrame, right: DataFrame, expected: int = 4096) -> Reconc
             break
         failed = broadcast_if_small(failed.select("shard"), n_failed)
         sides = [side.join(failed, _shard(side, shards) == failed.shard, "semi") for side in sides]
-        if len(tried) > 1 or n_differing > MAX_DIFFERING_SHARE * n_rows:
+        n_tasks = left.rdd.getNumPartitions() + right.rdd.getNumPartitions()
+        if len(tried) > 1 or ROWS_PER_DIFFERENCE * n_differing * n_tasks > n_rows:
             parts.append(_counted_difference(*sides))
             break
         shards *= max(math.ceil(n_differing / n_failed / ROWS_PER_SHARD), 2)

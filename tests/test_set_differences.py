@@ -85,7 +85,8 @@ def test_a_small_difference_comes_from_two_stored_summaries_alone(spark, tmp_pat
     [
         pytest.param(0, 0, 1, 1, range(1), id="empty"),
         pytest.param(5_000, 0, 1, 1, range(1), id="equal"),
-        pytest.param(200_000, 4_000, 1, 2, range(1), id="sized again"),
+        pytest.param(200_000, 1_500, 1, 2, range(1), id="sized again"),
+        pytest.param(200_000, 4_000, 1, 1, range(1, 2), id="cheaper to count"),
         pytest.param(20_000, 9_000, 2_000, 1, range(2, 3), id="counted"),
         pytest.param(20_000, 7_880, 10_240, 1, range(1, 10), id="some shards counted"),
     ],
