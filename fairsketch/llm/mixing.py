@@ -3,6 +3,8 @@
 A source's target is met by whole passes over it, plus one more copy of the documents whose hash
 lies below a threshold. A histogram of sizes by hash bucket shows the bucket in which the budget
 runs out. Only that bucket is split again, level by level, until it holds a single document.
+
+Sources may be as many as web domains: they stay in a table, and no task sees all of them.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -10,12 +12,15 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fairsketch.llm.tables import lookup, saved, whole_text, workspace
+from fairsketch.llm.tables import Save, lookup, saved, whole_text, workspace
 
 LEVEL_BITS = 10
 HASH_BITS = 6 * LEVEL_BITS
+# Spark's increasing ids hold the row's place in its partition in this many low bits.
+PLACE_BITS = 33
 
-Weights = Callable[[Column], Column]
+# From a source's name, and its position from 0 in code point order with null last.
+Weights = Callable[[Column, Column], Column]
 
 
 def word_count() -> Column:
@@ -26,7 +31,7 @@ def word_count() -> Column:
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weights:
     """Weights by source name, where ``None`` names the null source."""
 
-    def weigh(source: Column) -> Column:
+    def weigh(source: Column, position: Column) -> Column:
         named = [F.when(source.eqNullSafe(name), weight) for name, weight in weights.items()]
         return F.coalesce(*named, F.lit(default))
 
@@ -36,9 +41,8 @@ def named_weights(weights: Mapping[str | None, float], default: float = 0.0) ->
 def cyclic_weights(cycle: Sequence[float]) -> Weights:
     """Weights dealt in turn to the sources in code point order, null last."""
 
-    def weigh(source: Column) -> Column:
-        position = F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1
-        return F.lit(list(cycle))[position % len(cycle)]
+    def weigh(source: Column, position: Column) -> Column:
+        return F.lit(list(cycle))[(position % len(cycle)).cast("int")]
 
     return weigh
 
@@ -67,7 +71,8 @@ def plan_mix(
     size = F.coalesce(word_count() if size is None else size, F.lit(0)).cast("long")
     with workspace(docs.sparkSession, "mixing") as save:
         rows = save(docs.select("source", size.alias("size"), _draw(F.lit(seed)).alias("draw")))
-        plan = save(_targets(rows, weights, budget_share, max_epochs))
+        sources = save(_weighted_sources(rows, weights, save))
+        plan = save(_targets(sources, budget_share, max_epochs))
         for shift in range(HASH_BITS - LEVEL_BITS, -1, -LEVEL_BITS):
             plan = save(_refined(plan, rows, shift))
             if plan.where(F.col("owed") > 0).isEmpty():
@@ -97,26 +102,42 @@ def _draw(seed: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(seed, "source", "doc_id"), 64 - HASH_BITS)
 
 
-def _targets(rows: DataFrame, weights: Weights, share: float, max_epochs: float) -> DataFrame:
-    """Each source's target, as whole ``epochs`` and the size still ``owed`` after them."""
+def _weighted_sources(rows: DataFrame, weights: Weights, save: Save) -> DataFrame:
+    """Each range of sources is numbered on its own; only one count per range meets the others."""
     sources = rows.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("n_docs")
     )
-    sources = sources.withColumn("weight", F.greatest(weights(F.col("source")), F.lit(0.0)))
-    size, weight = F.col("source_size"), F.col("weight")
+    ordered = save(sources).orderBy(F.asc_nulls_last("source"))
+    ordered = save(ordered.withColumn("id", F.monotonically_increasing_id()))
+    ordered = ordered.withColumn("range_no", F.shiftright("id", PLACE_BITS))
+    before = F.sum("count").over(Window.orderBy("range_no")) - F.col("count")
+    offsets = ordered.groupBy("range_no").count().select("range_no", before.alias("before"))
+    position = F.col("before") + F.col("id") % 2**PLACE_BITS
+    weight = F.greatest(weights(F.col("source"), position), F.lit(0.0))
+    numbered = ordered.join(F.broadcast(offsets), "range_no")
+    return numbered.select(*sources.columns, weight.alias("weight"))
+
+
+def _size_per_weight(sources: DataFrame, share: float, cap: Column) -> float:
+    """Reshare what the full sources cannot take until no more fill up, by one sum in each step."""
+    weight, level = F.col("weight"), 0.0
+    while True:
+        is_full = (weight > 0) & (cap <= weight * level)
+        total, taken, free_weight = sources.agg(
+            F.sum("source_size"), F.sum(F.when(is_full, cap)), F.sum(F.when(~is_full, weight))
+        ).first()
+        raised = (share * total - (taken or 0)) / free_weight if free_weight else level
+        if not raised > level:
+            return level
+        level = raised
+
+
+def _targets(sources: DataFrame, share: float, max_epochs: float) -> DataFrame:
+    """Each source's target, as whole ``epochs`` and the size still ``owed`` after them."""
+    size = F.col("source_size")
     cap = size * float(max_epochs)
-    # Sources fill up in the order of cap / weight. Capping a prefix of that order and sharing out
-    # the rest never overstates the size per unit of weight, and the right prefix attains it.
-    filling = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "source")
-    before = filling.rowsBetween(Window.unboundedPreceding, -1)
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def rest(total: Column, used: Column) -> Column:
-        return F.sum(total).over(everything) - F.coalesce(F.sum(used).over(before), F.lit(0.0))
-
-    level = F.when(weight > 0, F.try_divide(rest(size * float(share), cap), rest(weight, weight)))
-    fair_share = weight * F.coalesce(F.max("level").over(everything), F.lit(0.0))
-    targets = sources.withColumn("level", level).withColumn("target", F.least(cap, fair_share))
+    fair_share = F.col("weight") * _size_per_weight(sources, share, cap)
+    targets = sources.withColumn("target", F.least(cap, fair_share))
     epochs = F.coalesce(F.floor(F.try_divide("target", size)), F.lit(0)).cast("int")
     return targets.select(
         "source",

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fairsketch.llm.mixing import apply_mix, cyclic_weights, named_weights, plan_mix, with_copies
+from fairsketch.plans.settings import default_settings
 from tests.builders import plan_of
 from tests.comparing import assert_same_rows
 from tests.llm.documents import (
@@ -57,6 +58,19 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark, request,
     assert len(rows) == len(sized_rows()) and {row.copies for row in rows} == {1, 2}
 
 
+def test_thousands_of_sources_are_weighed_in_order_across_several_ranges(spark):
+    draws = random.Random(1)
+    names = [*sorted(f"{draws.choice('aZé🙂')}{number}.example" for number in range(3000)), None]
+    sizes = {name: int(draws.paretovariate(0.7)) - 1 for name in names}
+    rows = [(doc_id, *sized) for doc_id, sized in enumerate(sizes.items())]
+    docs = docs_frame(spark, draws.sample(rows, len(rows)), SIZED)
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        plan = plan_mix(docs, cyclic_weights([3, 1, 2, 7, 5]), 1.5, 2, F.col("size"))
+    weights = dict(zip(names, cycle([3, 1, 2, 7, 5])))
+    expected = reshared(sizes, weights, 1.5 * sum(sizes.values()), 2)
+    assert dict(plan.select("source", "target").collect()) == pytest.approx(expected)
+
+
 def test_a_larger_budget_takes_all_that_a_smaller_one_does_in_any_partitioning(spark):
     docs, weights = docs_frame(spark, sized_rows(), SIZED), named_weights({None: 2, "B": 1, "a": 0})
     mixes = [
