@@ -10,7 +10,7 @@ divergence of p from q. All of it is integer arithmetic, so no order of summatio
 
 Tasks count terms with Arrow kernels, and only those partial counts are shuffled. The merged counts
 are dealt by term into shards of bounded size, so neither a large source nor a large language
-gathers in one task.
+gathers in one task. Many sources are also dealt into bands, and a task compares only two bands.
 """
 
 import math
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairsketch.llm.ragged import run_bounds, run_starts
@@ -30,6 +30,7 @@ from fairsketch.validation import require_at_least
 SEPARATORS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 GROUP = ["lang", "source"]
 COUNTS = "lang string, source string, term string, n long, n_docs long"
+TILE = ["lang", "shard", "low_band", "high_band"]
 FINDINGS = "lang string, source string, part string, item string, value long"
 # A task merges its counts when they have this size, and passes them on if half of it remains.
 PENDING_BYTES = 32_000_000
@@ -39,7 +40,8 @@ CELLS_AT_ONCE = 1_000_000
 def term_counts(docs: DataFrame, min_docs: int) -> DataFrame:
     """``lang, source, term, n`` for the terms in ``min_docs`` documents of their language or more.
 
-    Every group also has one row with the empty term and n = 0, even if it has no other.
+    ``lang_n`` is the term's count in the whole language. Every group also has one row with the
+    empty term and n = 0, even if it has no other.
     """
     names = [*GROUP, "text"]
     filled = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in names]
@@ -47,12 +49,19 @@ def term_counts(docs: DataFrame, min_docs: int) -> DataFrame:
     partial = texts.mapInArrow(_count_terms, COUNTS)
     merged = partial.repartition("lang", "term").groupBy(*GROUP, "term")
     merged = merged.agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
-    spread = merged.withColumn("n_docs", F.sum("n_docs").over(Window.partitionBy("lang", "term")))
+    term = Window.partitionBy("lang", "term")
+    spread = merged.withColumns(
+        {"n_docs": F.sum("n_docs").over(term), "lang_n": F.sum("n").over(term)}
+    )
     return spread.where((F.col("n_docs") >= min_docs) | (F.col("term") == "")).drop("n_docs")
 
 
 def audit_sources(
-    docs: DataFrame, min_docs: int = 3, top_terms: int = 200, shard_rows: int = 500_000
+    docs: DataFrame,
+    min_docs: int = 3,
+    top_terms: int = 200,
+    shard_rows: int = 500_000,
+    band_sources: int = 500,
 ) -> DataFrame:
     """``lang, source, part, item, value, rank`` for every source of every language.
 
@@ -64,22 +73,20 @@ def audit_sources(
     A null text, language or source is the empty string. Every row is a document, even a repeated
     one, and a text of any length counts whole. A source without terms is still compared with the
     others, and in a language without terms all divergences are 0. Other columns are ignored, and no
-    rows give no rows. A task holds about ``shard_rows`` counts.
+    rows give no rows. A task holds about ``shard_rows`` counts, and compares about
+    ``band_sources`` sources with as many others.
     """
-    require_at_least(1, min_docs=min_docs, top_terms=top_terms, shard_rows=shard_rows)
-    spark, is_term = docs.sparkSession, F.col("term") != ""
+    require_at_least(1, min_docs=min_docs, top_terms=top_terms)
+    require_at_least(1, shard_rows=shard_rows, band_sources=band_sources)
 
     def compare(counts: pa.Table, groups: pa.Table) -> pa.Table:
-        return _compare_shard(counts, groups, top_terms)
+        return _compare_tile(counts, groups, top_terms)
 
-    with workspace(spark, "term-counts") as save:
+    with workspace(docs.sparkSession, "term-counts") as save:
         counts = save(term_counts(docs, min_docs))
-        shards = max(math.ceil(counts.count() / shard_rows), spark.sparkContext.defaultParallelism)
-        own_shard = F.pmod(F.xxhash64("term"), F.lit(shards)).cast("int")
-        every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
-        terms = counts.where(is_term).withColumn("shard", own_shard)
-        groups = save(_group_sizes(counts)).withColumn("shard", every_shard)
-        found = terms.groupBy("lang", "shard").cogroup(groups.groupBy("lang", "shard"))
+        groups = save(_group_sizes(counts))
+        terms, groups = _dealt_to_tiles(counts, groups, shard_rows, band_sources)
+        found = terms.groupBy(*TILE).cogroup(groups.groupBy(*TILE))
         summed = found.applyInArrow(compare, FINDINGS).groupBy(*GROUP, "part", "item")
         order = Window.partitionBy(*GROUP, "part").orderBy(F.desc("value"), "item")
         ranked = summed.agg(F.sum("value").alias("value"))
@@ -102,9 +109,36 @@ def _chi_square(p: np.ndarray, q: np.ndarray) -> np.ndarray:
 
 
 def _group_sizes(counts: DataFrame) -> DataFrame:
-    """Each group's N as ``total``, beside its language's V as ``n_terms``."""
-    vocabularies = counts.groupBy("lang").agg((F.countDistinct("term") - 1).alias("n_terms"))
-    return counts.groupBy(*GROUP).agg(F.sum("n").alias("total")).join(vocabularies, "lang")
+    """Each group's N as ``total``, beside its language's V and N as ``n_terms, lang_total``."""
+    languages = counts.groupBy("lang").agg(
+        (F.countDistinct("term") - 1).alias("n_terms"), F.sum("n").alias("lang_total")
+    )
+    return counts.groupBy(*GROUP).agg(F.sum("n").alias("total")).join(languages, "lang")
+
+
+def _dealt_to_tiles(
+    counts: DataFrame, groups: DataFrame, shard_rows: int, band_sources: int
+) -> tuple[DataFrame, DataFrame]:
+    """A tile is one shard of a language's terms in two bands of its sources, or in one band."""
+    (most_sources,) = groups.groupBy("lang").count().agg(F.max("count")).first()
+    bands = math.ceil((most_sources or 1) / band_sources)
+    rows_of_two_bands = counts.count() * min(2 / bands, 1)
+    cores = counts.sparkSession.sparkContext.defaultParallelism
+    shards = math.ceil(max(rows_of_two_bands / shard_rows, cores / math.comb(bands + 1, 2)))
+
+    def own(name: str, count: int) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(count)).cast("int")
+
+    def every(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    def dealt(rows: DataFrame, shard: Column) -> DataFrame:
+        rows = rows.withColumn("shard", shard).withColumn("band", own("source", bands))
+        sides = {"low_band": F.least("band", "other"), "high_band": F.greatest("band", "other")}
+        return rows.withColumn("other", every(bands)).withColumns(sides).drop("other")
+
+    terms = dealt(counts.where(F.col("term") != ""), own("term", shards)).drop("band")
+    return terms, dealt(groups, every(shards))
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,28 +182,33 @@ def _merged(counts: list[pa.Table]) -> pa.Table:
     return sums.select([*keys, "n_sum", "n_docs_sum"]).rename_columns(counts[0].column_names)
 
 
-def _compare_shard(counts: pa.Table, groups: pa.Table, top_terms: int) -> pa.Table:
-    """What the terms of one shard add to each pair of sources, and each source's best of them."""
+def _compare_tile(counts: pa.Table, groups: pa.Table, top_terms: int) -> pa.Table:
+    """What a tile's terms add to its pairs of sources and, within one band, each source's best."""
+    (tile,) = groups[:1].to_pylist()
     sources, totals = groups["source"].combine_chunks(), groups["total"].to_numpy()
-    n_terms = max(groups["n_terms"][0].as_py(), 1)
+    n_terms = max(tile["n_terms"], 1)
     terms = counts["term"].combine_chunks().dictionary_encode()
     term_nos, n = terms.indices.to_numpy(), counts["n"].to_numpy()
     source_nos = pc.index_in(counts["source"], sources).to_numpy()
     p = smoothed_shares(n, totals[source_nos] + n_terms)
 
     def findings(part: str, owners: np.ndarray, items: pa.Array, values: np.ndarray) -> pa.Table:
-        lang, part = (pa.repeat(value, len(values)) for value in (groups["lang"][0], part))
+        lang, part = (pa.repeat(value, len(values)) for value in (tile["lang"], part))
         columns = [lang, sources.take(owners), part, items, values]
         return pa.table(columns, names=[*GROUP, "part", "item", "value"])
 
     unused = smoothed_shares(np.zeros_like(totals), totals + n_terms)
     sums = _pair_sums(term_nos, source_nos, p, unused)
-    own, other = np.nonzero(~np.eye(len(sources), dtype=bool))
+    if tile["shard"] == 0:
+        sums += tile["n_terms"] * _chi_square(unused[:, None], unused)
+    is_one_band = tile["low_band"] == tile["high_band"]
+    sides = np.arange(len(sources)) if is_one_band else groups["band"].to_numpy()
+    own, other = np.nonzero(sides[:, None] != sides)
     pairs = findings("pair", own, sources.take(other), sums[own, other])
+    if not is_one_band:
+        return pairs
 
-    of_language = np.zeros(len(terms.dictionary), np.int64)
-    np.add.at(of_language, term_nos, n)
-    q = smoothed_shares(of_language, totals.sum() + n_terms)[term_nos]
+    q = smoothed_shares(counts["lang_n"].to_numpy(), tile["lang_total"] + n_terms)
     over = np.flatnonzero(p > q)
     overused = findings(
         "term", source_nos[over], terms.dictionary.take(term_nos[over]), _chi_square(p, q)[over]
@@ -180,9 +219,10 @@ def _compare_shard(counts: pa.Table, groups: pa.Table, top_terms: int) -> pa.Tab
 def _pair_sums(
     term_nos: np.ndarray, source_nos: np.ndarray, p: np.ndarray, unused: np.ndarray
 ) -> np.ndarray:
-    """The divergence of each source from each other, given p where a source uses a term.
+    """What the used terms change in the divergence of each source from each other, given their p.
 
-    The terms that neither of two sources uses all add the same, so they are only counted.
+    A term that neither of two sources uses always adds the same. The first shard counts that for
+    the whole vocabulary, so it is taken back here for each term that one of them does use.
     """
     n_sources, n_terms = len(unused), int(term_nos.max(initial=-1)) + 1
     sums, n_both = np.zeros((2, n_sources, n_sources), np.int64)
@@ -197,8 +237,8 @@ def _pair_sums(
             sums[:, source] += (_chi_square(unused, own) * lacking).sum(axis=0)
             n_both[source] += len(used) - lacking.sum(axis=0)
     n_used = np.diag(n_both)
-    n_neither = n_terms - n_used[:, None] - n_used + n_both
-    return sums + n_neither * _chi_square(unused[:, None], unused)
+    n_either = n_used[:, None] + n_used - n_both
+    return sums - n_either * _chi_square(unused[:, None], unused)
 
 
 def _first_of_each_source(findings: pa.Table, count: int) -> pa.Table:

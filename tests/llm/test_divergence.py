@@ -52,6 +52,15 @@ def test_many_shards_and_flushes_with_one_large_source(spark, tiny_batches, monk
     assert_same_rows(found, plain_audit(rows, 3, 15))
 
 
+def test_sources_in_different_bands_are_compared_exactly_once(spark):
+    draws = random.Random(1)
+    sources = ["large"] * 20 + [f"site-{number}" for number in range(40)]
+    rows = [("x", draws.choice(sources), prose(draws.randrange(60), seed)) for seed in range(200)]
+    rows += [("x", "blank", None), ("y", "one", "seen once"), ("y", "two", "")]
+    found = audit_sources(docs_frame(spark, rows, DOCUMENTS), 3, 5, shard_rows=300, band_sources=9)
+    assert_same_rows(found, plain_audit(rows, 3, 5))
+
+
 def test_nulls_ties_repeats_long_texts_and_groups_without_terms(spark):
     rows = [
         *[("en", "ties", "Zebra zebrA É é 🙂 ￮ a_b 12c`d{e")] * 3,
