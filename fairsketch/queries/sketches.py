@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fairsketch.functions.hashing import Sketch
 from fairsketch.operators import feed_statistics, set_summaries, sketch_accuracy
+from fairsketch.operators.ranges import HIGHEST_ITEM, LOWEST_ITEM, RangeSketch
 from fairsketch.operators.sketches import build_sketch, estimate, with_untouched_cells
 from fairsketch.plans.reuse import stored
 from fairsketch.plans.storage import new_folder
@@ -14,6 +15,7 @@ from fairsketch.queries.tables import SKETCH_DEPTH, SKETCH_WIDTH, WIDE_SKETCH_WI
 from fairsketch.sources.sketch_store import load_sketches, merge_sketches, store_sketches
 
 BATCHES_PER_PERIOD = 4
+PROBE_RADIUS = 100
 
 
 def count_min(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,6 +151,29 @@ def port_shared_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared.withColumnsRenamed({"low": "port_low", "high": "port_high"})
 
 
+def heavy_item_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items and ranges of items above 1% of each feed, found from stored sketches alone."""
+    ranges, summary = _stored_ranges(Tables(spark, data_dir), level_bits=8, by=["port"])
+    return ranges.heavy_ranges(summary, share=0.01)
+
+
+def probe_range_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every request, the lines whose item is within 100 of the one asked; never too low."""
+    tables = Tables(spark, data_dir)
+    ranges, summary = _stored_ranges(tables, level_bits=4)
+    low = F.coalesce(F.try_subtract("item", F.lit(PROBE_RADIUS)), F.lit(LOWEST_ITEM))
+    high = F.coalesce(F.try_add("item", F.lit(PROBE_RADIUS)), F.lit(HIGHEST_ITEM))
+    ends = [F.when(F.col("item").isNotNull(), end) for end in (low, high)]
+    requests = tables.read("item_probes").select("probe_id", *ends).toDF("probe_id", "low", "high")
+    return ranges.range_sums(requests, summary)
+
+
+def _stored_ranges(tables: Tables, **shape) -> tuple[RangeSketch, DataFrame]:
+    ranges = RangeSketch(tables.count_min(width=WIDE_SKETCH_WIDTH, family="wide"), **shape)
+    path = f"{new_folder(tables.spark, 'item-ranges')}/summary"
+    return ranges, stored(ranges.summarize(tables.items()), path)
+
+
 def _sketch_of_updates(tables: Tables, sketch: Sketch) -> DataFrame:
     cells = build_sketch(tables.read("item_updates"), sketch, weight="weight")
     return with_untouched_cells(cells, sketch)

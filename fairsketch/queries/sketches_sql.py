@@ -148,3 +148,65 @@ SELECT port_low, port_high, min(coalesce(shared, 0))::DOUBLE AS pairs_exact,
     min(coalesce(product, 0))::DOUBLE AS pairs_estimate
 FROM pairs LEFT JOIN exact USING (port_low, port_high)
 LEFT JOIN products USING (port_low, port_high, hash_row) GROUP BY ALL"""
+
+_LIMB_FACTORS = """
+factors AS (
+    SELECT coef_a AS of_middle, coef_b AS of_high
+    FROM hash_pairs WHERE family_name = 'wide' AND pair_no = 0)"""
+
+
+def _range_name(prefix: str) -> str:
+    low, middle = (f"((({prefix}) >> {shift}) & {2**22 - 1})" for shift in (0, 22))
+    return f"({low} + of_middle * {middle} + of_high * (({prefix}) >> 44))"
+
+
+HEAVY_ITEM_RANGES = f"""
+WITH RECURSIVE {ITEMS}, {_LIMB_FACTORS},
+freqs AS (
+    SELECT [port, bits] AS key, {_range_name("item >> bits")} AS item, count(*) AS freq
+    FROM items, factors, range(0, 64, 8) levels(bits) GROUP BY 1, 2),
+{sketched("wide", "5", "4096")},
+heavy(port, bits, first_item, estimate, total) AS (
+    SELECT port, 64, -(1::HUGEINT << 63), count(*), count(*) FROM items GROUP BY port
+    UNION ALL
+    SELECT port, bits, first_item, least(whole, min(coalesce(counter, 0))) AS estimate, total
+    FROM (
+        SELECT port, h.bits - 8 AS bits, 1::HUGEINT << (h.bits - 8) AS size,
+            (h.first_item // size + part)::BIGINT AS prefix, prefix * size AS first_item,
+            {_range_name("prefix")}::HUGEINT AS name, estimate AS whole, total
+        FROM heavy h, factors, range(256) parts(part) WHERE h.bits > 0)
+    JOIN hash_pairs p ON p.family_name = 'wide' AND pair_no < 5
+    LEFT JOIN cells ON kind = 'count_min' AND key = [port, bits] AND hash_row = pair_no
+        AND bucket_no = ((coef_a * name + coef_b) % prime + prime) % prime % 4096
+    GROUP BY port, bits, first_item, whole, total HAVING estimate > 0.01::DOUBLE * total),
+bounded AS (SELECT *, first_item + (1::HUGEINT << bits) - 1 AS last_item FROM heavy)
+SELECT h.port, h.bits, h.first_item::BIGINT AS first_item, h.last_item::BIGINT AS last_item,
+    h.estimate, greatest(h.estimate - coalesce(sum(p.estimate), 0), 0)::BIGINT AS spread, h.total
+FROM bounded h LEFT JOIN heavy p
+    ON p.port = h.port AND p.bits = h.bits - 8 AND p.first_item BETWEEN h.first_item AND h.last_item
+GROUP BY h.port, h.bits, h.first_item, h.last_item, h.estimate, h.total"""
+
+# A request of at most 201 items is covered by whole blocks of 16 and by single items.
+PROBE_RANGE_ESTIMATES = f"""
+WITH {ITEMS}, {_LIMB_FACTORS},
+requests AS (
+    SELECT probe_id,
+        if(item IS NULL, NULL, greatest(item::HUGEINT - 100, {-(2**63)}))::BIGINT AS low,
+        if(item IS NULL, NULL, least(item::HUGEINT + 100, {2**63 - 1}))::BIGINT AS high
+    FROM item_probes),
+members AS (
+    SELECT low, high, low + unnest(range(high - low + 1)) AS member
+    FROM (SELECT DISTINCT low, high FROM requests)),
+cover AS (
+    SELECT DISTINCT low, high, if((member & -16) >= low AND (member | 15) <= high, 4, 0) AS key,
+        {_range_name("member >> key")} AS item, 0 AS freq
+    FROM members, factors),
+asked AS (
+    SELECT bits AS key, {_range_name("item >> bits")} AS item, count(*) AS freq
+    FROM items, factors, (VALUES (0), (4)) levels(bits) GROUP BY 1, 2
+    UNION ALL SELECT DISTINCT key, item, freq FROM cover),
+{sketched("wide", "5", "4096", "asked")},
+sums AS (
+    SELECT low, high, sum(cm_estimate)::BIGINT AS estimate
+    FROM cover JOIN estimated USING (key, item, freq) GROUP BY ALL)
+SELECT probe_id, low, high, estimate FROM requests LEFT JOIN sums USING (low, high)"""

@@ -11,8 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairsketch.functions.hashing import Sketch
+from fairsketch.operators.ranges import RangeSketch
 from fairsketch.plans.storage import new_folder
-from fairsketch.queries.tables import CITY_AXES, SCHEMAS, Tables, pickup_points, with_axes
+from fairsketch.queries.tables import (
+    CITY_AXES,
+    SCHEMAS,
+    WIDE_SKETCH_WIDTH,
+    Tables,
+    pickup_points,
+    with_axes,
+)
 from fairsketch.sources import item_lines
 from fairsketch.sources.item_lines import valid_items
 from fairsketch.streaming.counts import MessageFrequencies, NetWeights, RunningFrequencies
@@ -24,10 +32,11 @@ from fairsketch.streaming.probes import ProbeEstimates, items_and_probes
 from fairsketch.streaming.recent import RecentCounts
 from fairsketch.streaming.replay import replay, replay_as_parquet
 from fairsketch.streaming.sender_time import FeedEchoes, ItemBursts
-from fairsketch.streaming.summaries import BoundedTopK, DistinctItems, RunningSketch
+from fairsketch.streaming.summaries import BoundedTopK, DistinctItems, RunningRanges, RunningSketch
 from fairsketch.streaming.threshold import ThresholdCounter
 
 LINES_PER_SHARD = 100_000
+DECILES = [tenth / 10 for tenth in range(1, 10)]
 
 
 def read_item_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +101,16 @@ def stream_distinct_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.totals()
 
 
+def stream_item_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items that cut each feed into ten equal loads, from a summary of fixed size."""
+    tables = Tables(spark, data_dir)
+    sketch = tables.count_sketch(width=WIDE_SKETCH_WIDTH, family="wide")
+    ranges = RangeSketch(sketch, level_bits=8, by=["port"])
+    job = RunningRanges(spark, new_folder(spark, "running-ranges"), ranges, "port int")
+    _feed_items(job, tables, "port")
+    return ranges.quantiles(job.summary.read(), DECILES)
+
+
 def stream_running_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact top ten so far after every batch, ties kept and newcomers marked."""
     job = RunningTopK(spark, new_folder(spark, "running-top-k"), k=10)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fairsketch.functions.frequent_items import SUMMARY_SCHEMA, summarize_items
 from fairsketch.functions.hashing import Sketch
+from fairsketch.operators.ranges import CELLS, RangeSketch
 from fairsketch.operators.sketches import build_sketch
 from fairsketch.plans.journal import Entry
 from fairsketch.plans.reuse import cached
@@ -35,6 +36,31 @@ class RunningSketch(StreamJob):
         self.cells.write(batch)
 
 
+class RunningRanges(StreamJob):
+    """Maintains the ``summary`` of a hierarchy of sketches over items that arrive in any order.
+
+    ``key_schema`` declares the columns that ``ranges.by`` names, as in ``"port int"``. A row adds 1
+    or its ``weight``, which retracts if it is negative.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        ranges: RangeSketch,
+        key_schema: str = "",
+        weight: str | None = None,
+    ):
+        shape = {"sketch": ranges.sketch.fingerprint, "level_bits": ranges.level_bits}
+        super().__init__(spark, folder, **shape, by=list(ranges.by), weight=weight)
+        self._ranges, self._weight = ranges, weight
+        self.summary = SnapshotTable(self, "summary", ", ".join(filter(None, [key_schema, CELLS])))
+
+    def process(self, batch: DataFrame, state: Entry) -> None:
+        arrived = self._ranges.summarize(batch, self._weight)
+        self.summary.write(self._ranges.merge(self.summary.read(), arrived))
+
+
 class DistinctItems(StreamJob):
     """Tracks the items and, by one HyperLogLog sketch per ``port``, the distinct items."""
 
