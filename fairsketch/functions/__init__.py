@@ -4,6 +4,7 @@ from pyspark import cloudpickle
 
 from fairsketch.functions import (
     cell_tree,
+    center_batches,
     center_updates,
     frequent_items,
     histograms,
@@ -15,7 +16,7 @@ from fairsketch.functions import (
 )
 
 # These travel with the tasks that use them, so executors need not have the package installed.
-_FOR_POINTS = (cell_tree, center_updates, nearest, pricing, silhouettes, swaps)
+_FOR_POINTS = (cell_tree, center_batches, center_updates, nearest, pricing, silhouettes, swaps)
 _FOR_ITEMS = (frequent_items, histograms, peeling)
 for _module in (*_FOR_POINTS, *_FOR_ITEMS):
     cloudpickle.register_pickle_by_value(_module)

@@ -20,7 +20,7 @@ def as_centers(centers: ArrayLike) -> np.ndarray:
         raise ValueError("centers must be finite")
     if matrix.size > MAX_BROADCAST_VALUES:
         limit = f"a center set may hold at most {MAX_BROADCAST_VALUES} coordinates"
-        raise ValueError(f"{limit}; keep more in a table and use nearest_join")
+        raise ValueError(f"{limit}; keep more in a table; see operators.center_tables")
     return matrix
 
 

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fairsketch.functions.cell_tree import Boxes, CellTree, as_matrix
 from fairsketch.functions.nearest import find_nearest
@@ -32,19 +33,25 @@ MATCH = "id bigint, nearest_id bigint, sq_dist double, features array<double>, r
 
 
 def nearest_join(
-    points: DataFrame, centers: DataFrame, key: str, dimension: int, cell_rows: int = CELL_ROWS
+    points: DataFrame,
+    centers: DataFrame,
+    key: str,
+    dimension: int,
+    cell_rows: int = CELL_ROWS,
+    carry: Column | None = None,
 ) -> DataFrame:
     """``key, nearest_id, sq_dist``: the nearest of all ``centers`` for each of ``points``.
 
     Both tables have ``features`` and the integer column ``key``, which must be unique among the
     points. Ties go to the lowest key. Rows with null features take no part, and without centers
-    both results are null. A task holds about ``cell_rows`` points and as many centers.
+    both results are null. A task holds about ``cell_rows`` points and as many centers. A value
+    to ``carry`` along with each point comes back as ``carried``, which saves joining it on again.
     """
     require_at_least(1, dimension=dimension, cell_rows=cell_rows)
-    points, centers = (
-        side.dropna(subset="features").select(F.col(key).cast("bigint").alias("id"), "features")
-        for side in (points, centers)
-    )
+    carried = [] if carry is None else ["carried"]
+    located = [F.col(key).cast("bigint").alias("id"), "features"]
+    points = points.dropna(subset="features").select(*located, *(carry.alias(c) for c in carried))
+    centers = centers.dropna(subset="features").select(*located)
     with scratch_folder(points.sparkSession, "nearest-join") as folder:
         positions = centers.groupBy("features").agg(F.min("id").alias("id"))
         cells = _Cells(stored(positions, f"{folder}/centers"), dimension, cell_rows)
@@ -53,9 +60,10 @@ def nearest_join(
         unsettled = at_home.where(F.size("ring") > 0)
         in_ring = cells.visit(unsettled.select("id", "features", F.explode("ring").alias("cell")))
         best = F.min(F.when(F.col("sq_dist").isNotNull(), F.struct("sq_dist", "nearest_id")))
-        compared = unsettled.union(in_ring).groupBy("id").agg(best.alias("best"))
-        settled = at_home.where(F.size("ring") == 0).select("id", "nearest_id", "sq_dist")
-        matches = settled.unionByName(compared.select("id", "best.*"))
+        compared = unsettled.unionByName(in_ring, allowMissingColumns=True).groupBy("id")
+        compared = compared.agg(best.alias("best"), *(F.first(c, True).alias(c) for c in carried))
+        settled = at_home.where(F.size("ring") == 0).drop("features", "ring")
+        matches = settled.unionByName(compared.select("id", "best.*", *carried))
         return checkpointed(matches.withColumnRenamed("id", key))
 
 
@@ -92,6 +100,7 @@ class _Cells:
     def visit(self, visitors: DataFrame, find_ring: bool = False) -> DataFrame:
         """Each visitor's nearest center within its ``cell``, and the other cells within reach."""
         dimension, boxes = self._dimension, self._boxes if find_ring else None
+        carried = visitors.drop("id", "features", "cell").schema
 
         def search(points: pa.Table, centers: pa.Table) -> pa.Table:
             vectors, centers = as_matrix(points["features"], dimension), centers.sort_by("id")
@@ -110,6 +119,7 @@ class _Cells:
                     "sq_dist": pa.array(costs, mask=np.full(len(points), not len(centers))),
                     "features": points["features"].take(travelling),
                     "ring": pa.ListArray.from_arrays(ends, ring[elsewhere]),
+                    **{name: points[name] for name in carried.names},
                 }
             )
 
@@ -119,11 +129,11 @@ class _Cells:
         own_share = F.pmod(F.xxhash64("id"), "shares").alias("share")
         every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share")
         asking, serving = (
-            side.join(loads, "cell").select("cell", share, "id", "features")
+            side.join(loads, "cell").select(share, *side.columns)
             for side, share in ((visitors, own_share), (self._centers, every_share))
         )
         meetings = asking.groupBy("cell", "share").cogroup(serving.groupBy("cell", "share"))
-        return meetings.applyInArrow(search, MATCH)
+        return meetings.applyInArrow(search, StructType([*StructType.fromDDL(MATCH), *carried]))
 
     def _fit_tree(self, centers: DataFrame) -> CellTree:
         """Beyond a sample of ``MAX_BROADCAST_VALUES`` coordinates, cells grow and not the tree."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairsketch.operators import balanced, clustering, model_selection, seeding, training
+from fairsketch.operators.center_tables import grid_centers, train_center_table
 from fairsketch.operators.keyed_training import train_per_key
 from fairsketch.operators.moments import PointSet, training_set
 from fairsketch.operators.resumable_training import TrainingRun
@@ -22,6 +23,8 @@ from fairsketch.validation import NoPointsError
 
 SEED = 7
 TRAINING_BATCHES = 18
+# Zones start about 500 metres apart.
+ZONE_SPACING, ZONE_ITERATIONS = 0.005, 3
 CITY_CENTER = "cluster_no int, lat double, lon double"
 WIDE_CENTER = "cluster_no int, dim_no int, coord double"
 
@@ -192,6 +195,19 @@ def balanced_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_axes(balanced.balance_report(assignments, centers), CITY_AXES)
 
 
+def fair_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fair meeting point for every neighbourhood with pickups, however many there are.
+
+    Each row has a zone's center and its pickups per group, beside the iterations run, both groups'
+    overall mean costs and the larger of them, ``phi``.
+    """
+    pickups = Tables(spark, data_dir).pickups()
+    start = grid_centers(pickups, "pickup_id", ZONE_SPACING)
+    zones = train_center_table(pickups, start, len(CITY_AXES), "joint", ZONE_ITERATIONS)
+    figures = {name: F.lit(getattr(zones, name)) for name in ("rounds", "cost_a", "cost_b", "phi")}
+    return with_axes(zones.centers.withColumns(figures), CITY_AXES)
+
+
 def _train_city_centers(tables: Tables, method: str) -> DataFrame:
     pickups, start = tables.pickups(), tables.centers("start_8")
     model, result = clustering.fair_kmeans(pickups, max_iter=20, start=start, method=method)
