@@ -3,7 +3,7 @@
 Arithmetic on these numbers is exact, knows no daylight saving, and its filters reach Parquet scans.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +19,11 @@ def microseconds(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def ticks_of(time: datetime) -> int:
+    """A time without a zone in microseconds."""
+    return (time - datetime(1970, 1, 1)) // timedelta(microseconds=1)
+
+
 def to_ticks(time: str) -> Column:
     """The named timestamp column in microseconds."""
     return F.expr(f"(cast(`{time}` AS timestamp_ntz) - {_EPOCH}) div INTERVAL '0.000001' SECOND")
@@ -38,3 +43,8 @@ def as_seconds(ticks: Column) -> Column:
 def slot_of(ticks: str, length: int) -> Column:
     """The number of the stretch of ``length`` microseconds in which the named time lies."""
     return F.expr(f"({ticks} - pmod({ticks}, {length}L)) div {length}L")
+
+
+def slot_start(slot: Column, length: timedelta) -> Column:
+    """The timestamp at which the stretch of that number and length begins."""
+    return F.expr(_EPOCH) + F.lit(length) * slot

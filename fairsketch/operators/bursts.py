@@ -31,6 +31,14 @@ def merge_runs(runs: DataFrame, gap: int) -> DataFrame:
     return sessions.agg(*ends, F.sum("n_lines").alias("n_lines")).drop("session_window")
 
 
+def sessions(lines: DataFrame, gap: int) -> DataFrame:
+    """The runs of ``item, at, n_lines`` in one aggregation, as a stream with a watermark needs."""
+    runs = lines.groupBy("item", F.session_window("at", f"{gap} microseconds"))
+    tick = F.unix_micros("at")
+    ends = [F.min(tick).alias("first"), F.max(tick).alias("last")]
+    return runs.agg(*ends, F.sum("n_lines").alias("n_lines")).drop("session_window")
+
+
 def as_bursts(runs: DataFrame, min_lines: int) -> DataFrame:
     """``item, first_at, last_at, n_lines`` for the runs of at least ``min_lines``."""
     times = [from_ticks(end).alias(f"{end}_at") for end in ("first", "last")]

@@ -30,13 +30,17 @@ from fairsketch.streaming.leaders import RunningTopK, WindowedHeavyHitters
 from fairsketch.streaming.points import FairnessMonitor, PointAssignments, StreamingFairKMeans
 from fairsketch.streaming.probes import ProbeEstimates, items_and_probes
 from fairsketch.streaming.recent import RecentCounts
-from fairsketch.streaming.replay import replay, replay_as_parquet
+from fairsketch.streaming.replay import DELIVERIES, batch_end, replay, replay_as_parquet
 from fairsketch.streaming.sender_time import FeedEchoes, ItemBursts
 from fairsketch.streaming.summaries import BoundedTopK, DistinctItems, RunningRanges, RunningSketch
 from fairsketch.streaming.threshold import ThresholdCounter
+from fairsketch.streaming.watermarked import ClosedBursts, FeedLags, Punctuality, WatermarkedJob
 
 LINES_PER_SHARD = 100_000
 DECILES = [tenth / 10 for tenth in range(1, 10)]
+BATCH_LENGTH = timedelta(hours=6)
+# A punctual line arrives in the batch in which it was sent, or in the next.
+BY_THE_NEXT_BATCH = Punctuality(max_late=2 * BATCH_LENGTH)
 
 
 def read_item_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,6 +144,22 @@ def stream_feed_echoes(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.report()
 
 
+def stream_closed_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each burst of five or more punctual lines, published once and for good when it is over."""
+    folder = new_folder(spark, "closed-bursts")
+    job = ClosedBursts(spark, folder, BY_THE_NEXT_BATCH, gap=timedelta(minutes=30))
+    _feed_to_the_end(job, Tables(spark, data_dir))
+    return job.bursts(min_lines=5)
+
+
+def stream_feed_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which feed follows which: the punctual lines that reappear after 0 to 10 minutes."""
+    folder = new_folder(spark, "feed-lags")
+    job = FeedLags(spark, folder, BY_THE_NEXT_BATCH, step=timedelta(minutes=1), max_lag=10)
+    _feed_to_the_end(job, Tables(spark, data_dir))
+    return job.profile().withColumnRenamed("lag", "lag_minutes")
+
+
 def stream_recent_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item's count, within 10%, over the last hour, six hours and day of sender time."""
     tables, spans = Tables(spark, data_dir), [timedelta(hours=hours) for hours in (1, 6, 24)]
@@ -206,6 +226,14 @@ def _feed_items(job: StreamJob, tables: Tables, *columns: str) -> None:
         job.catch_up(valid_items(lines))
 
 
+def _feed_to_the_end(job: WatermarkedJob, tables: Tables) -> None:
+    recorded = tables.read("item_lines").select("batch_no", "line", "port", "sent_at")
+    arrived_at = batch_end(recorded, "sent_at", BATCH_LENGTH)
+    for number, lines in enumerate(replay(recorded), start=1):
+        run = job.finish if number == DELIVERIES else job.catch_up
+        run(valid_items(lines).withColumn("arrived_at", arrived_at))
+
+
 def _feed_pickups(job: StreamJob, tables: Tables, on_invalid: str = "drop") -> None:
     for pickups in replay(tables.read("pickups")):
         job.catch_up(pickup_points(pickups, on_invalid))

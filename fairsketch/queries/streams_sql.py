@@ -82,12 +82,13 @@ SELECT date_trunc('hour', picked_at) AS hour_start, {GROUP_SIZES}, {MEAN_COSTS},
     if(cost_b > cost_a, 'B', 'A') AS worse_grp
 FROM nearest WHERE picked_at IS NOT NULL GROUP BY 1"""
 
-STREAM_ITEM_BURSTS = f"""
-WITH {ITEMS},
+
+def _bursts(lines: str) -> str:
+    return f"""
 paused AS (
     SELECT item, sent_at,
         sent_at - lag(sent_at) OVER (PARTITION BY item ORDER BY sent_at) AS pause
-    FROM items WHERE sent_at IS NOT NULL),
+    FROM {lines} WHERE sent_at IS NOT NULL),
 numbered AS (
     SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTE)
         OVER (PARTITION BY item ORDER BY sent_at) AS run_no
@@ -95,6 +96,9 @@ numbered AS (
 SELECT item, min(sent_at) AS first_at, max(sent_at) AS last_at, count(*) AS n_lines
 FROM numbered GROUP BY item, run_no HAVING n_lines >= 5"""
 
+
+STREAM_ITEM_BURSTS = f"WITH {ITEMS}, {_bursts('items')}"
+
 STREAM_FEED_ECHOES = f"""
 WITH {ITEMS}, numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS row_no FROM items),
 echoes AS (
@@ -106,3 +110,30 @@ echoes AS (
 SELECT source_port, echo_port, count(*) AS n_echoes, count(DISTINCT item) AS n_distinct,
     avg(delay) / 1e6 AS mean_delay
 FROM echoes GROUP BY ALL"""
+
+PUNCTUAL_ITEMS = f"""{ITEMS},
+batch_zero AS (
+    SELECT time_bucket(INTERVAL 6 HOUR, sent_at) - to_hours(6 * batch_no::BIGINT) AS began_at
+    FROM item_lines WHERE sent_at IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1),
+punctual AS (
+    SELECT item, port, sent_at, (FROM batch_zero) + to_hours(6 * batch_no::BIGINT + 6) AS arrived_at
+    FROM items
+    WHERE sent_at BETWEEN arrived_at - INTERVAL 12 HOUR AND arrived_at + INTERVAL 5 MINUTE)"""
+
+STREAM_CLOSED_BURSTS = f"WITH {PUNCTUAL_ITEMS}, {_bursts('punctual')}"
+
+STREAM_FEED_LAGS = f"""
+WITH {PUNCTUAL_ITEMS},
+counts AS (
+    SELECT item, port, date_trunc('minute', sent_at) AS step, count(*) AS n
+    FROM punctual GROUP BY ALL),
+profile AS (
+    SELECT s.port AS source_port, e.port AS echo_port,
+        date_diff('minute', s.step, e.step)::INT AS lag_minutes,
+        sum(least(s.n, e.n))::BIGINT AS n_lines, sum(s.n * e.n)::DECIMAL(38) AS n_pairs
+    FROM counts s JOIN counts e
+        ON s.item = e.item AND e.step BETWEEN s.step AND s.step + INTERVAL 10 MINUTE
+    GROUP BY ALL)
+SELECT *, row_number() OVER (
+    PARTITION BY source_port, echo_port ORDER BY n_lines DESC, lag_minutes) = 1 AS is_peak
+FROM profile"""

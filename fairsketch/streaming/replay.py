@@ -2,10 +2,12 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairsketch.functions.clock import microseconds, slot_of, slot_start, to_ticks
 from fairsketch.functions.parsing import for_text_file
 from fairsketch.plans import storage
 from fairsketch.validation import require_at_least
@@ -42,6 +44,18 @@ def replay_as_text(recorded: DataFrame, deliveries: int = DELIVERIES) -> Iterato
         yield from _deliver(recorded.sparkSession, folder, deliveries)
 
 
+def batch_end(recorded: DataFrame, sent: str, length: timedelta) -> Column:
+    """When a row's ``batch_no`` ended: its time of arrival, for a recording that kept no other.
+
+    Batches are consecutive stretches of ``length``. They are laid on the clock so that as many
+    rows as possible were ``sent`` within their own batch, and as early as that allows.
+    """
+    timed = recorded.select("batch_no", to_ticks(sent).alias("tick")).dropna()
+    shifts = timed.groupBy((slot_of("tick", microseconds(length)) - F.col("batch_no")).alias("by"))
+    best = shifts.count().orderBy(F.desc("count"), "by").first()
+    return slot_start(F.col("batch_no").cast("bigint") + (best.by if best else 0) + 1, length)
+
+
 @contextmanager
 def _staging(recorded: DataFrame, deliveries: int) -> Iterator[tuple[DataFrame, str]]:
     """The rows with their ``delivery`` number, and a scratch folder to write them to."""

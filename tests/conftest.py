@@ -12,6 +12,7 @@ from pyspark.sql import Row, SparkSession
 from fairsketch.plans.journal import Journal
 from fairsketch.streaming.job import GrowingStateJob, StreamJob
 from fairsketch.streaming.sender_time import SenderTimeJob
+from fairsketch.streaming.watermarked import WatermarkedJob
 from tests.awkward_tables import write_awkward_tables
 
 # On inputs this small, the JVM's optimising compiler costs more time than it saves.
@@ -91,7 +92,7 @@ def crash_once(request, monkeypatch):
 
         return construct
 
-    for base in (StreamJob, GrowingStateJob, SenderTimeJob):
+    for base in (StreamJob, GrowingStateJob, SenderTimeJob, WatermarkedJob):
         for kind in base.__subclasses__():
             monkeypatch.setattr(kind, "__init__", remembering(kind.__init__))
 
