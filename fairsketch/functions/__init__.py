@@ -6,6 +6,7 @@ from fairsketch.functions import (
     cell_tree,
     center_batches,
     center_updates,
+    count_packs,
     frequent_items,
     histograms,
     nearest,
@@ -17,6 +18,6 @@ from fairsketch.functions import (
 
 # These travel with the tasks that use them, so executors need not have the package installed.
 _FOR_POINTS = (cell_tree, center_batches, center_updates, nearest, pricing, silhouettes, swaps)
-_FOR_ITEMS = (frequent_items, histograms, peeling)
+_FOR_ITEMS = (count_packs, frequent_items, histograms, peeling)
 for _module in (*_FOR_POINTS, *_FOR_ITEMS):
     cloudpickle.register_pickle_by_value(_module)

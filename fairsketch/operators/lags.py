@@ -4,52 +4,65 @@ A feed that relays another shows a peak at its delay, while two feeds that merel
 items have a flat profile. Lines are counted per item, feed and step before they are joined, so the
 most frequent item costs no more than one that comes once in every step. The same plan serves a
 table and a stream with a watermark, where it is a stream-stream join whose state expires.
+
+A state store is slow per row, and every count has up to one match per feed and lag. So Spark keeps
+and joins the counts in packs, one per shard of the items and step, and the matches of two packs
+are added up in the task that joins them.
 """
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
-from fairsketch.functions.clock import microseconds, slot_of
+from fairsketch.functions.clock import microseconds, slot_of, to_ticks
+from fairsketch.functions.count_packs import PACK, match_packs, merge_counts, pack_lines
 from fairsketch.operators.echoes import PAIR
 from fairsketch.validation import require_at_least
 
 LAG_SCHEMA = "source_port int, echo_port int, lag int, n_lines bigint, n_pairs decimal(38)"
+SHARDS = 16
+LINES_PER_PACK = 10_000
 
 
-def lag_matches(lines: DataFrame, step: timedelta, max_lag: int) -> DataFrame:
+def lag_matches(lines: DataFrame, step: timedelta, max_lag: int, shards: int = SHARDS) -> DataFrame:
     """``LAG_SCHEMA`` rows for ``item, port, at, n_lines``, which add up to the profile.
 
     Of an item's lines in two steps that lie ``lag`` apart, ``n_lines`` can be matched one to one,
     and a join of the lines would give ``n_pairs``. Every feed is also matched with itself, so at
     lag 0 it finds all its own lines. Null is an item and a port like any other.
+
+    ``shards`` changes no sum. Choose about one for every ``LINES_PER_PACK`` of the busiest step.
     """
     require_at_least(0, max_lag=max_lag)
+    require_at_least(1, shards=shards)
     length = microseconds(step)
     if step % timedelta(milliseconds=1):
         raise ValueError(f"a step must be whole milliseconds, as a watermark is, got {step}")
-    steps = lines.groupBy("item", "port", F.window("at", f"{length} microseconds"))
-    counts = steps.agg(F.sum("n_lines").alias("n_lines")).where("n_lines > 0")
+    counts = _packed_counts(lines, length, shards)
 
-    # A join compares all rows of a key. With a block of time in the key, an item has few of them.
+    # A join compares all rows of a key. With a block of time in the key, a shard has few of them.
     reach, block = max_lag * length, (max_lag + 1) * length
     reached = F.sequence(slot_of("source_tick", block), slot_of(f"source_tick + {reach}L", block))
     sources = _side(counts, "source").withColumn("source_block", F.explode(reached))
     echoes = _side(counts, "echo").withColumn("echo_block", slot_of("echo_tick", block))
     follows = [
-        F.col("source_item").eqNullSafe(F.col("echo_item")),
+        F.col("source_shard") == F.col("echo_shard"),
         F.col("source_block") == F.col("echo_block"),
         F.col("echo_at") >= F.col("source_at"),
         F.col("echo_at") <= F.col("source_at") + F.lit(max_lag * step),
     ]
-    pairs = F.col("source_lines").cast("decimal(18)") * F.col("echo_lines").cast("decimal(18)")
-    return sources.join(echoes, follows).select(
-        *PAIR,
-        F.expr(f"int((echo_tick - source_tick) div {length}L) AS lag"),
-        F.least("source_lines", "echo_lines").alias("n_lines"),
-        pairs.alias("n_pairs"),
-    )
+    lag = F.expr(f"int((echo_tick - source_tick) div {length}L) AS lag")
+    joined = sources.join(echoes, follows).select(lag, "source_counts", "echo_counts")
+    return joined.mapInArrow(match_packs, LAG_SCHEMA)
+
+
+def shards_for(recorded: DataFrame, time: str, step: timedelta) -> int:
+    """As many shards as keep the packs small in the busiest step of a table's ``time``."""
+    ticks = recorded.select(to_ticks(time).alias("tick")).dropna()
+    steps = ticks.groupBy(slot_of("tick", microseconds(step))).count()
+    return 1 + (steps.agg(F.max("count")).first()[0] or 0) // LINES_PER_PACK
 
 
 def lag_profile(matches: DataFrame) -> DataFrame:
@@ -63,8 +76,31 @@ def lag_profile(matches: DataFrame) -> DataFrame:
     return profile.withColumn("is_peak", F.row_number().over(best_first) == 1)
 
 
+def _packed_counts(lines: DataFrame, length: int, shards: int) -> DataFrame:
+    """``shard, window, counts``. Tasks count first, so a frequent item takes few entries."""
+    keyed = lines.withColumns(
+        {
+            "shard": F.pmod(F.xxhash64("item"), F.lit(shards)),
+            "step": slot_of("unix_micros(at)", length),
+            "port": F.col("port").cast("int"),
+            "n_lines": F.col("n_lines").cast("bigint"),
+        }
+    ).select("shard", "step", "at", *PACK)
+    fields = keyed.schema
+    pack = StructType([StructField(name, ArrayType(fields[name].dataType)) for name in PACK])
+    # By keeping its field, ``at`` stays the event time of a stream.
+    parts = keyed.mapInArrow(
+        pack_lines, StructType([fields["shard"], fields["at"], StructField("counts", pack)])
+    )
+    steps = parts.groupBy("shard", F.window("at", f"{length} microseconds"))
+    pooled = F.struct(*(F.flatten(f"parts.{name}").alias(name) for name in PACK))
+    return steps.agg(F.collect_list("counts").alias("parts")).select(
+        "shard", "window", F.arrow_udf(merge_counts, pack)(pooled).alias("counts")
+    )
+
+
 def _side(counts: DataFrame, role: str) -> DataFrame:
-    named = counts.select("item", "port", "n_lines", F.window_time("window")).toDF(
-        *(f"{role}_{name}" for name in ("item", "port", "lines", "at"))
+    named = counts.select("shard", "counts", F.window_time("window")).toDF(
+        *(f"{role}_{name}" for name in ("shard", "counts", "at"))
     )
     return named.withColumn(f"{role}_tick", F.unix_micros(f"{role}_at"))

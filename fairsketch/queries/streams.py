@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairsketch.functions.hashing import Sketch
+from fairsketch.operators.lags import shards_for
 from fairsketch.operators.ranges import RangeSketch
 from fairsketch.plans.storage import new_folder
 from fairsketch.queries.tables import (
@@ -154,9 +155,11 @@ def stream_closed_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feed_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which feed follows which: the punctual lines that reappear after 0 to 10 minutes."""
+    tables, step = Tables(spark, data_dir), timedelta(minutes=1)
+    shards = shards_for(tables.read("item_lines"), "sent_at", step)
     folder = new_folder(spark, "feed-lags")
-    job = FeedLags(spark, folder, BY_THE_NEXT_BATCH, step=timedelta(minutes=1), max_lag=10)
-    _feed_to_the_end(job, Tables(spark, data_dir))
+    job = FeedLags(spark, folder, BY_THE_NEXT_BATCH, step, max_lag=10, shards=shards)
+    _feed_to_the_end(job, tables)
     return job.profile().withColumnRenamed("lag", "lag_minutes")
 
 

@@ -18,14 +18,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairsketch.functions.clock import microseconds, ticks_of, to_ticks
+from fairsketch.functions.guards import evaluate_once
 from fairsketch.operators.bursts import RUN_SCHEMA, as_bursts, sessions
-from fairsketch.operators.lags import LAG_SCHEMA, lag_matches, lag_profile
+from fairsketch.operators.lags import LAG_SCHEMA, SHARDS, lag_matches, lag_profile
 from fairsketch.plans import storage
 from fairsketch.plans.frames import local_frame
 from fairsketch.plans.journal import Entry
 from fairsketch.plans.reuse import cached
 from fairsketch.streaming.job import LARGE_STATE_SETTINGS, StreamJob
 from fairsketch.streaming.tables import AppendTable
+from fairsketch.validation import require_at_least
 
 LINE_SCHEMA = "item bigint, port int, sent_at timestamp_ntz, arrived_at timestamp_ntz"
 LEDGER_SCHEMA = f"status string, line struct<{LINE_SCHEMA}>, n_lines bigint"
@@ -144,9 +146,10 @@ class WatermarkedJob(StreamJob, ABC):
         line = F.struct("item", port, rule.sent, rule.arrived).cast(f"struct<{LINE_SCHEMA}>")
         is_overdue = to_ticks(rule.arrived) < F.lit(self.state.get("complete_until"))
         status = F.coalesce(rule.fault(), F.when(is_overdue, "overdue"), F.lit(PENDING))
-        return stream.dropna(subset="item").select(
+        lines = stream.dropna(subset="item").select(
             status.alias("status"), line.alias("line"), F.lit(1).alias("n_lines")
         )
+        return lines.withColumn("status", evaluate_once(F.col("status")))
 
     def _heartbeats(self) -> DataFrame:
         storage.make_folder(self.spark, self._clock)
@@ -183,11 +186,20 @@ class FeedLags(WatermarkedJob):
     """Joins the feeds with each other, to show which one follows which and by how many steps.
 
     A step's counts enter the join once the watermark has closed the step, and leave it
-    ``max_lag`` steps later.
+    ``max_lag`` steps later. The state has a row for each step and each of the items' ``shards``.
     """
 
-    # This format keeps both sides of the join in one RocksDB store per partition, not in four.
-    spark_settings = LARGE_STATE_SETTINGS | {"spark.sql.streaming.join.stateFormatVersion": "3"}
+    spark_settings = LARGE_STATE_SETTINGS | {
+        # This format keeps both sides of the join in one RocksDB store per partition, not in four.
+        "spark.sql.streaming.join.stateFormatVersion": "3",
+        # Most packs leave the state in the micro-batch that adds them. A changelog would store them
+        # all the same, and leave them in RocksDB's write buffers.
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
+        # Each store would otherwise reserve megabytes of disk, however little it holds.
+        "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+        # Rows of packs are large, so their number is no bound on a batch.
+        "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    }
     result_schema = LAG_SCHEMA
     counting_rows = "source_port <=> echo_port AND lag = 0"
 
@@ -198,12 +210,16 @@ class FeedLags(WatermarkedJob):
         punctuality: Punctuality,
         step: timedelta,
         max_lag: int,
+        shards: int = SHARDS,
     ):
-        self._step, self._max_lag = step, max_lag
-        super().__init__(spark, folder, punctuality, step=microseconds(step), max_lag=max_lag)
+        require_at_least(1, shards=shards)
+        self._step, self._max_lag, self._shards = step, max_lag, shards
+        super().__init__(
+            spark, folder, punctuality, step=microseconds(step), max_lag=max_lag, shards=shards
+        )
 
     def finalise(self, lines: DataFrame) -> DataFrame:
-        return lag_matches(lines, self._step, self._max_lag)
+        return lag_matches(lines, self._step, self._max_lag, self._shards)
 
     def profile(self) -> DataFrame:
         """``source_port, echo_port, lag, n_lines, n_pairs, is_peak`` over the closed steps."""

@@ -7,7 +7,8 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from fairsketch.operators.lags import lag_matches, lag_profile
+from fairsketch.functions import count_packs
+from fairsketch.operators.lags import LINES_PER_PACK, SHARDS, lag_matches, lag_profile, shards_for
 from fairsketch.plans.frames import local_frame
 from fairsketch.streaming.replay import batch_end
 from fairsketch.streaming.watermarked import LINE_SCHEMA, ClosedBursts, FeedLags, Punctuality
@@ -129,6 +130,56 @@ def test_the_join_keeps_only_the_counts_within_reach_of_the_watermark(spark, tmp
     assert_same_rows(job.accounts(), [("counted", 433 * 20), ("pending", 67 * 20)])
 
 
+def test_the_rows_of_the_state_do_not_grow_with_the_items(spark, tmp_path):
+    lines = [(item, 1, at(minute), at(minute)) for minute in (0, 67) for item in range(1000)]
+    job = FeedLags(spark, str(tmp_path / "job"), RULE, MINUTE, MAX_LAG)
+    job.catch_up(Inbox(spark, tmp_path / "in", LINE_SCHEMA).deliver(lines))
+    for operator in spark.read.load(f"{job.folder}/checkpoint", "state-metadata").collect():
+        side = {"joinSide": "left"} if operator.operatorName == "symmetricHashJoin" else {}
+        assert 0 < state_rows(job, operatorId=operator.operatorId, **side) <= 2 * SHARDS
+    assert_same_rows(job.accounts(), [("counted", 1000), ("pending", 1000)])
+
+
+def test_the_matches_of_many_items_are_added_up_where_they_are_joined(spark):
+    lines = spark.range(20_000).selectExpr(
+        "id div 2 AS item", "int(id % 2) AS port", "timestamp_seconds(id % 2 * 60) AS at"
+    )
+    matches = lag_matches(lines.withColumn("n_lines", F.lit(2)), MINUTE, MAX_LAG)
+    assert matches.count() <= 3 * SHARDS
+    expected = [(*key, 20_000, 40_000, True) for key in [(0, 0, 0), (0, 1, 1), (1, 1, 0)]]
+    assert_same_rows(lag_profile(matches), expected)
+
+
+@pytest.mark.parametrize("shards", [1, 5])
+def test_lags_depend_on_neither_shards_nor_tasks_nor_chunks(spark, monkeypatch, shards):
+    monkeypatch.setattr(count_packs, "MATCHES_AT_ONCE", 50)
+    draws, items = random.Random(0), [None, 0, 1, 2**63 - 1, 2**63 - 2, -(2**63)]
+    rows = [
+        (draws.choice(items), draws.choice([None, 0, -4]), draws.randrange(-300, 300))
+        for _ in range(400)
+    ]
+    lines = local_frame(spark, [*rows, (0, 0, None)], "item bigint, port int, second int")
+    timed = lines.withColumns({"at": F.timestamp_seconds("second"), "n_lines": F.lit(1)})
+    profile = lag_profile(lag_matches(timed.repartition(3), MINUTE, MAX_LAG, shards))
+    expected = plain_profile([(item, port, at(second / 60)) for item, port, second in rows])
+    assert_same_rows(profile.drop("is_peak"), expected)
+
+
+def test_pairs_are_exact_beyond_64_bits(spark):
+    many = 10**12 + 1
+    rows = [(7, 1, 0, many), (8, 1, 0, 3), (7, 2, 60, 0)]
+    lines = local_frame(spark, rows, "item bigint, port int, second int, n_lines bigint")
+    matches = lag_matches(lines.withColumn("at", F.timestamp_seconds("second")), MINUTE, MAX_LAG)
+    assert_same_rows(lag_profile(matches), [(1, 1, 0, many + 3, many**2 + 9, True)])
+
+
+def test_shards_follow_the_busiest_step(spark):
+    crowd = spark.range(3 * LINES_PER_PACK).selectExpr("timestamp_seconds(id % 60) AS sent_at")
+    spread = spark.range(3 * LINES_PER_PACK).selectExpr("timestamp_seconds(id) AS sent_at")
+    tables = crowd, spread, crowd.limit(0)
+    assert [shards_for(table, "sent_at", MINUTE) for table in tables] == [4, 1, 1]
+
+
 def test_a_relaying_feed_peaks_at_its_delay_and_a_hot_item_yields_no_pairs_of_lines(spark):
     sent = spark.range(1, 601).selectExpr("id AS item", "1 AS port", "id * 10 AS second")
     relayed = sent.selectExpr("item", "2 AS port", "second + 120")
