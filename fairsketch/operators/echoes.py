@@ -1,20 +1,26 @@
 """Echoes: lines that repeat, within a span of time, an item that another feed has sent.
 
 This is an as-of join of every feed with every other, done with running maxima and no pairs of
-lines. Time is cut into short slices, and each slice is told the latest line of every feed before
-it, so the lines of a frequent item are spread over many tasks. Times are in microseconds.
+lines. Time is cut into blocks that overlap by the span, so one shuffle brings together all that can
+match. Where an item crowds a block, that block is cut into short slices, and each slice is told the
+latest line of every feed before it. So the lines of a frequent item are spread over many tasks.
+Times are in microseconds.
 """
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairsketch.functions.clock import slot_of
 
 PAIR = ["source_port", "echo_port"]
 ECHO_SCHEMA = "source_port int, echo_port int, item bigint, n_echoes bigint, delay decimal(38)"
+SPANS_PER_BLOCK = 8
+MAX_BLOCK_LINES = 500_000
+# Lines are counted per hash of their item and block, which needs hardly any shuffle.
+BUCKETS = 4096
 SLICE = 1_000_000
 # Each feed that is followed takes a column; more feeds than this take further passes.
 PORTS_AT_ONCE = 32
@@ -27,15 +33,24 @@ def echoes_by_item(
 
     A line echoes a port at most once, and ``delay`` sums the times since that port's latest line.
     Lines of equal time echo each other. Lines must agree in the columns ``within`` to be matched.
+    ``lines`` is read once at the call, to find the crowded blocks.
     """
-    keys = ["item", *within]
+    keys = ["item", *within, "block"]
+    blocks = _in_blocks(lines.select("item", *within, "port", "tick", "n_lines"), span)
+    is_crowded = _is_crowded(blocks, keys)
     passes = [ports[first : first + PORTS_AT_ONCE] for first in range(0, len(ports), PORTS_AT_ONCE)]
-    matches = reduce(DataFrame.union, (_with_latest(lines, some, keys) for some in passes))
+    matches = reduce(
+        DataFrame.union, (_with_latest(blocks, is_crowded, some, keys) for some in passes)
+    )
     delay = F.col("tick") - F.col("latest")
     echoes = matches.where((F.col("source_port") != F.col("port")) & (delay <= span))
+    # Sums of the high and the low bits stay within 64 bits, and are much faster than decimal ones.
+    high, low = (
+        F.sum(bits * F.col("n_lines")).cast("decimal(20)")
+        for bits in (F.shiftright(delay, 20), delay % 2**20)
+    )
     return echoes.groupBy("source_port", F.col("port").alias("echo_port"), "item").agg(
-        F.sum("n_lines").alias("n_echoes"),
-        F.sum(delay.cast("decimal(18)") * F.col("n_lines").cast("decimal(18)")).alias("delay"),
+        F.sum("n_lines").alias("n_echoes"), (high * 2**20 + low).cast("decimal(38)").alias("delay")
     )
 
 
@@ -50,21 +65,54 @@ def echo_report(echoes: DataFrame) -> DataFrame:
     )
 
 
-def _with_latest(lines: DataFrame, ports: Sequence[int], keys: list[str]) -> DataFrame:
-    """Each line once per ``source_port``, with that port's ``latest`` time up to its own."""
-    names = [f"latest_{place}" for place in range(len(ports))]
-    own = {name: F.when(F.col("port") == port, F.col("tick")) for name, port in zip(names, ports)}
-    sliced = lines.withColumns(own | {"slice": slot_of("tick", SLICE)})
+def _in_blocks(lines: DataFrame, span: int) -> DataFrame:
+    """Each line in its ``block`` and, with null for ``n_lines``, in the next if it is in reach."""
+    length = max(SPANS_PER_BLOCK * span, SLICE)
+    own = slot_of("tick", length)
+    reaches_next = F.pmod("tick", F.lit(length)) >= length - span
+    blocks = F.when(reaches_next, F.array(own, own + 1)).otherwise(F.array(own))
+    placed = lines.withColumn("block", F.explode(blocks))
+    return placed.withColumn("n_lines", F.when(F.col("block") == own, F.col("n_lines")))
 
-    per_slice = sliced.groupBy(*keys, "slice").agg(*(F.max(name).alias(name) for name in names))
+
+def _is_crowded(blocks: DataFrame, keys: list[str]) -> Column:
+    """True for every group of ``keys`` with too many lines, and for the few of equal hash."""
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS))
+    sizes = blocks.groupBy(bucket.alias("bucket")).count()
+    crowded = [row.bucket for row in sizes.where(F.col("count") > MAX_BLOCK_LINES).collect()]
+    return bucket.isin(crowded) if crowded else F.lit(False)
+
+
+def _in_slices(lines: DataFrame, ports: Sequence[int], keys: list[str]) -> DataFrame:
+    """The lines by ``slice``, copies together; a slice gets each port's latest time before it."""
+    instants = lines.groupBy(*keys, "port", "tick").agg(F.sum("n_lines").alias("n_lines"))
+    sliced = instants.withColumn("slice", slot_of("tick", SLICE))
+    latest = _latest_of(ports)
+    per_slice = sliced.groupBy(*keys, "slice").agg(*(latest[name].alias(name) for name in latest))
     earlier = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_slice.withColumns({name: F.max(name).over(earlier) for name in names})
-    # A carried row has no time of its own, so it comes first in its slice.
-    both = sliced.unionByName(carried.dropna(how="all", subset=names), allowMissingColumns=True)
+    carried = per_slice.withColumns({name: F.max(name).over(earlier) for name in latest})
+    return sliced.unionByName(_by_port(carried, ports, "port", "tick"), allowMissingColumns=True)
+
+
+def _with_latest(
+    blocks: DataFrame, is_crowded: Column, ports: Sequence[int], keys: list[str]
+) -> DataFrame:
+    """Each line once per ``source_port``, with that port's ``latest`` time up to its own."""
+    whole = blocks.where(~is_crowded).withColumn("slice", F.lit(0))
+    lines = whole.unionByName(_in_slices(blocks.where(is_crowded), ports, keys))
     so_far = Window.partitionBy(*keys, "slice").orderBy("tick")
-    known = both.withColumns({name: F.max(name).over(so_far) for name in names})
-    sources = [
-        F.struct(F.lit(port).alias("source_port"), F.col(name).alias("latest"))
-        for name, port in zip(names, ports)
-    ]
-    return known.dropna(subset="tick").select(*lines.columns, F.inline(F.array(*sources)))
+    known = lines.withColumns({name: last.over(so_far) for name, last in _latest_of(ports).items()})
+    return _by_port(known.dropna(subset="n_lines"), ports, "source_port", "latest")
+
+
+def _latest_of(ports: Sequence[int]) -> dict[str, Column]:
+    """For each port, a column name and the aggregate that finds its latest time."""
+    own = (F.when(F.col("port") == port, F.col("tick")) for port in ports)
+    return {f"latest_{place}": F.max(tick) for place, tick in enumerate(own)}
+
+
+def _by_port(rows: DataFrame, ports: Sequence[int], port: str, time: str) -> DataFrame:
+    """The columns of ``_latest_of`` as a row for each ``port`` that has a ``time``."""
+    names = [f"latest_{place}" for place in range(len(ports))]
+    times = rows.select("*", F.posexplode(F.array(*names)).alias("place", time)).dropna(subset=time)
+    return times.withColumn(port, F.lit(list(ports))[F.col("place")]).drop("place", *names)

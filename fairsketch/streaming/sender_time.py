@@ -148,8 +148,8 @@ class FeedEchoes(SenderTimeJob):
         self.echoes = AppendTable(self, "echoes", ECHO_SCHEMA)
 
     def process(self, batch: DataFrame, state: Entry) -> None:
-        instants = batch.dropna(subset="port").groupBy("item", "port", "tick")
-        with cached(instants.agg(F.count("*").alias("n_lines"))) as arrived:
+        new = batch.dropna(subset="port").selectExpr("item", "port", "tick", "1L AS n_lines")
+        with cached(new) as arrived:
             if (watermark := self._watermark(arrived, "tick")) is None:
                 return
             ports = collect_bounded(arrived.select("port").distinct(), MAX_PORTS, "ports")
@@ -167,11 +167,14 @@ class FeedEchoes(SenderTimeJob):
 
     def _neighbourhood(self, arrived: DataFrame, state: Entry) -> DataFrame:
         """The earlier arrivals within the span of a new line of their item, and some beyond."""
-        old = self.history.read().where(self._near_late_rows(arrived, "tick", "tick", state))
+        if "history_until" not in state:
+            return self.recent.read()
+        late = arrived.where(F.col("tick") < state["history_until"] + self._reach)
+        old = self.history.read().where(self._near_late_rows(late, "tick", "tick", state))
         slot = slot_of("tick", self._reach)
-        around = arrived.select("item", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
-        known = old.union(self.recent.read()).withColumn("slot", slot)
-        return known.join(around.distinct(), ["item", "slot"], "semi").select(arrived.columns)
+        around = late.select("item", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
+        touched = old.withColumn("slot", slot).join(around.distinct(), ["item", "slot"], "semi")
+        return touched.select(arrived.columns).union(self.recent.read())
 
     def _changes(self, known: DataFrame, arrived: DataFrame, ports: list[int]) -> DataFrame:
         """Where the neighbourhood is cut off, no new line is near, and both matchings cancel."""

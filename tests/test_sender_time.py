@@ -5,11 +5,12 @@ from bisect import bisect_right
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
+from itertools import product
 
 import numpy as np
 import pytest
 
-from fairsketch.functions.clock import from_ticks, to_ticks
+from fairsketch.functions.clock import from_ticks, ticks_of, to_ticks
 from fairsketch.functions.histograms import thinned
 from fairsketch.operators import echoes
 from fairsketch.plans.frames import local_frame
@@ -66,6 +67,12 @@ def plain_echoes(lines):
         yield *pair, len(items), len(set(items)), float(np.mean(delays))
 
 
+def echoes_of(spark, lines, n_lines: int = 1):
+    rows = [(item, port, ticks_of(sent_at), n_lines) for item, port, sent_at in lines]
+    frame = local_frame(spark, rows, "item bigint, port int, tick bigint, n_lines bigint")
+    return echoes.echoes_by_item(frame, sorted({line[1] for line in lines}), GAP // TICK)
+
+
 def assert_within_a_tenth(rows, lines):
     as_of, inside = max(line[-1] for line in lines), defaultdict(list)
     for item, *_, sent_at in lines:
@@ -141,6 +148,33 @@ def test_a_late_line_revises_an_echo_whose_lines_have_left_the_state(spark, tmp_
     assert_same_rows(job.report(), [(1, 2, 1, 1, 0.0), (2, 1, 1, 1, 0.0)])
 
 
+def test_lines_are_shuffled_once_to_find_their_echoes(spark):
+    lines = unruly_lines(600, 500)
+    found = echoes_of(spark, lines)
+    # The second shuffle moves only sums.
+    assert plan_of(found).count("Exchange") == 2
+    assert_same_rows(echoes.echo_report(found), plain_echoes(lines))
+
+
+@pytest.mark.parametrize("most", [0, 20, 10**6])
+def test_echoes_cross_the_borders_of_blocks_whether_crowded_or_not(spark, monkeypatch, most):
+    monkeypatch.setattr(echoes, "MAX_BLOCK_LINES", most)
+    monkeypatch.setattr(echoes, "PORTS_AT_ONCE", 3)
+    lines = unruly_lines(600, 300)
+    borders = [datetime(1970, 1, 1) + n * echoes.SPANS_PER_BLOCK * GAP for n in (-1, 0, 1)]
+    edges = product(borders, [-GAP - TICK, -GAP, -TICK, 0 * TICK], [0 * TICK, GAP, GAP + TICK])
+    for item, (border, off, delay) in enumerate(edges, start=1000):
+        lines += [(item, 1, border + off), (item, 2, border + off + delay)]
+    found = echoes_of(spark, lines)
+    assert (plan_of(found).count("Window") > 2) == (most < len(lines))
+    assert_same_rows(echoes.echo_report(found), plain_echoes(lines))
+
+
+def test_summed_delays_are_exact_beyond_64_bits(spark):
+    found = echoes_of(spark, [(7, 1, at(0) + TICK), (7, 2, at(10))], n_lines=10**12 + 1)
+    assert_same_rows(found, [(1, 2, 7, 10**12 + 1, (10**12 + 1) * (GAP // TICK - 1))])
+
+
 @pytest.mark.parametrize("order", ["rising", "falling", "shuffled"])
 def test_a_histogram_stays_small_and_within_its_error_at_every_time(order):
     ticks = np.random.default_rng(0).integers(10**9, size=200_000)
