@@ -50,6 +50,18 @@ def top_with_ties(rows: DataFrame, score: str, k: int, by: Sequence[str] = ()) -
     return join_on_keys(contenders, levels, [*by, score])
 
 
+def local_leaders(rows: DataFrame, score: str, k: int, by: Sequence[str] = ()) -> DataFrame:
+    """The rows that fewer than ``k`` rows of their key and input partition outscore.
+
+    They include all that ``top_with_ties`` returns, and finding them reads ``rows`` only once.
+    Rows that tie stay spread over as many tasks as they were.
+    """
+    require_at_least(1, k=k)
+    rank = F.rank().over(Window.partitionBy(*by, "_partition").orderBy(F.desc(score)))
+    ranked = rows.withColumn("_partition", F.spark_partition_id()).withColumn("_rank", rank)
+    return ranked.where(F.col("_rank") <= k).drop("_partition", "_rank")
+
+
 def first_rows(
     rows: DataFrame, order: Sequence[str | Column], k: int, by: Sequence[str] = ()
 ) -> DataFrame:

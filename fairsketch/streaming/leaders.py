@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fairsketch.operators.frequencies import heavy_hitters, item_frequencies
-from fairsketch.operators.ranking import first_rows
+from fairsketch.operators.ranking import first_rows, local_leaders
 from fairsketch.plans.frames import collect_bounded, local_frame
 from fairsketch.plans.joins import broadcast_if_small
 from fairsketch.plans.journal import Entry
 from fairsketch.plans.reuse import cached
 from fairsketch.streaming.batches import admit_batches, with_batch_no
 from fairsketch.streaming.job import GrowingStateJob
-from fairsketch.streaming.tables import AppendTable, RevisedTable
+from fairsketch.streaming.tables import AppendTable, RevisedTable, SnapshotTable
 from fairsketch.validation import require_at_least
 
 MAX_LEADERS_AT_ONCE = 2_000_000
@@ -115,8 +115,11 @@ class WindowedHeavyHitters(GrowingStateJob):
         super().__init__(spark, folder, time=time, span=span, slide=slide, k=k)
         self._window = F.window(time, span, slide)
         self._k = k
-        schema = "window_start timestamp_ntz, item bigint, freq bigint, window_items bigint"
-        self.hitters = RevisedTable(self, "hitters", schema, "window_start")
+        counts = "window_start timestamp_ntz, item bigint, freq bigint"
+        self._leaders = SnapshotTable(self, "leaders", counts)
+        self.hitters = RevisedTable(
+            self, "hitters", f"{counts}, window_items bigint", "window_start"
+        )
 
     def plan(self, stream: DataFrame) -> DataFrame:
         """The changed counts per window and item; a null item stands for all of the window's."""
@@ -126,17 +129,21 @@ class WindowedHeavyHitters(GrowingStateJob):
         return item_frequencies(windowed, ["window_start"])
 
     def process(self, batch: DataFrame, state: Entry) -> None:
-        with cached(batch):
-            sizes = batch.where(F.isnull("item")).selectExpr("window_start", "freq AS window_items")
-            ends = [end("window_start").cast("string") for end in (F.min, F.max)]
-            span = sizes.agg(*ends).first()
-            in_span = F.col("window_start").between(*(F.lit(t).cast("timestamp_ntz") for t in span))
-            listed = self.hitters.read().where(in_span).join(sizes, "window_start", "semi")
-            candidates = (
-                batch.dropna(subset="item")
-                .union(listed.select(batch.columns))
-                .groupBy("window_start", "item")
-                .agg(F.max("freq").alias("freq"))
-            )
+        # Each read of the batch runs the state store again, and a self-join misses its cache. So it
+        # is read once, for the few rows that can matter. A window's size takes one of the places.
+        self._leaders.write(local_leaders(batch, "freq", self._k + 1, ["window_start"]))
+        leaders = self._leaders.read()
+        sizes = leaders.where(F.isnull("item")).selectExpr("window_start", "freq AS window_items")
+        ends = [end("window_start").cast("string") for end in (F.min, F.max)]
+        span = sizes.agg(*ends).first()
+        in_span = F.col("window_start").between(*(F.lit(t).cast("timestamp_ntz") for t in span))
+        listed = self.hitters.read().where(in_span).join(sizes, "window_start", "semi")
+        candidates = (
+            leaders.dropna(subset="item")
+            .union(listed.select(leaders.columns))
+            .groupBy("window_start", "item")
+            .agg(F.max("freq").alias("freq"))
+        )
+        with cached(candidates):
             hitters = heavy_hitters(candidates, self._k, ["window_start"])
             self.hitters.write(hitters.join(sizes, "window_start"))
