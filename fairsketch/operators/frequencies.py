@@ -5,9 +5,9 @@
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairsketch.functions.hashing import DEFAULT_PRIME
@@ -19,9 +19,15 @@ SUMMARY_ERROR_FACTOR = 3.5
 SUMMARY_MERGERS = 512
 
 
-def item_frequencies(items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The exact ``freq`` of every item, overall or within each key."""
-    return items.groupBy(*by, "item").agg(F.count("*").alias("freq"))
+def item_frequencies(
+    items: DataFrame, by: Sequence[str] = (), split: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """The exact ``freq`` of every item, overall or within each key.
+
+    ``split`` replaces ``freq`` by a column per name, which counts the rows that meet its condition.
+    """
+    counts = [F.count_if(holds).alias(name) for name, holds in (split or {}).items()]
+    return items.groupBy(*by, "item").agg(*(counts or [F.count("*").alias("freq")]))
 
 
 def item_totals(freqs: DataFrame, by: Sequence[str] = ()) -> DataFrame:

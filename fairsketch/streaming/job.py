@@ -20,6 +20,9 @@ LARGE_STATE_SETTINGS = {
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A run that only catches up ends before Spark takes a snapshot in the background. With changelogs,
+# each later run would first repeat the writes of the runs before it.
+CATCH_UP_SETTINGS = {f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "false"}
 
 
 class StreamJob(ABC):

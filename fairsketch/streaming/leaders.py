@@ -4,24 +4,29 @@ The counts live in Spark's state store. They only grow, so a heavy hitter either
 has just changed, and only those candidates are ranked.
 """
 
+import math
 from collections import Counter
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from fairsketch.functions.clock import from_ticks, slot_of, to_ticks
 from fairsketch.operators.frequencies import heavy_hitters, item_frequencies
 from fairsketch.operators.ranking import first_rows, local_leaders
 from fairsketch.plans.frames import collect_bounded, local_frame
 from fairsketch.plans.joins import broadcast_if_small
 from fairsketch.plans.journal import Entry
 from fairsketch.plans.reuse import cached
+from fairsketch.plans.settings import default_settings
 from fairsketch.streaming.batches import admit_batches, with_batch_no
-from fairsketch.streaming.job import GrowingStateJob
+from fairsketch.streaming.job import CATCH_UP_SETTINGS, GrowingStateJob
 from fairsketch.streaming.tables import AppendTable, RevisedTable, SnapshotTable
 from fairsketch.validation import require_at_least
 
 MAX_LEADERS_AT_ONCE = 2_000_000
+MAX_WINDOWS_PER_ROW = 16
 
 
 class RunningTopK(GrowingStateJob):
@@ -108,12 +113,20 @@ class WindowedHeavyHitters(GrowingStateJob):
     """Publishes in ``hitters`` the top items of every sliding window of the timestamp ``time``.
 
     There is no watermark, so a line revises its windows however late it arrives.
+
+    The state store's cost lies in the number of its rows. So where windows overlap, an item's
+    counts in several consecutive windows are the columns of one row.
     """
 
     def __init__(self, spark: SparkSession, folder: str, time: str, span: str, slide: str, k: int):
         require_at_least(1, k=k)
-        super().__init__(spark, folder, time=time, span=span, slide=slide, k=k)
+        self._slide = _length_of(spark, slide)
+        overlap = math.ceil(_length_of(spark, span) / self._slide)
+        # Wide enough that most lines have all their windows in one row; 1 if windows don't overlap.
+        per_row = min(overlap**2, MAX_WINDOWS_PER_ROW)
+        super().__init__(spark, folder, time=time, span=span, slide=slide, k=k, per_row=per_row)
         self._window = F.window(time, span, slide)
+        self._freqs = [f"freq_{place}" for place in range(per_row)]
         self._k = k
         counts = "window_start timestamp_ntz, item bigint, freq bigint"
         self._leaders = SnapshotTable(self, "leaders", counts)
@@ -121,17 +134,32 @@ class WindowedHeavyHitters(GrowingStateJob):
             self, "hitters", f"{counts}, window_items bigint", "window_start"
         )
 
+    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
+        with default_settings(self.spark, CATCH_UP_SETTINGS if trigger.get("availableNow") else {}):
+            return super().start(stream, **trigger)
+
     def plan(self, stream: DataFrame) -> DataFrame:
-        """The changed counts per window and item; a null item stands for all of the window's."""
+        """The changed rows of counts per item, each for the windows from ``first_start`` on.
+
+        A null item stands for all of a window's.
+        """
         start = self._window.start.cast("timestamp_ntz").alias("window_start")
         and_all = F.explode(F.array("item", F.lit(None)))
-        windowed = stream.select(start, "item").withColumn("item", and_all)
-        return item_frequencies(windowed, ["window_start"])
+        windowed = (
+            stream.select(start, "item")
+            .withColumn("start", to_ticks("window_start"))
+            .withColumn("place", F.pmod(slot_of("start", self._slide), F.lit(len(self._freqs))))
+            .withColumn("first_start", F.col("start") - F.col("place") * self._slide)
+            .withColumn("item", and_all)
+        )
+        places = {name: F.col("place") == place for place, name in enumerate(self._freqs)}
+        return item_frequencies(windowed, ["first_start"], split=places)
 
     def process(self, batch: DataFrame, state: Entry) -> None:
         # Each read of the batch runs the state store again, and a self-join misses its cache. So it
         # is read once, for the few rows that can matter. A window's size takes one of the places.
-        self._leaders.write(local_leaders(batch, "freq", self._k + 1, ["window_start"]))
+        ahead = local_leaders(self._per_window(batch), "freq", self._k + 1, ["start"])
+        self._leaders.write(ahead.withColumn("window_start", from_ticks("start")))
         leaders = self._leaders.read()
         sizes = leaders.where(F.isnull("item")).selectExpr("window_start", "freq AS window_items")
         ends = [end("window_start").cast("string") for end in (F.min, F.max)]
@@ -140,10 +168,28 @@ class WindowedHeavyHitters(GrowingStateJob):
         listed = self.hitters.read().where(in_span).join(sizes, "window_start", "semi")
         candidates = (
             leaders.dropna(subset="item")
-            .union(listed.select(leaders.columns))
+            .unionByName(listed, allowMissingColumns=True)
             .groupBy("window_start", "item")
-            .agg(F.max("freq").alias("freq"))
+            .agg(F.max("freq").alias("freq"), F.max("window_items").alias("listed_size"))
         )
+        # A window that only shares its rows with a changed one keeps its size and its list.
+        has_grown = ~F.col("window_items").eqNullSafe(F.col("listed_size"))
         with cached(candidates):
             hitters = heavy_hitters(candidates, self._k, ["window_start"])
-            self.hitters.write(hitters.join(sizes, "window_start"))
+            self.hitters.write(hitters.join(sizes, "window_start").where(has_grown))
+
+    def _per_window(self, batch: DataFrame) -> DataFrame:
+        """The rows of ``plan`` as ``start, item, freq``, for each window that holds the item."""
+        counts = batch.select("*", F.posexplode(F.array(*self._freqs)).alias("place", "freq"))
+        start = F.col("first_start") + F.col("place").cast("bigint") * self._slide
+        return counts.where(F.col("freq") > 0).select(start.alias("start"), "item", "freq")
+
+
+def _length_of(spark: SparkSession, duration: str) -> int:
+    """The microseconds in a window duration such as "6 hours", as Spark reads it."""
+    end = "TIMESTAMP_NTZ '1970-01-01 00:00:00' + try_cast(duration AS interval) AS until"
+    ends = local_frame(spark, [(duration,)], "duration string").selectExpr(end)
+    (length,) = ends.select(to_ticks("until")).first()
+    if length is None or length <= 0:
+        raise ValueError(f"expected a positive span of time, got {duration!r}")
+    return length

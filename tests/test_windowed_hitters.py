@@ -1,8 +1,10 @@
 """Heavy hitters of sliding windows under late lines, ties and lines without a time."""
 
 from collections import Counter, defaultdict
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fairsketch.operators.ranking import local_leaders
@@ -41,6 +43,56 @@ def test_a_micro_batch_updates_each_count_in_the_state_store_once(spark, tmp_pat
         assert [store.numRowsUpdated for store in query.lastProgress.stateOperators] == [2 * 51]
 
 
+def test_neighbouring_windows_share_a_row_of_the_state_store(spark, tmp_path):
+    lines = [(item, at(hour)) for item in range(50) for hour in (1, 2, 3)]
+    job = new_job(spark, tmp_path, k=2)
+    query = job.start(Inbox(spark, tmp_path / "in", LINES).deliver(lines), availableNow=True)
+    query.awaitTermination()
+    assert [store.numRowsUpdated for store in query.lastProgress.stateOperators] == [51]
+    assert_same_rows(job.hitters.read(), plain_hitters(lines, k=2))
+
+
+def test_catching_up_leaves_no_changelog_to_replay_and_alternates_with_live_runs(spark, tmp_path):
+    inbox, job = Inbox(spark, tmp_path / "in", LINES), new_job(spark, tmp_path, k=2)
+    lines = [(item, at(item % 5)) for item in range(20)]
+    job.catch_up(inbox.deliver(lines))
+    live = job.start(inbox.deliver(lines))
+    live.processAllAvailable()
+    live.stop()
+    job.catch_up(inbox.deliver(lines))
+    store = tmp_path / "job/checkpoint/state/0/0"
+    assert [path.name for path in store.glob("*.changelog")] == ["2.changelog"]
+    assert_same_rows(job.hitters.read(), plain_hitters(3 * lines, k=2))
+
+
+@pytest.mark.parametrize(
+    ("kind", "span", "slide"),
+    [
+        ("timestamp_ntz", "1 hour", "1 hour"),
+        ("timestamp_ntz", "1 day 1 minute", "170 minutes"),
+        ("timestamp", "2 hours", "1 hour"),
+    ],
+)
+def test_any_window_gives_the_lists_of_a_table_under_odd_rows(spark, tmp_path, kind, span, slide):
+    # The hours around 1970 and around both changes of daylight saving.
+    days = [datetime(1969, 12, 31, 20), at(0), datetime(2025, 11, 2)]
+    if kind == "timestamp":
+        days = [day.replace(tzinfo=timezone.utc) for day in days]
+    times = [None, *(day + timedelta(minutes=37 * n) for day in days for n in range(14))]
+    lines = [(item, t) for n, t in enumerate(times) for item in (n % 3, n % 5, None, -(2**63))]
+    inbox = Inbox(spark, tmp_path / "in", f"item bigint, sent_at {kind}")
+    job = WindowedHeavyHitters(spark, str(tmp_path / "job"), "sent_at", span, slide, k=2)
+    for delivery in (lines, lines[::29]):
+        job.catch_up(inbox.deliver(delivery))
+    start = F.window("sent_at", span, slide).start.cast("timestamp_ntz").alias("start")
+    counts = spark.read.parquet(str(tmp_path / "in")).groupBy(start, "item").count()
+    # Null is also the item under which a window's size is counted, so it adds to that size twice.
+    weight, whole = F.when(F.isnull("item"), 2).otherwise(1), Window.partitionBy("start")
+    sized = counts.withColumn("size", F.sum(weight * F.col("count")).over(whole)).dropna()
+    ranked = sized.withColumn("rank", F.rank().over(whole.orderBy(F.desc("count"))))
+    assert_same_rows(job.hitters.read(), ranked.where("rank <= 2").drop("rank").collect())
+
+
 def test_lists_are_exact_under_ties_repeats_late_lines_and_empty_batches(spark, tmp_path):
     graded = [(item, at(hour)) for hour in range(8) for item in range(12) for _ in range(item)]
     tied = [(item, at(20)) for item in range(40)]
