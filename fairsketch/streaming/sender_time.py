Read the stored lines of stream_feed_echoes once per micro-batch

Symptom: stream_feed_echoes read 19.73 million rows and shuffled 270 MB for 4 million lines, at 992 CPU seconds per GB.
Evidence: Each micro-batch with late lines scanned, shuffled and joined the history three times. The join's result was cached, but Spark flattened the union built on it and no longer matched the cache. The two table writes then scanned the recent lines again.
Fix: Both matchings come from one read of the cached neighbourhood, and the table writes take the recent lines from that cache too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 975 -> 1007 s, shuffle 2.95 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 7.43 -> 6.16 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4732 -> 3323 s, shuffle 20.40 -> 14.27 GB, spill 0.00 -> 0.00 GB, read 54.34 -> 40.80 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 671 -> 604 MB; with hot keys, at 1 GB of input CPU 966 -> 874 s, shuffle 2.94 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 7.13 -> 5.97 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -155,10 +155,11 @@ class FeedEchoes(SenderTimeJob):
             ports = collect_bounded(arrived.select("port").distinct(), MAX_PORTS, "ports")
             state["ports"] = sorted({*state.get("ports", []), *(row.port for row in ports)})
             with cached(self._neighbourhood(arrived, state)) as known:
-                self.echoes.write(self._changes(known, arrived, state["ports"]))
-            lines, is_old = arrived.union(self.recent.read()), F.col("tick") < watermark
-            self.history.write(lines.where(is_old).sortWithinPartitions("tick"))
-            self.recent.write(lines.where(~is_old))
+                self.echoes.write(self._changes(known.drop("is_recent"), arrived, state["ports"]))
+                lines = arrived.union(known.where("is_recent").drop("is_recent"))
+                is_old = F.col("tick") < watermark
+                self.history.write(lines.where(is_old).sortWithinPartitions("tick"))
+                self.recent.write(lines.where(~is_old))
         self._note_eviction(watermark, state)
 
     def report(self) -> DataFrame:
@@ -166,21 +167,27 @@ class FeedEchoes(SenderTimeJob):
         return echo_report(self.echoes.read())
 
     def _neighbourhood(self, arrived: DataFrame, state: Entry) -> DataFrame:
-        """The earlier arrivals within the span of a new line of their item, and some beyond."""
+        """The earlier arrivals within the span of a new line of their item, and some beyond.
+
+        They include all of ``recent``, marked by ``is_recent``.
+        """
+        recent = self.recent.read().withColumn("is_recent", F.lit(True))
         if "history_until" not in state:
-            return self.recent.read()
+            return recent
         late = arrived.where(F.col("tick") < state["history_until"] + self._reach)
         old = self.history.read().where(self._near_late_rows(late, "tick", "tick", state))
         slot = slot_of("tick", self._reach)
         around = late.select("item", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
         touched = old.withColumn("slot", slot).join(around.distinct(), ["item", "slot"], "semi")
-        return touched.select(arrived.columns).union(self.recent.read())
+        return touched.select(*arrived.columns, F.lit(False).alias("is_recent")).union(recent)
 
     def _changes(self, known: DataFrame, arrived: DataFrame, ports: list[int]) -> DataFrame:
         """Where the neighbourhood is cut off, no new line is near, and both matchings cancel."""
-        after = known.union(arrived).withColumn("with_new", F.lit(True))
-        before = known.withColumns({"n_lines": -F.col("n_lines"), "with_new": F.lit(False)})
-        changes = echoes_by_item(after.union(before), ports, self._reach, ["with_new"])
+        # One read serves both matchings. A union straight onto a cached union would miss its cache.
+        twice = known.withColumn("with_new", F.explode(F.lit([True, False])))
+        signed = twice.withColumn("n_lines", F.expr("if(with_new, n_lines, -n_lines)"))
+        lines = signed.union(arrived.withColumn("with_new", F.lit(True)))
+        changes = echoes_by_item(lines, ports, self._reach, ["with_new"])
         return changes.where("n_echoes != 0 OR delay != 0")
 
 

@@ -17,6 +17,7 @@ from fairsketch.plans.frames import local_frame
 from fairsketch.queries import streams, tables_sql
 from fairsketch.streaming.recent import RecentCounts
 from fairsketch.streaming.sender_time import FeedEchoes, ItemBursts
+from fairsketch.streaming.tables import AppendTable
 from tests.builders import Inbox, plan_of
 from tests.comparing import assert_same_rows, run_sql
 
@@ -148,6 +149,37 @@ def test_a_late_line_revises_an_echo_whose_lines_have_left_the_state(spark, tmp_
     assert_same_rows(job.report(), [(1, 2, 1, 1, 0.0), (2, 1, 1, 1, 0.0)])
 
 
+def test_echoes_read_their_stored_lines_only_into_a_cache(spark, tmp_path, monkeypatch):
+    inbox = Inbox(spark, tmp_path / "in", LINES)
+    job = FeedEchoes(spark, str(tmp_path / "job"), "sent_at", GAP)
+    job.catch_up(inbox.deliver([(7, 1, at(0)), (8, 1, at(900))]))
+    write, files_read = AppendTable.write, []
+
+    def watched_write(table, rows):
+        # Files behind a cache are not listed.
+        files_read.append(rows.inputFiles())
+        write(table, rows)
+
+    monkeypatch.setattr(AppendTable, "write", watched_write)
+    job.catch_up(inbox.deliver([(7, 2, at(1)), (8, 2, at(903))]))
+    assert files_read == [[], [], []]
+    assert_same_rows(job.report(), [(1, 2, 2, 2, 120.0)])
+
+
+def test_echoes_store_each_line_once_under_nulls_repeats_and_empty_batches(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "in", LINES)
+    job = FeedEchoes(spark, str(tmp_path / "job"), "sent_at", GAP)
+    nulls = [(None, 1, at(0)), (7, None, at(0)), (7, 2, None)]
+    early = [(7, 1, at(0)), (7, 2, at(4)), (7, 2, at(4)), (8, 1, at(900))]
+    late = [(7, 1, at(0)), (7, 1, at(3)), (8, 2, at(900)), (9, 1, at(2000))]
+    for delivery in (nulls, early + nulls, [], late + nulls):
+        job.catch_up(inbox.deliver(delivery))
+    assert_same_rows(job.report(), plain_echoes(early + late))
+    *old, newest = [(item, port, ticks_of(sent_at), 1) for item, port, sent_at in early + late]
+    assert_same_rows(job.history.read(), old)
+    assert_same_rows(job.recent.read(), [newest])
+
+
 def test_lines_are_shuffled_once_to_find_their_echoes(spark):
     lines = unruly_lines(600, 500)
     found = echoes_of(spark, lines)
