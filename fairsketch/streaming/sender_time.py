@@ -77,7 +77,8 @@ class ItemBursts(SenderTimeJob):
 
     ``recent`` holds the runs that may still go on, and ``history`` those that have ended. When a
     late line extends or joins ended runs, they are withdrawn by rows with negative ``n_lines``.
-    Short runs are kept too, since late lines may yet make a burst of them.
+    Short runs are kept too, since late lines may yet make a burst of them. The history's files hold
+    lone lines apart from longer runs, each in order of time, so a scan can skip pages by either.
     """
 
     def __init__(
@@ -102,21 +103,25 @@ class ItemBursts(SenderTimeJob):
                     has_ended = F.col("last") < watermark
                     withdrawn = reopened.withColumn("n_lines", -F.col("n_lines"))
                     changes = runs.where(has_ended).union(withdrawn)
-                    self.history.write(changes.sortWithinPartitions("last"))
+                    self.history.write(_lone_lines_apart(changes, watermark))
                     self.recent.write(runs.where(~has_ended))
         self._note_eviction(watermark, state)
 
     def bursts(self, min_lines: int) -> DataFrame:
         """``item, first_at, last_at, n_lines`` for all runs of so many lines, ended or not."""
         require_at_least(1, min_lines=min_lines)
+        # Unlike abs(), plain comparisons reach the Parquet scan.
+        is_long = (F.col("n_lines") >= min_lines) | (F.col("n_lines") <= -min_lines)
         with self.snapshot():
-            ended = _standing(self.history.read().where(F.abs("n_lines") >= min_lines))
+            ended = _standing(self.history.read().where(is_long))
             return as_bursts(ended.union(self.recent.read()), min_lines)
 
     def _reopened(self, arrived: DataFrame, state: Entry) -> DataFrame:
         """The ended runs that lie within the gap of a new line of their item."""
         nearby = self.history.read().where(self._near_late_rows(arrived, "first", "last", state))
-        new = arrived.selectExpr("item AS new_item", "first AS new_first", "last AS new_last")
+        # Every stored run ended before history_until, so only late rows can reach one.
+        late = arrived.where(F.col("first") - self._reach < state.get("history_until"))
+        new = late.selectExpr("item AS new_item", "first AS new_first", "last AS new_last")
         touches = [
             F.col("item") == F.col("new_item"),
             F.col("first") - self._reach <= F.col("new_last"),
@@ -191,6 +196,13 @@ class FeedEchoes(SenderTimeJob):
         return changes.where("n_echoes != 0 OR delay != 0")
 
 
+def _lone_lines_apart(runs: DataFrame, watermark: int) -> DataFrame:
+    """Each task's longer runs from old to new, and then its runs of one line from new to old."""
+    # Spark sorts by a single number much faster than by two columns.
+    age = watermark - F.col("last").cast("double")
+    return runs.sortWithinPartitions(F.when(F.abs("n_lines") > 1, -age).otherwise(age))
+
+
 def _standing(history: DataFrame) -> DataFrame:
     """The runs that have not been withdrawn."""
     sums = history.groupBy("item", "first", "last").agg(F.sum("n_lines").alias("n_lines"))

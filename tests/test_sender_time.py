@@ -14,6 +14,7 @@ from fairsketch.functions.clock import from_ticks, ticks_of, to_ticks
 from fairsketch.functions.histograms import thinned
 from fairsketch.operators import echoes
 from fairsketch.plans.frames import local_frame
+from fairsketch.plans.settings import default_settings
 from fairsketch.queries import streams, tables_sql
 from fairsketch.streaming.recent import RecentCounts
 from fairsketch.streaming.sender_time import FeedEchoes, ItemBursts
@@ -139,6 +140,36 @@ def test_the_history_is_read_only_around_late_lines(spark, tmp_path):
     assert "GreaterThanOrEqual(last" in plan_of(late, "formatted")
 
 
+def test_listing_the_bursts_skips_the_pages_of_short_runs(spark, tmp_path):
+    # A Parquet page holds 20,000 rows, and each file needs several for any to be skipped.
+    singles = [(item, 1, at(item % 100)) for item in range(400_000)]
+    bursts = [(-item, 1, at(item)) for item in range(1, 100)]
+    inbox = Inbox(spark, tmp_path / "in", LINES)
+    job = ItemBursts(spark, str(tmp_path / "job"), "sent_at", GAP)
+    for delivery in (singles + 5 * bursts, [(0, 1, at(900))]):
+        job.catch_up(inbox.deliver(delivery))
+    listed = job.bursts(5)
+    with default_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert_same_rows(listed.collect(), [(item, time, time, 5) for item, _, time in bursts])
+    history_scan = listed._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < history_scan.metrics().apply("numOutputRows").value() < len(singles) / 3
+
+
+def test_only_late_rows_meet_stored_runs_and_none_in_reach_is_missed(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "in", LINES)
+    job = ItemBursts(spark, str(tmp_path / "job"), "sent_at", GAP)
+    nulls, edge = [(None, 1, at(0)), (7, 1, None)], at(830) - TICK
+    early = [(7, 1, edge), (7, 1, edge), (8, 1, edge), (9, 1, at(900))]
+    late = [(7, 1, edge + GAP), (7, 1, edge + GAP), (8, 1, edge + GAP + TICK)]
+    for delivery in (nulls, early + nulls, [], late + nulls):
+        job.catch_up(inbox.deliver(delivery))
+    assert job.state["history_until"] == ticks_of(edge + TICK)
+    assert_same_rows(job.bursts(1), plain_runs(early + late))
+    assert_same_rows(job.bursts(2), [(7, edge, edge + GAP, 4)])
+    reopened = job._reopened(job.recent.read(), job.state)
+    assert f"< {job.state['history_until']})" in plan_of(reopened, "formatted")
+
+
 def test_a_late_line_revises_an_echo_whose_lines_have_left_the_state(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "in", LINES)
     job = FeedEchoes(spark, str(tmp_path / "job"), "sent_at", GAP)
